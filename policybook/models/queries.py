@@ -1 +1,88 @@
-"""Entry points for the models."""
+"""Entry points for the models. ``source`` is a folder of raw tables and change logs.
+
+A learned model stores its results, its error on held-out rows and its fitted pipeline in the
+``target`` warehouse.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from policybook.functions.dates import VALUATION_DAY
+from policybook.models import (
+    anomalies,
+    forecast,
+    identity,
+    intervals,
+    predictions,
+    relativities,
+    segments,
+    workflow,
+)
+from policybook.models.evaluation import publish
+from policybook.plans.marts import open_marts
+from policybook.plans.staging import Book
+from policybook.sources.tables import read_table
+from policybook.sources.warehouse import Warehouse
+
+
+def claim_frequency_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Predict how many claims each policy has in its first year."""
+    fit = predictions.claim_frequency(Book.from_source(spark, source))
+    return publish(Warehouse(spark, target), "claim_frequency", fit)
+
+
+def claim_payout_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Predict what each claim will finally cost, denials included."""
+    fit = predictions.claim_payout(Book.from_source(spark, source))
+    return publish(Warehouse(spark, target), "claim_payout", fit)
+
+
+def settlement_time_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Predict how many days each claim takes to settle."""
+    fit = predictions.settlement_time(Book.from_source(spark, source))
+    return publish(Warehouse(spark, target), "settlement_time", fit)
+
+
+def policy_lapse_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Predict which policies in force are about to lapse."""
+    updates = read_table(spark, source, "policy_updates")
+    fit = predictions.policy_lapse(Book.from_source(spark, source), updates)
+    return publish(Warehouse(spark, target), "policy_lapse", fit)
+
+
+def customer_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Sort customers into six groups by their holdings and claims."""
+    fit = segments.cluster_customers(open_marts(spark, source))
+    return publish(Warehouse(spark, target), "customer_clusters", fit)
+
+
+def claim_volume_forecast(
+    spark: SparkSession, source: str, target: str | None = None, year: int = VALUATION_DAY.year
+) -> DataFrame:
+    """Forecast a year of daily claim counts per category, beside what really happened."""
+    fit = forecast.claim_volumes(Book.from_source(spark, source).claims, year)
+    return publish(Warehouse(spark, target), "claim_volume_forecast", fit)
+
+
+def claim_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Rank claims by how unusual their amount, timing and policy history are."""
+    return anomalies.anomaly_scores(Book.from_source(spark, source))
+
+
+def claim_outcome_probabilities(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate how likely a claim in each open status is to end settled or denied."""
+    return workflow.outcome_probabilities(read_table(spark, source, "claim_updates"))
+
+
+def loss_ratio_intervals(spark: SparkSession, source: str) -> DataFrame:
+    """Put a 95% confidence interval around each line's loss ratio."""
+    return intervals.loss_ratio_intervals(open_marts(spark, source))
+
+
+def rating_relativities(spark: SparkSession, source: str) -> DataFrame:
+    """Separate the effects of line, age band and state on the loss ratio."""
+    return relativities.rating_relativities(open_marts(spark, source))
+
+
+def customer_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group the customer ids that seem to be the same person."""
+    return identity.duplicate_groups(Book.from_source(spark, source).customers)
