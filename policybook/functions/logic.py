@@ -1,4 +1,4 @@
-"""Combinations of named conditions."""
+"""Combinations of conditions."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -18,6 +18,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def filled(*columns: str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

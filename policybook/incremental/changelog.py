@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
+from policybook.functions.logic import filled
 from policybook.operators.frames import first_per_key
 from policybook.operators.joins import lookup
 from policybook.sources.schemas import Feed
@@ -57,7 +58,7 @@ class TrackedTable:
         )
         version = F.struct(*CHANGE_ORDER)
         # Both sides of this join have at most one row per id.
-        versions = stored.dropna(subset="update_id").select(key, version.alias("stored_version"))
+        versions = stored.where(filled("update_id")).select(key, version.alias("stored_version"))
         newer = materialize(
             latest_changes(incoming, key)
             .join(versions, key, "left")

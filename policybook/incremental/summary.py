@@ -51,4 +51,4 @@ def refresh_summary(
             }
         )
         rebuilt = DerivedMarts(part).table(SUMMARY)
-        changes.upsert(SUMMARY, rebuilt, ["policy_id"], replacing=affected)
+        changes.merge(SUMMARY, affected, lambda outdated: rebuilt)

@@ -12,7 +12,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policybook.operators.frames import first_per_key
+from policybook.functions.logic import filled
+from policybook.operators.frames import first_per_key, union_all
 from policybook.operators.joins import lookup
 from policybook.plans.marts import MART_COLUMNS, with_derived_column
 from policybook.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -53,16 +54,22 @@ def merge_loads(
 
 def merge_load(changes: Transaction, name: str, load: DataFrame, holders: DataFrame) -> None:
     """Keep the most recently loaded version of each transaction; set aside rows without an id."""
-    keyed = load.dropna(subset="transaction_id")
-    ids = keyed.select("transaction_id")
-    candidates = keyed
-    if CURRENT_TRANSACTIONS in changes:
-        stored = changes.read(CURRENT_TRANSACTIONS).select(*keyed.columns)
-        candidates = keyed.unionByName(lookup(stored, ids, "transaction_id", "left_semi"))
+    keyed = load.where(filled("transaction_id"))
     order = [F.desc_nulls_last("loaded_at"), *map(F.asc_nulls_last, _TIE_BREAKERS)]
-    latest = first_per_key(candidates, ["transaction_id"], order)
-    facts = with_derived_column(lookup(latest, holders, "policy_id", like=keyed), "fct_transactions")
-    changes.upsert(CURRENT_TRANSACTIONS, facts, ["transaction_id"], replacing=ids)
+
+    def latest_facts(versions: DataFrame) -> DataFrame:
+        latest = first_per_key(versions.select(*keyed.columns), ["transaction_id"], order)
+        facts = lookup(latest, holders, "policy_id", like=keyed)
+        return with_derived_column(facts, "fct_transactions")
+
+    if CURRENT_TRANSACTIONS in changes:
+        changes.merge(
+            CURRENT_TRANSACTIONS,
+            keyed.select("transaction_id"),
+            lambda stored: latest_facts(union_all([stored, keyed])),
+        )
+    else:
+        changes.replace({CURRENT_TRANSACTIONS: latest_facts(keyed)})
 
     unkeyed = load.where(F.col("transaction_id").isNull()).withColumn("load", F.lit(name))
     changes.upsert(UNKEYED_TRANSACTIONS, unkeyed, ["load"])

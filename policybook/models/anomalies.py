@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
+from policybook.functions.logic import filled
 from policybook.functions.money import or_zero, ratio
 from policybook.operators.frames import named, one_row_each, union_all
 from policybook.operators.joins import lookup
@@ -40,7 +41,7 @@ def anomaly_scores(book: Book) -> DataFrame:
     }
     highest = F.greatest(*surprises.values())
     reason = F.coalesce(*[F.when((s == highest) & (s > 0), name) for name, s in surprises.items()])
-    scored = lookup(levels, measured(_surprises(levels), levels), "peers").select(
+    scored = lookup(levels, measured(_surprises(levels)), "peers").select(
         *_DETAILS,
         F.round(sum(surprises.values()), 6).alias("anomaly_score"),
         reason.alias("main_reason"),
@@ -92,7 +93,7 @@ def _recent_activity(book: Book) -> DataFrame:
         ]
     )
     days = (
-        events.dropna(subset=["policy_id", "claim_date"])
+        events.where(filled("policy_id", "claim_date"))
         .groupBy("policy_id", "claim_date")
         .agg(F.count("filed").alias("claims"), F.count_if(F.isnull("filed")).alias("failures"))
     )
@@ -121,7 +122,7 @@ def _surprises(levels: DataFrame) -> DataFrame:
         .groupBy("peers", "signal", "level")
         .count()
         .withColumn("entry", F.struct(_level_key(F.col("signal"), F.col("level")), surprise))
-        .dropna(subset="level")
+        .where(filled("level"))
         .groupBy("peers")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("surprises"))
     )

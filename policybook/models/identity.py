@@ -44,7 +44,7 @@ def matching_ids(customers: DataFrame) -> DataFrame:
     rows = rows.dropna().where(F.col("name") != "")
 
     # Identical entries are tied to their smallest id, so any number of them counts as one.
-    people = measured(rows.groupBy(*person).agg(F.min("customer_id").alias("other_id")), rows)
+    people = measured(rows.groupBy(*person).agg(F.min("customer_id").alias("other_id")))
     identical = lookup(rows, people, person, "inner").select("customer_id", "other_id")
 
     # All who share a pattern have matching names, so linking each to the next younger is enough.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions import labels
 from policybook.functions.dates import VALUATION_DAY
+from policybook.functions.logic import filled
 from policybook.functions.money import MONEY, ratio
 from policybook.models.evaluation import Fit, against_constant, ranking_quality
 from policybook.models.glm import Formula, Number
@@ -242,9 +243,9 @@ def _claims_as_filed(book: Book, outcome: Column, outcome_name: str) -> DataFram
 
 def _unambiguous(book: Book, feed: Feed) -> DataFrame:
     """The records whose id occurs exactly once."""
-    rows = book[feed].dropna(subset=feed.id)
+    rows = book[feed].where(filled(feed.id))
     repeated = Unique(feed.staging_view, feed.id).repeated_values(rows)
-    return lookup(rows, measured(repeated, rows.select(feed.id)), feed.id, "left_anti")
+    return lookup(rows, measured(repeated), feed.id, "left_anti")
 
 
 def _attributes(book: Book, feed: Feed, *columns: str) -> DataFrame:

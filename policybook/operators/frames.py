@@ -44,6 +44,15 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns in a way that later filters cannot make Spark compute again.
+
+    A filter is pushed below a projection by copying the expressions it uses into it. The output of
+    a generator is never copied like that.
+    """
+    return rows.select("*", one_row_each([columns]))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order.
 

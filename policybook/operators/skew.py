@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from policybook.sources.scratch import materialize
 
@@ -27,11 +27,21 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class HotGroups:
-    """``contains`` tells whether a row's key is hot. ``cuts`` is a sorted constant array of
-    ``struct(*keys, *order)`` values that divide the hot groups into pieces of similar size."""
+    """``contains`` tells whether a row's key is hot, and ``position`` is where the row sorts.
+
+    ``cuts`` are sampled positions, as JSON and in ascending order. They divide the hot groups into
+    pieces of similar size.
+    """
 
     contains: Column
-    cuts: Column
+    position: Column
+    position_type: DataType
+    cuts: Sequence[str]
+
+    def as_array(self, cuts: Sequence[str]) -> Column:
+        """Some of the cuts as a constant array of positions."""
+        text = F.lit(f"[{','.join(cuts)}]")
+        return F.from_json(text, ArrayType(self.position_type), _JSON_OPTIONS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,13 +56,14 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= limit
 
 
-def measured(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """``rows``, stored first unless the ``source`` they are derived from is small.
+def measured(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``rows``, stored first unless they, or the ``source`` they come from, are known to be small.
 
-    Meant for a result that is usually far smaller than its source but has no bound. Once it is
-    stored its size is known, and it is broadcast or shuffled according to that.
+    Meant for a result that is usually far smaller than its input but has no bound. Once it is
+    stored its size is known, and it is broadcast or shuffled according to that. Name the source
+    when ``rows`` come out of a join, because Spark overestimates those wildly.
     """
-    return rows if is_small(source) else materialize(rows)
+    return rows if is_small(rows if source is None else source) else materialize(rows)
 
 
 def find_hot_groups(
@@ -68,21 +79,20 @@ def find_hot_groups(
     sample_size = min(wanted, row_count)
     hot_from = max(MIN_HOT_SAMPLE_ROWS, HOT_PARTITION_SHARE * sample_size / partitions)
     fingerprint = F.xxhash64(F.lit(0), *keys)
-    hot = (
-        positions.sample(fraction=sample_size / row_count, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .agg(
-            F.count("*").alias("sampled"),
-            F.collect_set(F.to_json(F.struct(*keys, *order), _JSON_OPTIONS)).alias("cuts"),
-        )
+    position = F.struct(fingerprint.alias("fingerprint"), *order)
+    sample = positions.sample(sample_size / row_count, seed=0).select(position.alias("position"))
+    cuts = F.transform(F.sort_array(F.collect_set("position")), lambda p: F.to_json(p, _JSON_OPTIONS))
+    hot = sorted(
+        sample.groupBy("position.fingerprint")
+        .agg(F.count("*").alias("sampled"), cuts.alias("cuts"))
         .where(F.col("sampled") >= hot_from)
         .collect()
     )
     if not hot:
         return None
-
-    cuts = F.lit("[" + ",".join(cut for group in hot for cut in group.cuts) + "]")
     return HotGroups(
         contains=fingerprint.isin([group.fingerprint for group in hot]),
-        cuts=F.sort_array(F.from_json(cuts, ArrayType(positions.schema), _JSON_OPTIONS)),
+        position=position,
+        position_type=sample.schema["position"].dataType,
+        cuts=[cut for group in hot for cut in group.cuts],
     )

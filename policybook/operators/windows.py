@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from policybook.operators.joins import join_null_safe
-from policybook.operators.skew import MAX_SAMPLE_ROWS, find_hot_groups
+from policybook.operators.skew import HotGroups, find_hot_groups
 
 _BLOCK = "_block"
 _SHARD = "_shard"
@@ -102,8 +102,7 @@ def ordered_window(
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: t.over(t.value, group) for name, t in terms.items()})
 
-    position = F.struct(*keys, *order)
-    blocked = rows.withColumn(_BLOCK, F.when(hot.contains, _block_number(position, hot.cuts)))
+    blocked = _with_block(rows, hot)
     # Rows that sit exactly on a cut all tie, so their block acts as a single row and its summary
     # answers for all of them. They need not meet in one task, however many copies there are.
     on_cut = F.col(_BLOCK) % 2 == 1
@@ -113,7 +112,7 @@ def ordered_window(
     summaries, carried, own, final = [], [], {}, {}
     for name, term in terms.items():
         carry = f"_carry_{name}"
-        summaries.append(term.block_summary(position).alias(carry))
+        summaries.append(term.block_summary(hot.position).alias(carry))
         carried.append(
             F.when(on_cut, term.over(F.col(carry), blocks))
             .otherwise(term.from_other_blocks(F.col(carry), blocks))
@@ -138,14 +137,20 @@ def ordered_window(
     )
 
 
-def _block_number(position: Column, cuts: Column) -> Column:
-    """Odd for a position equal to a cut and even between cuts, rising with the position."""
-    halving_steps = [2**bit for bit in range(MAX_SAMPLE_ROWS.bit_length(), -1, -1)]
+def _with_block(rows: DataFrame, hot: HotGroups) -> DataFrame:
+    """Number the blocks in order: odd on a cut, even between cuts, null outside the hot groups.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        return 2 * passed + F.get(cuts, passed).eqNullSafe(position).cast("int")
-
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance, number)
+    This is a binary search with one projection per halving, which Spark compiles to plain code.
+    """
+    search = {"_position": hot.position, "_passed": F.when(hot.contains, 0), "_on_cut": F.lit(False)}
+    position, passed, on_cut = map(F.col, search)
+    rows = rows.withColumns(search)
+    for level in reversed(range(len(hot.cuts).bit_length())):
+        midpoint = F.get(hot.as_array(hot.cuts[2**level - 1 :: 2 ** (level + 1)]), passed)
+        rows = rows.withColumns(
+            {
+                "_passed": 2 * passed + F.when(midpoint < position, 1).otherwise(0),
+                "_on_cut": on_cut | midpoint.eqNullSafe(position),
+            }
+        )
+    return rows.withColumn(_BLOCK, 2 * passed + on_cut.cast("int")).drop(*search)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from policybook.functions.money import MONEY, or_zero, total
 from policybook.operators.frames import union_all
-from policybook.operators.skew import measured
 from policybook.plans.extract import load_all_feeds, quarantine_unreadable
 from policybook.plans.marts import MART_COLUMNS, DerivedMarts
 from policybook.plans.staging import Book, stage
@@ -20,6 +19,7 @@ from policybook.quality.runner import CHECK_RESULTS, run_checks
 from policybook.quality.suite import declared_checks, layer_of
 from policybook.sources.deliveries import read_delivery
 from policybook.sources.schemas import FEEDS
+from policybook.sources.scratch import materialize, side_by_side
 from policybook.sources.warehouse import Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,8 +37,11 @@ CONTROL_COLUMNS = {
 
 def build_from_csv(
     warehouse: Warehouse, folder: str, steps: Sequence[str] = BUILD_STEPS, strict: bool = False
-) -> None:
-    """Run the given steps, always in the order load, models, checks. Failed checks stop nothing."""
+) -> DataFrame:
+    """Run the given steps, in the order load, models, checks. A failed check stops nothing.
+
+    Returns each table and view published so far, with its size and the outcome of its checks.
+    """
     if not steps or not set(steps) <= set(BUILD_STEPS):
         raise ValueError(f"cannot run the steps {list(steps)}; choose from {BUILD_STEPS}")
     if "load" in steps:
@@ -48,21 +51,26 @@ def build_from_csv(
             quarantine_unreadable(changes, FEEDS, strict)
 
     loaded = warehouse.snapshot()
-    raw = {feed: loaded.read(feed.raw_table) for feed in FEEDS}
-    book = Book.from_staged({feed: stage(rows, feed) for feed, rows in raw.items()})
+    raw = {feed.raw_table: loaded.read(feed.raw_table) for feed in FEEDS}
+    book = Book.from_staged({feed: stage(raw[feed.raw_table], feed) for feed in FEEDS})
     book.publish_views()
+    if set(steps) != {"load"}:
+        # Marts and checks read each view several times, so its text is parsed once beforehand.
+        book = Book.from_staged(side_by_side(book.spark, lambda f: materialize(book[f]), FEEDS))
+    tables = raw | {feed.staging_view: book[feed] for feed in FEEDS}
 
     if "models" in steps:
         logger.info("building the marts in %s", warehouse.root)
-        # Several marts read each view, so large text tables are parsed once beforehand.
-        parsed = Book.from_staged({feed: measured(book[feed], raw[feed]) for feed in FEEDS})
         with warehouse.transaction() as changes:
-            changes.replace(DerivedMarts(parsed).tables())
+            changes.replace(DerivedMarts(book).tables())
+    stored = warehouse.snapshot()
+    tables |= {name: stored.read(name) for name in MART_COLUMNS if name in stored}
+
     if "checks" in steps:
         logger.info("checking %s", warehouse.root)
-        tables = published_tables(warehouse.snapshot())
         checks = [check for check in declared_checks() if check.table in tables]
         warehouse.publish(CHECK_RESULTS, run_checks(checks, tables.__getitem__))
+    return _overview(tables, warehouse.snapshot())
 
 
 def build_marts(warehouse: Warehouse, book: Book) -> None:
@@ -72,28 +80,6 @@ def build_marts(warehouse: Warehouse, book: Book) -> None:
         changes.replace(DerivedMarts(book).tables())
 
 
-def published_tables(stored: Snapshot) -> dict[str, DataFrame]:
-    """The raw tables, staging views and marts that ``build_from_csv`` has published so far."""
-    raw = {feed.raw_table: stored.read(feed.raw_table) for feed in FEEDS}
-    views = {feed.staging_view: stored.spark.table(feed.staging_view) for feed in FEEDS}
-    return raw | views | {name: stored.read(name) for name in MART_COLUMNS if name in stored}
-
-
-def build_overview(stored: Snapshot) -> DataFrame:
-    """Each published table and view with its size and the outcome of its checks."""
-    sizes = _row_counts(published_tables(stored)).withColumn("passed", F.lit(None).cast("boolean"))
-    results = [stored.read(CHECK_RESULTS)] if CHECK_RESULTS in stored else []
-    return (
-        union_all([sizes, *results])
-        .groupBy("layer", "table_name")
-        .agg(
-            or_zero(F.sum("row_count")).alias("row_count"),
-            F.count("passed").alias("check_count"),
-            F.count_if(~F.col("passed")).alias("failed_checks"),
-        )
-    )
-
-
 def control_totals(stored: Snapshot) -> DataFrame:
     """The row count and control amount of each stored mart."""
     no_amount = F.lit(None).cast(MONEY)
@@ -107,12 +93,23 @@ def control_totals(stored: Snapshot) -> DataFrame:
     )
 
 
-def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(
-        rows.select(
-            F.lit(layer_of(name)).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
+def _overview(tables: Mapping[str, DataFrame], stored: Snapshot) -> DataFrame:
+    sizes = [
+        rows.selectExpr(
+            f"'{layer_of(name)}' AS layer",
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            "boolean(NULL) AS passed",
         )
         for name, rows in tables.items()
+    ]
+    results = [stored.read(CHECK_RESULTS)] if CHECK_RESULTS in stored else []
+    return (
+        union_all([*sizes, *results])
+        .groupBy("layer", "table_name")
+        .agg(
+            or_zero(F.sum("row_count")).alias("row_count"),
+            F.count("passed").alias("check_count"),
+            F.count_if(~F.col("passed")).alias("failed_checks"),
+        )
     )

@@ -62,9 +62,9 @@ def judge(raw: DataFrame, feed: Feed, judged_parents: Mapping[Feed, DataFrame])
 
     repeats = []
     for check in checks_on_feed(feed, Unique):
-        keys, flag = records.select(check.column), f"_repeated_{check.column}"
-        repeated = check.repeated_values(keys).select(check.column, F.lit(True).alias(flag))
-        rows = lookup(rows, measured(repeated, keys), check.column, like=records)
+        flag = f"_repeated_{check.column}"
+        repeated = check.repeated_values(records).select(check.column, F.lit(True).alias(flag))
+        rows = lookup(rows, measured(repeated), check.column, like=records)
         repeats.append(F.col(flag))
 
     orphaned = []

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policybook.functions.logic import any_of, first_that_holds
+from policybook.functions.logic import any_of, filled, first_that_holds
 from policybook.functions.money import or_zero
 from policybook.functions.text import field_text, is_record, split_record
-from policybook.operators.frames import union_all
+from policybook.operators.frames import computed_once, union_all
 from policybook.operators.joins import lookup
 from policybook.operators.skew import measured
 from policybook.plans.staging import unreadable_records
@@ -39,7 +39,7 @@ class Delivery:
             _in_feed(feed) & (F.col("line_text") == feed.header) for feed in FEEDS
         )
         files = lines.groupBy(*_FILE_KEY).agg(F.max(is_header).alias("accepted"))
-        self.files = measured(files, lines)
+        self.files = measured(files)
         self._records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
     def raw_table(self, feed: Feed) -> DataFrame:
@@ -47,7 +47,7 @@ class Delivery:
         accepted = self.files.where(_in_feed(feed) & F.col("accepted")).select("file_id")
         loaded = lookup(self._records.where(_is_well_formed(feed)), accepted, "file_id", "left_semi")
         fields = F.col("fields")
-        return loaded.withColumn("fields", split_record(F.col("line_text"))).select(
+        return computed_once(loaded, {"fields": split_record(F.col("line_text"))}).select(
             *[field_text(F.get(fields, at)).alias(name) for at, name in enumerate(feed.columns)],
             "file_id",
             "line_no",
@@ -65,7 +65,7 @@ class Delivery:
         return (
             lookup(self._records, self.files, _FILE_KEY)
             .select(*_FILE_KEY, "line_no", reason.alias("reason"), "line_text")
-            .dropna(subset="reason")
+            .where(filled("reason"))
         )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
+from policybook.functions.logic import filled
 from policybook.functions.money import MONEY_TOTAL, or_zero
 from policybook.operators.frames import sum_by, sums
 from policybook.operators.joins import lookup, lookup_parents
@@ -199,7 +200,7 @@ class StoredMarts(Marts):
         return sum_by(self.table(fact, where), ["policy_id", *by], measures)
 
     def per_customer(self, fact: str, measures: Measures) -> DataFrame:
-        return sum_by(self.table(fact).dropna(subset="customer_id"), ["customer_id"], measures)
+        return sum_by(self.table(fact).where(filled("customer_id")), ["customer_id"], measures)
 
 
 class DerivedMarts(Marts):
@@ -264,7 +265,7 @@ class DerivedMarts(Marts):
     def _repeated_policy_ids(self) -> DataFrame:
         ids = self._book.policies.select("policy_id").dropna()
         repeated = ids.groupBy("policy_id").agg(F.count("*").alias("copies")).where("copies > 1")
-        return measured(repeated, ids)
+        return measured(repeated)
 
 
 def open_marts(spark: SparkSession, folder: str) -> Marts:

@@ -25,9 +25,7 @@ def book_build(
     strict: bool = False,
 ) -> DataFrame:
     """Build raw tables, views, marts and check results from CSV files, and list the outcome."""
-    warehouse = Warehouse(spark, target)
-    build.build_from_csv(warehouse, source, steps, strict)
-    return build.build_overview(warehouse.snapshot())
+    return build.build_from_csv(Warehouse(spark, target), source, steps, strict)
 
 
 def extract_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

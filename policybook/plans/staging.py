@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions.logic import any_of, names_that_hold
 from policybook.functions.text import parse
-from policybook.operators.frames import one_row_each, union_all
+from policybook.operators.frames import computed_once, one_row_each, union_all
 from policybook.sources.schemas import CLAIMS, CUSTOMERS, FEEDS, POLICIES, TRANSACTIONS, Feed
 from policybook.sources.tables import publish_view, read_table
 
@@ -64,16 +64,21 @@ def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     A record with unreadable text is left out rather than given a null that the source never
     sent; ``unreadable_records`` lists those.
     """
-    values = _typed_values(raw, feed)
-    unreadable = _unreadable_values(raw, feed)
-    readable = raw.where(~any_of(unreadable.values())) if unreadable else raw
-    return readable.select(*[values[c].alias(feed.staged_name(c)) for c in feed.staged_columns])
+    rows, unreadable = _parsed(raw, feed)
+    return rows.where(~any_of(unreadable.values())).select(
+        *[
+            F.col(f"_parsed_{name}" if name in unreadable else name)
+            .cast(feed.columns[name])
+            .alias(feed.staged_name(name))
+            for name in feed.staged_columns
+        ]
+    )
 
 
 def unreadable_records(raw: DataFrame, feed: Feed) -> DataFrame:
     """The loaded CSV records that staging leaves out, with the columns at fault."""
-    unreadable = _unreadable_values(raw, feed)
-    return raw.where(any_of(unreadable.values())).select(
+    rows, unreadable = _parsed(raw, feed)
+    return rows.where(any_of(unreadable.values())).select(
         F.lit(feed.name).alias("feed"),
         "file_id",
         "line_no",
@@ -102,21 +107,10 @@ def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _columns_to_parse(raw: DataFrame, feed: Feed) -> list[str]:
-    stored_as = dict(raw.dtypes)
-    return [c for c, declared in feed.columns.items() if stored_as[c] == "string" != declared]
-
-
-def _typed_values(raw: DataFrame, feed: Feed) -> dict[str, Column]:
-    to_parse = _columns_to_parse(raw, feed)
-    return {
-        name: parse(F.col(name), data_type) if name in to_parse else F.col(name).cast(data_type)
-        for name, data_type in feed.columns.items()
-    }
-
-
-def _unreadable_values(raw: DataFrame, feed: Feed) -> dict[str, Column]:
-    return {
-        name: F.col(name).isNotNull() & parse(F.col(name), feed.columns[name]).isNull()
-        for name in _columns_to_parse(raw, feed)
-    }
+def _parsed(raw: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, Column]]:
+    """Add ``_parsed_<name>`` for each column that came as text, and say when that has failed."""
+    names = [name for name, stored_as in raw.dtypes if stored_as == "string"]
+    names = [name for name in names if feed.columns.get(name, "string") != "string"]
+    values = {f"_parsed_{name}": parse(F.col(name), feed.columns[name]) for name in names}
+    unreadable = {name: F.expr(f"{name} IS NOT NULL AND _parsed_{name} IS NULL") for name in names}
+    return computed_once(raw, values) if values else raw, unreadable

@@ -119,7 +119,7 @@ def audit_sample(
         .distinct()
     )
     tickets = (
-        measured(tickets, claims)
+        measured(tickets)
         .withColumn("ticket", F.xxhash64(F.lit(seed), *stratum, "claim_id"))
         .withColumn("ticket_range", F.shiftright("ticket", 64 - range_bits))
     )
@@ -143,7 +143,7 @@ def audit_sample(
     in_range = [*stratum, "ticket_range"]
     rank_in_range = F.row_number().over(Window.partitionBy(*in_range).orderBy("ticket", "claim_id"))
     return (
-        lookup(tickets, measured(winning_ranges, claims), in_range, "inner", null_safe=True)
+        lookup(tickets, measured(winning_ranges), in_range, "inner", null_safe=True)
         .withColumn("rank", F.col("lower_tickets") + rank_in_range)
         .where(F.col("rank") <= F.col("sample_size"))
         .select(

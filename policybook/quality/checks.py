@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policybook.functions.logic import filled
 from policybook.operators.joins import lookup
 
 TableReader = Callable[[str], DataFrame]
@@ -25,6 +26,11 @@ class Check(ABC):
     table: str
     column: str
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        """The tables that the check reads, its own first."""
+        return (self.table,)
+
     @abstractmethod
     def offenders(self, read: TableReader) -> DataFrame:
         """What makes the check fail, given a function that returns tables by name."""
@@ -98,7 +104,11 @@ class Relationship(Check):
     name = "relationships"
     parent: str
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.table, self.parent)
+
     def offenders(self, read: TableReader) -> DataFrame:
-        children = read(self.table).dropna(subset=self.column)
+        children = read(self.table).where(filled(self.column))
         parent_ids = read(self.parent).select(self.column)
         return lookup(children, parent_ids, self.column, "left_anti").select(*children.columns)

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from policybook.functions.logic import filled
 from policybook.functions.money import or_zero
 from policybook.operators.frames import one_row_each, union_all
 
@@ -52,7 +53,7 @@ def heavy_keys(rows: DataFrame, column: str, min_share: float = 0.001) -> DataFr
     """
     most_listed = int(2 / min_share)
     tracked = F.lit(int(TRACKED_PER_HEAVY_KEY / min_share))
-    partial = _merge_groups(rows.dropna(subset=column)).agg(
+    partial = _merge_groups(rows.where(filled(column))).agg(
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
     )

@@ -1,16 +1,15 @@
 """Running many checks with one scan of each table and one shuffle in all.
 
-Every row is turned into a few pieces of evidence, each tagged with a check: the value of a key
-column, as a row's own or as a parent's, or just the fact that a row check is broken. Counting the
-evidence for each check and value then settles every kind of check alike. No join is needed, and
-partial aggregation flattens hot keys before they are shuffled.
+Every row is turned into a few pieces of evidence: the value of each checked key column, as the row's
+own or as a parent's, and one list of the row checks that it breaks. Counting equal evidence then
+settles every kind of check alike. No join is needed, and partial aggregation flattens hot keys
+before they are shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.functions.money import or_zero
@@ -67,48 +66,44 @@ def require_passing(results: DataFrame) -> None:
 
 
 def _count_failures(numbers: Mapping[Check, int], read: TableReader) -> DataFrame:
-    roles: dict[str, list[tuple[Check, bool]]] = defaultdict(list)
-    for check in numbers:
-        roles[check.table].append((check, False))
-        if isinstance(check, Relationship):
-            roles[check.parent].append((check, True))
-    tables = {name: read(name) for name in roles}
-
-    def is_numeric(check: Check) -> bool:
-        sides = [check.table, check.parent] if isinstance(check, Relationship) else [check.table]
-        return all((check.column, "bigint") in tables[side].dtypes for side in sides)
-
-    evidence = union_all(
-        tables[name].select(
-            F.inline(F.array(*[_evidence(c, numbers[c], role, is_numeric(c)) for c, role in uses]))
-        )
-        for name, uses in roles.items()
-    )
+    names = dict.fromkeys(table for check in numbers for table in check.tables)
+    tables = {name: read(name) for name in names}
     per_value = (
-        evidence.dropna(how="all", subset=["number", "text"])
-        .groupBy("check", "number", "text")
+        union_all(_evidence(name, tables, numbers) for name in tables)
+        .groupBy("key_check", "number", "text")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent"))
     )
-    is_uniqueness = F.col("check").isin([n for c, n in numbers.items() if isinstance(c, Unique)])
+    is_uniqueness = F.col("key_check").isin([n for c, n in numbers.items() if isinstance(c, Unique)])
     offends = F.when(is_uniqueness, F.col("rows") > 1).otherwise(~F.col("has_parent"))
-    failures = F.when(is_uniqueness, 1).otherwise(F.col("rows"))
-    return per_value.where(offends).groupBy("check").agg(F.sum(failures).alias("failures"))
-
-
-def _evidence(check: Check, check_number: int, is_parent: bool, is_numeric: bool) -> Column:
-    """What one row says about a check. Ids stay numbers, which shuffle smaller than text."""
-    number = text = F.lit(None)
-    if isinstance(check, RowCheck):
-        number = F.when(check.broken(), 0)
-    elif is_numeric:
-        number = F.col(check.column)
-    else:
-        text = F.col(check.column)
-    return F.struct(
-        F.lit(check_number).alias("check"),
-        number.cast("bigint").alias("number"),
-        text.cast("string").alias("text"),
-        F.lit(is_parent).alias("is_parent"),
+    checks = F.split(F.coalesce(F.col("key_check").cast("string"), "text"), ",").cast("array<int>")
+    return (
+        per_value.where(offends)
+        .withColumn("check", F.explode(checks))
+        .groupBy("check")
+        .agg(F.sum(F.when(is_uniqueness, 1).otherwise(F.col("rows"))).alias("failures"))
+    )
+
+
+def _evidence(name: str, tables: Mapping[str, DataFrame], numbers: Mapping[Check, int]) -> DataFrame:
+    """A table's evidence. That of row checks has no ``key_check`` and lists them as ``text``."""
+    broken, pieces = [], ["int(NULL), bigint(NULL), nullif(_broken, ''), false"]
+    for check, number in numbers.items():
+        if name not in check.tables:
+            continue
+        if isinstance(check, RowCheck):
+            broken.append(F.when(check.broken(), str(number)))
+            continue
+        # Ids stay numbers where they can, because those hash and shuffle faster than text.
+        is_id = all((check.column, "bigint") in tables[table].dtypes for table in check.tables)
+        value = f"`{check.column}`, NULL" if is_id else f"NULL, string(`{check.column}`)"
+        roles = [role > 0 for role, table in enumerate(check.tables) if table == name]
+        pieces += [f"{number}, {value}, {is_parent}" for is_parent in roles]
+    return (
+        tables[name]
+        .withColumn("_broken", F.concat_ws(",", *broken))
+        .selectExpr(f"stack({len(pieces)}, {', '.join(pieces)})")
+        .toDF("key_check", "number", "text", "is_parent")
+        .where("number IS NOT NULL OR text IS NOT NULL")
     )
 
 

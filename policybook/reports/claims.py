@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions import labels
 from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY, hours_between
+from policybook.functions.logic import filled
 from policybook.functions.money import MONEY, MONEY_TOTAL, ratio
 from policybook.operators.frames import one_row_each
 from policybook.operators.joins import lookup
@@ -67,7 +68,7 @@ def filing_trends(
 ) -> DataFrame:
     """Claims filed each day by line of business, with trailing, yearly and prior-year counts."""
     lines = book.policies.groupBy("policy_id", "policy_type").count()
-    claims = lookup(book.claims.dropna(subset=["claim_id", "claim_date"]), lines, "policy_id")
+    claims = lookup(book.claims.where(filled("claim_id", "claim_date")), lines, "policy_id")
     lead_in = first - timedelta(days=YEAR_BEFORE_DAYS + TRAILING_DAYS)
     copies = {"claim_count": F.coalesce("count", F.lit(1))}
     daily = daily_totals(claims, ["policy_type"], F.col("claim_date"), copies, lead_in, last)
@@ -157,7 +158,7 @@ def amount_quantiles(
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     estimates = F.kll_sketch_get_quantile_bigint("sketch", ranks)
     return (
-        claims.dropna(subset="claim_amount")
+        claims.where(filled("claim_amount"))
         .groupBy("claim_category")
         .agg(
             F.count("*").alias("claim_count"),
@@ -194,7 +195,7 @@ def status_durations(claim_updates: DataFrame) -> DataFrame:
         ["changed_at", "update_id"],
         {"left": previous_row("claim_status", "changed_at")},
         like=claim_updates,
-    ).dropna(subset="left")
+    ).where(filled("left"))
     wait = hours_between(F.col("left.changed_at"), F.col("changed_at"))
     return moves.groupBy(
         F.col("left.claim_status").alias("from_status"), F.col("claim_status").alias("to_status")

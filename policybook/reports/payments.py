@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
+from policybook.functions.logic import filled
 from policybook.functions.money import MONEY_TOTAL, ratio, total_or_zero
 from policybook.functions.numbers import divide_down
 from policybook.operators.frames import one_row_each
@@ -60,7 +61,7 @@ def failure_recovery(transactions: DataFrame) -> DataFrame:
 def cohort_retention(book: Book) -> DataFrame:
     """The share of each start year's policies that paid premium in each later policy year."""
     starts = (
-        book.policies.dropna(subset=["policy_id", "policy_start_date"])
+        book.policies.where(filled("policy_id", "policy_start_date"))
         .groupBy("policy_id")
         .agg(F.min("policy_start_date").alias("started_on"))
     )
@@ -94,7 +95,7 @@ def paying_customers(book: Book) -> DataFrame:
     Customers are sketched once, by month; the longer periods are unions of those sketches.
     """
     holders = (
-        book.policies.dropna(subset="customer_id")
+        book.policies.where(filled("customer_id"))
         .groupBy("policy_id", "customer_id", "policy_type")
         .count()
     )
@@ -125,4 +126,4 @@ def paying_customers(book: Book) -> DataFrame:
 
 def _completed_payments(book: Book) -> DataFrame:
     payments = book.transactions.where(labels.is_premium_payment() & labels.is_completed())
-    return payments.dropna(subset=["policy_id", "transaction_date"])
+    return payments.where(filled("policy_id", "transaction_date"))

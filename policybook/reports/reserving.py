@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions import labels
 from policybook.functions.dates import VALUATION_DAY
+from policybook.functions.logic import filled
 from policybook.functions.money import or_zero, ratio, total, total_or_zero
 
 FIRST_FILING_YEAR = 2016
@@ -74,7 +75,7 @@ def chain_ladder(triangle: DataFrame, valuation_year: int = VALUATION_DAY.year)
                 "development_factor"
             ),
         )
-        .dropna(subset="paid_to_date")
+        .where(filled("paid_to_date"))
         .withColumn("ultimate_paid", paid * F.col("development_factor"))
         .withColumn("reserve", F.col("ultimate_paid") - paid)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
+from policybook.functions.logic import filled
 from policybook.functions.money import MONEY_TOTAL, or_zero, ratio, total, total_or_zero
 from policybook.functions.numbers import divide_down, divide_up
 from policybook.operators.frames import union_all
@@ -76,7 +77,7 @@ def top_loss_customers(book: Book, per_state: int = 10) -> DataFrame:
         .agg(F.sum("claims").alias("settled_claims"), total("paid").alias("total_settlement_paid"))
         .where(F.col("total_settlement_paid") > 0)
     )
-    residents = book.customers.select("customer_id", "state_code").dropna(subset="customer_id")
+    residents = book.customers.select("customer_id", "state_code").where(filled("customer_id"))
     worst_first = Window.partitionBy("state_code").orderBy(
         F.desc("total_settlement_paid"), "customer_id"
     )
@@ -157,7 +158,7 @@ def coverage_exhaustion(book: Book) -> DataFrame:
     by_day = Window.partitionBy("policy_id").orderBy("settlement_date")
     progress = (
         book.claims.where(labels.is_settled())
-        .dropna(subset=["policy_id", "settlement_date", "settlement_amount"])
+        .where(filled("policy_id", "settlement_date", "settlement_amount"))
         .groupBy("policy_id", "settlement_date")
         .agg(F.sum("settlement_amount").alias("paid"), F.count("*").alias("claims"))
         .select(
@@ -175,7 +176,7 @@ def coverage_exhaustion(book: Book) -> DataFrame:
         progress.join(coverage, "policy_id")
         .groupBy("policy_id", "coverage_amount")
         .agg(F.min(F.when(is_exhausted, F.col("day"))).alias("day"), total("paid").alias("total_paid"))
-        .dropna(subset="day")
+        .where(filled("day"))
         .select("policy_id", "coverage_amount", "day.*", "total_paid")
     )
 
@@ -193,7 +194,7 @@ def holding_pairs(policies: DataFrame) -> DataFrame:
         .groupBy("lines")
         .agg(F.count("*").alias("customers"))
     )
-    baskets = measured(baskets, held)
+    baskets = measured(baskets)
     by_line = baskets.withColumn("policy_type", F.explode("lines"))
     holders = by_line.groupBy("policy_type").agg(F.sum("customers").alias("type_customers"))
     pairs = (

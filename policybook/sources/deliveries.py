@@ -64,7 +64,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
         .select("file_id", "split_start", (lines_before - F.col("first") + 1).alias("offset"))
     )
-    return lookup(serials, measured(offsets, serials), ["file_id", "split_start"]).select(
+    return lookup(serials, measured(offsets), ["file_id", "split_start"]).select(
         "file_id", "feed", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text"
     )
 

@@ -1,12 +1,19 @@
 """Intermediate results, kept where every executor can read them and no lost one takes them."""
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from policybook.sources.files import Location
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,6 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def side_by_side(
+    spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]
+) -> dict[Key, Result]:
+    """Run a Spark action for each key at once, so that no one's last tasks idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+    return {key: future.result() for key, future in running.items()}
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="policybook-")

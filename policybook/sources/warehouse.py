@@ -14,18 +14,18 @@ writer at a time.
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from policybook.operators.frames import constant_table
 from policybook.operators.joins import lookup
+from policybook.operators.skew import measured
 from policybook.sources.files import Location
-from policybook.sources.scratch import shared_folder
+from policybook.sources.scratch import shared_folder, side_by_side
 
 
 class Snapshot:
@@ -50,6 +50,8 @@ class Snapshot:
         return self._read_parts(name, self._tables[name]["parts"])
 
     def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self.read(name).limit(0)
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*[f"{self._root}/{name}/{p}" for p in parts])
 
@@ -59,45 +61,45 @@ class Transaction(Snapshot):
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace each table in full."""
-        self._write_all(tables, keep=lambda name: [])
+        side_by_side(self.spark, lambda name: self._write(name, tables[name], []), tables)
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to each table, creating it if need be."""
-        self._write_all(tables, keep=lambda name: self._tables.get(name, {}).get("parts", []))
+        kept = {name: self._tables[name]["parts"] if name in self else [] for name in tables}
+        side_by_side(self.spark, lambda name: self._write(name, tables[name], kept[name]), tables)
 
-    def upsert(
-        self, name: str, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None
-    ) -> None:
-        """Put ``rows`` in place of the stored rows with the same keys. Null equals null.
+    def merge(self, name: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Take out the rows that match ``keys`` and store ``revise`` of them in their place.
 
-        ``replacing`` lists the keys to clear when these go beyond those of ``rows``, which is how
-        rows are deleted. Only files that hold one of the keys are rewritten. The keys are read
-        more than once, so pass frames that are cheap to read again.
+        This one step covers inserts, updates and deletes. Rows match on all columns of ``keys``,
+        and null equals null. Only the key columns of the table are searched, and only the files
+        that hold a match are rewritten.
         """
-        if name not in self:
+        on, stored = keys.columns, self.read(name)
+        located = stored.select(*on, F.xxhash64("_metadata.file_name").alias("_file"))
+        hits = measured(lookup(located, keys, on, "left_semi", null_safe=True))
+        parts = ["/".join(path.split("/")[-2:]) for path in stored.inputFiles()]
+        touched = self._parts_among(parts, hits.select("_file").distinct())
+
+        nearby, found = self._read_parts(name, touched), hits.select(*on)
+        matched = lookup(nearby, found, on, "left_semi", null_safe=True)
+        others = lookup(nearby, found, on, "left_anti", null_safe=True)
+        self._write(name, others.unionByName(revise(matched)), sorted(set(parts) - set(touched)))
+
+    def upsert(self, name: str, rows: DataFrame, on: Sequence[str]) -> None:
+        """Put ``rows`` in place of the stored rows with their keys, creating the table if need be."""
+        if name in self:
+            self.merge(name, rows.select(*on), lambda superseded: rows)
+        else:
             self.replace({name: rows})
-            return
-        keys = (rows if replacing is None else replacing).select(*on)
-        stored = self.read(name)
-        located = stored.select(*on, F.col("_metadata.file_path").alias("_file"))
-        hits = lookup(located, keys, on, "left_semi", null_safe=True).select("_file").distinct()
-        touched = {_part_name(path) for (path,) in hits.collect()}
-        kept = self._tables[name]["parts"]
-        if touched:
-            neighbours = self._read_parts(name, sorted(touched))
-            rows = lookup(neighbours, keys, on, "left_anti", null_safe=True).unionByName(rows)
-            kept = sorted({_part_name(path) for path in stored.inputFiles()} - touched)
-        self._write(name, rows, kept)
-
-    def _write_all(self, tables: Mapping[str, DataFrame], keep: Callable[[str], list[str]]) -> None:
-        # Submitted side by side, so that one table's last tasks do not leave the cluster idle.
-        with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), n, rows, keep(n))
-                for n, rows in tables.items()
-            ]
-        for write in writes:
-            write.result()
+
+    def _parts_among(self, parts: Sequence[str], file_hashes: DataFrame) -> list[str]:
+        # Files are identified by a hash of their unique name, which is far cheaper to shuffle.
+        if not parts:
+            return []
+        listing = constant_table(self.spark, [(part,) for part in parts], ["part"])
+        listing = listing.withColumn("_file", F.xxhash64(F.substring_index("part", "/", -1)))
+        return [row.part for row in listing.join(file_hashes, "_file").collect()]
 
     def _write(self, name: str, rows: DataFrame, kept_parts: list[str]) -> None:
         schema = rows.schema.toNullable()

@@ -68,11 +68,14 @@ def merge_failures(changes: Transaction, failures: DataFrame) -> None:
         F.count("*").alias("failed_payments"),
         total_or_zero("transaction_amount").alias("failed_amount"),
     )
-    policy_ids = failures.select("policy_id")
     if FAILURE_EPISODES in changes:
-        stored = lookup(changes.read(FAILURE_EPISODES), policy_ids, "policy_id", "left_semi")
-        spans = spans.unionByName(stored)
-    changes.upsert(FAILURE_EPISODES, _join_close_spans(spans), ["policy_id"], replacing=policy_ids)
+        changes.merge(
+            FAILURE_EPISODES,
+            failures.select("policy_id"),
+            lambda stored: _join_close_spans(stored.unionByName(spans)),
+        )
+    else:
+        changes.replace({FAILURE_EPISODES: _join_close_spans(spans)})
 
 
 def repeated_failures(stored: Snapshot) -> DataFrame:

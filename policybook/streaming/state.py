@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policybook.operators.frames import union_all
 from policybook.operators.joins import lookup
 from policybook.sources.scratch import materialize
 from policybook.sources.warehouse import Snapshot, Transaction
@@ -46,8 +47,9 @@ def add_totals(
         changes.replace({table: finish(additions)})
         return
     additions = materialize(additions)
-    stored = changes.read(table).select(*additions.columns)
-    so_far = lookup(stored, additions.select(*keys), keys, "left_semi", null_safe=True)
-    totals = [F.sum(c).cast(data_type).alias(c) for c, data_type in additions.dtypes if c not in keys]
-    updated = so_far.unionByName(additions).groupBy(*keys).agg(*totals)
-    changes.upsert(table, finish(updated), keys, replacing=additions)
+    totals = [F.sum(c).cast(kind).alias(c) for c, kind in additions.dtypes if c not in keys]
+    changes.merge(
+        table,
+        additions.select(*keys),
+        lambda so_far: finish(union_all([so_far, additions]).groupBy(*keys).agg(*totals)),
+    )

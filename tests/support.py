@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from policybook.plain_sql import statement
 from policybook.sources.schemas import SOURCE_TABLES
 
+# With broadcasting off nothing counts as small, so tiny tables take the paths meant for huge ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": (pa.int64(), int),
     "int": (pa.int32(), int),
@@ -96,16 +98,16 @@ def assert_matches_sql(result: DataFrame, name: str, source: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
+def new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with its own views and these settings."""
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return session
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: tuple) -> tuple:
