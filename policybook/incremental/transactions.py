@@ -48,11 +48,11 @@ def merge_loads(
         with warehouse.transaction() as changes:
             if changes.progress.get(name) != size:
                 logger.info("merging %s: %d rows", name, size)
-                merge_load(changes, name, raw.where(in_load), holders)
+                merge_load(changes, raw.where(in_load), holders)
                 changes.progress[name] = size
 
 
-def merge_load(changes: Transaction, name: str, load: DataFrame, holders: DataFrame) -> None:
+def merge_load(changes: Transaction, load: DataFrame, holders: DataFrame) -> None:
     """Keep the most recently loaded version of each transaction; set aside rows without an id."""
     keyed = load.where(filled("transaction_id"))
     order = [F.desc_nulls_last("loaded_at"), *map(F.asc_nulls_last, _TIE_BREAKERS)]
@@ -71,8 +71,8 @@ def merge_load(changes: Transaction, name: str, load: DataFrame, holders: DataFr
     else:
         changes.replace({CURRENT_TRANSACTIONS: latest_facts(keyed)})
 
-    unkeyed = load.where(F.col("transaction_id").isNull()).withColumn("load", F.lit(name))
-    changes.upsert(UNKEYED_TRANSACTIONS, unkeyed, ["load"])
+    # A load holds all rows of its load times, so replacing by load time makes a repeat harmless.
+    changes.upsert(UNKEYED_TRANSACTIONS, load.where(~filled("transaction_id")), ["loaded_at"])
 
 
 def current_transactions(stored: Snapshot) -> DataFrame:

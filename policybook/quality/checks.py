@@ -110,5 +110,6 @@ class Relationship(Check):
 
     def offenders(self, read: TableReader) -> DataFrame:
         children = read(self.table).where(filled(self.column))
-        parent_ids = read(self.parent).select(self.column)
+        as_in_children = F.col(self.column).try_cast(children.schema[self.column].dataType)
+        parent_ids = read(self.parent).select(as_in_children.alias(self.column))
         return lookup(children, parent_ids, self.column, "left_anti").select(*children.columns)

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY, hours_between
+from policybook.functions.dates import hours_between
 from policybook.operators.frames import union_all
 from policybook.operators.series import daily_totals
 from policybook.sources.schemas import Feed
@@ -45,9 +45,7 @@ def freshness(raw: Mapping[Feed, DataFrame], checked_at: datetime) -> DataFrame:
     )
 
 
-def volume_alerts(
-    raw: Mapping[Feed, DataFrame], first: date = FIRST_REPORT_DAY, last: date = VALUATION_DAY
-) -> DataFrame:
+def volume_alerts(raw: Mapping[Feed, DataFrame], first: date, last: date) -> DataFrame:
     """Rows loaded each day, flagged when more than half off the mean of the four weeks before."""
     lead_in = first - timedelta(days=BASELINE_DAYS)
     daily = union_all(

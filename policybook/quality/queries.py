@@ -2,11 +2,12 @@
 
 import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY
 from policybook.operators.frames import union_all
 from policybook.plans.marts import MART_COLUMNS, DerivedMarts, open_marts
 from policybook.plans.staging import Book
@@ -102,9 +103,11 @@ def source_freshness(
     return monitoring.freshness(_raw(spark, source, *FEEDS), checked_at)
 
 
-def load_volume_alerts(spark: SparkSession, source: str) -> DataFrame:
+def load_volume_alerts(
+    spark: SparkSession, source: str, first: date = FIRST_REPORT_DAY, last: date = VALUATION_DAY
+) -> DataFrame:
     """Flag the days on which unusually few or many claims or transactions were loaded."""
-    return monitoring.volume_alerts(_raw(spark, source, CLAIMS, TRANSACTIONS))
+    return monitoring.volume_alerts(_raw(spark, source, CLAIMS, TRANSACTIONS), first, last)
 
 
 def summary_reconciliation(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
-from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY, hours_between
+from policybook.functions.dates import hours_between
 from policybook.functions.logic import filled
 from policybook.functions.money import MONEY, MONEY_TOTAL, ratio
 from policybook.operators.frames import one_row_each
@@ -24,9 +24,7 @@ YEAR_BEFORE_DAYS = 364
 QUANTILE_SKETCH_SIZE = 20_000
 
 
-def open_backlog(
-    claims: DataFrame, first: date = FIRST_REPORT_DAY, last: date = VALUATION_DAY
-) -> DataFrame:
+def open_backlog(claims: DataFrame, first: date, last: date) -> DataFrame:
     """The number, value and age of the claims open at the end of each day.
 
     A claim changes the backlog on at most three days: when it is filed, when it becomes overdue
@@ -63,9 +61,7 @@ def open_backlog(
     )
 
 
-def filing_trends(
-    book: Book, first: date = FIRST_REPORT_DAY, last: date = VALUATION_DAY
-) -> DataFrame:
+def filing_trends(book: Book, first: date, last: date) -> DataFrame:
     """Claims filed each day by line of business, with trailing, yearly and prior-year counts."""
     lines = book.policies.groupBy("policy_id", "policy_type").count()
     claims = lookup(book.claims.where(filled("claim_id", "claim_date")), lines, "policy_id")
@@ -118,7 +114,7 @@ def settlement_percentiles(
     )
 
 
-def survival_curve(claims: DataFrame, valued_on: date = VALUATION_DAY) -> DataFrame:
+def survival_curve(claims: DataFrame, valued_on: date) -> DataFrame:
     """The Kaplan-Meier estimate of the share of claims still open after each number of days.
 
     Claims that are open on the valuation day count as at risk for as long as they have been

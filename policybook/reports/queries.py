@@ -3,8 +3,11 @@
 The reports that read only marts also accept a warehouse whose marts have been built.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY
 from policybook.plans.marts import open_marts
 from policybook.plans.staging import Book
 from policybook.reports import claims, payments, portfolio, reserving, underwriting
@@ -71,24 +74,32 @@ def product_holding_pairs(spark: SparkSession, source: str) -> DataFrame:
     return underwriting.holding_pairs(Book.from_source(spark, source).policies)
 
 
-def claim_development_triangle(spark: SparkSession, source: str) -> DataFrame:
+def claim_development_triangle(
+    spark: SparkSession, source: str, year: int = VALUATION_DAY.year
+) -> DataFrame:
     """Show how each filing year's payouts built up over the following years."""
-    return reserving.development_triangle(Book.from_source(spark, source).claims)
+    return reserving.development_triangle(Book.from_source(spark, source).claims, year)
 
 
-def chain_ladder_reserves(spark: SparkSession, source: str) -> DataFrame:
+def chain_ladder_reserves(
+    spark: SparkSession, source: str, year: int = VALUATION_DAY.year
+) -> DataFrame:
     """Project final payouts and reserves for each category and filing year."""
-    return reserving.chain_ladder(claim_development_triangle(spark, source))
+    return reserving.chain_ladder(claim_development_triangle(spark, source, year), year)
 
 
-def open_claim_backlog(spark: SparkSession, source: str) -> DataFrame:
+def open_claim_backlog(
+    spark: SparkSession, source: str, first: date = FIRST_REPORT_DAY, last: date = VALUATION_DAY
+) -> DataFrame:
     """Give the number, value and age of open claims at the end of every day."""
-    return claims.open_backlog(Book.from_source(spark, source).claims)
+    return claims.open_backlog(Book.from_source(spark, source).claims, first, last)
 
 
-def claim_metric_trends(spark: SparkSession, source: str) -> DataFrame:
+def claim_metric_trends(
+    spark: SparkSession, source: str, first: date = FIRST_REPORT_DAY, last: date = VALUATION_DAY
+) -> DataFrame:
     """Give daily claim counts by line with rolling, year-to-date and prior-year figures."""
-    return claims.filing_trends(Book.from_source(spark, source))
+    return claims.filing_trends(Book.from_source(spark, source), first, last)
 
 
 def settlement_time_percentiles(spark: SparkSession, source: str) -> DataFrame:
@@ -96,9 +107,11 @@ def settlement_time_percentiles(spark: SparkSession, source: str) -> DataFrame:
     return claims.settlement_percentiles(Book.from_source(spark, source).claims)
 
 
-def settlement_survival_curve(spark: SparkSession, source: str) -> DataFrame:
+def settlement_survival_curve(
+    spark: SparkSession, source: str, as_of: date = VALUATION_DAY
+) -> DataFrame:
     """Estimate the share of claims still open after each number of days."""
-    return claims.survival_curve(Book.from_source(spark, source).claims)
+    return claims.survival_curve(Book.from_source(spark, source).claims, as_of)
 
 
 def approx_claim_quantiles(spark: SparkSession, source: str) -> DataFrame:

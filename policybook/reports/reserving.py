@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
-from policybook.functions.dates import VALUATION_DAY
 from policybook.functions.logic import filled
 from policybook.functions.money import or_zero, ratio, total, total_or_zero
 
@@ -14,7 +13,7 @@ FIRST_FILING_YEAR = 2016
 
 
 def development_triangle(
-    claims: DataFrame, first_year: int = FIRST_FILING_YEAR, valuation_year: int = VALUATION_DAY.year
+    claims: DataFrame, valuation_year: int, first_year: int = FIRST_FILING_YEAR
 ) -> DataFrame:
     """Settled payouts by category, filing year and years since, with empty cells filled in."""
     filed, closed = F.col("claim_date"), F.col("settlement_date")
@@ -47,7 +46,7 @@ def development_triangle(
     )
 
 
-def chain_ladder(triangle: DataFrame, valuation_year: int = VALUATION_DAY.year) -> DataFrame:
+def chain_ladder(triangle: DataFrame, valuation_year: int) -> DataFrame:
     """Project each filing year's final payouts with volume-weighted development factors.
 
     The factor into a development year is the growth of cumulative payouts over that year, taken
