@@ -71,9 +71,8 @@ def claims_with_policy_as_filed(claims: DataFrame, policy_updates: DataFrame) ->
         F.struct(*CHANGE_ORDER, "policy_status", "coverage_amount", was_active).alias("update"),
     )
     filings = claims.select("policy_id", F.col("claim_date").alias("day"), "claim_id")
-    timeline = ordered_window(
-        union_all([updates, filings]), ["policy_id"], ["day"], {"then": running_max(F.col("update"))}
-    )
+    latest = {"then": running_max(F.col("update"))}
+    timeline = ordered_window(union_all([updates, filings]), ["policy_id"], ["day"], latest)
     return timeline.where(F.col("update").isNull()).select(
         "claim_id",
         "policy_id",

@@ -7,6 +7,7 @@ FROM (SELECT count(policy_id) AS policy_count,
              sum(total_settlement_paid)::DECIMAL(28, 2) AS total_settlement_amount
       FROM ${fct_policy_summary})
 POSITIONAL JOIN
-     (SELECT count(claim_id) AS claim_count, sum(is_settled_claim::INTEGER)::BIGINT AS settled_claims,
+     (SELECT count(claim_id) AS claim_count,
+             sum(is_settled_claim::INTEGER)::BIGINT AS settled_claims,
              avg(days_to_settlement) FILTER (is_settled_claim) AS average_time_to_claim_settlement
       FROM ${fct_claims})

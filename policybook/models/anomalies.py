@@ -75,8 +75,8 @@ def _signal_levels(book: Book) -> DataFrame:
         "failed_payments": F.col("failed_payments"),
         "unknown_holder": F.col("holder_known").isNull().cast("bigint"),
     }
-    # Misspelt categories join the proper one, or their claims would have no peers to stand out from.
-    peers = F.lower(F.regexp_replace(F.coalesce("claim_category", F.lit("")), r"[\s ]", ""))
+    # Misspelt categories join the proper one, or their claims would have no peers.
+    peers = F.lower(F.regexp_replace(F.coalesce("claim_category", F.lit("")), r"[\s\u00a0]", ""))
     return claims.select(*_DETAILS, peers.alias("peers"), *named(levels))
 
 

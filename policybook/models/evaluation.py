@@ -76,7 +76,8 @@ def against_constant(
     def evaluate(results: DataFrame) -> DataFrame:
         baseline = results.where(F.col("split") == "train").agg(constant.cast("double")).scalar()
         test = results.where(F.col("split") == "test").withColumn("constant", baseline)
-        return test.agg(*compare_errors(measure, error(F.col(prediction)), error(F.col("constant"))))
+        errors = compare_errors(measure, error(F.col(prediction)), error(F.col("constant")))
+        return test.agg(*errors)
 
     return evaluate
 

@@ -53,8 +53,9 @@ def claim_volumes(claims: DataFrame, year: int) -> Fit:
         .where(F.year("date_day") == year)
         .select("claim_category", "date_day", "actual_claims", "baseline_claims", "forecast_claims")
     )
-    model, baseline = (
-        (F.col(guess) - F.col("actual_claims")) ** 2 for guess in ("forecast_claims", "baseline_claims")
+    errors = compare_errors(
+        "mean squared error",
+        (F.col("forecast_claims") - F.col("actual_claims")) ** 2,
+        (F.col("baseline_claims") - F.col("actual_claims")) ** 2,
     )
-    errors = compare_errors("mean squared error", model, baseline)
     return Fit(results, lambda rows: rows.agg(*errors))

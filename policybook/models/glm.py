@@ -58,7 +58,7 @@ class Formula:
         cells = (
             encoder.transform(train)
             .groupBy("levels", *self.numbers)
-            .agg(F.avg(F.expr(self.label).cast("double")).alias("label"), F.count("*").alias("rows"))
+            .agg(F.expr(f"avg(double({self.label})) AS label"), F.count("*").alias("rows"))
         )
         prior = constant_table(train.sparkSession, [(self.prior, PRIOR_WEIGHT)], ["label", "rows"])
         prior = prior.withColumn("levels", F.array(F.lit("prior")))

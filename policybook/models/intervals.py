@@ -35,10 +35,8 @@ def loss_ratio_intervals(marts: Marts, confidence: float = 0.95) -> DataFrame:
         F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket"),
     )
     # Whole cents add up exactly as doubles, in any order, and far faster than wide decimals.
-    in_cents = buckets.select(
-        "policy_type",
-        "bucket",
-        *[(F.col(f"drawn_{name}") * 100).cast("double").alias(f"{name}_cents") for name in _AMOUNTS],
+    in_cents = buckets.withColumns(
+        {f"{name}_cents": (F.col(f"drawn_{name}") * 100).cast("double") for name in _AMOUNTS}
     )
     resamples = (
         draws.join(in_cents, "bucket")

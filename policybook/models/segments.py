@@ -1,8 +1,15 @@
-"""Learning customer segments from what customers hold and claim."""
+"""Learning customer segments from what customers hold and claim.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+A single k-means run can settle on a poor split, especially when many customers share one point, as
+all those without a policy do. Restarting it on the whole book would be slow, so many starts are
+tried on a sample of fixed size, and only the best is then refined on all customers.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,32 +25,83 @@ PROFILE = {
     "claim_count": "bigint",
     "total_settlement_paid": MONEY_TOTAL,
 }
-# k-means can end with an empty cluster; it is then started again from other seeds.
-MAX_STARTS = 10
+STARTS = 10
+START_SAMPLE_ROWS = 5_000
+MAX_PASSES = 30
+# Centres have settled when none moves by more than this many standard deviations.
+TOLERANCE = 0.01
+
+_AXES = [f"scaled_{name}" for name in PROFILE]
 
 
 def cluster_customers(marts: Marts, clusters: int = 6) -> Fit:
-    """Group customers by k-means on the standardised logarithms of their four totals."""
+    """Group customers by k-means on the standardised logarithms of their four totals.
+
+    The pipeline holds the scaling and the centres, and assigns any further customer.
+    """
     profiles = materialize(_profiles(marts))
     scaler, customers = _fit_scaler(profiles)
     if not customers:
         return Fit(profiles.withColumn("cluster", F.lit(0)), _unexplained_share)
+    points = scaler.transform(profiles)
 
-    # Customers with equal totals, such as all those without a policy, become one weighted point.
-    points = materialize(profiles.groupBy(*PROFILE).agg(F.count("*").alias("customers")))
-    axes = VectorAssembler(inputCols=[f"scaled_{name}" for name in PROFILE], outputCol="features")
-    reachable = points.limit(clusters).count()
-    for seed in range(MAX_STARTS):
-        kmeans = KMeans(
-            k=clusters, weightCol="customers", predictionCol="cluster", tol=0.005, maxIter=50, seed=seed
-        )
-        pipeline = Pipeline(stages=[scaler, axes, kmeans]).fit(points)
-        if sum(size > 0 for size in pipeline.stages[-1].summary.clusterSizes) >= reachable:
-            break
+    def cluster_means(centres: np.ndarray) -> np.ndarray:
+        means = _assigner(centres).transform(points).groupBy("cluster").avg(*_AXES)
+        return np.array(sorted(means.collect()))[:, 1:]
+
+    centres = _settle(_starting_centres(points, clusters), cluster_means)
+    pipeline = PipelineModel([scaler, _assigner(centres)])
     results = pipeline.transform(profiles).select(*profiles.columns, "cluster")
     return Fit(results, _unexplained_share, pipeline)
 
 
+def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
+    """The best of several k-means++ runs on a sample. Fewer centres if points are too few."""
+    drawn = points.orderBy(F.xxhash64("customer_id")).limit(START_SAMPLE_ROWS)
+    rows = drawn.select(*_AXES).collect()
+    if len(set(rows)) < clusters:
+        rows += points.select(*_AXES).distinct().orderBy(*_AXES).limit(clusters).collect()
+    sample, rng = np.array(rows), np.random.default_rng(0)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+
+    def sample_means(centres: np.ndarray) -> np.ndarray:
+        nearest = distances(centres).argmin(axis=1)
+        return np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+
+    def one_run() -> np.ndarray:
+        centres = rng.choice(sample, size=1)
+        while len(centres) < clusters and (gaps := distances(centres).min(axis=1)).any():
+            centres = np.vstack([centres, rng.choice(sample, p=gaps / gaps.sum())])
+        return _settle(centres, sample_means)
+
+    return min((one_run() for _ in range(STARTS)), key=lambda c: distances(c).min(axis=1).sum())
+
+
+def _settle(centres: np.ndarray, means_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Move the centres to their clusters' means until they rest or a cluster would fall empty."""
+    means = means_of(centres)
+    for _ in range(MAX_PASSES):
+        if np.abs(means - centres).max() <= TOLERANCE:
+            break
+        next_means = means_of(means)
+        if len(next_means) < len(centres):
+            break
+        centres, means = means, next_means
+    return centres
+
+
+def _assigner(centres: np.ndarray) -> SQLTransformer:
+    """A transformer that adds the number of the nearest centre as ``cluster``."""
+    candidates = []
+    for number, centre in enumerate(centres.tolist()):
+        distance = " + ".join(f"power({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre))
+        candidates.append(f"struct({distance} AS distance, {number} AS cluster)")
+    nearest = f"array_min(array({', '.join(candidates)})).cluster"
+    return SQLTransformer(statement=f"SELECT *, {nearest} AS cluster FROM __THIS__")
+
+
 def _profiles(marts: Marts) -> DataFrame:
     holdings = {"policy_count": F.lit(1), "total_annual_premium": F.col("annual_premium_amount")}
     losses = {"claim_count": F.lit(1), "total_settlement_paid": F.col("settlement_amount")}

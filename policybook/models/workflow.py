@@ -1,6 +1,7 @@
 """The claim workflow as an absorbing Markov chain."""
 
-import numpy as np
+from collections import Counter, defaultdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,29 +25,37 @@ def outcome_probabilities(claim_updates: DataFrame) -> DataFrame:
     """
 
     def absorb(counts: pa.Table) -> pa.Table:
-        origins, targets = counts["origin"].to_pylist(), counts["target"].to_pylist()
-        open_statuses = sorted(set(origins))
-        statuses = dict.fromkeys([*open_statuses, SETTLED, DENIED, *sorted(targets)])
-        index = {status: at for at, status in enumerate(statuses)}
-        moves = np.zeros((len(open_statuses), len(index)), dtype=np.int64)
-        moves[[index[s] for s in origins], [index[s] for s in targets]] = counts["count"].to_numpy()
+        onwards, entered_from = defaultdict(Counter), defaultdict(set)
+        for move in counts.sort_by([("origin", "ascending"), ("target", "ascending")]).to_pylist():
+            onwards[move["origin"]][move["target"]] = move["count"]
+            entered_from[move["target"]].add(move["origin"])
+        moves = {status: targets.total() for status, targets in onwards.items()}
+
+        # Rare statuses go first, since they have the fewest moves to pass on.
+        removed = {}
+        for status in sorted(moves, key=moves.get):
+            targets = onwards.pop(status)
+            targets.pop(status, None)
+            if not (leaving := targets.total()):
+                continue
+            removed[status] = {target: weight / leaving for target, weight in targets.items()}
+            for before in entered_from[status] & onwards.keys():
+                passing = onwards[before].pop(status)
+                for target, chance in removed[status].items():
+                    onwards[before][target] += passing * chance
+                    entered_from[target].add(before)
 
-        chances = moves.astype(float)
-        for status, onwards in enumerate(chances):
-            onwards[status] = 0
-            if onwards.any():
-                onwards /= onwards.sum()
-                before = np.flatnonzero(chances[:, status])
-                chances[before] += np.outer(chances[before, status], onwards)
-                chances[before, status] = 0
-        settled = np.minimum(chances[:, index[SETTLED]], 1)
+        settled, denied = Counter({SETTLED: 1.0}), Counter({DENIED: 1.0})
+        for status, chances in reversed(removed.items()):
+            settled[status] = min(sum(p * settled[to] for to, p in chances.items()), 1.0)
+            denied[status] = sum(p * denied[to] for to, p in chances.items())
         return pa.table(
             {
-                "claim_category": counts["category"].slice(0, len(open_statuses)),
-                "claim_status": open_statuses,
-                "moves": moves.sum(axis=1),
-                "settled_probability": settled,
-                "denied_probability": np.minimum(chances[:, index[DENIED]], 1 - settled),
+                "claim_category": counts["category"].slice(0, len(moves)),
+                "claim_status": list(moves),
+                "moves": list(moves.values()),
+                "settled_probability": [float(settled[s]) for s in moves],
+                "denied_probability": [float(min(denied[s], 1 - settled[s])) for s in moves],
             }
         )
 

@@ -81,7 +81,8 @@ def find_hot_groups(
     fingerprint = F.xxhash64(F.lit(0), *keys)
     position = F.struct(fingerprint.alias("fingerprint"), *order)
     sample = positions.sample(sample_size / row_count, seed=0).select(position.alias("position"))
-    cuts = F.transform(F.sort_array(F.collect_set("position")), lambda p: F.to_json(p, _JSON_OPTIONS))
+    in_order = F.sort_array(F.collect_set("position"))
+    cuts = F.transform(in_order, lambda cut: F.to_json(cut, _JSON_OPTIONS))
     hot = sorted(
         sample.groupBy("position.fingerprint")
         .agg(F.count("*").alias("sampled"), cuts.alias("cuts"))

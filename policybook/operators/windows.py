@@ -142,7 +142,11 @@ def _with_block(rows: DataFrame, hot: HotGroups) -> DataFrame:
 
     This is a binary search with one projection per halving, which Spark compiles to plain code.
     """
-    search = {"_position": hot.position, "_passed": F.when(hot.contains, 0), "_on_cut": F.lit(False)}
+    search = {
+        "_position": hot.position,
+        "_passed": F.when(hot.contains, 0),
+        "_on_cut": F.lit(False),
+    }
     position, passed, on_cut = map(F.col, search)
     rows = rows.withColumns(search)
     for level in reversed(range(len(hot.cuts).bit_length())):

@@ -15,7 +15,7 @@ from policybook.operators.frames import union_all
 from policybook.plans.extract import load_all_feeds, quarantine_unreadable
 from policybook.plans.marts import MART_COLUMNS, DerivedMarts
 from policybook.plans.staging import Book, stage
-from policybook.quality.runner import CHECK_RESULTS, run_checks
+from policybook.quality.runner import CHECK_RESULTS, require_passing, run_checks
 from policybook.quality.suite import declared_checks, layer_of
 from policybook.sources.deliveries import read_delivery
 from policybook.sources.schemas import FEEDS
@@ -38,9 +38,11 @@ CONTROL_COLUMNS = {
 def build_from_csv(
     warehouse: Warehouse, folder: str, steps: Sequence[str] = BUILD_STEPS, strict: bool = False
 ) -> DataFrame:
-    """Run the given steps, in the order load, models, checks. A failed check stops nothing.
+    """Run the given steps, in the order load, models, checks.
 
-    Returns each table and view published so far, with its size and the outcome of its checks.
+    Returns each table and view published so far, with its size and the outcome of its checks. Bad
+    data stops nothing unless ``strict``: then an unreadable value fails the load, and failed checks
+    raise an error once their results are stored.
     """
     if not steps or not set(steps) <= set(BUILD_STEPS):
         raise ValueError(f"cannot run the steps {list(steps)}; choose from {BUILD_STEPS}")
@@ -69,7 +71,9 @@ def build_from_csv(
     if "checks" in steps:
         logger.info("checking %s", warehouse.root)
         checks = [check for check in declared_checks() if check.table in tables]
-        warehouse.publish(CHECK_RESULTS, run_checks(checks, tables.__getitem__))
+        results = warehouse.publish(CHECK_RESULTS, run_checks(checks, tables.__getitem__))
+        if strict:
+            require_passing(results)
     return _overview(tables, warehouse.snapshot())
 
 

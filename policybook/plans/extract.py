@@ -45,7 +45,8 @@ class Delivery:
     def raw_table(self, feed: Feed) -> DataFrame:
         """The feed's loaded records: its declared columns as text, and where each came from."""
         accepted = self.files.where(_in_feed(feed) & F.col("accepted")).select("file_id")
-        loaded = lookup(self._records.where(_is_well_formed(feed)), accepted, "file_id", "left_semi")
+        well_formed = self._records.where(_is_well_formed(feed))
+        loaded = lookup(well_formed, accepted, "file_id", "left_semi", like=self._records)
         fields = F.col("fields")
         return computed_once(loaded, {"fields": split_record(F.col("line_text"))}).select(
             *[field_text(F.get(fields, at)).alias(name) for at, name in enumerate(feed.columns)],

@@ -1,4 +1,4 @@
--- Every delivered line. `fields` holds the unquoted fields of a loaded record and is otherwise null.
+-- Every delivered line. `fields` holds the unquoted fields of a loaded record, else null.
 WITH headers(feed, header) AS (
     VALUES ('customers', 'customer_id,customer_name,state,age,customer_segment'),
            ('policies', 'policy_id,customer_id,policy_number,policy_type,coverage_amount,'

@@ -15,6 +15,7 @@ from policybook.functions.text import parse
 from policybook.operators.frames import computed_once, one_row_each, union_all
 from policybook.sources.schemas import CLAIMS, CUSTOMERS, FEEDS, POLICIES, TRANSACTIONS, Feed
 from policybook.sources.tables import publish_view, read_table
+from policybook.sources.warehouse import Warehouse
 
 
 class Book:
@@ -26,8 +27,8 @@ class Book:
 
     @classmethod
     def from_source(cls, spark: SparkSession, folder: str) -> "Book":
-        """Stage the raw tables in ``folder``."""
-        return cls(spark, lambda feed: stage(read_table(spark, folder, feed.raw_table), feed))
+        """Stage the raw tables of a source folder, or of a warehouse loaded from CSV files."""
+        return cls(spark, lambda feed: stage(read_raw(spark, folder, feed), feed))
 
     @classmethod
     def from_staged(cls, tables: Mapping[Feed, DataFrame]) -> "Book":
@@ -58,6 +59,20 @@ class Book:
         return {feed.staging_view: publish_view(self[feed], feed.staging_view) for feed in FEEDS}
 
 
+def read_raw(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """A feed's raw table: as loaded if ``folder`` is a warehouse, and else the source table."""
+    stored = Warehouse(spark, folder).snapshot()
+    if feed.raw_table in stored:
+        return stored.read(feed.raw_table)
+    return read_table(spark, folder, feed.raw_table)
+
+
+def text_columns(raw: DataFrame, feed: Feed) -> list[str]:
+    """The columns that ``raw`` holds as text although they are declared with another type."""
+    as_text = [name for name, stored_as in raw.dtypes if stored_as == "string"]
+    return [name for name in as_text if feed.columns.get(name, "string") != "string"]
+
+
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     """Type and rename a raw table, whether it holds typed values or text loaded from CSV.
 
@@ -109,8 +124,7 @@ def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
 
 def _parsed(raw: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, Column]]:
     """Add ``_parsed_<name>`` for each column that came as text, and say when that has failed."""
-    names = [name for name, stored_as in raw.dtypes if stored_as == "string"]
-    names = [name for name in names if feed.columns.get(name, "string") != "string"]
+    names = text_columns(raw, feed)
     values = {f"_parsed_{name}": parse(F.col(name), feed.columns[name]) for name in names}
     unreadable = {name: F.expr(f"{name} IS NOT NULL AND _parsed_{name} IS NULL") for name in names}
     return computed_once(raw, values) if values else raw, unreadable

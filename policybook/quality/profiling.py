@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from policybook.functions.logic import filled
 from policybook.functions.money import or_zero
+from policybook.functions.sketches import distinct_in_sketches, distinct_sketch
 from policybook.operators.frames import one_row_each, union_all
 
-# 2**14 registers give distinct counts a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
 MERGE_GROUPS = 256
 # Tracking this many times more keys than can be heavy keeps the error under a quarter of the share.
 TRACKED_PER_HEAVY_KEY = 12
@@ -24,11 +23,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row and null counts, and an estimate of the distinct values, for every column."""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        hashes = {c: F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in rows.columns}
         partial = _merge_groups(rows).agg(
             F.count("*").alias("rows"),
-            *[F.count_if(F.isnull(c)).alias(f"nulls_{c}") for c in hashes],
-            *[F.hll_sketch_agg(h, DISTINCT_SKETCH_BITS).alias(f"in_{c}") for c, h in hashes.items()],
+            *[F.count_if(F.isnull(c)).alias(f"nulls_{c}") for c in rows.columns],
+            *[distinct_sketch(c).alias(f"in_{c}") for c in rows.columns],
         )
         return partial.select(
             one_row_each(
@@ -37,9 +35,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
                     "column_name": column,
                     "row_count": or_zero(F.sum("rows")),
                     "null_count": or_zero(F.sum(f"nulls_{column}")),
-                    "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(f"in_{column}")),
+                    "approx_distinct": distinct_in_sketches(f"in_{column}"),
                 }
-                for column in hashes
+                for column in rows.columns
             )
         )
 

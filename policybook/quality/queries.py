@@ -1,6 +1,7 @@
 """Entry points for checking, monitoring and auditing the raw tables in a ``source`` folder."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY
 from policybook.operators.frames import union_all
-from policybook.plans.marts import MART_COLUMNS, DerivedMarts, open_marts
-from policybook.plans.staging import Book
+from policybook.plans.marts import DerivedMarts, open_marts
+from policybook.plans.staging import Book, read_raw, stage, text_columns
 from policybook.quality import audits, listings, monitoring, profiling, runner
 from policybook.quality.checks import AcceptedValues, NotNull, Relationship, Rule, Unique
 from policybook.quality.suite import ADVISORY_CHECKS, checks_on_feed, declared_checks
@@ -64,36 +65,36 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
         for feed in FEEDS
         for check in checks_on_feed(feed, NotNull)
     ]
-    return listings.missing_values(checks, _Layers(spark, source).read)
+    return listings.missing_values(checks, _reader(spark, source))
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """List the ids and business keys that occur more than once in a raw table."""
-    return listings.repeated_keys(declared_checks("raw", Unique), _Layers(spark, source).read)
+    return listings.repeated_keys(declared_checks("raw", Unique), _reader(spark, source))
 
 
 def check_relationship(spark: SparkSession, source: str) -> DataFrame:
     """List the policies, claims and transactions whose parent does not exist."""
-    return listings.orphans(declared_checks("raw", Relationship), _Layers(spark, source).read)
+    return listings.orphans(declared_checks("raw", Relationship), _reader(spark, source))
 
 
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     """List the rows whose type, status or band is not one of the known labels."""
     checks = [*declared_checks(kind=AcceptedValues), *ADVISORY_CHECKS]
-    return listings.offending_values(checks, _Layers(spark, source).read, "found_value")
+    return listings.offending_values(checks, _reader(spark, source), "found_value")
 
 
 def check_rule(spark: SparkSession, source: str) -> DataFrame:
     """List the negative coverages, premiums, claims and settlements in the marts."""
     checks = [rule for rule in declared_checks(kind=Rule) if not rule.scope]
-    return listings.offending_values(checks, _Layers(spark, source).read, "amount")
+    return listings.offending_values(checks, _reader(spark, source), "amount")
 
 
 def check_scoped_rule(spark: SparkSession, source: str) -> DataFrame:
     """List the claims closed before they were filed and the negative premium payments."""
     checks = [rule for rule in declared_checks(kind=Rule) if rule.scope]
     details = ["policy_id", "claim_date", "settlement_date", "transaction_amount"]
-    return listings.offending_rows(checks, _Layers(spark, source).read, details)
+    return listings.offending_rows(checks, _reader(spark, source), details)
 
 
 def source_freshness(
@@ -149,26 +150,31 @@ def heavy_hitter_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-class _Layers:
-    """The raw tables of a source and the views and marts over them, all by name."""
+def _reader(spark: SparkSession, source: str) -> Callable[..., DataFrame]:
+    """A function that returns any raw table, view or mart by name, optionally filtered."""
+    marts = open_marts(spark, source)
+    feeds = {name: feed for feed in FEEDS for name in (feed.raw_table, feed.staging_view)}
 
-    def __init__(self, spark: SparkSession, source: str):
-        self._spark, self._source = spark, source
-        self._book = Book.from_source(spark, source)
-        self._marts = open_marts(spark, source)
-
-    def read(self, name: str, where: Column | None = None) -> DataFrame:
-        if name in MART_COLUMNS:
-            return self._marts.table(name, where)
-        feed = next((feed for feed in FEEDS if feed.staging_view == name), None)
-        rows = self._book[feed] if feed else read_table(self._spark, self._source, name)
+    def read(name: str, where: Column | None = None) -> DataFrame:
+        if name not in feeds:
+            return marts.table(name, where)
+        rows = read_raw(spark, source, feeds[name])
+        if name == feeds[name].staging_view:
+            rows = stage(rows, feeds[name])
         return rows if where is None else rows.where(where)
 
+    return read
+
 
 def _check(spark: SparkSession, source: str, layer: str | None) -> DataFrame:
+    read = _reader(spark, source)
     # A view over a typed raw table keeps all its rows and values, so one scan serves both layers.
-    same_rows = {feed.raw_table: feed.staging_view for feed in FEEDS} if layer is None else None
-    return runner.run_checks(declared_checks(layer), _Layers(spark, source).read, same_rows)
+    same_rows = {
+        feed.raw_table: feed.staging_view
+        for feed in FEEDS
+        if layer is None and not text_columns(read(feed.raw_table), feed)
+    }
+    return runner.run_checks(declared_checks(layer), read, same_rows)
 
 
 def _raw(spark: SparkSession, source: str, *feeds: Feed) -> dict[Feed, DataFrame]:

@@ -1,9 +1,9 @@
 """Running many checks with one scan of each table and one shuffle in all.
 
-Every row is turned into a few pieces of evidence: the value of each checked key column, as the row's
-own or as a parent's, and one list of the row checks that it breaks. Counting equal evidence then
-settles every kind of check alike. No join is needed, and partial aggregation flattens hot keys
-before they are shuffled.
+Every row is turned into a few pieces of evidence: the value of each checked key column, as the
+row's own or as a parent's, and one list of the row checks that it breaks. Counting equal evidence
+then settles every kind of check alike. No join is needed, and partial aggregation flattens hot
+keys before they are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,6 +43,7 @@ def run_checks(
         [(numbers[evaluated_as[c]], layer_of(c.table), c.table, c.name, c.column) for c in checks],
         ["check", "layer", "table_name", "check_name", "target"],
     )
+    # The failures have at most one row per check.
     return (
         listing.join(F.broadcast(failures), "check", "left")
         .drop("check")
@@ -73,7 +74,8 @@ def _count_failures(numbers: Mapping[Check, int], read: TableReader) -> DataFram
         .groupBy("key_check", "number", "text")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent"))
     )
-    is_uniqueness = F.col("key_check").isin([n for c, n in numbers.items() if isinstance(c, Unique)])
+    uniqueness_checks = [number for check, number in numbers.items() if isinstance(check, Unique)]
+    is_uniqueness = F.col("key_check").isin(uniqueness_checks)
     offends = F.when(is_uniqueness, F.col("rows") > 1).otherwise(~F.col("has_parent"))
     checks = F.split(F.coalesce(F.col("key_check").cast("string"), "text"), ",").cast("array<int>")
     return (
@@ -84,7 +86,9 @@ def _count_failures(numbers: Mapping[Check, int], read: TableReader) -> DataFram
     )
 
 
-def _evidence(name: str, tables: Mapping[str, DataFrame], numbers: Mapping[Check, int]) -> DataFrame:
+def _evidence(
+    name: str, tables: Mapping[str, DataFrame], numbers: Mapping[Check, int]
+) -> DataFrame:
     """A table's evidence. That of row checks has no ``key_check`` and lists them as ``text``."""
     broken, pieces = [], ["int(NULL), bigint(NULL), nullif(_broken, ''), false"]
     for check, number in numbers.items():

@@ -1,6 +1,7 @@
 WITH daily(table_name, day, n) AS (
     SELECT 'raw_claims', loaded_at::DATE, count(*) FROM raw_claims GROUP BY ALL
-    UNION ALL SELECT 'raw_transactions', loaded_at::DATE, count(*) FROM raw_transactions GROUP BY ALL
+    UNION ALL
+    SELECT 'raw_transactions', loaded_at::DATE, count(*) FROM raw_transactions GROUP BY ALL
 ), days AS (
     SELECT table_name, date_day AS load_day
     FROM unnest(['raw_claims', 'raw_transactions']) AS t(table_name), ${report_days}

@@ -1,7 +1,9 @@
 WITH loads(table_name, loaded_at, delay) AS (
     SELECT 'raw_customers', loaded_at, NULL FROM raw_customers
-    UNION ALL SELECT 'raw_policies', loaded_at, loaded_at::DATE - policy_start_date FROM raw_policies
-    UNION ALL SELECT 'raw_claims', loaded_at, loaded_at::DATE - claim_date FROM raw_claims
+    UNION ALL
+    SELECT 'raw_policies', loaded_at, loaded_at::DATE - policy_start_date FROM raw_policies
+    UNION ALL
+    SELECT 'raw_claims', loaded_at, loaded_at::DATE - claim_date FROM raw_claims
     UNION ALL
     SELECT 'raw_transactions', loaded_at, loaded_at::DATE - transaction_date FROM raw_transactions
 )

@@ -7,11 +7,11 @@ from policybook.functions import labels
 from policybook.functions.logic import filled
 from policybook.functions.money import MONEY_TOTAL, ratio, total_or_zero
 from policybook.functions.numbers import divide_down
+from policybook.functions.sketches import distinct_in_sketches, distinct_sketch
 from policybook.operators.frames import one_row_each
 from policybook.operators.joins import lookup
 from policybook.operators.windows import ordered_window, running_count, running_min, running_sum
 from policybook.plans.staging import Book
-from policybook.quality.profiling import DISTINCT_SKETCH_BITS
 
 POLICY_YEAR_DAYS = 365
 
@@ -38,7 +38,7 @@ def failure_recovery(transactions: DataFrame) -> DataFrame:
     failures are never paired with all the payments that follow them.
     """
     day = F.col("transaction_date")
-    can_match = F.col("policy_id").isNotNull() & day.isNotNull()
+    can_match = filled("policy_id", "transaction_date")
     payments = transactions.where(
         labels.is_premium_payment() & (labels.is_failed() | (labels.is_completed() & can_match))
     ).select(*_ENTRY, labels.is_failed().alias("failed"), (-F.unix_date(day)).alias("latest_first"))
@@ -104,7 +104,7 @@ def paying_customers(book: Book) -> DataFrame:
         .groupBy("policy_type", F.trunc("transaction_date", "month").alias("month"))
         .agg(
             F.sum("count").alias("payments"),
-            F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("customers"),
+            distinct_sketch("customer_id").alias("customers"),
         )
     )
     periods = one_row_each(
@@ -119,7 +119,7 @@ def paying_customers(book: Book) -> DataFrame:
         .groupBy("grain", "period_start", "policy_type")
         .agg(
             F.sum("payments").alias("payment_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+            distinct_in_sketches("customers").alias("approx_customers"),
         )
     )
 

@@ -1,6 +1,7 @@
 WITH claims AS (
     SELECT claim_category, ifnull(settlement_date <= DATE '2025-12-31', false) AS is_closed,
-           (if(is_closed, settlement_date, DATE '2025-12-31') - claim_date)::INTEGER AS duration_days
+           (if(is_closed, settlement_date, DATE '2025-12-31') - claim_date)::INTEGER
+               AS duration_days
     FROM raw_claims
     WHERE claim_date <= DATE '2025-12-31' AND (settlement_date < claim_date) IS NOT TRUE
 ), steps AS (

@@ -1,7 +1,8 @@
 WITH losses AS (
     SELECT customer_id, count(*) AS settled_claims,
            sum(settlement_amount)::DECIMAL(28, 2) AS total_settlement_paid
-    FROM (SELECT DISTINCT customer_id, policy_id FROM raw_policies) JOIN raw_claims USING (policy_id)
+    FROM (SELECT DISTINCT customer_id, policy_id FROM raw_policies)
+    JOIN raw_claims USING (policy_id)
     WHERE claim_status = 'Settled'
     GROUP BY ALL
 )

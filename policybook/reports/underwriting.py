@@ -123,8 +123,9 @@ def loss_concentration(book: Book) -> DataFrame:
     overlap = F.least(through, policies_through(percentile)) - F.greatest(
         before, policies_through(percentile - 1)
     )
+    last_rank = {"through": running_sum(F.col("policies"))}
     percentiles = (
-        ordered_window(amounts, [], ["costliest_first"], {"through": running_sum(F.col("policies"))})
+        ordered_window(amounts, [], ["costliest_first"], last_rank)
         .withColumn("all_policies", amounts.agg(F.sum("policies")).scalar())
         .withColumn(
             "percentile",
@@ -171,11 +172,11 @@ def coverage_exhaustion(book: Book) -> DataFrame:
             ).alias("day"),
         )
     )
-    is_exhausted = F.col("day.paid_by_then") >= F.col("coverage_amount")
+    exhausted_day = F.when(F.col("day.paid_by_then") >= F.col("coverage_amount"), F.col("day"))
     return (
         progress.join(coverage, "policy_id")
         .groupBy("policy_id", "coverage_amount")
-        .agg(F.min(F.when(is_exhausted, F.col("day"))).alias("day"), total("paid").alias("total_paid"))
+        .agg(F.min(exhausted_day).alias("day"), total("paid").alias("total_paid"))
         .where(filled("day"))
         .select("policy_id", "coverage_amount", "day.*", "total_paid")
     )

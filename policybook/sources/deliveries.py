@@ -34,7 +34,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def stream_delivery(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same lines as a stream, every file whole. Pass each batch through ``number_lines``.
+    """The same lines as a stream, every file whole. CSV batches still need ``number_lines``.
 
     ``files_per_batch`` counts CSV files. An archive is taken as far as it goes in each batch,
     because the lines of one CSV file may lie in several of its Parquet files.
@@ -53,8 +53,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     A large file is read in splits by many tasks. Each numbers its own lines, and a line's
     position is that number plus the lines of the file's earlier splits.
     """
-    if "line_no" in lines.columns:
-        return lines
     # Stored, because the serial numbers must be the same for both of their readers below.
     serials = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     earlier_splits = Window.partitionBy("file_id").orderBy("split_start")

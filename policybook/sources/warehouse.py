@@ -87,7 +87,7 @@ class Transaction(Snapshot):
         self._write(name, others.unionByName(revise(matched)), sorted(set(parts) - set(touched)))
 
     def upsert(self, name: str, rows: DataFrame, on: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, creating the table if need be."""
+        """Put ``rows`` in place of the stored rows with their keys, or create the table."""
         if name in self:
             self.merge(name, rows.select(*on), lambda superseded: rows)
         else:
@@ -164,8 +164,3 @@ class Warehouse:
 
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
-
-
-def _part_name(file_path: str) -> str:
-    """A data file's path below its table's folder."""
-    return "/".join(file_path.split("/")[-2:])

@@ -65,7 +65,7 @@ def update_loss_ratio(changes: Transaction, updates: DataFrame, book: Book) -> N
 
 
 def check_updates(changes: Transaction, updates: DataFrame, policies: DataFrame) -> None:
-    """Check claim updates not seen before, quarantine the bad ones and add to their days' counts."""
+    """Check the updates not seen before, quarantine the bad ones and add to the daily counts."""
     identity = ["update_id", "change_day"]
     dated = updates.withColumn("change_day", F.to_date("changed_at"))
     fresh = unseen(dated, changes, CHECKED_UPDATES, identity, "change_day")
@@ -99,7 +99,7 @@ def check_updates(changes: Transaction, updates: DataFrame, policies: DataFrame)
 
 
 def filings_and_failures(claims: DataFrame, failed_payments: DataFrame) -> DataFrame:
-    """Both kinds of event as ``policy_id``, ``day`` and a ``claim_id`` that is null for failures."""
+    """Both kinds of event as ``policy_id``, ``day`` and ``claim_id``, null for a failure."""
     filings = claims.select("policy_id", F.col("claim_date").alias("day"), "claim_id").dropna()
     failures = failed_payments.select("policy_id", F.col("transaction_date").alias("day"))
     return union_all([filings, failures])
@@ -125,7 +125,7 @@ def match_claims_to_failures(changes: Transaction, events: DataFrame) -> None:
 
 
 def _match(filings_from: DataFrame, failures_from: DataFrame) -> DataFrame:
-    """Join on the policy and a month-long period, so that a filing meets 62 failure days at most."""
+    """Join on the policy and a month-long period, so a filing meets 62 failure days at most."""
 
     def period(day: str) -> Column:
         return F.floor(F.unix_date(day) / (MATCH_WITHIN_DAYS + 1))
@@ -140,9 +140,9 @@ def _match(filings_from: DataFrame, failures_from: DataFrame) -> DataFrame:
         F.col("day").alias("failed_on"),
         F.explode(F.array(period("day"), period("day") + 1)).alias("period"),
     )
-    days_before = F.datediff("claim_date", "failed_on")
     return (
         lookup(filings, failures, ["policy_id", "period"], "inner")
-        .where(days_before.between(0, MATCH_WITHIN_DAYS))
-        .select("claim_id", "policy_id", "claim_date", "failed_on", days_before.alias("days_before"))
+        .select("claim_id", "policy_id", "claim_date", "failed_on")
+        .withColumn("days_before", F.datediff("claim_date", "failed_on"))
+        .where(F.col("days_before").between(0, MATCH_WITHIN_DAYS))
     )

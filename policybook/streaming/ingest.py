@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions.money import MONEY, total_or_zero
 from policybook.operators.frames import union_all
+from policybook.operators.skew import measured
 from policybook.plans.extract import FILES, REJECTED_LINES, UNREADABLE_RECORDS, Delivery
 from policybook.plans.staging import stage, unreadable_records
 from policybook.sources.deliveries import number_lines
@@ -23,7 +24,8 @@ def typed_table(feed: Feed) -> str:
 
 def ingest_files(changes: Transaction, batch: DataFrame) -> None:
     """Append the records of some whole files, and set aside those that are bad."""
-    delivery = Delivery(number_lines(batch))
+    # Filters do not reach the files behind a batch, so a large one is stored before it is split up.
+    delivery = Delivery(measured(batch) if "line_no" in batch.columns else number_lines(batch))
     raw = {feed: delivery.raw_table(feed) for feed in FEEDS}
     unreadable = union_all(unreadable_records(rows, feed) for feed, rows in raw.items())
     changes.append(

@@ -24,7 +24,9 @@ def on_days(rows: DataFrame, day: str, days: DataFrame) -> DataFrame:
     return rows.where(is_wanted | F.col(day).isNull() if None in wanted else is_wanted)
 
 
-def unseen(batch: DataFrame, stored: Snapshot, table: str, on: Sequence[str], day: str) -> DataFrame:
+def unseen(
+    batch: DataFrame, stored: Snapshot, table: str, on: Sequence[str], day: str
+) -> DataFrame:
     """The distinct rows of ``batch`` that match no row of ``table``. Null equals null.
 
     ``day`` is a date among the columns ``on``; only the batch's own days are searched.

@@ -55,7 +55,7 @@ def tidy_book() -> dict[str, list[dict]]:
     return {
         "raw_customers": records(
             "customer_id customer_name state age customer_segment",
-            *[(n, f"Customer {n}", "OR" if n < 4 else "VT", 10 * n + 9, "Standard") for n in range(1, 7)],
+            *[(n, f"Holder {n}", "OR" if n < 4 else "VT", 10 * n + 9, None) for n in range(1, 7)],
         ),
         "raw_policies": policies,
         "raw_claims": claims,

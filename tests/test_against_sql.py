@@ -33,7 +33,8 @@ def compare(spark: SparkSession, job: str, book: str, source: str) -> None:
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time: on small books Spark spends its time planning."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["job"], case["book"]): pool.submit(

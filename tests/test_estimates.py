@@ -36,8 +36,8 @@ def test_column_profile(spark, source):
 
 def test_heavy_hitters(spark, source):
     found = JOBS["heavy_hitter_keys"](spark, source).collect()
-    keys = {"raw_transactions": "policy_id", "raw_claims": "policy_id", "raw_policies": "customer_id"}
-    for table, key in keys.items():
+    for table in ("raw_transactions", "raw_claims", "raw_policies"):
+        key = "customer_id" if table == "raw_policies" else "policy_id"
         sql = f"SELECT {key}, count(*) FROM {table} WHERE {key} IS NOT NULL GROUP BY 1"
         exact = Counter(dict(sql_rows(source, sql)))
         total, listed = exact.total(), {row.key_value: row for row in found if row[0] == table}

@@ -10,7 +10,7 @@ from tests.books import awkward_book
 from tests.support import assert_matches_sql, records, rows_of, sql_rows, write_file, write_source
 
 
-def test_a_stopped_load_resumes_and_finished_loads_are_skipped(spark, awkward, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_skips_finished_loads(spark, awkward, tmp_path, monkeypatch):
     warehouse, cutoffs = Warehouse(spark, str(tmp_path)), [date(2024, 6, 1)]
     merge_load = transactions.merge_load
 
@@ -28,7 +28,7 @@ def test_a_stopped_load_resumes_and_finished_loads_are_skipped(spark, awkward, t
         merged = queries.transactions_incremental_load(spark, awkward, warehouse.root, cutoffs)
         assert warehouse.version() == 2
     assert_matches_sql(merged, "transactions_incremental_load", awkward)
-    [(unkeyed,)] = sql_rows(awkward, "SELECT count(*) - count(transaction_id) FROM raw_transactions")
+    unkeyed = len(sql_rows(awkward, "FROM raw_transactions WHERE transaction_id IS NULL"))
     assert warehouse.read(transactions.UNKEYED_TRANSACTIONS).count() == unkeyed
 
     queries.transactions_incremental_load(spark, awkward, warehouse.root, cutoffs=[])

@@ -141,13 +141,15 @@ def test_the_forecast_finds_a_weekly_pattern(spark):
         F.lit("Theft").alias("claim_category"),
         (F.lit(monday) + 7 * (F.col("id") % 157 + 1).cast("int")).alias("claim_date"),
     )
-    days = dict(rows_of(forecast.claim_volumes(claims, 2025).results, "date_day", "forecast_claims"))
+    results = forecast.claim_volumes(claims, 2025).results
+    days = dict(rows_of(results, "date_day", "forecast_claims"))
     assert days[monday + timedelta(weeks=180)] == pytest.approx(50, rel=0.1)
     assert days[monday + timedelta(weeks=180, days=1)] < 1
 
 
-def test_clusters_are_tight_and_their_pipeline_reproduces_them(sample, warehouse):
-    customers = run("customer_clusters", sample, warehouse)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_clusters_are_tight_and_their_pipeline_reproduces_them(scale, warehouse):
+    customers = run("customer_clusters", sample_folder(scale), warehouse)
     points = np.log1p(customers.iloc[:, 1:5].clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(customers.cluster).mean()

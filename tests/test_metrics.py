@@ -63,8 +63,8 @@ def test_metrics_of_both_models_line_up_under_a_filter(marts):
 def test_claims_are_sliced_by_their_own_and_their_policy_dimensions_together(marts):
     dimensions = ["policy__policy_type", "claim__claim_date__year"]
     result = query_metrics(marts, ["average_time_to_claim_settlement"], dimensions)
-    year = date(2024, 1, 1)
-    assert_same_rows(result, [("Auto", year, 253 / 6), ("Home", year, 124 / 3), ("Life", year, 39.0)])
+    means = {"Auto": 253 / 6, "Home": 124 / 3, "Life": 39.0}
+    assert_same_rows(result, [(line, date(2024, 1, 1), days) for line, days in means.items()])
 
 
 def test_a_policy_from_before_the_calendar_keeps_its_place(marts):

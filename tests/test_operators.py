@@ -91,7 +91,7 @@ def test_running_aggregates_equal_plain_windows(large, keys):
         "max": windows.running_max(value * F.col("step")),
         "min": windows.running_min(value * F.col("step")),
     }
-    plain = skewed(large).withColumns({n: t.aggregate(t.value).over(window) for n, t in terms.items()})
+    plain = skewed(large).select("*", *[t.aggregate(t.value).over(window) for t in terms.values()])
     assert_same_rows(windows.ordered_window(skewed(large), keys, ["step"], terms), rows_of(plain))
 
 
@@ -105,7 +105,8 @@ def test_neighbours_equal_lag_and_lead(large):
 
 def test_windows_spread_hot_groups_and_ties(spread):
     terms = {"count": windows.running_count()}
-    assert largest_task_share(windows.ordered_window(skewed(spread), ["key"], ["step"], terms)) < 0.1
+    counted = windows.ordered_window(skewed(spread), ["key"], ["step"], terms)
+    assert largest_task_share(counted) < 0.1
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
@@ -120,8 +121,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 def test_daily_totals_fill_gaps_and_keep_groups_outside_the_period(spark):
     days = [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
     rows = [("in", days[1]), ("in", days[1]), ("out", date(1900, 1, 1))]
-    totals = daily_totals(
-        constant_table(spark, rows, ["k", "d"]), ["k"], F.col("d"), {"n": F.lit(1)}, days[0], days[2]
-    )
+    events = constant_table(spark, rows, ["group", "day"])
+    totals = daily_totals(events, ["group"], F.col("day"), {"n": F.lit(1)}, days[0], days[2])
     expected = [("in", day, n) for day, n in zip(days, [0, 2, 0])] + [("out", d, 0) for d in days]
     assert_same_rows(totals, expected)

@@ -55,7 +55,8 @@ def test_a_strict_report_stores_its_results_and_then_fails(spark, awkward, tidy,
 def test_freshness_limits_are_inclusive(spark, tmp_path):
     loads = ["2026-03-02 12:00:00", "2026-03-01 12:00:00", "2026-03-01 11:59:59", None]
     tables = {feed.raw_table: [{"loaded_at": at}] for feed, at in zip(FEEDS, loads)}
-    report = queries.source_freshness(spark, write_source(tmp_path, **tables), datetime(2026, 3, 3, 12))
+    source = write_source(tmp_path, **tables)
+    report = queries.source_freshness(spark, source, checked_at=datetime(2026, 3, 3, 12))
     assert [row.status for row in report.collect()] == ["pass", "warn", "error", "error"]
 
 

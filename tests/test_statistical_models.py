@@ -50,7 +50,8 @@ def test_duplicate_groups_see_an_edit_anywhere_in_a_name_of_any_length(large, tm
             age = rng.choice([40, 41, 41, 42, 2**31 - 1, -(2**31)] if family < 20 else [40, 41])
             customers.append((len(customers), "".join(name).title(), f"S{family // 2}", age))
             for _ in range(rng.choice([1, 1, 2])):
-                at = rng.choice([0, 31, 32, 33, len(name) - 1, len(name), rng.randint(0, len(name))])
+                anywhere = rng.randint(0, len(name))
+                at = rng.choice([0, 31, 32, 33, len(name) - 1, len(name), anywhere])
                 name[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "y ", "🙂"])
     rows = records("customer_id customer_name state age", *customers)
     source = write_source(tmp_path, raw_customers=rows)
@@ -71,7 +72,8 @@ def test_outcome_probabilities_equal_a_very_long_walk(spark, source):
         leaving = counts.sum(axis=1)
         step = counts / np.maximum(leaving, 1)[:, None] + np.diag(leaving == 0)
         ends = np.linalg.matrix_power(step, 10_000)
-        expected += [(category, s, int(n), *end[:2]) for s, n, end in zip(statuses, leaving, ends) if n]
+        for at in np.flatnonzero(leaving):
+            expected.append((category, statuses[at], int(leaving[at]), *ends[at, :2]))
     assert_same_rows(JOBS["claim_outcome_probabilities"](spark, source), expected)
 
 
@@ -85,7 +87,8 @@ def test_statuses_that_only_lead_to_each_other_reach_no_outcome(spark, tmp_path)
             for step, status in enumerate(path)
         ],
     )
-    found = JOBS["claim_outcome_probabilities"](spark, write_source(tmp_path, claim_updates=updates))
+    source = write_source(tmp_path, claim_updates=updates)
+    found = JOBS["claim_outcome_probabilities"](spark, source)
     assert sorted(row[1:] for row in rows_of(found)) == [
         ("Open", 3, 1 / 3, 0.0),
         ("Ping", 1, 0.0, 0.0),
@@ -96,7 +99,8 @@ def test_statuses_that_only_lead_to_each_other_reach_no_outcome(spark, tmp_path)
 def assert_intervals_match_a_plain_bootstrap(spark, source: str) -> None:
     lines = sql_rows(
         source,
-        f"""SELECT policy_type, list(annual_premium_amount::DOUBLE), list(total_settlement_paid::DOUBLE)
+        f"""SELECT policy_type, list(annual_premium_amount::DOUBLE),
+                   list(total_settlement_paid::DOUBLE)
             FROM ({statement("fct_policy_summary")}) WHERE annual_premium_amount > 0 GROUP BY 1""",
     )
     found = {row.policy_type: row for row in JOBS["loss_ratio_intervals"](spark, source).collect()}
@@ -160,7 +164,8 @@ def test_relativities_balance_when_the_cells_are_too_many_for_memory(spark, tmp_
             *[(n, n, line, 1000 + 90 * n) for n, line, *_ in cells],
         ),
         raw_claims=records(
-            "policy_id claim_status settlement_amount", *[(n, "Settled", 99 * n * n) for n in range(8)]
+            "policy_id claim_status settlement_amount",
+            *[(n, "Settled", 99 * n * n) for n in range(8)],
         ),
     )
     assert_balanced(rating_relativities(open_marts(spark, source), max_cells_in_memory=0), source)
@@ -186,4 +191,4 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
         raw_claims=records("claim_id policy_id claim_date claim_category claim_amount", *claims),
     )
     top = JOBS["claim_anomaly_scores"](spark, source).where("anomaly_rank <= 2")
-    assert_same_rows(top.select("claim_id", "main_reason"), [(0, "large_amount"), (1, "new_policy")])
+    assert dict(rows_of(top, "claim_id", "main_reason")) == {0: "large_amount", 1: "new_policy"}

@@ -58,10 +58,12 @@ def test_csv_files_are_ingested_once_as_they_arrive(spark, tmp_path):
     assert queries.stream_extract_ingest(spark, str(inbox), warehouse.root).isEmpty()
     # Made-up records: one good, one short of fields and one with an unreadable age.
     for number in (1, 2):
-        (inbox / f"{number}.csv").write_text(f"{CUSTOMERS.header}\n{number},A,WA,30,\n5\n6,B,WA,?,\n")
+        lines = [CUSTOMERS.header, f"{number},A,WA,30,", "5", "6,B,WA,?,"]
+        (inbox / f"{number}.csv").write_text("\n".join(lines))
         report = queries.stream_extract_ingest(spark, str(inbox), warehouse.root)
         assert rows_of(report) == [("customers", number, 0, number, number, number, 0)]
-    assert sorted(rows_of(warehouse.read(ingest.typed_table(CUSTOMERS)), "customer_id")) == [(1,), (2,)]
+    customers = warehouse.read(ingest.typed_table(CUSTOMERS))
+    assert sorted(rows_of(customers, "customer_id")) == [(1,), (2,)]
 
 
 def test_bad_updates_are_quarantined_with_all_their_reasons(spark, tmp_path):

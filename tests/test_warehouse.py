@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from policybook.sources.scratch import materialize, shared_folder
 from policybook.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, new_session, rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -73,8 +73,8 @@ def test_rows_of_another_shape_and_unknown_tables_are_refused(spark, warehouse):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    session = new_session(spark, {})
-    assert all(shared_folder(session) in file for file in materialize(session.range(3)).inputFiles())
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(shared_folder(spark) in file for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
