@@ -39,6 +39,11 @@ def age_band() -> Column:
     return band.otherwise(OLDEST_AGE_BAND)
 
 
+def loosely(label: Column) -> Column:
+    """A label without its case and white space, so that careless spellings compare equal."""
+    return F.lower(F.regexp_replace(label, r"[\s\u00a0]", ""))
+
+
 def is_active() -> Column:
     """The policy is in force."""
     return F.col("policy_status").eqNullSafe(ACTIVE)

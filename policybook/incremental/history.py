@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
-from policybook.functions.money import total_or_zero
+from policybook.functions.logic import filled
+from policybook.functions.money import or_zero, total_or_zero
 from policybook.incremental.changelog import CHANGE_ORDER, latest_changes
-from policybook.operators.frames import union_all
+from policybook.operators.frames import one_row_each, union_all
 from policybook.operators.windows import (
     next_row,
     ordered_window,
@@ -85,36 +86,95 @@ def claims_with_policy_as_filed(claims: DataFrame, policy_updates: DataFrame) ->
 
 
 def active_at_month_ends(policy_updates: DataFrame, first: date, last: date) -> DataFrame:
-    """Policies in force and their premium, by line, at the end of each month in the period.
-
-    Only a policy's last update in each month matters, and all months before the period count as
-    its first. That leaves a policy at most one row per month before anything is ordered.
-    """
-    first_month, last_month = (F.trunc(F.lit(day), "month") for day in (first, last))
-    month = F.greatest(F.trunc(F.to_date("changed_at"), "month"), first_month)
-    updates = policy_updates.select(
-        "policy_id",
-        month.alias("month"),
-        *CHANGE_ORDER,
-        "policy_type",
-        "annual_premium",
-        (~labels.is_delete() & labels.is_active()).alias("in_force"),
-    ).where(F.col("month") <= last_month)
-
+    """Policies in force and their premium, by line, at the end of each month in the period."""
+    last_month = _month_of(last)
     superseded_in = F.lead("month").over(Window.partitionBy("policy_id").orderBy("month"))
     spells = (
-        latest_changes(updates, "policy_id", "month")
+        _monthly_states(policy_updates, _month_of(first), last_month)
         .withColumn("until", F.coalesce(F.add_months(superseded_in, -1), last_month))
         .where("in_force")
         .groupBy("policy_type", "month", "until")
         .agg(F.count("*").alias("policies"), F.sum("annual_premium").alias("premium"))
     )
-    later_months = F.sequence(F.lit(0), F.months_between("until", "month").cast("int"))
     return (
-        spells.withColumn("months_on", F.explode(later_months))
-        .groupBy(F.last_day(F.add_months("month", "months_on")).alias("month_end"), "policy_type")
+        _at_each_month_end(spells, F.col("until"))
+        .groupBy("month_end", "policy_type")
         .agg(
             F.sum("policies").alias("active_policies"),
             total_or_zero("premium").alias("active_premium"),
         )
     )
+
+
+def premium_bridge(policy_updates: DataFrame, first: date, last: date) -> DataFrame:
+    """How each line's premium in force got from one month end to the next.
+
+    Premium is gained when a policy comes into force in the line, lost when it leaves, and repriced
+    when it stays at another amount. Opening plus gained plus repriced minus lost is closing.
+    """
+    first_month, last_month = _month_of(first), _month_of(last)
+    states = _monthly_states(policy_updates, F.add_months(first_month, -1), last_month)
+    holding = F.struct("policy_type", or_zero("annual_premium").alias("premium"))
+    changes = states.withColumn("now", F.when(F.col("in_force"), holding)).withColumn(
+        "before", F.lag("now").over(Window.partitionBy("policy_id").orderBy("month"))
+    )
+    now, before = F.col("now"), F.col("before")
+    stays = filled("now", "before") & now.policy_type.eqNullSafe(before.policy_type)
+    entries = one_row_each(
+        [
+            {"holding": now, "sign": 1, "kind": F.when(stays, "repriced").otherwise("gained")},
+            {"holding": before, "sign": -1, "kind": F.when(stays, "repriced").otherwise("lost")},
+        ]
+    )
+    movements = (
+        changes.select("month", entries)
+        .where(filled("holding"))
+        .groupBy("holding.policy_type", "month", "kind")
+        .agg(F.sum(F.col("sign") * F.col("holding.premium")).alias("amount"))
+    )
+    amount, is_earlier = F.col("amount"), F.last_day("month") < F.col("month_end")
+
+    def this_month(kind: str) -> Column:
+        return total_or_zero(F.when(~is_earlier & (F.col("kind") == kind), amount))
+
+    return (
+        _at_each_month_end(movements, last_month)
+        .groupBy("month_end", "policy_type")
+        .agg(
+            total_or_zero(F.when(is_earlier, amount)).alias("opening_premium"),
+            this_month("gained").alias("gained_premium"),
+            this_month("repriced").alias("repriced_premium"),
+            (-this_month("lost")).alias("lost_premium"),
+            total_or_zero(amount).alias("closing_premium"),
+        )
+    )
+
+
+def _monthly_states(
+    policy_updates: DataFrame, first_month: Column, last_month: Column
+) -> DataFrame:
+    """Each policy's last update of each month; all months before the first count as the first.
+
+    That leaves a policy at most one row per month, which bounds the windows over these states.
+    """
+    month = F.greatest(F.trunc(F.to_date("changed_at"), "month"), first_month)
+    updates = policy_updates.select(
+        "policy_id",
+        month.alias("month"),
+        *CHANGE_ORDER,
+        "policy_type",
+        "annual_premium",
+        (~labels.is_delete() & labels.is_active()).alias("in_force"),
+    )
+    return latest_changes(updates.where(F.col("month") <= last_month), "policy_id", "month")
+
+
+def _at_each_month_end(rows: DataFrame, until: Column) -> DataFrame:
+    """Repeat each row for the ``month_end`` of its own month and all later ones up to ``until``."""
+    later_months = F.sequence(F.lit(0), F.months_between(until, "month").cast("int"))
+    repeated = rows.withColumn("months_on", F.explode(later_months))
+    return repeated.withColumn("month_end", F.last_day(F.add_months("month", "months_on")))
+
+
+def _month_of(day: date) -> Column:
+    return F.lit(day.replace(day=1))

@@ -82,3 +82,10 @@ def active_policies_month_end(
 ) -> DataFrame:
     """Give the policies in force and their premium at each month end, by line of business."""
     return history.active_at_month_ends(read_table(spark, source, "policy_updates"), first, last)
+
+
+def premium_bridge(
+    spark: SparkSession, source: str, first: date = FIRST_MONTH_END, last: date = LAST_MONTH_END
+) -> DataFrame:
+    """Explain each month's change in premium in force as business gained, repriced and lost."""
+    return history.premium_bridge(read_table(spark, source, "policy_updates"), first, last)

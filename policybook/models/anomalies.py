@@ -76,7 +76,7 @@ def _signal_levels(book: Book) -> DataFrame:
         "unknown_holder": F.col("holder_known").isNull().cast("bigint"),
     }
     # Misspelt categories join the proper one, or their claims would have no peers.
-    peers = F.lower(F.regexp_replace(F.coalesce("claim_category", F.lit("")), r"[\s\u00a0]", ""))
+    peers = labels.loosely(F.coalesce("claim_category", F.lit("")))
     return claims.select(*_DETAILS, peers.alias("peers"), *named(levels))
 
 

@@ -1,10 +1,12 @@
-"""Audits of what the declared checks cannot see: wrong totals and implausible claims."""
+"""Audits of what the declared checks cannot see: wrong totals, odd claims, misspelt labels."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
-from policybook.functions.logic import any_of, names_that_hold
+from policybook.functions.logic import any_of, filled, names_that_hold
 from policybook.functions.money import total_or_zero
 from policybook.functions.numbers import divide_up
 from policybook.operators.frames import one_row_each, sum_by, union_all
@@ -19,6 +21,16 @@ RECONCILED_AMOUNTS = (
     "total_settlement_paid",
     "total_net_premium_collected",
 )
+LABEL_COLUMNS = (
+    "state",
+    "customer_segment",
+    "policy_type",
+    "policy_status",
+    "claim_category",
+    "claim_status",
+    "transaction_type",
+    "transaction_status",
+)
 
 
 def reconcile_summary(book: Book, marts: Marts) -> DataFrame:
@@ -154,3 +166,27 @@ def audit_sample(
             (F.col("stratum_size") / F.col("sample_size")).alias("weight"),
         )
     )
+
+
+def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Labels that differ from a commoner spelling only in case or white space.
+
+    Labels compare exactly, so these rows silently miss the filters and groups they were meant for.
+    The result says how many there are and what the source system should send instead.
+    """
+    spellings = union_all(
+        rows.unpivot([], [c for c in rows.columns if c in LABEL_COLUMNS], "column_name", "spelling")
+        .where(filled("spelling"))
+        .groupBy(F.lit(table).alias("table_name"), "column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        for table, rows in tables.items()
+    )
+    meaning = labels.loosely(F.col("spelling"))
+    commonest_first = Window.partitionBy("table_name", "column_name", meaning).orderBy(
+        F.desc("row_count"), "spelling"
+    )
+    return spellings.select(
+        "*",
+        F.first("spelling").over(commonest_first).alias("usual_spelling"),
+        F.first("row_count").over(commonest_first).alias("usual_row_count"),
+    ).where(F.col("spelling") != F.col("usual_spelling"))

@@ -133,6 +133,11 @@ def claim_audit_sample(spark: SparkSession, source: str) -> DataFrame:
     return audits.audit_sample(Book.from_source(spark, source).claims)
 
 
+def label_variants(spark: SparkSession, source: str) -> DataFrame:
+    """List the misspelt labels that make rows miss their metrics, with the usual spelling."""
+    return audits.label_variants({feed.raw_table: read_raw(spark, source, feed) for feed in FEEDS})
+
+
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing values and estimate the distinct ones in every raw column."""
     raw = _raw(spark, source, *FEEDS)

@@ -1,6 +1,6 @@
-"""Entry points for the reports. ``source`` is a folder of raw tables.
+"""Entry points for the reports.
 
-The reports that read only marts also accept a warehouse whose marts have been built.
+``source`` is a folder of source tables, or a warehouse that has been built from CSV files.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY
 from policybook.plans.marts import open_marts
 from policybook.plans.staging import Book
-from policybook.reports import claims, payments, portfolio, reserving, underwriting
+from policybook.reports import claims, payments, portfolio, pricing, reserving, underwriting
 from policybook.sources.tables import read_table
 
 
@@ -74,6 +74,23 @@ def product_holding_pairs(spark: SparkSession, source: str) -> DataFrame:
     return underwriting.holding_pairs(Book.from_source(spark, source).policies)
 
 
+def credibility_loss_ratios(spark: SparkSession, source: str) -> DataFrame:
+    """Blend each state's loss ratio with its line's, as far as its volume warrants."""
+    return pricing.credibility_loss_ratios(open_marts(spark, source))
+
+
+def excess_of_loss_layers(spark: SparkSession, source: str) -> DataFrame:
+    """Split each filing year's payouts into reinsurance layers."""
+    return pricing.loss_layers(Book.from_source(spark, source).claims)
+
+
+def catastrophe_events(
+    spark: SparkSession, source: str, first: date = FIRST_REPORT_DAY, last: date = VALUATION_DAY
+) -> DataFrame:
+    """Find the storms and other events that sent a category's filings far above normal."""
+    return pricing.catastrophe_events(Book.from_source(spark, source).claims, first, last)
+
+
 def claim_development_triangle(
     spark: SparkSession, source: str, year: int = VALUATION_DAY.year
 ) -> DataFrame:
