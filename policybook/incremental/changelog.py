@@ -31,10 +31,14 @@ class Effect:
 
 @dataclass(frozen=True)
 class TrackedTable:
-    """A stored table of the current records of one feed, under their staged column names."""
+    """A stored table of the current records of one feed, under their staged column names.
+
+    ``only`` limits the table to the id and these columns, for a job that needs no others.
+    """
 
     name: str
     feed: Feed
+    only: tuple[str, ...] = ()
 
     def starting_rows(self, staged: DataFrame) -> DataFrame:
         """What to store before the first change: the staged rows, repeats and all."""
@@ -52,28 +56,26 @@ class TrackedTable:
     def apply(self, changes: Transaction, updates: DataFrame) -> Effect:
         """Let each id's latest update replace all its stored rows, unless those are newer."""
         key = self.feed.id
-        stored = changes.read(self.name)
         incoming = updates.withColumnsRenamed(dict(self.feed.renames)).select(
             *self._columns, *CHANGE_ORDER, labels.is_delete().alias("is_deleted")
         )
         version = F.struct(*CHANGE_ORDER)
+        changed_before = changes.read(self.name).where(filled("update_id"))
+        versions = lookup(changed_before, incoming.select(key), key, "left_semi")
         # Both sides of this join have at most one row per id.
-        versions = stored.where(filled("update_id")).select(key, version.alias("stored_version"))
         newer = materialize(
             latest_changes(incoming, key)
-            .join(versions, key, "left")
+            .join(versions.select(key, version.alias("stored_version")), key, "left")
             .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
             .select(*incoming.columns)
         )
-        changes.upsert(self.name, newer, [key])
-        return Effect(
-            removed=lookup(self._live(stored), newer.select(key), key, "left_semi"),
-            added=self._live(newer),
-        )
+        superseded = changes.merge(self.name, newer.select(key), lambda superseded: newer)
+        return Effect(removed=self._live(superseded), added=self._live(newer))
 
     @property
     def _columns(self) -> list[str]:
-        return [self.feed.staged_name(column) for column in self.feed.columns]
+        columns = (self.feed.id, *self.only) if self.only else self.feed.columns
+        return [self.feed.staged_name(column) for column in columns]
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("is_deleted")).select(*self._columns, "update_id")

@@ -139,6 +139,7 @@ def premium_bridge(policy_updates: DataFrame, first: date, last: date) -> DataFr
 
     return (
         _at_each_month_end(movements, last_month)
+        .where(F.col("month_end") >= first_month)
         .groupBy("month_end", "policy_type")
         .agg(
             total_or_zero(F.when(is_earlier, amount)).alias("opening_premium"),

@@ -15,7 +15,9 @@ SUMMARY = "fct_policy_summary"
 
 # The policies and claims as the stored summary reflects them.
 _POLICIES = TrackedTable("summary_policies", POLICIES)
-_CLAIMS = TrackedTable("summary_claims", CLAIMS)
+_CLAIMS = TrackedTable(
+    "summary_claims", CLAIMS, ("policy_id", "claim_status", "claim_amount", "settlement_amount")
+)
 
 
 def start_summary(warehouse: Warehouse, book: Book) -> None:

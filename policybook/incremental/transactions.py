@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from policybook.functions.logic import filled
 from policybook.operators.frames import first_per_key, union_all
 from policybook.operators.joins import lookup
+from policybook.operators.skew import measured
 from policybook.plans.marts import MART_COLUMNS, with_derived_column
 from policybook.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -72,7 +73,8 @@ def merge_load(changes: Transaction, load: DataFrame, holders: DataFrame) -> Non
         changes.replace({CURRENT_TRANSACTIONS: latest_facts(keyed)})
 
     # A load holds all rows of its load times, so replacing by load time makes a repeat harmless.
-    changes.upsert(UNKEYED_TRANSACTIONS, load.where(~filled("transaction_id")), ["loaded_at"])
+    unkeyed = measured(load.where(~filled("transaction_id")))
+    changes.upsert(UNKEYED_TRANSACTIONS, unkeyed, ["loaded_at"])
 
 
 def current_transactions(stored: Snapshot) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.functions.logic import all_of
-from policybook.operators.skew import find_hot_groups, is_small, shuffle_partitions
+from policybook.operators.skew import find_hot_groups, is_small
 
 _SALT = "_salt"
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
@@ -46,13 +46,12 @@ def lookup(
     if hot is None:
         return join(rows, table, keys, how)
 
-    # The salt is the row's input partition. Unlike a hash of the row it separates exact copies,
-    # and unlike a random number it is the same when a lost task is run again.
-    salts = shuffle_partitions(rows.sparkSession)
-    own_salt = F.when(hot.contains, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.contains, salts - 1).otherwise(0)))
+    # The salt mixes one of the row's ids with its input partition, which separates exact copies
+    # as well. Unlike a random number, it comes out the same when a lost task is run again.
+    ids = [name for name, data_type in rows.dtypes if data_type == "bigint" and name not in keys]
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *ids[:1]), hot.pieces)
     salted_rows = rows.withColumn(_SALT, own_salt)
-    salted_table = table.withColumn(_SALT, every_salt)
+    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return join(salted_rows, salted_table, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -5,7 +5,7 @@ keys. Joins and windows ask here which keys need splitting. The answer comes fro
 and only steers how rows are spread over tasks; results never depend on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,17 +27,31 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class HotGroups:
-    """``contains`` tells whether a row's key is hot, and ``position`` is where the row sorts.
+    """What a sample showed about the oversized groups of a table.
 
-    ``cuts`` are sampled positions, as JSON and in ascending order. They divide the hot groups into
-    pieces of similar size.
+    A group goes by the ``fingerprint`` of its key, and ``sizes`` maps that to the group's number of
+    sampled rows. ``cuts`` are the sampled values of ``position``, as JSON and in ascending order;
+    they divide the groups into pieces of similar size.
     """
 
-    contains: Column
+    fingerprint: Column
+    sizes: Mapping[int, int]
     position: Column
     position_type: DataType
     cuts: Sequence[str]
 
+    @property
+    def contains(self) -> Column:
+        """Whether a row belongs to a hot group."""
+        return self.fingerprint.isin(list(self.sizes))
+
+    @property
+    def pieces(self) -> Column:
+        """How many pieces a row's group should be split into: one for each sampled row."""
+        largest_first = sorted(self.sizes.items(), key=lambda group: -group[1])
+        sizes = F.expr(f"map({', '.join(f'{group}L, {size}' for group, size in largest_first)})")
+        return F.when(self.contains, sizes[self.fingerprint]).otherwise(1)
+
     def as_array(self, cuts: Sequence[str]) -> Column:
         """Some of the cuts as a constant array of positions."""
         text = F.lit(f"[{','.join(cuts)}]")
@@ -92,7 +106,8 @@ def find_hot_groups(
     if not hot:
         return None
     return HotGroups(
-        contains=fingerprint.isin([group.fingerprint for group in hot]),
+        fingerprint=fingerprint,
+        sizes={group.fingerprint: group.sampled for group in hot},
         position=position,
         position_type=sample.schema["position"].dataType,
         cuts=[cut for group in hot for cut in group.cuts],

@@ -68,12 +68,14 @@ class Transaction(Snapshot):
         kept = {name: self._tables[name]["parts"] if name in self else [] for name in tables}
         side_by_side(self.spark, lambda name: self._write(name, tables[name], kept[name]), tables)
 
-    def merge(self, name: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, name: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Take out the rows that match ``keys`` and store ``revise`` of them in their place.
 
         This one step covers inserts, updates and deletes. Rows match on all columns of ``keys``,
         and null equals null. Only the key columns of the table are searched, and only the files
-        that hold a match are rewritten.
+        that hold a match are rewritten. Returns the rows that were taken out.
         """
         on, stored = keys.columns, self.read(name)
         located = stored.select(*on, F.xxhash64("_metadata.file_name").alias("_file"))
@@ -85,6 +87,7 @@ class Transaction(Snapshot):
         matched = lookup(nearby, found, on, "left_semi", null_safe=True)
         others = lookup(nearby, found, on, "left_anti", null_safe=True)
         self._write(name, others.unionByName(revise(matched)), sorted(set(parts) - set(touched)))
+        return matched
 
     def upsert(self, name: str, rows: DataFrame, on: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their keys, or create the table."""

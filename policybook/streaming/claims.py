@@ -29,7 +29,9 @@ ALERT_ABOVE_PERCENT = 2
 MATCH_WITHIN_DAYS = 30
 
 # The claims as the stored loss ratio reflects them.
-_CLAIMS = TrackedTable("loss_ratio_claims", CLAIMS)
+_CLAIMS = TrackedTable(
+    "loss_ratio_claims", CLAIMS, ("policy_id", "claim_status", "settlement_amount")
+)
 
 
 def update_loss_ratio(changes: Transaction, updates: DataFrame, book: Book) -> None:

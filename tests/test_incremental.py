@@ -62,9 +62,10 @@ def test_the_summary_follows_growing_logs_and_is_never_half_refreshed(spark, tmp
     merge = Transaction.merge
 
     def stop_at_the_summary(changes, name, *args):
-        merge(changes, name, *args)
+        taken_out = merge(changes, name, *args)
         if name == "fct_policy_summary":
             raise InterruptedError
+        return taken_out
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
         stopped.setattr(Transaction, "merge", stop_at_the_summary)

@@ -60,6 +60,11 @@ def test_lookup_spreads_hot_and_null_keys(spread):
     assert largest_task_share(lookup(skewed(spread), table(spread), "key")) < 0.1
 
 
+def test_lookup_spreads_exact_copies_and_rows_from_a_single_file(spread):
+    assert largest_task_share(lookup(skewed(spread).select("key"), table(spread), "key")) < 0.1
+    assert largest_task_share(lookup(skewed(spread).coalesce(1), table(spread), "key")) < 0.1
+
+
 def test_lookup_broadcasts_only_a_small_table(spark, large):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed(spark), table(spark), "key"))
     assert "Broadcast" not in physical_plan(lookup(skewed(large), table(large), "key"))
