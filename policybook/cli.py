@@ -1,4 +1,4 @@
-"""The command line: run a job, ask for metrics, or list what is available."""
+"""The command line: run a job, ask for metrics, compact a warehouse, or list what is available."""
 
 import argparse
 import inspect
@@ -22,6 +22,7 @@ from policybook.plans.marts import open_marts
 from policybook.quality.runner import ChecksFailedError
 from policybook.quality.suite import LAYERS
 from policybook.session import create_session
+from policybook.sources.warehouse import Warehouse
 from policybook.streaming.runner import Pace
 
 logger = logging.getLogger("policybook")
@@ -41,6 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     options = _job_options(parser, args) if args.command == "run" else {}
     spark = create_session(args.master)
+    if args.command == "compact":
+        Warehouse(spark, args.target).compact()
+        return 0
     try:
         if args.command == "run":
             result = JOBS[args.job](spark, args.source, **options)
@@ -91,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     metrics.add_argument("--between", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
+    compact = commands.add_parser("compact", help="merge the small files that streams leave")
+    compact.add_argument("--target", required=True, help="warehouse folder")
+    compact.add_argument("--master", help="Spark master; by default spark-submit's")
+
     listing = commands.add_parser("list", help="list jobs, metrics or dimensions")
     listing.add_argument("what", choices=["jobs", "metrics", "dimensions"])
     return parser

@@ -20,24 +20,29 @@ RANKING_STEPS = 100_000
 
 @dataclass(frozen=True)
 class Fit:
-    """A model's results, a function that sums them up in one row, and the pipeline to save."""
+    """A model's results and a function that sums them up in one row.
+
+    What was learned is kept twice: as a ``pipeline`` to apply, and as ``parameters`` to read.
+    """
 
     results: DataFrame
     evaluate: Callable[[DataFrame], DataFrame]
     pipeline: PipelineModel | None = None
+    parameters: DataFrame | None = None
 
 
 def publish(warehouse: Warehouse, name: str, fit: Fit) -> DataFrame:
-    """Store the results as ``name`` and their summary as ``<name>_evaluation``.
+    """Store the tables ``name``, ``<name>_evaluation`` and ``<name>_parameters``.
 
-    The summary names the saved pipeline, so results, errors and model always belong together.
+    The evaluation names the saved pipeline, so results, errors and model always belong together.
     """
     saved_as = None
     if fit.pipeline:
         saved_as = f"_models/{name}/{uuid4().hex}"
         fit.pipeline.save(f"{warehouse.root}/{saved_as}")
     with warehouse.transaction() as changes:
-        changes.replace({name: fit.results})
+        parameters = {} if fit.parameters is None else {f"{name}_parameters": fit.parameters}
+        changes.replace({name: fit.results} | parameters)
         evaluation = fit.evaluate(changes.read(name))
         evaluation = evaluation.withColumn("saved_as", F.lit(saved_as).cast("string"))
         changes.replace({evaluation_table(name): evaluation})
@@ -69,14 +74,14 @@ def compare_errors(measure: str, model_error: Column, baseline_error: Column) ->
 
 
 def against_constant(
-    measure: str, prediction: str, constant: Column, error: Callable[[Column], Column]
+    measure: str, prediction: Column, constant: Column, error: Callable[[Column], Column]
 ) -> Callable[[DataFrame], DataFrame]:
     """Compare the test error with that of always predicting an aggregate of the train rows."""
 
     def evaluate(results: DataFrame) -> DataFrame:
         baseline = results.where(F.col("split") == "train").agg(constant.cast("double")).scalar()
         test = results.where(F.col("split") == "test").withColumn("constant", baseline)
-        errors = compare_errors(measure, error(F.col(prediction)), error(F.col("constant")))
+        errors = compare_errors(measure, error(prediction), error(F.col("constant")))
         return test.agg(*errors)
 
     return evaluate

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policybook.operators.frames import constant_table, union_all
@@ -87,6 +87,13 @@ class Formula:
         finally:
             design.unpersist()
 
+    def coefficients(self, spark: SparkSession, pipeline: PipelineModel) -> DataFrame:
+        """The effect of each term of a fitted pipeline, on the scale of the family's link."""
+        _, levels, _, regression = pipeline.stages
+        terms = ["intercept", *levels.vocabulary, *self.numbers]
+        effects = [regression.intercept, *regression.coefficients]
+        return constant_table(spark, list(zip(terms, effects, strict=True)), ["term", "effect"])
+
     def _encoder(self) -> SQLTransformer:
         levels = [f"concat_ws('=', '{name}', {sql})" for name, sql in self.categories.items()]
         columns = [

@@ -20,7 +20,7 @@ MIN_PIECE_LENGTH = 32
 def duplicate_groups(customers: DataFrame) -> DataFrame:
     """For each customer id, the smallest id and the number of ids that chains of matches reach."""
     ids = customers.select("customer_id").dropna()
-    members = measured(connected_components(matching_ids(customers)), ids)
+    members = measured(connected_components(matching_ids(customers)))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

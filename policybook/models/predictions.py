@@ -5,13 +5,14 @@ including the ``score`` rows whose outcome is not known yet. A record whose id i
 out, since there is no telling which version is true.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
-from policybook.functions.dates import VALUATION_DAY
 from policybook.functions.logic import filled
 from policybook.functions.money import MONEY, ratio
 from policybook.models.evaluation import Fit, against_constant, ranking_quality
@@ -109,7 +110,7 @@ def claim_frequency(book: Book) -> Fit:
     split = F.when(start < FREQUENCY_TEST_FROM, "train").when(start < FREQUENCY_TEST_UNTIL, "test")
     counted = policies.join(first_year, "policy_id", "left").fillna({"first_year_claims": 0})
     holders = _attributes(book, CUSTOMERS, "age", "state_code", "customer_segment")
-    examples = materialize(
+    examples = (
         lookup(counted, holders, "customer_id", like=book.policies)
         .drop("customer_id", "policy_number", "policy_status")
         .withColumn("split", split.otherwise("score"))
@@ -120,14 +121,11 @@ def claim_frequency(book: Book) -> Fit:
         surprise = F.when(seen > 0, seen * F.ln(ratio(seen, expected))).otherwise(0)
         return 2 * (surprise - seen + expected)
 
-    pipeline = FREQUENCY.fit(_train(examples))
-    results = pipeline.transform(examples).select(
-        "policy_id", "split", "first_year_claims", F.col("prediction").alias("expected_claims")
-    )
     evaluate = against_constant(
-        "mean Poisson deviance", "expected_claims", F.avg("first_year_claims"), deviance
+        "mean Poisson deviance", F.col("expected_claims"), F.avg("first_year_claims"), deviance
     )
-    return Fit(results, evaluate, pipeline)
+    columns = ["policy_id", "split", "first_year_claims", "prediction AS expected_claims"]
+    return _fit(FREQUENCY, examples, columns, evaluate)
 
 
 def claim_payout(book: Book) -> Fit:
@@ -137,22 +135,18 @@ def claim_payout(book: Book) -> Fit:
     actual = actual.when(labels.is_settled() & (paid >= 0), paid).cast(MONEY)
     claims = _claims_as_filed(book, actual, "actual_payout").where(F.col("claim_amount") > 0)
     terms = _attributes(book, POLICIES, "policy_type", "coverage_amount", "policy_start_date")
-    examples = materialize(lookup(claims, terms, "policy_id", like=book.claims))
+    examples = lookup(claims, terms, "policy_id", like=book.claims)
 
-    pipeline = PAYOUT_SHARE.fit(_train(examples))
-    results = pipeline.transform(examples).select(
-        "claim_id",
-        "split",
-        "claim_amount",
-        "actual_payout",
-        (F.col("prediction") * F.col("claim_amount")).alias("expected_payout"),
-    )
     share = ratio("actual_payout", "claim_amount")
-    compare = against_constant(
-        "mean squared error of the share paid", "share", F.avg(share), lambda s: (s - share) ** 2
+    evaluate = against_constant(
+        "mean squared error of the share paid",
+        ratio("expected_payout", "claim_amount"),
+        F.avg(share),
+        lambda guess: (guess - share) ** 2,
     )
-    expected_share = ratio("expected_payout", "claim_amount")
-    return Fit(results, lambda rows: compare(rows.withColumn("share", expected_share)), pipeline)
+    expected = "prediction * claim_amount AS expected_payout"
+    columns = ["claim_id", "split", "claim_amount", "actual_payout", expected]
+    return _fit(PAYOUT_SHARE, examples, columns, evaluate)
 
 
 def settlement_time(book: Book) -> Fit:
@@ -165,21 +159,20 @@ def settlement_time(book: Book) -> Fit:
         "customer_id",
         like=book.policies,
     ).drop("customer_id")
-    examples = materialize(lookup(claims, terms, "policy_id", like=book.claims))
+    examples = lookup(claims, terms, "policy_id", like=book.claims)
 
-    pipeline = SETTLEMENT_DAYS.fit(_train(examples))
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
-    results = pipeline.transform(examples).select("claim_id", "split", "actual_days", predicted)
     evaluate = against_constant(
         "mean absolute error in days",
-        "predicted_days",
+        F.col("predicted_days"),
         F.percentile_approx("actual_days", 0.5),
         lambda guess: F.abs(guess - F.col("actual_days")),
     )
-    return Fit(results, evaluate, pipeline)
+    predicted = "greatest(expm1(prediction), 0D) AS predicted_days"
+    columns = ["claim_id", "split", "actual_days", predicted]
+    return _fit(SETTLEMENT_DAYS, examples, columns, evaluate)
 
 
-def policy_lapse(book: Book, policy_updates: DataFrame, as_of: date = VALUATION_DAY) -> Fit:
+def policy_lapse(book: Book, policy_updates: DataFrame, as_of: date) -> Fit:
     """The chance that a policy in force lapses after ``as_of``, from its payments until then."""
     start, day = F.col("policy_start_date"), F.col("transaction_date")
     payments = (
@@ -213,13 +206,24 @@ def policy_lapse(book: Book, policy_updates: DataFrame, as_of: date = VALUATION_
         .fillna({"lapsed": False})
     )
     holders = _attributes(book, CUSTOMERS, "age", "customer_segment")
-    examples = materialize(lookup(policies, holders, "customer_id", like=book.policies))
+    examples = lookup(policies, holders, "customer_id", like=book.policies)
 
-    pipeline = LAPSE.fit(_train(examples))
-    results = pipeline.transform(examples).select(
-        "policy_id", "split", "lapsed", F.col("prediction").alias("lapse_probability")
-    )
-    return Fit(results, lambda rows: ranking_quality(rows, "lapsed", "lapse_probability"), pipeline)
+    evaluate = partial(ranking_quality, outcome="lapsed", probability="lapse_probability")
+    columns = ["policy_id", "split", "lapsed", "prediction AS lapse_probability"]
+    return _fit(LAPSE, examples, columns, evaluate)
+
+
+def _fit(
+    formula: Formula,
+    examples: DataFrame,
+    columns: Sequence[str],
+    evaluate: Callable[[DataFrame], DataFrame],
+) -> Fit:
+    """Learn from the train rows, and select ``columns`` from all rows and their prediction."""
+    examples = materialize(examples)
+    pipeline = formula.fit(examples.where(F.col("split") == "train"))
+    results = pipeline.transform(examples).selectExpr(*columns)
+    return Fit(results, evaluate, pipeline, formula.coefficients(examples.sparkSession, pipeline))
 
 
 def _claims_as_filed(book: Book, outcome: Column, outcome_name: str) -> DataFrame:
@@ -252,7 +256,3 @@ def _attributes(book: Book, feed: Feed, *columns: str) -> DataFrame:
     """One row of attributes for each id; of several, always the same one."""
     order = [F.asc_nulls_last(column) for column in columns]
     return first_per_key(book[feed].select(feed.id, *columns), [feed.id], order)
-
-
-def _train(examples: DataFrame) -> DataFrame:
-    return examples.where(F.col("split") == "train")

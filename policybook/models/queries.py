@@ -1,9 +1,11 @@
 """Entry points for the models. ``source`` is a folder of raw tables and change logs.
 
-A learned model stores its results, its error on held-out rows and its fitted pipeline in the
-``target`` warehouse.
+A learned model stores its results, its error on held-out rows, its parameters and its fitted
+pipeline in the ``target`` warehouse.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from policybook.functions.dates import VALUATION_DAY
@@ -42,10 +44,12 @@ def settlement_time_model(spark: SparkSession, source: str, target: str | None =
     return publish(Warehouse(spark, target), "settlement_time", fit)
 
 
-def policy_lapse_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def policy_lapse_model(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = VALUATION_DAY
+) -> DataFrame:
     """Predict which policies in force are about to lapse."""
     updates = read_table(spark, source, "policy_updates")
-    fit = predictions.policy_lapse(Book.from_source(spark, source), updates)
+    fit = predictions.policy_lapse(Book.from_source(spark, source), updates, as_of)
     return publish(Warehouse(spark, target), "policy_lapse", fit)
 
 

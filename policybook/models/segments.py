@@ -5,7 +5,7 @@ all those without a policy do. Restarting it on the whole book would be slow, so
 tried on a sample of fixed size, and only the best is then refined on all customers.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions.money import MONEY_TOTAL, or_zero
 from policybook.models.evaluation import Fit
-from policybook.operators.frames import sum_by
+from policybook.operators.frames import constant_table, sum_by
 from policybook.plans.marts import Marts
 from policybook.sources.scratch import materialize
 
@@ -40,9 +40,12 @@ def cluster_customers(marts: Marts, clusters: int = 6) -> Fit:
     The pipeline holds the scaling and the centres, and assigns any further customer.
     """
     profiles = materialize(_profiles(marts))
-    scaler, customers = _fit_scaler(profiles)
-    if not customers:
+    scaling = profiles.selectExpr(
+        *[f"(avg({_log(name)}) AS mean, stddev_pop({_log(name)}) AS spread)" for name in PROFILE]
+    ).first()
+    if scaling[0].mean is None:
         return Fit(profiles.withColumn("cluster", F.lit(0)), _unexplained_share)
+    scaler = _scaler(scaling)
     points = scaler.transform(profiles)
 
     def cluster_means(centres: np.ndarray) -> np.ndarray:
@@ -52,7 +55,16 @@ def cluster_customers(marts: Marts, clusters: int = 6) -> Fit:
     centres = _settle(_starting_centres(points, clusters), cluster_means)
     pipeline = PipelineModel([scaler, _assigner(centres)])
     results = pipeline.transform(profiles).select(*profiles.columns, "cluster")
-    return Fit(results, _unexplained_share, pipeline)
+    parameters = constant_table(
+        profiles.sparkSession,
+        [
+            (cluster, name, *scale, at)
+            for cluster, centre in enumerate(centres)
+            for name, scale, at in zip(PROFILE, scaling, centre, strict=True)
+        ],
+        ["cluster", "total", "log_mean", "log_spread", "scaled_centre"],
+    )
+    return Fit(results, _unexplained_share, pipeline, parameters)
 
 
 def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
@@ -116,18 +128,13 @@ def _profiles(marts: Marts) -> DataFrame:
     )
 
 
-def _fit_scaler(profiles: DataFrame) -> tuple[SQLTransformer, int]:
-    """A transformer that gives each logarithm mean 0 and variance 1, and the number of rows."""
-    stats = profiles.selectExpr(
-        "count(*) AS customers",
-        *[f"struct(avg({_log(name)}), stddev_pop({_log(name)})) AS {name}" for name in PROFILE],
-    ).first()
+def _scaler(scaling: Sequence[tuple[float, float]]) -> SQLTransformer:
+    """A transformer that standardises each logarithm, given its mean and standard deviation."""
     axes = []
-    for name in PROFILE:
-        mean, spread = stats[name]
+    for name, axis, (mean, spread) in zip(PROFILE, _AXES, scaling, strict=True):
         scaled = f"({_log(name)} - {mean!r}D) / {spread!r}D" if spread else "0D"
-        axes.append(f"{scaled} AS scaled_{name}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(axes)} FROM __THIS__"), stats.customers
+        axes.append(f"{scaled} AS {axis}")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(axes)} FROM __THIS__")
 
 
 def _unexplained_share(results: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def constant_table(
     spark: SparkSession, rows: Sequence[Sequence[object]], columns: Sequence[str]
 ) -> DataFrame:
     """A few rows of Python values as a frame. Going through Arrow starts no Python workers."""
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=list(columns)))
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=list(columns)))
 
 
 def named(expressions: Mapping[str, Column]) -> list[Column]:

@@ -269,10 +269,10 @@ class DerivedMarts(Marts):
 
 
 def open_marts(spark: SparkSession, folder: str) -> Marts:
-    """The marts stored in a warehouse folder, or else derived from the raw tables in it."""
-    warehouse = Warehouse(spark, folder)
-    if warehouse.version():
-        return StoredMarts(warehouse.snapshot())
+    """The marts that are stored in ``folder``, or else those derived from its raw tables."""
+    stored = Warehouse(spark, folder).snapshot()
+    if all(name in stored for name in MART_COLUMNS):
+        return StoredMarts(stored)
     return DerivedMarts(Book.from_source(spark, folder))
 
 

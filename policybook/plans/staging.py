@@ -80,14 +80,14 @@ def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     sent; ``unreadable_records`` lists those.
     """
     rows, unreadable = _parsed(raw, feed)
-    return rows.where(~any_of(unreadable.values())).select(
-        *[
-            F.col(f"_parsed_{name}" if name in unreadable else name)
-            .cast(feed.columns[name])
-            .alias(feed.staged_name(name))
-            for name in feed.staged_columns
-        ]
-    )
+    if unreadable:
+        rows = rows.where(~any_of(unreadable.values()))
+
+    def staged(name: str) -> str:
+        value = f"_parsed_{name}" if name in unreadable else name
+        return f"CAST({value} AS {feed.columns[name]}) AS {feed.staged_name(name)}"
+
+    return rows.selectExpr(*map(staged, feed.staged_columns))
 
 
 def unreadable_records(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -16,7 +16,6 @@ from policybook.quality import audits, listings, monitoring, profiling, runner
 from policybook.quality.checks import AcceptedValues, NotNull, Relationship, Rule, Unique
 from policybook.quality.suite import ADVISORY_CHECKS, checks_on_feed, declared_checks
 from policybook.sources.schemas import CLAIMS, FEEDS, POLICIES, TRANSACTIONS, Feed
-from policybook.sources.tables import read_table
 from policybook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -135,13 +134,12 @@ def claim_audit_sample(spark: SparkSession, source: str) -> DataFrame:
 
 def label_variants(spark: SparkSession, source: str) -> DataFrame:
     """List the misspelt labels that make rows miss their metrics, with the usual spelling."""
-    return audits.label_variants({feed.raw_table: read_raw(spark, source, feed) for feed in FEEDS})
+    return audits.label_variants({f.raw_table: read_raw(spark, source, f) for f in FEEDS})
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing values and estimate the distinct ones in every raw column."""
-    raw = _raw(spark, source, *FEEDS)
-    return profiling.profile_columns({feed.raw_table: rows for feed, rows in raw.items()})
+    return profiling.profile_columns({f.raw_table: read_raw(spark, source, f) for f in FEEDS})
 
 
 def heavy_hitter_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -183,4 +181,4 @@ def _check(spark: SparkSession, source: str, layer: str | None) -> DataFrame:
 
 
 def _raw(spark: SparkSession, source: str, *feeds: Feed) -> dict[Feed, DataFrame]:
-    return {feed: read_table(spark, source, feed.raw_table) for feed in feeds}
+    return {feed: read_raw(spark, source, feed) for feed in feeds}

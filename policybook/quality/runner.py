@@ -30,7 +30,7 @@ def run_checks(
     """One row per check with its number of ``failures`` and whether it ``passed``.
 
     Failures are offending rows, or for a uniqueness check the values that repeat. ``same_rows``
-    maps a view to a table that has the same rows and values; checks that both declare are then
+    maps a table to another that has the same rows and values; checks that both declare are then
     evaluated once.
     """
     if not checks:

@@ -43,6 +43,10 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
+    def piece_count(self, name: str) -> int:
+        """How many folders and single files the table is listed as."""
+        return len(self._tables[name]["parts"])
+
     def read(self, name: str) -> DataFrame:
         """A table by name."""
         if name not in self:
@@ -150,6 +154,12 @@ class Warehouse:
             changes.replace({name: rows})
         return changes.read(name)
 
+    def compact(self) -> None:
+        """Rewrite each table that appends and merges have left in pieces, in well-sized files."""
+        with self.transaction() as changes:
+            names = [name for name in changes.table_names() if changes.piece_count(name) > 1]
+            changes.replace({name: changes.read(name) for name in names})
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything changed in the block as one version, unless the block raises."""

@@ -1,4 +1,4 @@
-"""Two small books. Every name, amount and damaged line in them is made up for the tests."""
+"""Small books. Every name, amount and damaged line in them is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -95,6 +95,28 @@ def awkward_book(seed: int = 7) -> dict[str, list[dict]]:
     return book
 
 
+def extreme_book() -> dict[str, list[dict]]:
+    """An awkward book with the largest, smallest and strangest values that its types allow."""
+    rng, book = random.Random(1), awkward_book(seed=21)
+    for rows in book.values():
+        # Copies are one object, so they are changed once and stay copies.
+        for row in {id(row): row for row in rows}.values():
+            for column, value in row.items():
+                if column.endswith("_id"):
+                    row[column] = _EXTREME_IDS.get(value, value)
+                elif (kind := column.rpartition("_")[2]) in _EXTREMES and rng.random() < 0.05:
+                    row[column] = rng.choice(_EXTREMES[kind])
+    return book
+
+
+_EXTREME_IDS = {1: -(2**63), 2: 2**63 - 1, 3: 0, 4: -1, 5: 2**53, 6: 2**53 + 1}
+_EXTREMES = {
+    **dict.fromkeys(["amount", "premium"], ["9999999999999999.99", "-9999999999999999.99"]),
+    **dict.fromkeys(["age", "settlement"], [2**31 - 1, -(2**31)]),
+    **dict.fromkeys(["category", "type", "status"], ["", "\0", "\uffff", "🙂", "x" * 5000]),
+    "date": ["0001-01-01", "1582-10-10", "9998-12-31"],
+    "at": ["0001-01-03", "1500-03-01 05:00", "9999-12-30 23:00"],
+}
 _LABELS = {
     "state": ["CA", "CA", "NY", "ca", ""],
     "customer_segment": ["Standard", "High Value", "standard "],

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from policybook.session import create_session
-from tests.books import awkward_book, tidy_book
+from tests.books import awkward_book, extreme_book, tidy_book
 from tests.support import AS_IF_LARGE, new_session, sample_folder, write_source
 
 
@@ -37,6 +37,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("awkward"), files=2, **awkward_book())
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_source(tmp_path_factory.mktemp("extreme"), **extreme_book())
+
+
 @pytest.fixture(scope="session")
 def tidy(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("tidy"), **tidy_book())

@@ -16,6 +16,7 @@ STATED_JOBS = [name for name in JOBS if has_statement(name)]
 SETTINGS = {
     "sample": {},
     "awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
+    "extreme": {},
     "empty": {},
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")

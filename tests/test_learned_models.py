@@ -69,6 +69,8 @@ def test_claim_frequency(sample, warehouse):
     model, baseline = deviance(test.expected_claims), deviance(train.first_year_claims.mean())
     assert model <= 0.85 * baseline
     assert_reported(warehouse, "claim_frequency", model, baseline)
+    effects = dict(rows_of(warehouse.read("claim_frequency_parameters")))
+    assert effects["type=Health"] > effects["type=Auto"] > effects["type=Life"]
 
 
 def test_claim_payout(sample, warehouse):
@@ -161,6 +163,10 @@ def test_clusters_are_tight_and_their_pipeline_reproduces_them(scale, warehouse)
     assert unexplained <= 0.15 and (own <= distances.min(axis=1)).mean() >= 0.95
     assert_reported(warehouse, "customer_clusters", unexplained, 1)
 
+    saved = warehouse.read("customer_clusters_parameters").toPandas()
+    saved = saved.pivot(index="cluster", columns="total", values="scaled_centre")
+    assert np.allclose(saved[centres.columns], centres, atol=0.01)
+
     stored = warehouse.read("customer_clusters").withColumnRenamed("cluster", "stored")
     again = load_pipeline(warehouse, "customer_clusters").transform(stored)
     assert again.where("cluster <> stored").isEmpty()

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from policybook.cli import main
 from policybook.sources.scratch import materialize, shared_folder
 from policybook.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows_of
@@ -64,6 +65,17 @@ def test_a_merge_can_delete_every_row(spark, warehouse):
     assert warehouse.read("a").isEmpty()
 
 
+def test_compacting_merges_pieces_and_leaves_whole_tables_alone(spark, warehouse):
+    whole = warehouse.publish("whole", spark.range(3)).inputFiles()
+    for start in range(0, 30, 10):
+        with warehouse.transaction() as changes:
+            changes.append({"pieces": spark.range(start, start + 10)})
+    assert main(["compact", "--target", warehouse.root]) == 0
+    assert warehouse.snapshot().piece_count("pieces") == 1
+    assert_same_rows(warehouse.read("pieces"), rows_of(spark.range(30)))
+    assert warehouse.read("whole").inputFiles() == whole
+
+
 def test_rows_of_another_shape_and_unknown_tables_are_refused(spark, warehouse):
     warehouse.publish("a", spark.range(1))
     with pytest.raises(ValueError), warehouse.transaction() as changes:
