@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 DISTINCT_SKETCH_BITS = 14
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregates the non-null values of a column of any type into a sketch."""
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+def distinct_sketch(ids: str) -> Column:
+    """Aggregates the non-null values of a column of ids or hashes into a sketch."""
+    return F.hll_sketch_agg(ids, DISTINCT_SKETCH_BITS)
 
 
 def distinct_in_sketches(sketches: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from policybook.incremental.changelog import TrackedTable
 from policybook.operators.frames import union_all
-from policybook.operators.joins import lookup
+from policybook.operators.joins import lookup, relevant_to
 from policybook.plans.marts import DerivedMarts
 from policybook.plans.staging import Book
 from policybook.sources.schemas import CLAIMS, CUSTOMERS, POLICIES, TRANSACTIONS
@@ -44,10 +44,11 @@ def refresh_summary(
         def of_affected(rows: DataFrame) -> DataFrame:
             return lookup(rows, affected, "policy_id", "left_semi")
 
+        policies = materialize(of_affected(_POLICIES.read(changes)))
         part = Book.from_staged(
             {
-                CUSTOMERS: book.customers,
-                POLICIES: materialize(of_affected(_POLICIES.read(changes))),
+                CUSTOMERS: relevant_to(policies, book.customers, "customer_id"),
+                POLICIES: policies,
                 CLAIMS: of_affected(_CLAIMS.read(changes)),
                 TRANSACTIONS: of_affected(book.transactions),
             }

@@ -175,6 +175,7 @@ METRICS = {
 
 
 def find_metric(name: str) -> Metric:
+    """The metric called ``name``."""
     if name not in METRICS:
         raise MetricRequestError(f"unknown metric {name!r}; choose from {list(METRICS)}")
     return METRICS[name]

@@ -52,6 +52,7 @@ def publish(warehouse: Warehouse, name: str, fit: Fit) -> DataFrame:
 
 
 def evaluation_table(name: str) -> str:
+    """The table that holds the evaluation of the results published as ``name``."""
     return f"{name}_evaluation"
 
 

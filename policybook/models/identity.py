@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from policybook.operators.components import connected_components
 from policybook.operators.joins import lookup
-from policybook.operators.skew import measured, shuffle_partitions
+from policybook.operators.skew import measured
+from policybook.operators.windows import next_row, ordered_window, previous_row
 
-MIN_PIECE_LENGTH = 32
+MIN_PIECES = 3
 
 
 def duplicate_groups(customers: DataFrame) -> DataFrame:
@@ -50,52 +51,60 @@ def matching_ids(customers: DataFrame) -> DataFrame:
     # All who share a pattern have matching names, so linking each to the next younger is enough.
     # A pattern has at most one row for each age and character.
     by_age = Window.partitionBy("pattern", "pattern_check").orderBy("age", "other_id")
-    close_in_age = F.col("age").cast("bigint") - F.lag("age").over(by_age) <= 1
-    similar = _patterns(people).select(
-        F.when(close_in_age, F.lag("other_id").over(by_age)).alias("customer_id"), "other_id"
-    )
+    younger_match = F.when(_is_close_to(F.lag("age").over(by_age)), F.lag("other_id").over(by_age))
+    patterns = _patterns(_pieces_with_company(people))
+    similar = patterns.select(younger_match.alias("customer_id"), "other_id")
     return identical.unionByName(similar)
 
 
-def _patterns(people: DataFrame) -> DataFrame:
-    """A row for each pattern that a name fits, identified together with the state by 128 bits.
+def _pieces_with_company(people: DataFrame) -> DataFrame:
+    """The stretches of each name within which it could differ from a matching one.
 
-    A long pattern is handled in pieces, and what surrounds a piece is hashed once for all the
-    wildcard positions in it. Without that, a name would cost the square of its length.
+    The positions of a pattern are cut into a few pieces. A wildcard in one piece can only be shared
+    with someone of about the same age who has the same state and text outside that piece, its
+    context. Most pieces have no such company, and their patterns are never spelled out. Hashing the
+    context once per piece, to 128 bits, also keeps a long name from costing its length squared.
     """
-    extra, length = F.col("extra"), F.col("length")
-    start, at = F.col("piece_start"), F.col("wildcard_at")
-    piece_length = F.greatest(F.lit(MIN_PIECE_LENGTH), F.sqrt(length).cast("int"))
+    extra, length, start = F.col("extra"), F.col("length"), F.col("piece_start")
+    piece_length = F.ceil(length / F.greatest(F.lit(MIN_PIECES), F.sqrt(length) / 2)).cast("int")
     positions = F.least(piece_length, length - start + 1)
-    surroundings = (
+    context = (
         "state_code",
         length,
         F.left("name", start - 1),
         F.substr("name", start + positions - extra),
     )
-    around_wildcard = (F.left("piece", at - 1), F.substr("piece", at + 1 - extra))
-
-    def hashed(seed: int) -> Column:
-        return F.xxhash64(F.lit(seed), *surroundings)
-
-    # Each row is about to become dozens, so it is spread out while that is still cheap.
-    return (
-        people.repartition(shuffle_partitions(people.sparkSession), "state_code", "age", "name")
-        .withColumn("extra", F.explode(F.lit([0, 1])))
+    pieces = (
+        people.withColumn("extra", F.explode(F.lit([0, 1])))
         .withColumn("length", F.length("name") + extra)
         .withColumn("piece_start", F.explode(F.sequence(F.lit(1), length, piece_length)))
-        .withColumns(
-            {
-                "piece": F.substr("name", start, positions - extra),
-                "context": hashed(1),
-                "context_check": hashed(2),
-            }
-        )
-        .withColumn("wildcard_at", F.explode(F.sequence(F.lit(1), positions)))
         .select(
-            F.xxhash64("context", *around_wildcard).alias("pattern"),
-            F.xxhash64("context_check", *around_wildcard).alias("pattern_check"),
+            F.xxhash64(F.lit(1), *context).alias("context"),
+            F.xxhash64(F.lit(2), *context).alias("context_check"),
+            F.substr("name", start, positions - extra).alias("piece"),
+            "extra",
             "age",
             "other_id",
         )
     )
+    neighbours = {"younger": previous_row("age"), "older": next_row("age")}
+    return ordered_window(
+        pieces, ["context", "context_check"], ["age", "piece"], neighbours
+    ).where(_is_close_to(F.col("younger.age")) | _is_close_to(F.col("older.age")))
+
+
+def _patterns(pieces: DataFrame) -> DataFrame:
+    """A row for each place in a piece where the wildcard can stand."""
+    at, extra = F.col("wildcard_at"), F.col("extra")
+    around_wildcard = (F.left("piece", at - 1), F.substr("piece", at + 1 - extra))
+    places = F.sequence(F.lit(1), F.length("piece") + extra)
+    return pieces.withColumn("wildcard_at", F.explode(places)).select(
+        F.xxhash64("context", *around_wildcard).alias("pattern"),
+        F.xxhash64("context_check", *around_wildcard).alias("pattern_check"),
+        "age",
+        "other_id",
+    )
+
+
+def _is_close_to(other_age: Column) -> Column:
+    return F.abs(F.col("age").cast("bigint") - other_age) <= 1

@@ -23,7 +23,7 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)``, safe when a few keys hold much of ``rows``.
 
-    If ``table`` is small, Spark broadcasts it and skew does not matter. Otherwise the rows of hot
+    If ``table`` is small, it is broadcast and skew does not matter. Otherwise the rows of hot
     keys are salted and their partners in ``table`` repeated for each salt. Adaptive execution
     cannot do this alone: it leaves a skewed join whole when one side comes out of an aggregation.
 
@@ -39,7 +39,7 @@ def lookup(
     join = join_null_safe if null_safe else type(rows).join
 
     if is_small(table):
-        return join(rows, table, keys, how)
+        return join(rows, F.broadcast(table), keys, how)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
     hot = find_hot_groups(rows if like is None else like, keys)
@@ -87,6 +87,17 @@ def lookup_parents(
     return usual.unionByName(swapped)
 
 
+def relevant_to(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """``table``, or just its rows with the keys of ``batch`` if that spares it a shuffle.
+
+    A left join cannot broadcast its left side, so a small batch alone would still make Spark
+    shuffle all of a large table. Filtering by the batch's keys happens while the table is read.
+    """
+    if is_small(table) or not is_small(batch):
+        return table
+    return join_null_safe(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys in which null equals null, keeping the key columns of ``rows``."""
     aliases = {key: f"_other_{key}" for key in keys}

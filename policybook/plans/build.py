@@ -64,7 +64,7 @@ def build_from_csv(
     if "models" in steps:
         logger.info("building the marts in %s", warehouse.root)
         with warehouse.transaction() as changes:
-            changes.replace(DerivedMarts(book).tables())
+            changes.replace(DerivedMarts(book).to_store())
     stored = warehouse.snapshot()
     tables |= {name: stored.read(name) for name in MART_COLUMNS if name in stored}
 
@@ -81,7 +81,7 @@ def build_marts(warehouse: Warehouse, book: Book) -> None:
     """Publish the staging views and replace the six marts together."""
     book.publish_views()
     with warehouse.transaction() as changes:
-        changes.replace(DerivedMarts(book).tables())
+        changes.replace(DerivedMarts(book).to_store())
 
 
 def control_totals(stored: Snapshot) -> DataFrame:

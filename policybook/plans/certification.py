@@ -49,7 +49,7 @@ def publish_certified(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> Da
 
     with warehouse.transaction() as changes:
         changes.replace(
-            DerivedMarts(book).tables() | quarantine | {VERDICT_TOTALS: verdict_totals(judged)}
+            DerivedMarts(book).to_store() | quarantine | {VERDICT_TOTALS: verdict_totals(judged)}
         )
         changes.replace({CHECK_RESULTS: run_checks(declared_checks("marts"), changes.read)})
         require_passing(changes.read(CHECK_RESULTS))

@@ -40,13 +40,14 @@ class Delivery:
         )
         files = lines.groupBy(*_FILE_KEY).agg(F.max(is_header).alias("accepted"))
         self.files = measured(files)
+        # Refused files are the exception, so joining with them rarely has to shuffle the lines.
+        self._refused = measured(self.files.where(~F.col("accepted")))
         self._records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
     def raw_table(self, feed: Feed) -> DataFrame:
         """The feed's loaded records: its declared columns as text, and where each came from."""
-        accepted = self.files.where(_in_feed(feed) & F.col("accepted")).select("file_id")
         well_formed = self._records.where(_is_well_formed(feed))
-        loaded = lookup(well_formed, accepted, "file_id", "left_semi", like=self._records)
+        loaded = lookup(well_formed, self._refused, _FILE_KEY, "left_anti", like=self._records)
         fields = F.col("fields")
         return computed_once(loaded, {"fields": split_record(F.col("line_text"))}).select(
             *[field_text(F.get(fields, at)).alias(name) for at, name in enumerate(feed.columns)],
@@ -64,7 +65,7 @@ class Delivery:
             }
         )
         return (
-            lookup(self._records, self.files, _FILE_KEY)
+            lookup(self._records, self._refused, _FILE_KEY)
             .select(*_FILE_KEY, "line_no", reason.alias("reason"), "line_text")
             .where(filled("reason"))
         )

@@ -9,7 +9,7 @@ facts, so a repeated policy id inflates them; ``summary_reconciliation`` shows b
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,8 +170,15 @@ class Marts(ABC):
     def per_customer(self, fact: str, measures: Measures) -> DataFrame:
         """The measures summed over a child fact for each non-null ``customer_id``."""
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in MART_COLUMNS}
+    def to_store(self, names: Iterable[str] = MART_COLUMNS) -> dict[str, DataFrame]:
+        """The marts as they are written, with each file of a child fact in date order.
+
+        Parquet statistics then let a query for one period skip the rest of the file.
+        """
+        tables = {name: self.table(name) for name in names}
+        for fact in tables.keys() & POLICY_TOTALS.keys():
+            tables[fact] = tables[fact].sortWithinPartitions(MART_FEEDS[fact].business_date)
+        return tables
 
     def policy_totals(self, fact: str) -> DataFrame:
         """A child fact at policy grain, unknown policies included. Empty totals are 0."""

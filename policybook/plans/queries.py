@@ -97,7 +97,7 @@ def publish_table(
     spark: SparkSession, source: str, target: str | None = None, name: str = "fct_policies"
 ) -> DataFrame:
     """Rebuild one mart from the raw tables, replace it in full, and read it back by name."""
-    rows = DerivedMarts(Book.from_source(spark, source)).table(name)
+    rows = DerivedMarts(Book.from_source(spark, source)).to_store([name])[name]
     return Warehouse(spark, target).publish(name, rows)
 
 

@@ -6,13 +6,13 @@ receives a few hundred of them and not one from every input file.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from policybook.functions.logic import filled
 from policybook.functions.money import or_zero
 from policybook.functions.sketches import distinct_in_sketches, distinct_sketch
-from policybook.operators.frames import one_row_each, union_all
+from policybook.operators.frames import constant_table, union_all
 
 MERGE_GROUPS = 256
 # Tracking this many times more keys than can be heavy keeps the error under a quarter of the share.
@@ -22,26 +22,33 @@ TRACKED_PER_HEAVY_KEY = 12
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row and null counts, and an estimate of the distinct values, for every column."""
 
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        partial = _merge_groups(rows).agg(
-            F.count("*").alias("rows"),
-            *[F.count_if(F.isnull(c)).alias(f"nulls_{c}") for c in rows.columns],
-            *[distinct_sketch(c).alias(f"in_{c}") for c in rows.columns],
-        )
-        return partial.select(
-            one_row_each(
-                {
-                    "table_name": table,
-                    "column_name": column,
-                    "row_count": or_zero(F.sum("rows")),
-                    "null_count": or_zero(F.sum(f"nulls_{column}")),
-                    "approx_distinct": distinct_in_sketches(f"in_{column}"),
-                }
-                for column in rows.columns
-            )
+    def sketches(table: str, rows: DataFrame) -> DataFrame:
+        hashes = [F.expr(f"nvl2(`{c}`, xxhash64(`{c}`), NULL) AS `{c}`") for c in rows.columns]
+        per_column = [
+            F.struct(F.count(c).alias("filled"), distinct_sketch(c).alias("sketch")).alias(c)
+            for c in rows.columns
+        ]
+        return (
+            _in_merge_groups(rows, *hashes)
+            .agg(F.lit(table).alias("table_name"), F.count("*").alias("_rows"), *per_column)
+            .unpivot(["table_name", "_rows"], rows.columns, "column_name", "values")
         )
 
-    return union_all(profile(table, rows) for table, rows in tables.items())
+    # Listed separately, so that the columns of an empty table appear as well.
+    columns = constant_table(
+        next(iter(tables.values())).sparkSession,
+        [(table, column) for table, rows in tables.items() for column in rows.columns],
+        ["table_name", "column_name"],
+    )
+    return (
+        union_all([columns, *[sketches(table, rows) for table, rows in tables.items()]])
+        .groupBy("table_name", "column_name")
+        .agg(
+            or_zero(F.sum("_rows")).alias("row_count"),
+            or_zero(F.sum("_rows") - F.sum("values.filled")).alias("null_count"),
+            distinct_in_sketches("values.sketch").alias("approx_distinct"),
+        )
+    )
 
 
 def heavy_keys(rows: DataFrame, column: str, min_share: float = 0.001) -> DataFrame:
@@ -51,7 +58,7 @@ def heavy_keys(rows: DataFrame, column: str, min_share: float = 0.001) -> DataFr
     """
     most_listed = int(2 / min_share)
     tracked = F.lit(int(TRACKED_PER_HEAVY_KEY / min_share))
-    partial = _merge_groups(rows.where(filled(column))).agg(
+    partial = _in_merge_groups(rows.where(filled(column)), F.col(column)).agg(
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
     )
@@ -68,5 +75,6 @@ def heavy_keys(rows: DataFrame, column: str, min_share: float = 0.001) -> DataFr
     )
 
 
-def _merge_groups(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+def _in_merge_groups(rows: DataFrame, *columns: Column) -> GroupedData:
+    group = (F.spark_partition_id() % MERGE_GROUPS).alias("_group")
+    return rows.select(group, *columns).groupBy("_group")

@@ -46,6 +46,7 @@ def open_backlog(claims: DataFrame, first: date, last: date) -> DataFrame:
     eve = first - timedelta(days=1)
     day = F.when(F.col("day") < first, eve).otherwise(F.col("day"))
     measures = {name: F.col(name) for name in ("filed", "closed", "amount", "overdue")}
+    # One row per day of the period reaches this window.
     so_far = Window.orderBy("date_day")
     return (
         daily_totals(changes, [], day, measures, eve, last)

@@ -7,7 +7,7 @@ from policybook.functions.logic import any_of, names_that_hold
 from policybook.functions.money import total
 from policybook.incremental.changelog import TrackedTable
 from policybook.operators.frames import union_all
-from policybook.operators.joins import lookup
+from policybook.operators.joins import lookup, relevant_to
 from policybook.plans.marts import DerivedMarts
 from policybook.plans.staging import Book
 from policybook.quality.checks import NotNull, Rule
@@ -71,7 +71,8 @@ def check_updates(changes: Transaction, updates: DataFrame, policies: DataFrame)
     identity = ["update_id", "change_day"]
     dated = updates.withColumn("change_day", F.to_date("changed_at"))
     fresh = unseen(dated, changes, CHECKED_UPDATES, identity, "change_day")
-    known = policies.select("policy_id", F.lit(True).alias("is_known")).distinct()
+    known = policies.select("policy_id", F.lit(True).alias("is_known"))
+    known = relevant_to(updates, known, "policy_id").distinct()
     faults = {
         "missing_values": any_of(check.broken() for check in checks_on_feed(CLAIMS, NotNull)),
         "unknown_policies": F.col("policy_id").isNotNull() & F.col("is_known").isNull(),

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
+from policybook.functions.logic import filled
 from policybook.functions.money import or_zero, total_or_zero
 from policybook.operators.frames import sum_by
-from policybook.operators.joins import lookup, lookup_parents
+from policybook.operators.joins import lookup, lookup_parents, relevant_to
 from policybook.plans.marts import (
     MART_COLUMNS,
     POLICY_TOTALS,
@@ -25,14 +26,14 @@ EPISODE_GAP_DAYS = 14
 
 def is_payment_failure() -> Column:
     """A failed premium payment that can be placed on a policy and a day."""
-    is_placed = F.col("policy_id").isNotNull() & F.col("transaction_date").isNotNull()
+    is_placed = filled("policy_id", "transaction_date")
     return labels.is_premium_payment() & labels.is_failed() & is_placed
 
 
 def append_facts(changes: Transaction, batch: DataFrame, policies: DataFrame) -> None:
     """Append the staged transactions never seen before, each with its policy's customer."""
     events = unseen(batch, changes, TRANSACTION_EVENTS, batch.columns, "transaction_date")
-    holders = policies.select("policy_id", "customer_id")
+    holders = relevant_to(batch, policies.select("policy_id", "customer_id"), "policy_id")
     facts = lookup_parents(events, holders, "policy_id", like=batch)
     facts = with_derived_column(facts, "fct_transactions").select(*MART_COLUMNS["fct_transactions"])
     changes.append({TRANSACTION_EVENTS: facts.sortWithinPartitions("transaction_date")})
@@ -43,6 +44,7 @@ def add_daily_premium(changes: Transaction, batch: DataFrame, policies: DataFram
     keys = ["transaction_date", "policy_type"]
     totals = {"transaction_count": "bigint"} | POLICY_TOTALS["fct_transactions"]
     lines = policies.groupBy("policy_id", "policy_type").agg(F.count("*").alias("copies"))
+    lines = relevant_to(batch, lines, "policy_id")
     weighted = lookup(batch, lines, "policy_id").fillna({"copies": 1})
     additions = (
         sum_by(weighted, [*keys, "copies"], summary_measures("fct_transactions"))

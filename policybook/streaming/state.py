@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.operators.frames import union_all
-from policybook.operators.joins import lookup
-from policybook.operators.skew import is_small
+from policybook.operators.joins import lookup, relevant_to
 from policybook.sources.scratch import materialize
 from policybook.sources.warehouse import Snapshot, Transaction
 
@@ -35,9 +34,7 @@ def unseen(
     if table not in stored:
         return batch.distinct()
     seen = on_days(stored.read(table), day, batch.select(day)).select(*on)
-    if is_small(batch):
-        # Narrowed to the batch's own rows while it is read, so the stored table is not shuffled.
-        seen = lookup(seen, batch, on, "left_semi", null_safe=True)
+    seen = relevant_to(batch, seen, *on)
     return lookup(batch.distinct(), seen, on, "left_anti", null_safe=True, like=batch)
 
 

@@ -1,6 +1,7 @@
 """The skew-safe operators give the answers of the plain ones, and do spread the work."""
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from policybook.operators import windows
 from policybook.operators.components import connected_components
-from policybook.operators.frames import constant_table
-from policybook.operators.joins import lookup, lookup_parents
+from policybook.operators.frames import constant_table, first_per_key
+from policybook.operators.joins import lookup, lookup_parents, relevant_to
 from policybook.operators.series import daily_totals
 from policybook.operators.skew import find_hot_groups
+from policybook.reports.queries import top_loss_customers
 from tests.support import AS_IF_LARGE, assert_same_rows, new_session, physical_plan, rows_of
 
 ROWS = 6_000
@@ -83,6 +85,20 @@ def test_a_crowded_parent_id_is_spread_too(spread):
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark):
+    narrowed = relevant_to(spark.range(5, 8), spark.range(5_000_000), "id")
+    assert "hashpartitioning" not in physical_plan(narrowed)
+    assert_same_rows(narrowed, [(5,), (6,), (7,)])
+
+
+def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(spark, tidy):
+    for result in (
+        first_per_key(skewed(spark), ["key"], [F.col("id")]),
+        top_loss_customers(spark, tidy),
+    ):
+        assert re.search(r"WindowGroupLimit .* Partial", physical_plan(result))
+
+
 def test_even_keys_are_not_hot(large):
     assert find_hot_groups(large.range(ROWS), ["id"]) is None
 

@@ -45,7 +45,7 @@ def test_duplicate_groups(spark, source):
 def test_duplicate_groups_see_an_edit_anywhere_in_a_name_of_any_length(large, tmp_path):
     rng, customers = random.Random(3), []
     for family in range(300):
-        name = rng.choices("abé🙂", k=rng.choice([1, 2, 31, 32, 33, 64, 65, 1088, 1089]))
+        name = rng.choices("abé🙂", k=rng.choice([1, 2, 3, 4, 7, 31, 32, 33, 64, 65, 1088, 1089]))
         for _ in range(3):
             age = rng.choice([40, 41, 41, 42, 2**31 - 1, -(2**31)] if family < 20 else [40, 41])
             customers.append((len(customers), "".join(name).title(), f"S{family // 2}", age))
@@ -59,6 +59,15 @@ def test_duplicate_groups_see_an_edit_anywhere_in_a_name_of_any_length(large, tm
     assert_same_rows(found, groups_by_comparing_all_pairs(source))
 
 
+def test_duplicate_groups_among_placeholder_names_that_share_a_prefix(large, tmp_path):
+    rng = random.Random(4)
+    customers = [(n, f"Not Yet Known {rng.randrange(10**4):04}", "WA", n % 9) for n in range(900)]
+    rows = records("customer_id customer_name state age", *customers)
+    source = write_source(tmp_path, files=3, raw_customers=rows)
+    found = JOBS["customer_duplicate_groups"](large, source)
+    assert_same_rows(found, groups_by_comparing_all_pairs(source))
+
+
 def test_outcome_probabilities_equal_a_very_long_walk(spark, source):
     moves = defaultdict(list)
     for category, *move in sql_rows(source, statement("status_moves")):
