@@ -13,7 +13,7 @@ from policybook.operators.skew import measured
 from policybook.sources.files import Location
 from policybook.sources.schemas import FEEDS
 from policybook.sources.scratch import materialize
-from policybook.sources.tables import read_table, stream_table
+from policybook.sources.tables import file_stream, read_table, stream_table
 
 _ARCHIVE = "extract_lines"
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
@@ -41,10 +41,7 @@ def stream_delivery(
     """
     if _is_archived(spark, folder):
         return stream_table(spark, folder, _ARCHIVE)
-    reader = spark.readStream.options(**_CSV_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+    return _with_origin(file_stream(spark, files_per_batch).options(**_CSV_FILES).text(folder))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

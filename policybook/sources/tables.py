@@ -1,6 +1,7 @@
 """Source tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from policybook.sources.files import Location
 from policybook.sources.schemas import source_schema
@@ -19,10 +20,14 @@ def stream_table(
     if Location(spark, path).is_file():
         # A file stream refuses a single file, but takes a pattern that matches only that file.
         path = f"{folder}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(source_schema(name))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(source_schema(name)).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that skips none, however old a file's timestamp is."""
+    # By default Spark ignores files more than a week older than the newest, such as a backfill.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

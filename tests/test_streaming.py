@@ -1,5 +1,7 @@
 """Streams neither lose nor double rows when they are stopped and started again."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -52,6 +54,16 @@ def test_a_late_failure_joins_two_episodes(spark, tmp_path):
     assert rows_of(episodes, "failed_payments", "failed_amount") == [(5, 50)]
 
 
+def test_a_file_restored_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    source = write_source(tmp_path / "source", raw_transactions=failures("2025-01-01"))
+    target = str(tmp_path / "warehouse")
+    queries.stream_transaction_facts(spark, source, target)
+
+    write_file(source, "raw_transactions", failures("2020-01-01"), "restored")
+    os.utime(f"{source}/raw_transactions.parquet/restored.parquet", (10**9, 10**9))
+    assert queries.stream_transaction_facts(spark, source, target).count() == 2
+
+
 def test_csv_files_are_ingested_once_as_they_arrive(spark, tmp_path):
     inbox, warehouse = tmp_path / "customers", Warehouse(spark, str(tmp_path / "warehouse"))
     inbox.mkdir()
