@@ -94,7 +94,8 @@ def find_hot_groups(
     hot_from = max(MIN_HOT_SAMPLE_ROWS, HOT_PARTITION_SHARE * sample_size / partitions)
     fingerprint = F.xxhash64(F.lit(0), *keys)
     position = F.struct(fingerprint.alias("fingerprint"), *order)
-    sample = positions.sample(sample_size / row_count, seed=0).select(position.alias("position"))
+    sample = positions.sample(fraction=sample_size / row_count, seed=0)
+    sample = sample.select(position.alias("position"))
     in_order = F.sort_array(F.collect_set("position"))
     cuts = F.transform(in_order, lambda cut: F.to_json(cut, _JSON_OPTIONS))
     hot = sorted(

@@ -130,6 +130,21 @@ def test_windows_spread_hot_groups_and_ties(spread):
     assert largest_task_share(counted) < 0.1
 
 
+def test_rows_go_to_the_same_task_when_their_input_is_recomputed_in_another_order(spread):
+    """A stage that is run again after a lost executor may see its rows in any order."""
+
+    def placements(rows: DataFrame) -> list[set[tuple]]:
+        terms = {"count": windows.running_count()}
+        results = (
+            lookup(rows, table(spread), "key", like=skewed(spread)),
+            windows.ordered_window(rows, ["key"], ["step"], terms, like=skewed(spread)),
+        )
+        return [set(rows_of(result.select("*", F.spark_partition_id()))) for result in results]
+
+    reversed_input = skewed(spread).sortWithinPartitions(F.desc("id"))
+    assert placements(skewed(spread)) == placements(reversed_input)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1500, n) for n in range(1000, 2000)]
