@@ -4,7 +4,7 @@ Each raw row gets the first verdict that applies:
 
 * ``missing_value``: a column that some layer requires is null.
 * ``repeated_key``: another row has its id or business key. No copy is trusted over another.
-* ``broken_rule``: it breaks a business rule.
+* ``broken_rule``: it fails any other check that a row can fail on its own.
 * ``no_parent``: its customer or policy is not certified.
 * ``certified``: none of these.
 
@@ -23,7 +23,7 @@ from policybook.operators.joins import lookup
 from policybook.operators.skew import measured
 from policybook.plans.marts import DerivedMarts
 from policybook.plans.staging import Book
-from policybook.quality.checks import NotNull, Relationship, Rule, Unique
+from policybook.quality.checks import NotNull, Relationship, RowCheck, Unique
 from policybook.quality.runner import CHECK_RESULTS, require_passing, run_checks
 from policybook.quality.suite import checks_on_feed, declared_checks
 from policybook.sources.schemas import FEEDS, Feed
@@ -80,7 +80,7 @@ def judge(raw: DataFrame, feed: Feed, judged_parents: Mapping[Feed, DataFrame])
         {
             "missing_value": any_of(check.broken() for check in checks_on_feed(feed, NotNull)),
             "repeated_key": any_of(repeats),
-            "broken_rule": any_of(check.broken() for check in checks_on_feed(feed, Rule)),
+            "broken_rule": any_of(check.broken() for check in checks_on_feed(feed, RowCheck)),
             "no_parent": any_of(orphaned),
             CERTIFIED: F.lit(True),
         }

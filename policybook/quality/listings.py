@@ -70,10 +70,14 @@ def _list_broken_rows(
     read: FilteredReader,
     details: Callable[[DataFrame, Iterable[str]], list[Column]],
 ) -> DataFrame:
-    """One row per offending row and check, from a single filtered scan of each table."""
+    """One row per offending row and column, from a single filtered scan of each table."""
     listings = []
     for table in dict.fromkeys(check.table for check in checks):
-        broken = {check.column: check.broken() for check in checks if check.table == table}
+        own = [check for check in checks if check.table == table]
+        broken = {
+            column: any_of(check.broken() for check in own if check.column == column)
+            for column in dict.fromkeys(check.column for check in own)
+        }
         rows = read(table, any_of(broken.values()))
         listings.append(
             rows.withColumn("column_name", F.explode(names_that_hold(broken))).select(

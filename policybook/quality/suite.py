@@ -130,9 +130,15 @@ def declared_checks(layer: str | None = None, kind: type[SomeCheck] = Check) ->
 
 
 def checks_on_feed(feed: Feed, kind: type[SomeCheck]) -> list[SomeCheck]:
-    """The checks of one kind that any layer makes on a feed's own columns, one per column."""
+    """The checks of one kind that any layer makes on a feed's own columns, each once."""
     marts = [mart for mart, mart_feed in MART_FEEDS.items() if mart_feed is feed]
     tables = {feed.raw_table, feed.staging_view, *marts}
     columns = {feed.staged_name(column) for column in feed.columns}
     relevant = (c for c in declared_checks(kind=kind) if c.table in tables and c.column in columns)
-    return list({check.column: check for check in relevant}.values())
+    return list({_assertion(check): check for check in relevant}.values())
+
+
+def _assertion(check: Check) -> tuple:
+    """What a check says, apart from the layer it says it in."""
+    details = [value for field, value in vars(check).items() if field not in ("table", "parent")]
+    return check.name, *details

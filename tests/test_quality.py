@@ -7,13 +7,14 @@ import pytest
 
 from policybook.plans import certification
 from policybook.plans.queries import certified_book_publish
-from policybook.quality import queries
+from policybook.quality import queries, suite
 from policybook.quality.checks import AcceptedValues, NotNull, Relationship, Rule, Unique
 from policybook.quality.runner import CHECK_RESULTS, ChecksFailedError, run_checks
 from policybook.quality.suite import LAYERS, declared_checks
-from policybook.sources.schemas import FEEDS
+from policybook.sources.schemas import CUSTOMERS, FEEDS
+from policybook.sources.tables import read_table
 from policybook.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, write_source
+from tests.support import assert_same_rows, records, rows_of, write_source
 
 
 def test_the_suite_is_complete():
@@ -45,6 +46,22 @@ def test_custom_checks_count_what_they_list(spark):
     assert {check: check.offenders(tables.get).count() for check in checks} == checks
 
 
+def test_added_checks_tighten_certification_and_listings(spark, tmp_path, monkeypatch):
+    added = (
+        Rule("dim_customers", "age", "age >= 18"),
+        Rule("dim_customers", "age", "age <= 120"),
+        AcceptedValues("stg_customers", "state_code", ("OR",)),
+    )
+    monkeypatch.setattr(suite, "_CHECKS", (*declared_checks(), *added))
+    customers = [(1, "A", "OR", 17), (2, "B", "OR", 999), (3, "C", "ZZ", 40), (4, "D", "OR", 40)]
+    rows = records("customer_id customer_name state age", *customers)
+    source = write_source(tmp_path, raw_customers=rows)
+
+    judged = certification.judge(read_table(spark, source, "raw_customers"), CUSTOMERS, {})
+    assert [row.verdict for row in judged.collect()] == ["broken_rule"] * 3 + ["certified"]
+    assert_same_rows(queries.check_rule(spark, source).select("row_id"), [(1,), (2,)])
+
+
 def test_a_strict_report_stores_its_results_and_then_fails(spark, awkward, tidy, tmp_path):
     queries.quality_report(spark, tidy, str(tmp_path), layer="raw", strict=True)
     with pytest.raises(ChecksFailedError, match="raw_claims.claim_id unique"):
