@@ -60,7 +60,8 @@ class Training:
     ``max_examples`` bounds the labelled rows that are learned from, half for each class, and
     ``max_features`` the features of the model. ``min_evidence`` is the G statistic that a feature
     needs to be considered. ``pairing_weight`` is the cost of a squared change of the logit between
-    a sentence and its counterfactual; 0 gives a plain classifier.
+    a sentence and its counterfactual; 0 gives a plain classifier. ``miss_cost`` multiplies the odds
+    of a score, so that a text that is as likely toxic as not reaches the usual threshold of 0.7.
     """
 
     max_examples: int = 10_000
@@ -69,6 +70,7 @@ class Training:
     lasso: float = 0.3
     ridge: float = 0.01
     pairing_weight: float = 5.0
+    miss_cost: float = 2.5
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
 
@@ -108,6 +110,8 @@ def learn_toxicity(
     design, targets = _collect_examples(examples, features)
     swaps = _swap_matrix(examples, features, training.identity_terms)
     weights, bias = _fit(design, targets, training.pairing_weight * swaps, training)
+    if weights.any():
+        bias += np.log(training.miss_cost)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias - sampling_bias)
 
 
