@@ -67,6 +67,17 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``decode`` of ``encode``, with one Python worker for each task instead of two."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+
+    def there_and_back(batch: pa.RecordBatch) -> Columns:
+        ids = vocabulary.value.memo.encode(batch["text"])
+        return {"doc_id": batch["doc_id"], "ids": ids, "decoded": vocabulary.value.decode(ids)}
+
+    return map_texts(texts_of(docs), there_and_back, "doc_id long, ids binary, decoded binary")
+
+
 class Vocabulary:
     """The ranks, and the tables that each worker derives from them on first use.
 

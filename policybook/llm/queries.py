@@ -50,8 +50,7 @@ def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     ranks = bpe.parse_ranks(tokenizer_file(spark, "byte_bpe_50k.tiktoken", tokenizers))
-    encoded = bpe.encode(read_corpus_table(spark, source, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(read_corpus_table(spark, source, "documents"), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

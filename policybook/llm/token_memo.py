@@ -17,7 +17,7 @@ from policybook.llm.arrays import binaries_of, bytes_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN = np.dtype("<u4")
 
-MEMO_BYTES = 160 << 20
+MEMO_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 130
 
 _BLANK, _OTHER_SPACE, _ALPHANUMERIC, _PUNCTUATION, _NON_ASCII, _UNSURE = range(6)
@@ -34,7 +34,8 @@ _BYTE_KINDS[0xC3:0xE1] = _BYTE_KINDS[0xE4:0xF5] = _NON_ASCII
 class TokenMemo:
     """Encodes texts through ``encode_fragments``, which sees only fragments that are new to it.
 
-    What is remembered is forgotten again once it takes up ``MEMO_BYTES``.
+    Once what is remembered takes up ``MEMO_BYTES``, the later half is forgotten. Frequent words turn
+    up early, so that half holds the rarer ones.
     """
 
     def __init__(self, encode_fragments: Callable[[Sequence[str]], Sequence[bytes]]):
@@ -45,7 +46,8 @@ class TokenMemo:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. Null counts as empty."""
         if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
+            while self._size > MEMO_BYTES // 2:
+                self._size -= _BYTES_PER_ENTRY + sum(map(len, self._known.popitem()))
         data, offsets = bytes_of(texts)
         cuts = safe_cuts(data, offsets)
         fragments = pc.dictionary_encode(binaries_of(data, cuts))
