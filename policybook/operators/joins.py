@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.functions.logic import all_of
-from policybook.operators.skew import find_hot_groups, is_small
+from policybook.operators.skew import find_hot_groups, is_small, other_ids
 
 _SALT = "_salt"
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
@@ -46,10 +46,12 @@ def lookup(
     if hot is None:
         return join(rows, table, keys, how)
 
-    # The salt mixes one of the row's ids with its input partition, which separates exact copies
-    # as well. Unlike a random number, it comes out the same when a lost task is run again.
-    ids = [name for name, data_type in rows.dtypes if data_type == "bigint" and name not in keys]
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *ids[:1]), hot.pieces)
+    # Unlike a random number, either salt comes out the same when a lost task is run again. Exact
+    # copies differ only in their input partition, but Spark pushes no filter past that salt.
+    if hot.spread_by in rows.columns:
+        own_salt = F.pmod(F.hash(hot.spread_by), hot.pieces)
+    else:
+        own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_ids(rows, keys)), hot.pieces)
     salted_rows = rows.withColumn(_SALT, own_salt)
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return join(salted_rows, salted_table, [*keys, _SALT], how).drop(_SALT)
@@ -70,8 +72,9 @@ def lookup_parents(
     spread over tasks. ``parents_like`` must hold exactly the ids of ``parents``.
     ``rows_aggregated`` says that ``rows`` has few rows per key and needs no salting.
     """
-    parent_ids = (parents if parents_like is None else parents_like).select(key).dropna()
-    crowded = find_hot_groups(parent_ids, [key])
+    parent_ids = parents if parents_like is None else parents_like
+    hot = find_hot_groups(parent_ids, [key])
+    crowded = hot and hot.without_null_keys()
 
     def join_usual(rows: DataFrame, parents: DataFrame) -> DataFrame:
         if rows_aggregated:

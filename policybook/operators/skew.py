@@ -2,21 +2,27 @@
 
 A group plan can own a third of all transactions, and a broken feed can send millions of null
 keys. Joins and windows ask here which keys need splitting. The answer comes from a bounded sample
-and only steers how rows are spread over tasks; results never depend on it.
+and only steers how rows are spread over tasks; results never depend on it. A DataFrame is sampled
+once for each key, however many joins ask about it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from policybook.functions.logic import any_of
 from policybook.sources.scratch import materialize
 
 SAMPLE_ROWS_PER_PARTITION = 40
 MIN_SAMPLE_ROWS = 2_000
-MAX_SAMPLE_ROWS = 50_000
+# A window keeps its sample as cuts. A join keeps only counts, so it can afford a far finer one.
+MAX_CUTS = 50_000
+MAX_SAMPLE_ROWS = 4_000_000
+MAX_HOT_GROUPS = 5_000
 # A group is hot when it would fill this share of an average shuffle partition on its own.
 HOT_PARTITION_SHARE = 0.25
 # Fewer sampled rows than this are chance rather than evidence.
@@ -31,7 +37,8 @@ class HotGroups:
 
     A group goes by the ``fingerprint`` of its key, and ``sizes`` maps that to the group's number of
     sampled rows. ``cuts`` are the sampled values of ``position``, as JSON and in ascending order;
-    they divide the groups into pieces of similar size.
+    they divide the groups into pieces of similar size. ``spread_by`` is an id column whose values
+    are varied enough within every group to divide it, if there is one.
     """
 
     fingerprint: Column
@@ -39,6 +46,13 @@ class HotGroups:
     position: Column
     position_type: DataType
     cuts: Sequence[str]
+    null_keyed: frozenset[int]
+    spread_by: str | None
+
+    def without_null_keys(self) -> "HotGroups | None":
+        """The groups that can find a partner in an ordinary join, if any."""
+        sizes = {group: size for group, size in self.sizes.items() if group not in self.null_keyed}
+        return replace(self, sizes=sizes) if sizes else None
 
     @property
     def contains(self) -> Column:
@@ -58,6 +72,9 @@ class HotGroups:
         return F.from_json(text, ArrayType(self.position_type), _JSON_OPTIONS)
 
 
+_probed: WeakKeyDictionary[DataFrame, dict[tuple, HotGroups | None]] = WeakKeyDictionary()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -84,25 +101,47 @@ def find_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> HotGroups | None:
     """The oversized groups of ``rows`` by ``keys``, or None. Null is a key like any other."""
-    positions = rows.select(*keys, *order)
-    if is_small(rows) or not (row_count := positions.count()):
-        return None
+    known, question = _probed.setdefault(rows, {}), (tuple(keys), tuple(order))
+    if question not in known:
+        known[question] = None if is_small(rows) else _probe(rows, keys, order)
+    return known[question]
+
 
+def other_ids(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The first id column that is not among the keys, as a list of one or none."""
+    return [name for name, data_type in rows.dtypes if data_type == "bigint" and name not in keys][:1]
+
+
+def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotGroups | None:
+    if not (row_count := rows.count()):
+        return None
     partitions = shuffle_partitions(rows.sparkSession)
-    wanted = min(max(partitions * SAMPLE_ROWS_PER_PARTITION, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
-    sample_size = min(wanted, row_count)
+    wanted = max(partitions * SAMPLE_ROWS_PER_PARTITION, MIN_SAMPLE_ROWS)
+    sample_size = min(wanted, MAX_CUTS if order else MAX_SAMPLE_ROWS, row_count)
     hot_from = max(MIN_HOT_SAMPLE_ROWS, HOT_PARTITION_SHARE * sample_size / partitions)
+
+    ids = other_ids(rows, [*keys, *order])
     fingerprint = F.xxhash64(F.lit(0), *keys)
     position = F.struct(fingerprint.alias("fingerprint"), *order)
-    sample = positions.sample(fraction=sample_size / row_count, seed=0)
-    sample = sample.select(position.alias("position"))
+    sample = rows.select(*keys, *order, *ids).sample(fraction=sample_size / row_count, seed=0)
+    sample = sample.select(
+        position.alias("position"),
+        any_of(map(F.isnull, keys)).alias("null_keyed"),
+        F.hash(F.lit(0), *ids).alias("id"),
+    )
     in_order = F.sort_array(F.collect_set("position"))
-    cuts = F.transform(in_order, lambda cut: F.to_json(cut, _JSON_OPTIONS))
+    copies = F.size(F.collect_list("id")) - F.size(F.array_remove(F.collect_list("id"), F.mode("id")))
     hot = sorted(
         sample.groupBy("position.fingerprint")
-        .agg(F.count("*").alias("sampled"), cuts.alias("cuts"))
+        .agg(
+            F.count("*").alias("sampled"),
+            F.transform(in_order, lambda cut: F.to_json(cut, _JSON_OPTIONS)).alias("cuts"),
+            F.min("null_keyed").alias("null_keyed"),
+            copies.alias("copies"),
+        )
         .where(F.col("sampled") >= hot_from)
-        .collect()
+        .orderBy(F.desc("sampled"), "fingerprint")
+        .take(MAX_HOT_GROUPS)
     )
     if not hot:
         return None
@@ -112,4 +151,6 @@ def find_hot_groups(
         position=position,
         position_type=sample.schema["position"].dataType,
         cuts=[cut for group in hot for cut in group.cuts],
+        null_keyed=frozenset(group.fingerprint for group in hot if group.null_keyed),
+        spread_by=ids[0] if ids and all(group.copies < hot_from for group in hot) else None,
     )

@@ -102,10 +102,7 @@ def customer_360(marts: Marts) -> DataFrame:
     return (
         view.select("customer_id", "customer_name", *CUSTOMER_ATTRIBUTES, *filled)
         .withColumn("customer_loss_ratio", ratio("total_settlement_paid", "total_annual_premium"))
-        # A last sort key, so that any number of copies of one customer can be divided among tasks.
-        .withColumn("_origin", F.spark_partition_id())
-        .orderBy(F.desc_nulls_last("customer_loss_ratio"), "customer_id", "_origin")
-        .drop("_origin")
+        .orderBy(F.desc_nulls_last("customer_loss_ratio"), "customer_id", "customer_name")
     )
 
 
