@@ -1,10 +1,13 @@
-"""Mergeable estimates of how many different values a column has."""
+"""Mergeable summaries of a fixed size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+MERGE_GROUPS = 256
 
 
 def distinct_sketch(ids: str) -> Column:
@@ -15,3 +18,16 @@ def distinct_sketch(ids: str) -> Column:
 def distinct_in_sketches(sketches: str) -> Column:
     """Aggregates sketches into the estimated number of different values in all of them."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def checksum(columns: Sequence[str], where: Column) -> Column:
+    """Aggregates rows into a text that changes with any of their values, but not with their order."""
+    # Spark's hashes skip nulls, so each value is preceded by whether it is one.
+    row = F.xxhash64(*[part for name in columns for part in (F.isnull(name), name)])
+    total = F.sum(F.when(where, row.cast("decimal(19,0)")))
+    return F.concat_ws(":", F.count_if(where), total)
+
+
+def merge_group() -> Column:
+    """Spreads the tasks' sketches over a bounded number of groups, to be merged in two steps."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("_group")

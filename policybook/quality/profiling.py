@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from policybook.functions.logic import filled
 from policybook.functions.money import or_zero
-from policybook.functions.sketches import distinct_in_sketches, distinct_sketch
+from policybook.functions.sketches import distinct_in_sketches, distinct_sketch, merge_group
 from policybook.operators.frames import constant_table, union_all
 
-MERGE_GROUPS = 256
 # Tracking this many times more keys than can be heavy keeps the error under a quarter of the share.
 TRACKED_PER_HEAVY_KEY = 12
 
@@ -76,5 +75,4 @@ def heavy_keys(rows: DataFrame, column: str, min_share: float = 0.001) -> DataFr
 
 
 def _in_merge_groups(rows: DataFrame, *columns: Column) -> GroupedData:
-    group = (F.spark_partition_id() % MERGE_GROUPS).alias("_group")
-    return rows.select(group, *columns).groupBy("_group")
+    return rows.select(merge_group(), *columns).groupBy("_group")

@@ -10,6 +10,7 @@ from policybook.functions import labels
 from policybook.functions.dates import hours_between
 from policybook.functions.logic import filled
 from policybook.functions.money import MONEY, MONEY_TOTAL, ratio
+from policybook.functions.sketches import merge_group
 from policybook.operators.frames import one_row_each
 from policybook.operators.joins import lookup
 from policybook.operators.series import daily_totals
@@ -149,18 +150,25 @@ def amount_quantiles(
 ) -> DataFrame:
     """Approximate percentiles of the amount claimed in each category, from one pass.
 
-    The sketch holds whole cents, so every estimate is an amount that was really claimed.
+    The sketch holds whole cents, so every estimate is an amount that was really claimed. Sketches
+    are merged in two steps, so that no task receives one from every part of the input.
     """
     cents = (F.col("claim_amount") * 100).cast("bigint")
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     estimates = F.kll_sketch_get_quantile_bigint("sketch", ranks)
     return (
         claims.where(filled("claim_amount"))
-        .groupBy("claim_category")
+        .select("claim_category", "claim_amount", merge_group())
+        .groupBy("claim_category", "_group")
         .agg(
             F.count("*").alias("claim_count"),
             F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("claim_category")
+        .agg(
+            F.sum("claim_count").alias("claim_count"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .select("claim_category", "claim_count", F.posexplode(estimates).alias("at", "cents"))
         .select(
             "claim_category",
