@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions import labels
 from policybook.functions.logic import filled
+from policybook.functions.sketches import checksum
 from policybook.operators.frames import first_per_key
 from policybook.operators.joins import lookup
 from policybook.sources.schemas import Feed
@@ -29,6 +30,14 @@ class Effect:
     added: DataFrame
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """The ``updates`` that a table has not seen, and the ``progress`` to record once it has."""
+
+    updates: DataFrame
+    progress: dict[str, object]
+
+
 @dataclass(frozen=True)
 class TrackedTable:
     """A stored table of the current records of one feed, under their staged column names.
@@ -53,6 +62,22 @@ class TrackedTable:
         """The records that exist, each with the ``update_id`` that last changed it, if any."""
         return self._live(stored.read(self.name))
 
+    def backlog(self, stored: Snapshot, log: DataFrame) -> Backlog | None:
+        """What is new in the ``log`` since the last run, judging by its ids alone; None if nothing.
+
+        Updates are numbered on arrival, so that is normally everything after the highest id seen.
+        If the log has changed below that id, all of it is applied again, which does no harm.
+        """
+        key, update_id = f"{self.name} log", F.col("update_id")
+        last_id, content = stored.progress.get(key, (None, None))
+        was_seen = F.lit(False) if last_id is None else update_id <= last_id
+        seen_content, *position = log.agg(
+            checksum(["update_id"], was_seen), F.max(update_id), checksum(["update_id"], F.lit(True))
+        ).first()
+        if position == [last_id, content]:
+            return None
+        return Backlog(log.where(~was_seen) if seen_content == content else log, {key: position})
+
     def apply(self, changes: Transaction, updates: DataFrame) -> Effect:
         """Let each id's latest update replace all its stored rows, unless those are newer."""
         key = self.feed.id
@@ -86,6 +111,14 @@ def latest_changes(updates: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(updates, keys, [F.desc(column) for column in CHANGE_ORDER])
 
 
+def with_changes(staged: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's staged rows as they are after a whole log, stored for their several readers."""
+    untouched = lookup(staged, updates.select(feed.id), feed.id, "left_anti")
+    latest = latest_changes(updates, feed.id).where(~labels.is_delete())
+    latest = latest.withColumnsRenamed(dict(feed.renames)).select(*staged.columns)
+    return materialize(latest.unionByName(untouched))
+
+
 def arrival_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
     """The whole log in consecutive ranges of ``update_id``, which is its order of arrival."""
     if batches < 1:

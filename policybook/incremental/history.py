@@ -106,13 +106,20 @@ def active_at_month_ends(policy_updates: DataFrame, first: date, last: date) ->
     )
 
 
-def premium_bridge(policy_updates: DataFrame, first: date, last: date) -> DataFrame:
+def premium_bridge(
+    policy_updates: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """How each line's premium in force got from one month end to the next.
 
     Premium is gained when a policy comes into force in the line, lost when it leaves, and repriced
-    when it stays at another amount. Opening plus gained plus repriced minus lost is closing.
+    when it stays at another amount. Opening plus gained plus repriced minus lost is closing. Every
+    month in which the log has any change is listed, unless ``first`` or ``last`` narrows the period.
     """
-    first_month, last_month = _month_of(first), _month_of(last)
+    # The calendar bounds the number of months.
+    logged = policy_updates.select(F.date_format("changed_at", "yyyy-MM-01")).distinct().collect()
+    months = F.split(F.lit(" ".join(month for (month,) in logged)), " ").try_cast("array<date>")
+    first_month = _month_of(first) if first else F.array_min(months)
+    last_month = _month_of(last) if last else F.array_max(months)
     states = _monthly_states(policy_updates, F.add_months(first_month, -1), last_month)
     holding = F.struct("policy_type", or_zero("annual_premium").alias("premium"))
     changes = states.withColumn("now", F.when(F.col("in_force"), holding)).withColumn(
@@ -137,9 +144,9 @@ def premium_bridge(policy_updates: DataFrame, first: date, last: date) -> DataFr
     def this_month(kind: str) -> Column:
         return total_or_zero(F.when(~is_earlier & (F.col("kind") == kind), amount))
 
+    later = F.filter(months, lambda month: month.between(F.greatest("month", first_month), last_month))
     return (
-        _at_each_month_end(movements, last_month)
-        .where(F.col("month_end") >= first_month)
+        movements.withColumn("month_end", F.explode(F.transform(later, F.last_day)))
         .groupBy("month_end", "policy_type")
         .agg(
             total_or_zero(F.when(is_earlier, amount)).alias("opening_premium"),

@@ -44,9 +44,13 @@ def claims_upsert(
     if CURRENT_CLAIMS.name not in warehouse.snapshot():
         claims = Book.from_source(spark, source).claims
         warehouse.publish(CURRENT_CLAIMS.name, CURRENT_CLAIMS.starting_rows(claims))
-    for updates in arrival_batches(read_table(spark, source, "claim_updates"), batches):
+    log = read_table(spark, source, "claim_updates")
+    if backlog := CURRENT_CLAIMS.backlog(warehouse.snapshot(), log):
+        for updates in arrival_batches(backlog.updates, batches):
+            with warehouse.transaction() as changes:
+                CURRENT_CLAIMS.apply(changes, updates)
         with warehouse.transaction() as changes:
-            CURRENT_CLAIMS.apply(changes, updates)
+            changes.progress.update(backlog.progress)
     return CURRENT_CLAIMS.read(warehouse.snapshot())
 
 
@@ -85,7 +89,7 @@ def active_policies_month_end(
 
 
 def premium_bridge(
-    spark: SparkSession, source: str, first: date = FIRST_MONTH_END, last: date = LAST_MONTH_END
+    spark: SparkSession, source: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Explain each month's change in premium in force as business gained, repriced and lost."""
     return history.premium_bridge(read_table(spark, source, "policy_updates"), first, last)

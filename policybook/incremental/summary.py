@@ -31,13 +31,19 @@ def start_summary(warehouse: Warehouse, book: Book) -> None:
 def refresh_summary(
     warehouse: Warehouse, book: Book, policy_updates: DataFrame, claim_updates: DataFrame
 ) -> None:
-    """Apply the changes and rebuild the summary rows they affect, all as one version.
+    """Apply the new changes and rebuild the summary rows they affect, all as one version.
 
     The result equals a full rebuild. A claim that moves affects the policy it left as well as the
     one it joined. ``book`` supplies the customers and transactions, which have no change log.
     """
     with warehouse.transaction() as changes:
-        effects = [_POLICIES.apply(changes, policy_updates), _CLAIMS.apply(changes, claim_updates)]
+        effects = []
+        for table, log in ((_POLICIES, policy_updates), (_CLAIMS, claim_updates)):
+            if backlog := table.backlog(changes, log):
+                effects.append(table.apply(changes, backlog.updates))
+                changes.progress.update(backlog.progress)
+        if not effects:
+            return
         touched = (rows.select("policy_id") for e in effects for rows in (e.removed, e.added))
         affected = materialize(union_all(touched).dropna().distinct())
 

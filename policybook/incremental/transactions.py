@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policybook.functions.logic import filled
+from policybook.functions.sketches import checksum
 from policybook.operators.frames import first_per_key, union_all
 from policybook.operators.joins import lookup
 from policybook.operators.skew import measured
@@ -39,18 +40,18 @@ def merge_loads(
 ) -> None:
     """Cut ``raw`` into loads at the given load dates, and merge those not merged yet.
 
-    A load is recorded, with its size, in the version that publishes it. It is merged again only
-    if it has since grown.
+    A load is recorded, with a checksum of all its rows, in the version that publishes it. It is
+    merged again if anything in it has changed since.
     """
     loads = _load_windows(cutoffs)
-    sizes = raw.agg(*[F.count_if(in_load) for in_load in loads.values()]).first()
+    contents = raw.agg(*[checksum(raw.columns, in_load) for in_load in loads.values()]).first()
     holders = policies.groupBy("policy_id").agg(F.min("customer_id").alias("customer_id"))
-    for (name, in_load), size in zip(loads.items(), sizes):
+    for (name, in_load), content in zip(loads.items(), contents):
         with warehouse.transaction() as changes:
-            if changes.progress.get(name) != size:
-                logger.info("merging %s: %d rows", name, size)
+            if changes.progress.get(name) != content:
+                logger.info("merging %s", name)
                 merge_load(changes, raw.where(in_load), holders)
-                changes.progress[name] = size
+                changes.progress[name] = content
 
 
 def merge_load(changes: Transaction, load: DataFrame, holders: DataFrame) -> None:

@@ -43,7 +43,19 @@ class Location:
 
     def create_temporary_subfolder(self, prefix: str) -> str:
         """Make a uniquely named folder here that is removed when the application ends."""
-        folder = Location(self._spark, f"{self.uri}/{prefix}-{uuid4().hex}")
+        folder = NewFolder(self, prefix)
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder.uri
+
+
+class NewFolder(Location):
+    """A folder under a name that was made up just now, and so the only kind that may be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(parent._spark, f"{parent.uri}/{self.name}")
+
+    def remove(self) -> None:
+        if not self._fs.delete(self._path, True) and self.exists():
+            raise OSError(f"cannot remove {self.uri}")

@@ -1,19 +1,23 @@
 """Intermediate results, kept where every executor can read them and no lost one takes them."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from policybook.sources.files import Location
+from policybook.sources.files import Location, NewFolder
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+_scope: ContextVar[NewFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -29,24 +33,42 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back.
 
     This cuts the lineage as a checkpoint does, and also tells Spark the true size of the result,
     so that later joins can broadcast it if it turned out small.
     """
     spark = rows.sparkSession
-    folder = Location(spark, shared_folder(spark)).create_temporary_subfolder("scratch")
-    rows.write.parquet(f"{folder}/rows")
+    if scope := _scope.get():
+        folder = NewFolder(scope, "scratch").uri
+    else:
+        folder = Location(spark, shared_folder(spark)).create_temporary_subfolder("scratch")
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block at its end, not with the application."""
+    folder = NewFolder(Location(spark, shared_folder(spark)), "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]
 ) -> dict[Key, Result]:
     """Run a Spark action for each key at once, so that no one's last tasks idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        running = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key)
+            for key in keys
+        }
     return {key: future.result() for key, future in running.items()}
 
 

@@ -2,40 +2,43 @@
 
 Spark's overwrite deletes a table before it writes the new one, and its append can stop halfway.
 Jobs that must survive a stop therefore write each result into a fresh folder, and then publish one
-small file that lists which folders and files make up every table::
+small file that lists which folders make up every table::
 
     <root>/<table>/<unique name>/part-*.parquet
     <root>/_versions/<number>.json
 
-Readers follow the highest version, so they never see unfinished work. Nothing is ever deleted:
-older versions stay readable until whoever owns the storage expires them. A warehouse has one
-writer at a time.
+Readers follow the highest version, so they never see unfinished work. Older versions stay readable
+until they are forgotten. A warehouse has one writer at a time.
+
+A merge rewrites nothing. It appends its rows as a new layer, and the keys that they supersede as
+tombstones, which hide those keys in all earlier layers until the table is compacted.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from policybook.operators.frames import constant_table
+from policybook.functions.logic import all_of
 from policybook.operators.joins import lookup
-from policybook.operators.skew import measured
-from policybook.sources.files import Location
+from policybook.sources.files import Location, NewFolder
 from policybook.sources.scratch import shared_folder, side_by_side
 
+_LAYER = "_layer"
+
 
 class Snapshot:
     """The tables as one version lists them, and the jobs' notes of how far they had got."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict, progress: dict[str, int]):
+    def __init__(self, spark: SparkSession, root: str, listing: dict):
         self.spark = spark
-        self.progress = progress
+        self.progress: dict[str, object] = listing["progress"]
         self._root = root
-        self._tables = tables
+        self._tables = listing["tables"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -44,53 +47,86 @@ class Snapshot:
         return sorted(self._tables)
 
     def piece_count(self, name: str) -> int:
-        """How many folders and single files the table is listed as."""
+        """How many layers appends and merges have left the table in."""
         return len(self._tables[name]["parts"])
 
+    def is_current(self, name: str) -> bool:
+        """Whether the table exists and nothing that it was built from has changed since."""
+        inputs = self._tables.get(name, {}).get("built_from", {})
+        return name in self and inputs == self._states(inputs)
+
     def read(self, name: str) -> DataFrame:
         """A table by name."""
         if name not in self:
             raise LookupError(f"no table {name!r} has been published in {self._root}")
-        return self._read_parts(name, self._tables[name]["parts"])
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        if not table.get("tombstones"):
+            return self._scan(name, "parts", schema)
 
-    def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return self.read(name).limit(0)
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*[f"{self._root}/{name}/{p}" for p in parts])
+        keys = StructType([schema[key] for key in table["key"]])
+        rows = self._scan(name, "parts", schema.add(_LAYER, IntegerType()))
+        tombstones = self._scan(name, "tombstones", keys.add(_LAYER, IntegerType()))
+        same_key = all_of(rows[key].eqNullSafe(tombstones[key]) for key in table["key"])
+        is_earlier = F.coalesce(rows[_LAYER], F.lit(0)) < tombstones[_LAYER]
+        return rows.join(tombstones, same_key & is_earlier, "left_anti").drop(_LAYER)
+
+    def _scan(self, name: str, kind: str, schema: StructType) -> DataFrame:
+        folders = [f"{self._root}/{name}/{folder}" for folder in self._tables[name][kind]]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _states(self, names: Iterable[str]) -> dict[str, str | None]:
+        return {name: self._tables[name]["parts"][-1] if name in self else None for name in names}
 
 
 class Transaction(Snapshot):
     """Changes that are written at once but that nobody else sees until they are published."""
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace each table in full."""
-        side_by_side(self.spark, lambda name: self._write(name, tables[name], []), tables)
+    def __init__(self, warehouse: "Warehouse", listing: dict):
+        super().__init__(warehouse.spark, warehouse.root, listing)
+        self._new_folder = warehouse.new_folder
+
+    def replace(self, tables: Mapping[str, DataFrame], built_from: Sequence[str] = ()) -> None:
+        """Replace each table in full. It is current until a table in ``built_from`` changes."""
+        inputs = self._states(built_from)
+        parts = side_by_side(self.spark, lambda name: self._write(name, tables[name]), tables)
+        for name, rows in tables.items():
+            schema = rows.schema.toNullable().jsonValue()
+            self._tables[name] = {"schema": schema, "parts": [parts[name]], "built_from": inputs}
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to each table, creating it if need be."""
-        kept = {name: self._tables[name]["parts"] if name in self else [] for name in tables}
-        side_by_side(self.spark, lambda name: self._write(name, tables[name], kept[name]), tables)
+
+        def append_to(name: str) -> None:
+            if name in self:
+                layer = self._write(name, self._as_next_layer(name, tables[name]))
+                self._tables[name]["parts"].append(layer)
+            else:
+                self.replace({name: tables[name]})
+
+        side_by_side(self.spark, append_to, tables)
 
     def merge(
         self, name: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Take out the rows that match ``keys`` and store ``revise`` of them in their place.
 
-        This one step covers inserts, updates and deletes. Rows match on all columns of ``keys``,
-        and null equals null. Only the key columns of the table are searched, and only the files
-        that hold a match are rewritten. Returns the rows that were taken out.
+        This one step covers inserts, updates and deletes, and writes no row that it leaves alone.
+        Rows match on all columns of ``keys``, and null equals null. Returns the rows taken out.
         """
-        on, stored = keys.columns, self.read(name)
-        located = stored.select(*on, F.xxhash64("_metadata.file_name").alias("_file"))
-        hits = measured(lookup(located, keys, on, "left_semi", null_safe=True))
-        parts = ["/".join(path.split("/")[-2:]) for path in stored.inputFiles()]
-        touched = self._parts_among(parts, hits.select("_file").distinct())
-
-        nearby, found = self._read_parts(name, touched), hits.select(*on)
-        matched = lookup(nearby, found, on, "left_semi", null_safe=True)
-        others = lookup(nearby, found, on, "left_anti", null_safe=True)
-        self._write(name, others.unionByName(revise(matched)), sorted(set(parts) - set(touched)))
+        on, stored, table = keys.columns, self.read(name), self._tables[name]
+        if table.get("key", on) != on:
+            raise ValueError(f"{name!r} is merged on {table['key']}; compact it to change that")
+        matched = lookup(stored, keys, on, "left_semi", null_safe=True)
+        superseded = matched.select(*on).distinct()
+        layers = {
+            "parts": self._as_next_layer(name, revise(matched)),
+            "tombstones": superseded.withColumn(_LAYER, F.lit(self.piece_count(name))),
+        }
+        folders = side_by_side(self.spark, lambda kind: self._write(name, layers[kind]), layers)
+        table["key"] = on
+        for kind, folder in folders.items():
+            table.setdefault(kind, []).append(folder)
         return matched
 
     def upsert(self, name: str, rows: DataFrame, on: Sequence[str]) -> None:
@@ -100,23 +136,26 @@ class Transaction(Snapshot):
         else:
             self.replace({name: rows})
 
-    def _parts_among(self, parts: Sequence[str], file_hashes: DataFrame) -> list[str]:
-        # Files are identified by a hash of their unique name, which is far cheaper to shuffle.
-        if not parts:
-            return []
-        listing = constant_table(self.spark, [(part,) for part in parts], ["part"])
-        listing = listing.withColumn("_file", F.xxhash64(F.substring_index("part", "/", -1)))
-        return [row.part for row in listing.join(file_hashes, "_file").collect()]
-
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[str]) -> None:
-        schema = rows.schema.toNullable()
-        if kept_parts:
-            schema = StructType.fromJson(self._tables[name]["schema"])
-            if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in schema}:
-                raise ValueError(f"{rows.schema.simpleString()} does not fit the table {name!r}")
-        part = uuid4().hex
-        rows.select(*schema.names).write.parquet(f"{self._root}/{name}/{part}")
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": [*kept_parts, part]}
+    def compact(self) -> None:
+        """Fold the layers of each table into one. A merged table is clustered by its key."""
+
+        def folded(name: str) -> DataFrame:
+            rows, key = self.read(name), self._tables[name].get("key")
+            # The hash lets the rows of a very frequent key be divided among several files.
+            return rows.orderBy(*key, F.xxhash64(*rows.columns)) if key else rows
+
+        self.replace({name: folded(name) for name in self._tables if self.piece_count(name) > 1})
+
+    def _as_next_layer(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            raise ValueError(f"{rows.schema.simpleString()} does not fit the table {name!r}")
+        return rows.select(*schema.names, F.lit(self.piece_count(name)).alias(_LAYER))
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self._new_folder(name)
+        rows.write.parquet(folder.uri)
+        return folder.name
 
 
 class Warehouse:
@@ -126,6 +165,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else f"{shared_folder(spark)}/warehouse-{uuid4().hex}"
         self._known_version = 0
+        self._own_folders: dict[str, NewFolder] = {}
 
     def version(self) -> int:
         """The number of the latest published version; 0 before the first."""
@@ -141,8 +181,10 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A consistent view of all tables, at the latest version or an earlier one."""
-        listing = self._listing(self.version() if version is None else version)
-        return Snapshot(self.spark, self.root, **listing)
+        latest = self._listing(self.version())
+        if version is not None and version < latest.get("oldest_version", 0):
+            raise LookupError(f"version {version} of {self.root} has been forgotten")
+        return Snapshot(self.spark, self.root, latest if version is None else self._listing(version))
 
     def read(self, name: str) -> DataFrame:
         """The latest published state of a table."""
@@ -155,10 +197,32 @@ class Warehouse:
         return changes.read(name)
 
     def compact(self) -> None:
-        """Rewrite each table that appends and merges have left in pieces, in well-sized files."""
+        """Rewrite each table that appends and merges have left in layers, in well-sized files."""
         with self.transaction() as changes:
-            names = [name for name in changes.table_names() if changes.piece_count(name) > 1]
-            changes.replace({name: changes.read(name) for name in names})
+            changes.compact()
+
+    def forget_history(self) -> list[str]:
+        """Make all earlier versions unreadable, and return their folders that are still on disk.
+
+        The folders that this object wrote itself are removed. Those of earlier runs are left for
+        whoever owns the storage to remove.
+        """
+        version = self.version()
+        latest = self._listing(version)
+        if latest.get("oldest_version", 1) < version:
+            sealed = latest | {"oldest_version": version + 1}
+            self._version_file(version + 1).create_text(json.dumps(sealed))
+        in_use = self._folders(latest)
+        for uri in self._own_folders.keys() - in_use:
+            self._own_folders.pop(uri).remove()
+        earlier = {uri for old in range(1, version) for uri in self._folders(self._listing(old))}
+        return sorted(uri for uri in earlier - in_use if Location(self.spark, uri).exists())
+
+    def new_folder(self, table: str) -> NewFolder:
+        """A place for new files of a table."""
+        folder = NewFolder(Location(self.spark, f"{self.root}/{table}"), "layer")
+        self._own_folders[folder.uri] = folder
+        return folder
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -166,7 +230,7 @@ class Warehouse:
         version = self.version()
         listing = self._listing(version)
         before = json.dumps(listing)
-        yield Transaction(self.spark, self.root, **listing)
+        yield Transaction(self, listing)
         if (after := json.dumps(listing)) != before:
             self._version_file(version + 1).create_text(after)
 
@@ -175,5 +239,12 @@ class Warehouse:
             return {"tables": {}, "progress": {}}
         return json.loads(self._version_file(version).read_text())
 
+    def _folders(self, listing: dict) -> set[str]:
+        return {
+            f"{self.root}/{name}/{folder}"
+            for name, table in listing["tables"].items()
+            for folder in (*table["parts"], *table.get("tombstones", ()))
+        }
+
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")

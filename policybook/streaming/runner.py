@@ -1,10 +1,13 @@
 """Feeding a stream into a warehouse, each batch exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from policybook.sources.files import Location
+from policybook.sources.scratch import scratch_scope
 from policybook.sources.warehouse import Transaction, Warehouse
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
@@ -12,6 +15,10 @@ BatchHandler = Callable[[Transaction, DataFrame], None]
 _NO_BATCH = -1
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream's tables were filled under another checkpoint than the one that it has now."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream is consumed.
@@ -33,11 +40,16 @@ def run_stream(
     """Pass each batch to ``handle`` within a transaction that also records the batch's number.
 
     After a stop Spark delivers the unfinished batch again. If it had been published it is skipped,
-    and if not, nothing of it was ever visible.
+    and if not, nothing of it was ever visible. Batch numbers mean something only within one
+    checkpoint, so a stream whose checkpoint was lost fails rather than skip or double rows.
     """
+    checkpoint = f"{warehouse.root}/_streams/{name}"
 
     def handle_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as changes:
+        query_id = json.loads(Location(warehouse.spark, f"{checkpoint}/metadata").read_text())["id"]
+        with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
+            if changes.progress.setdefault(f"{name} query", query_id) != query_id:
+                raise LostCheckpointError(f"restore {checkpoint}, or start again in a new warehouse")
             if name not in changes.progress or changes.progress[name] < number:
                 handle(changes, batch)
                 changes.progress[name] = number
@@ -45,7 +57,7 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle_once)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

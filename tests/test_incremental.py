@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from policybook.incremental import queries, transactions
+from policybook.sources.tables import read_table
 from policybook.sources.warehouse import Transaction, Warehouse
 from tests.books import awkward_book
 from tests.support import assert_matches_sql, records, rows_of, sql_rows, write_file, write_source
@@ -35,6 +36,31 @@ def test_a_stopped_run_resumes_and_skips_finished_loads(spark, awkward, tmp_path
     assert warehouse.read(transactions.UNKEYED_TRANSACTIONS).count() == unkeyed
 
 
+def test_a_load_that_is_corrected_at_the_same_size_is_merged_again(spark, tmp_path):
+    for status, day in (("Pending", "2025-11-01"), ("Completed", "2025-11-02")):
+        load = records("transaction_id transaction_status loaded_at", (1, status, day))
+        source = write_source(tmp_path / "source", raw_transactions=load)
+        merged = queries.transactions_incremental_load(spark, source, str(tmp_path / "w"), [])
+        assert rows_of(merged, "transaction_status") == [(status,)]
+
+
+def test_a_rerun_reads_only_the_log_rows_that_are_new(spark, tmp_path):
+    def backlog_after(*update_ids: int) -> list[int] | None:
+        rows = [(number, "2026-01-01", "upsert", number) for number in update_ids]
+        updates = records("update_id changed_at change_type claim_id", *rows)
+        write_file(source, "claim_updates", updates, f"updates-{sum(update_ids)}")
+        log = read_table(spark, source, "claim_updates")
+        backlog = queries.CURRENT_CLAIMS.backlog(warehouse.snapshot(), log)
+        queries.claims_upsert(spark, source, warehouse.root, batches=1)
+        return backlog and sorted(row.update_id for row in backlog.updates.collect())
+
+    source, warehouse = write_source(tmp_path / "source"), Warehouse(spark, str(tmp_path / "w"))
+    assert backlog_after(1, 3) == [1, 3]
+    assert backlog_after() is None
+    assert backlog_after(5) == [5]
+    assert backlog_after(2) == [1, 2, 3, 5]
+
+
 def test_a_late_change_undoes_neither_a_delete_nor_a_newer_change(spark, tmp_path):
     source = write_source(
         tmp_path / "source",

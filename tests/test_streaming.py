@@ -1,6 +1,7 @@
 """Streams neither lose nor double rows when they are stopped and started again."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from policybook.catalog import JOBS
 from policybook.sources.files import Location
 from policybook.sources.schemas import CUSTOMERS
+from policybook.sources.scratch import materialize, side_by_side
+from policybook.sources.tables import stream_table
 from policybook.sources.warehouse import Warehouse
 from policybook.streaming import claims, ingest, queries
-from policybook.streaming.runner import Pace
+from policybook.streaming.runner import Pace, run_stream
 from tests.support import assert_matches_sql, records, rows_of, write_file, write_source
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -43,6 +46,29 @@ def test_a_stream_recovers_from_a_stop_in_its_first_batch(
     assert_matches_sql(JOBS[job](spark, awkward, str(tmp_path)), job, awkward)
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, tmp_path):
+    source = write_source(tmp_path / "source", raw_transactions=failures("2025-01-01"))
+    queries.stream_daily_premium(spark, source, str(tmp_path / "original"))
+    restored = tmp_path / "restored"
+    shutil.copytree(tmp_path / "original", restored, ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="LostCheckpointError"):
+        queries.stream_daily_premium(spark, source, str(restored))
+
+
+def test_a_stream_frees_its_scratch_tables_after_each_batch(spark, awkward, tmp_path):
+    scratch_files = []
+
+    def handle(changes, batch):
+        assert not any(Location(spark, file).exists() for file in scratch_files)
+        for table in side_by_side(spark, lambda _: materialize(batch), range(2)).values():
+            scratch_files.extend(table.inputFiles())
+
+    stream = stream_table(spark, awkward, "raw_claims", files_per_batch=1)
+    run_stream(Warehouse(spark, str(tmp_path)), "scratching", stream, handle)
+    assert len(scratch_files) == 4
+    assert not any(Location(spark, file).exists() for file in scratch_files)
+
+
 def test_a_late_failure_joins_two_episodes(spark, tmp_path):
     days = ["2025-01-01", "2025-01-02", "2025-01-30", "2025-01-31"]
     source = write_source(tmp_path / "source", raw_transactions=failures(*days))

@@ -1,14 +1,16 @@
 """Tables are published whole or not at all."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from policybook.cli import main
 from policybook.sources.scratch import materialize, shared_folder
 from policybook.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -48,14 +50,52 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert warehouse.read("a").count() == 2
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches(spark, warehouse):
+def test_an_upsert_rewrites_no_file(spark, warehouse):
     rows = spark.range(0, 40, 1, 4).selectExpr("nullif(id, 1) AS id", "'old' AS state")
     files = set(warehouse.publish("a", rows).inputFiles())
     new = spark.sql("SELECT explode(array(0L, NULL, 99L)) AS id, 'new' AS state")
     with warehouse.transaction() as changes:
         changes.upsert("a", new, ["id"])
     assert_same_rows(warehouse.read("a"), rows_of(new) + [(n, "old") for n in range(2, 40)])
-    assert len(files & set(warehouse.read("a").inputFiles())) == 3
+    assert files <= set(warehouse.read("a").inputFiles())
+
+
+def test_a_batch_of_scattered_keys_writes_only_about_its_own_rows(spark, warehouse):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(f).num_rows for f in Path(warehouse.root).rglob("*.parquet"))
+
+    warehouse.publish("a", spark.range(0, 32_000, 1, 32).selectExpr("id", "0 AS revision"))
+    for revision in (1, 2):
+        batch = spark.range(0, 32_000, 100).selectExpr("id", f"{revision} AS revision")
+        with warehouse.transaction() as changes:
+            changes.upsert("a", batch, ["id"])
+        assert rows_on_disk() == 32_000 + revision * 2 * 320
+    assert ".parquet" not in max(Path(warehouse.root, "_versions").glob("*.json")).read_text()
+
+    expected = [(0, 31_680), (2, 320)]
+    assert_same_rows(warehouse.read("a").groupBy("revision").count(), expected)
+    warehouse.compact()
+    assert_same_rows(warehouse.read("a").groupBy("revision").count(), expected)
+    assert "Join" not in physical_plan(warehouse.read("a"))
+
+
+def test_a_table_is_current_until_what_it_was_built_from_changes(spark, warehouse):
+    with warehouse.transaction() as changes:
+        changes.replace({"derived": spark.range(1)}, built_from=["input"])
+    assert warehouse.snapshot().is_current("derived")
+    warehouse.publish("input", spark.range(1))
+    assert not warehouse.snapshot().is_current("derived")
+
+
+def test_forgetting_history_removes_only_the_folders_of_the_same_run(spark, warehouse):
+    earlier = Warehouse(spark, warehouse.root).publish("a", spark.range(1))
+    warehouse.publish("a", spark.range(2))
+    warehouse.publish("a", spark.range(3))
+    assert len(warehouse.forget_history()) == 1
+    assert len(list(Path(warehouse.root, "a").iterdir())) == 2
+    assert (earlier.count(), warehouse.read("a").count()) == (1, 3)
+    with pytest.raises(LookupError, match="forgotten"):
+        warehouse.snapshot(version=1)
 
 
 def test_a_merge_can_delete_every_row(spark, warehouse):
