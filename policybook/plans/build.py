@@ -1,7 +1,8 @@
 """Building a warehouse: load the CSV files, model the marts, run the checks.
 
 Each step publishes all of its tables as one version. A run that stops leaves the steps it finished
-and nothing of the one it was in, so it can be repeated or resumed from that step.
+and nothing of the one it was in, so it can be repeated or resumed from that step. Marts and check
+results record what they were built from, and count as missing once that has changed.
 """
 
 import logging
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 
 from policybook.functions.money import MONEY, or_zero, total
 from policybook.operators.frames import union_all
-from policybook.plans.extract import load_all_feeds, quarantine_unreadable
+from policybook.plans.extract import load_feeds, quarantine_unreadable
 from policybook.plans.marts import MART_COLUMNS, DerivedMarts
-from policybook.plans.staging import Book, stage
-from policybook.quality.runner import CHECK_RESULTS, require_passing, run_checks
+from policybook.plans.staging import Book, readable_records, stage, typed_records
+from policybook.quality.runner import CHECK_RESULTS, CHECKED_TABLES, require_passing, run_checks
 from policybook.quality.suite import declared_checks, layer_of
-from policybook.sources.deliveries import read_delivery
-from policybook.sources.schemas import FEEDS
+from policybook.sources.schemas import FEEDS, RAW_TABLES, Feed
 from policybook.sources.scratch import materialize, side_by_side
-from policybook.sources.warehouse import Snapshot, Warehouse
+from policybook.sources.warehouse import Snapshot, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -40,40 +40,42 @@ def build_from_csv(
 ) -> DataFrame:
     """Run the given steps, in the order load, models, checks.
 
-    Returns each table and view published so far, with its size and the outcome of its checks. Bad
+    Returns each table and view that is up to date, with its size and the outcome of its checks. Bad
     data stops nothing unless ``strict``: then an unreadable value fails the load, and failed checks
     raise an error once their results are stored.
     """
     if not steps or not set(steps) <= set(BUILD_STEPS):
         raise ValueError(f"cannot run the steps {list(steps)}; choose from {BUILD_STEPS}")
+    typed = None
     if "load" in steps:
         logger.info("loading %s into %s", folder, warehouse.root)
         with warehouse.transaction() as changes:
-            load_all_feeds(changes, read_delivery(warehouse.spark, folder))
-            quarantine_unreadable(changes, FEEDS, strict)
+            load_feeds(changes, folder)
+            typed = _parse_once(changes)
+            quarantine_unreadable(changes, typed, strict)
 
     loaded = warehouse.snapshot()
-    raw = {feed.raw_table: loaded.read(feed.raw_table) for feed in FEEDS}
-    book = Book.from_staged({feed: stage(raw[feed.raw_table], feed) for feed in FEEDS})
-    book.publish_views()
-    if set(steps) != {"load"}:
-        # Marts and checks read each view several times, so its text is parsed once beforehand.
-        book = Book.from_staged(side_by_side(book.spark, lambda f: materialize(book[f]), FEEDS))
+    raw = {name: loaded.read(name) for name in RAW_TABLES}
+    Book.from_staged({feed: stage(raw[feed.raw_table], feed) for feed in FEEDS}).publish_views()
+    typed = typed or _parse_once(loaded)
+    book = Book.from_staged({feed: readable_records(typed[feed], feed) for feed in FEEDS})
     tables = raw | {feed.staging_view: book[feed] for feed in FEEDS}
 
     if "models" in steps:
         logger.info("building the marts in %s", warehouse.root)
         with warehouse.transaction() as changes:
-            changes.replace(DerivedMarts(book).to_store())
+            DerivedMarts(book).store(changes)
     stored = warehouse.snapshot()
-    tables |= {name: stored.read(name) for name in MART_COLUMNS if name in stored}
+    tables |= {name: stored.read(name) for name in MART_COLUMNS if stored.is_current(name)}
 
     if "checks" in steps:
         logger.info("checking %s", warehouse.root)
-        checks = [check for check in declared_checks() if check.table in tables]
-        results = warehouse.publish(CHECK_RESULTS, run_checks(checks, tables.__getitem__))
+        checks = [check for check in declared_checks() if tables.keys() >= set(check.tables)]
+        with warehouse.transaction() as changes:
+            results = {CHECK_RESULTS: run_checks(checks, tables.__getitem__)}
+            changes.replace(results, built_from=CHECKED_TABLES)
         if strict:
-            require_passing(results)
+            require_passing(changes.read(CHECK_RESULTS))
     return _overview(tables, warehouse.snapshot())
 
 
@@ -81,7 +83,14 @@ def build_marts(warehouse: Warehouse, book: Book) -> None:
     """Publish the staging views and replace the six marts together."""
     book.publish_views()
     with warehouse.transaction() as changes:
-        changes.replace(DerivedMarts(book).to_store())
+        DerivedMarts(book).store(changes)
+
+
+def store_book(changes: Transaction, raw: Mapping[Feed, DataFrame]) -> None:
+    """Replace the four raw tables by these rows, and the six marts by ones built from them."""
+    changes.replace({feed.raw_table: rows for feed, rows in raw.items()})
+    book = Book.from_staged({feed: stage(changes.read(feed.raw_table), feed) for feed in raw})
+    DerivedMarts(book).store(changes)
 
 
 def control_totals(stored: Snapshot) -> DataFrame:
@@ -97,6 +106,13 @@ def control_totals(stored: Snapshot) -> DataFrame:
     )
 
 
+def _parse_once(loaded: Snapshot) -> dict[Feed, DataFrame]:
+    """Each feed's typed records, stored, because quarantine, marts and checks all read them."""
+    return side_by_side(
+        loaded.spark, lambda feed: materialize(typed_records(loaded.read(feed.raw_table), feed)), FEEDS
+    )
+
+
 def _overview(tables: Mapping[str, DataFrame], stored: Snapshot) -> DataFrame:
     sizes = [
         rows.selectExpr(
@@ -107,7 +123,7 @@ def _overview(tables: Mapping[str, DataFrame], stored: Snapshot) -> DataFrame:
         )
         for name, rows in tables.items()
     ]
-    results = [stored.read(CHECK_RESULTS)] if CHECK_RESULTS in stored else []
+    results = [stored.read(CHECK_RESULTS)] if stored.is_current(CHECK_RESULTS) else []
     return (
         union_all([*sizes, *results])
         .groupBy("layer", "table_name")

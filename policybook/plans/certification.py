@@ -24,7 +24,7 @@ from policybook.operators.skew import measured
 from policybook.plans.marts import DerivedMarts
 from policybook.plans.staging import Book
 from policybook.quality.checks import NotNull, Relationship, RowCheck, Unique
-from policybook.quality.runner import CHECK_RESULTS, require_passing, run_checks
+from policybook.quality.runner import CHECK_RESULTS, CHECKED_TABLES, require_passing, run_checks
 from policybook.quality.suite import checks_on_feed, declared_checks
 from policybook.sources.schemas import FEEDS, Feed
 from policybook.sources.scratch import materialize
@@ -48,10 +48,10 @@ def publish_certified(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> Da
     quarantine = {f"quarantined_{f.name}": rows.where(~is_certified) for f, rows in judged.items()}
 
     with warehouse.transaction() as changes:
-        changes.replace(
-            DerivedMarts(book).to_store() | quarantine | {VERDICT_TOTALS: verdict_totals(judged)}
-        )
-        changes.replace({CHECK_RESULTS: run_checks(declared_checks("marts"), changes.read)})
+        DerivedMarts(book).store(changes)
+        checked = run_checks(declared_checks("marts"), changes.read)
+        reports = {VERDICT_TOTALS: verdict_totals(judged), CHECK_RESULTS: checked}
+        changes.replace(quarantine | reports, built_from=CHECKED_TABLES)
         require_passing(changes.read(CHECK_RESULTS))
     return changes.read(VERDICT_TOTALS)
 

@@ -5,7 +5,7 @@ header. Every later line that is not empty is a record. Well-formed records of a
 loaded as text; all others are kept aside with the reason, so no line goes missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from policybook.operators.frames import computed_once, union_all
 from policybook.operators.joins import lookup
 from policybook.operators.skew import measured
 from policybook.plans.staging import unreadable_records
+from policybook.sources.deliveries import delivered_files, read_delivery
 from policybook.sources.schemas import FEEDS, Feed
+from policybook.sources.scratch import materialize
 from policybook.sources.warehouse import Snapshot, Transaction
 
 FILES = "extract_files"
@@ -32,23 +34,37 @@ class UnreadableValueError(ValueError):
 
 
 class Delivery:
-    """The lines of some CSV files, sorted into loaded records and rejected lines."""
+    """The lines of some CSV files, each judged once and then stored as a record or a rejected line.
 
-    def __init__(self, lines: DataFrame):
+    ``listed`` names the delivered files, so that those without a single line are refused too.
+    """
+
+    def __init__(self, lines: DataFrame, listed: DataFrame | None = None):
         is_header = (F.col("line_no") == 1) & any_of(
             _in_feed(feed) & (F.col("line_text") == feed.header) for feed in FEEDS
         )
-        files = lines.groupBy(*_FILE_KEY).agg(F.max(is_header).alias("accepted"))
-        self.files = measured(files)
+        evidence = lines.select(*_FILE_KEY, is_header.alias("accepted"))
+        if listed is not None:
+            evidence = evidence.unionByName(listed.withColumn("accepted", F.lit(False)))
+        self.files = measured(evidence.groupBy(*_FILE_KEY).agg(F.max("accepted").alias("accepted")))
+
         # Refused files are the exception, so joining with them rarely has to shuffle the lines.
-        self._refused = measured(self.files.where(~F.col("accepted")))
-        self._records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+        refused = measured(self.files.where(~F.col("accepted")))
+        records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+        reason = first_that_holds(
+            {
+                "unknown_feed": ~F.col("feed").isin([feed.name for feed in FEEDS]),
+                "wrong_header": ~F.col("accepted"),
+                "malformed_record": ~any_of(_is_well_formed(feed) for feed in FEEDS),
+            }
+        )
+        judged = computed_once(lookup(records, refused, _FILE_KEY), {"reason": reason})
+        destination = F.when(filled("reason"), REJECTED_LINES).otherwise(F.col("feed"))
+        self._judged = materialize(judged.withColumn("destination", destination), "destination")
 
     def raw_table(self, feed: Feed) -> DataFrame:
         """The feed's loaded records: its declared columns as text, and where each came from."""
-        well_formed = self._records.where(_is_well_formed(feed))
-        loaded = lookup(well_formed, self._refused, _FILE_KEY, "left_anti", like=self._records)
-        fields = F.col("fields")
+        loaded, fields = self._judged.where(F.col("destination") == feed.name), F.col("fields")
         return computed_once(loaded, {"fields": split_record(F.col("line_text"))}).select(
             *[field_text(F.get(fields, at)).alias(name) for at, name in enumerate(feed.columns)],
             "file_id",
@@ -57,47 +73,35 @@ class Delivery:
 
     def rejected_lines(self) -> DataFrame:
         """The records that are not loaded, with their file, line number and reason."""
-        reason = first_that_holds(
-            {
-                "unknown_feed": ~F.col("feed").isin([feed.name for feed in FEEDS]),
-                "wrong_header": ~F.col("accepted"),
-                "malformed_record": ~any_of(_is_well_formed(feed) for feed in FEEDS),
-            }
-        )
-        return (
-            lookup(self._records, self._refused, _FILE_KEY)
-            .select(*_FILE_KEY, "line_no", reason.alias("reason"), "line_text")
-            .where(filled("reason"))
-        )
-
-
-def load_all_feeds(changes: Transaction, lines: DataFrame) -> None:
-    """Replace the four raw tables, the list of files and the rejected lines."""
-    delivery = Delivery(lines)
-    raw_tables = {feed.raw_table: delivery.raw_table(feed) for feed in FEEDS}
-    logs = {FILES: delivery.files, REJECTED_LINES: delivery.rejected_lines()}
-    changes.replace(raw_tables | logs)
+        rejected = self._judged.where(F.col("destination") == REJECTED_LINES)
+        return rejected.select(*_FILE_KEY, "line_no", "reason", "line_text")
 
 
-def load_one_feed(changes: Transaction, lines: DataFrame, feed: Feed) -> None:
-    """Replace one raw table and its part of the logs, leaving the other feeds as they are."""
-    delivery = Delivery(lines.where(_in_feed(feed)))
+def load_feeds(changes: Transaction, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Replace the feeds' raw tables and their part of the logs, leaving any others as they are."""
+    lines, listed = read_delivery(changes.spark, folder), delivered_files(changes.spark, folder)
+    if set(feeds) != set(FEEDS):
+        is_wanted = any_of(map(_in_feed, feeds))
+        lines, listed = lines.where(is_wanted), listed and listed.where(is_wanted)
+    delivery = Delivery(lines, listed)
     logs = {FILES: delivery.files, REJECTED_LINES: delivery.rejected_lines()}
     changes.replace(
-        {feed.raw_table: delivery.raw_table(feed)}
-        | {name: _beside_other_feeds(changes, name, rows, [feed]) for name, rows in logs.items()}
+        {feed.raw_table: delivery.raw_table(feed) for feed in feeds}
+        | {name: _beside_other_feeds(changes, name, rows, feeds) for name, rows in logs.items()}
     )
 
 
-def quarantine_unreadable(changes: Transaction, feeds: Sequence[Feed], strict: bool) -> None:
-    """Store the loaded records that cannot be typed. If ``strict``, any such record is an error."""
-    found = union_all(unreadable_records(changes.read(feed.raw_table), feed) for feed in feeds)
+def quarantine_unreadable(
+    changes: Transaction, typed: Mapping[Feed, DataFrame], strict: bool
+) -> None:
+    """Store those ``typed_records`` that had a bad value. If ``strict``, any such is an error."""
+    found = union_all(unreadable_records(rows, feed) for feed, rows in typed.items())
     if strict and (bad := found.first()):
         raise UnreadableValueError(
             f"{bad.feed} file {bad.file_id}, line {bad.line_no}: "
             f"cannot read {', '.join(bad.unreadable_columns)}"
         )
-    kept = _beside_other_feeds(changes, UNREADABLE_RECORDS, found, feeds)
+    kept = _beside_other_feeds(changes, UNREADABLE_RECORDS, found, list(typed))
     changes.replace({UNREADABLE_RECORDS: kept})
 
 

@@ -10,7 +10,7 @@ facts, so a repeated policy id inflates them; ``summary_reconciliation`` shows b
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ from policybook.operators.frames import sum_by, sums
 from policybook.operators.joins import lookup, lookup_parents
 from policybook.operators.skew import measured
 from policybook.plans.calendar import CALENDAR_ATTRIBUTES, dim_dates
+from policybook.plans.descriptions import described
 from policybook.plans.staging import Book
-from policybook.sources.schemas import CLAIMS, CUSTOMERS, POLICIES, TRANSACTIONS
-from policybook.sources.warehouse import Snapshot, Warehouse
+from policybook.sources.schemas import CLAIMS, CUSTOMERS, POLICIES, RAW_TABLES, TRANSACTIONS
+from policybook.sources.warehouse import Snapshot, Transaction, Warehouse
 
 CUSTOMER_ATTRIBUTES = ("state_code", "customer_segment", "age_band")
 
@@ -105,6 +106,9 @@ MART_COLUMNS = {
     ),
 }
 
+# All marts but the calendar.
+BOOK_MARTS = tuple(name for name in MART_COLUMNS if name != "dim_dates")
+
 # The marts that hold the records of one feed.
 MART_FEEDS = {
     "dim_customers": CUSTOMERS,
@@ -153,8 +157,8 @@ class Marts(ABC):
         """A mart by name. For a child fact, ``where`` must not refer to ``customer_id``."""
 
     @abstractmethod
-    def policy_summary(self, *columns: str) -> DataFrame:
-        """These columns of ``fct_policy_summary``."""
+    def policy_summary(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """These columns of ``fct_policy_summary``. ``where`` is a condition on ``fct_policies``."""
 
     @abstractmethod
     def weighted(self, fact: str, where: Column | None = None) -> DataFrame:
@@ -170,15 +174,16 @@ class Marts(ABC):
     def per_customer(self, fact: str, measures: Measures) -> DataFrame:
         """The measures summed over a child fact for each non-null ``customer_id``."""
 
-    def to_store(self, names: Iterable[str] = MART_COLUMNS) -> dict[str, DataFrame]:
-        """The marts as they are written, with each file of a child fact in date order.
+    def store(self, changes: Transaction, names: Iterable[str] = MART_COLUMNS) -> None:
+        """Replace the stored marts. They are current until raw tables are loaded beside them.
 
-        Parquet statistics then let a query for one period skip the rest of the file.
+        Each file of a child fact is in date order, so that Parquet statistics let a query for one
+        period skip the rest of the file.
         """
-        tables = {name: self.table(name) for name in names}
+        tables = {name: described(self.table(name)) for name in names}
         for fact in tables.keys() & POLICY_TOTALS.keys():
             tables[fact] = tables[fact].sortWithinPartitions(MART_FEEDS[fact].business_date)
-        return tables
+        changes.replace(tables, built_from=RAW_TABLES)
 
     def policy_totals(self, fact: str) -> DataFrame:
         """A child fact at policy grain, unknown policies included. Empty totals are 0."""
@@ -190,13 +195,13 @@ class StoredMarts(Marts):
     """Marts that a build has published."""
 
     def __init__(self, snapshot: Snapshot):
-        self._snapshot = snapshot
+        self._read = cache(snapshot.read)
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
-        return _filtered(self._snapshot.read(name), where)
+        return _filtered(self._read(name), where)
 
-    def policy_summary(self, *columns: str) -> DataFrame:
-        return self.table("fct_policy_summary").select(*columns)
+    def policy_summary(self, *columns: str, where: Column | None = None) -> DataFrame:
+        return self.table("fct_policy_summary", where).select(*columns)
 
     def weighted(self, fact: str, where: Column | None = None) -> DataFrame:
         return self.table(fact, where).drop("customer_id").withColumn("copies", F.lit(1))
@@ -219,8 +224,14 @@ class DerivedMarts(Marts):
 
     def __init__(self, book: Book):
         self._book = book
+        # Each whole table is one DataFrame, so that its keys are sampled once for all joins.
+        self._whole = cache(self._derive)
+        self._flagged = cache(lambda mart: with_derived_column(book[MART_FEEDS[mart]], mart))
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
+        return self._whole(name) if where is None else self._derive(name, where)
+
+    def _derive(self, name: str, where: Column | None = None) -> DataFrame:
         if name not in MART_COLUMNS:
             raise LookupError(f"unknown mart {name!r}; choose from {list(MART_COLUMNS)}")
         if name == "dim_dates":
@@ -229,23 +240,27 @@ class DerivedMarts(Marts):
             return _filtered(self.policy_summary(*MART_COLUMNS[name]), where)
         rows = self._records(name, where)
         if name in POLICY_TOTALS:
-            rows = lookup_parents(rows, self._holders, "policy_id")
+            like = {"like": self._records(name), "parents_like": self.table("fct_policies")}
+            rows = lookup_parents(rows, self._holders, "policy_id", **like)
         return rows.select(*MART_COLUMNS[name])
 
-    def policy_summary(self, *columns: str) -> DataFrame:
-        summary = policies = self.table("fct_policies")
+    def policy_summary(self, *columns: str, where: Column | None = None) -> DataFrame:
+        policies, customers = self.table("fct_policies"), self.table("dim_customers")
+        summary = _filtered(policies, where)
         # The joins on policy_id come first, so that they share one shuffle of the policies.
         for fact, totals in POLICY_TOTALS.items():
             if any(column in totals for column in columns):
                 per_policy = self.per_policy(fact, summary_measures(fact))
                 summary = lookup(summary, per_policy, "policy_id", like=policies)
                 summary = summary.withColumns(_zero_filled(totals))
-        customers = self.table("dim_customers").select("customer_id", *CUSTOMER_ATTRIBUTES)
-        return lookup_parents(summary, customers, "customer_id", like=policies).select(*columns)
+        attributes = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
+        return lookup_parents(
+            summary, attributes, "customer_id", like=policies, parents_like=customers
+        ).select(*columns)
 
     def weighted(self, fact: str, where: Column | None = None) -> DataFrame:
-        rows = lookup(self._records(fact, where), self._repeated_policy_ids, "policy_id")
-        return rows.fillna({"copies": 1})
+        rows, repeated = self._records(fact, where), self._repeated_policy_ids
+        return lookup(rows, repeated, "policy_id", like=self._records(fact)).fillna({"copies": 1})
 
     def per_policy(
         self, fact: str, measures: Measures, by: Sequence[str] = (), where: Column | None = None
@@ -258,11 +273,12 @@ class DerivedMarts(Marts):
 
     def per_customer(self, fact: str, measures: Measures) -> DataFrame:
         totals = sum_by(self._records(fact), ["policy_id"], measures)
-        held = lookup(self._holders.dropna(), totals, "policy_id", "inner")
+        policies = self.table("fct_policies")
+        held = lookup(self._holders.dropna(), totals, "policy_id", "inner", like=policies)
         return held.groupBy("customer_id").agg(*sums(measures))
 
     def _records(self, mart: str, where: Column | None = None) -> DataFrame:
-        return _filtered(with_derived_column(self._book[MART_FEEDS[mart]], mart), where)
+        return _filtered(self._flagged(mart), where)
 
     @cached_property
     def _holders(self) -> DataFrame:
@@ -276,9 +292,9 @@ class DerivedMarts(Marts):
 
 
 def open_marts(spark: SparkSession, folder: str) -> Marts:
-    """The marts that are stored in ``folder``, or else those derived from its raw tables."""
+    """The marts stored in ``folder`` if they are current, or else those derived from its raw tables."""
     stored = Warehouse(spark, folder).snapshot()
-    if all(name in stored for name in MART_COLUMNS):
+    if all(map(stored.is_current, MART_COLUMNS)):
         return StoredMarts(stored)
     return DerivedMarts(Book.from_source(spark, folder))
 

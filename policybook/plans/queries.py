@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policybook.plans import build, certification, extract
 from policybook.plans.marts import DerivedMarts, open_marts
-from policybook.plans.staging import Book, describe_views, stage
+from policybook.plans.staging import Book, describe_views, stage, typed_records
 from policybook.sources import tables
-from policybook.sources.deliveries import read_delivery
 from policybook.sources.schemas import CLAIMS, CUSTOMERS, FEEDS, POLICIES, TRANSACTIONS, Feed
 from policybook.sources.warehouse import Warehouse
 
@@ -31,7 +30,7 @@ def book_build(
 def extract_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load CSV files into the four raw tables, and account for the records of each file."""
     with Warehouse(spark, target).transaction() as changes:
-        extract.load_all_feeds(changes, read_delivery(spark, source))
+        extract.load_feeds(changes, source)
     return extract.load_report(changes)
 
 
@@ -97,8 +96,9 @@ def publish_table(
     spark: SparkSession, source: str, target: str | None = None, name: str = "fct_policies"
 ) -> DataFrame:
     """Rebuild one mart from the raw tables, replace it in full, and read it back by name."""
-    rows = DerivedMarts(Book.from_source(spark, source)).to_store([name])[name]
-    return Warehouse(spark, target).publish(name, rows)
+    with Warehouse(spark, target).transaction() as changes:
+        DerivedMarts(Book.from_source(spark, source)).store(changes, [name])
+    return changes.read(name)
 
 
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -140,6 +140,7 @@ def _stage_csv_feed(
     spark: SparkSession, source: str, target: str | None, feed: Feed, strict: bool
 ) -> DataFrame:
     with Warehouse(spark, target).transaction() as changes:
-        extract.load_one_feed(changes, read_delivery(spark, source), feed)
-        extract.quarantine_unreadable(changes, [feed], strict)
+        extract.load_feeds(changes, source, [feed])
+        typed = typed_records(changes.read(feed.raw_table), feed)
+        extract.quarantine_unreadable(changes, {feed: typed}, strict)
     return tables.publish_view(stage(changes.read(feed.raw_table), feed), feed.staging_view)

@@ -79,27 +79,42 @@ def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     A record with unreadable text is left out rather than given a null that the source never
     sent; ``unreadable_records`` lists those.
     """
-    rows, unreadable = _parsed(raw, feed)
-    if unreadable:
-        rows = rows.where(~any_of(unreadable.values()))
+    if text_columns(raw, feed):
+        return readable_records(typed_records(raw, feed), feed)
+    casts = (f"CAST({n} AS {feed.columns[n]}) AS {feed.staged_name(n)}" for n in feed.staged_columns)
+    return raw.selectExpr(*casts)
 
-    def staged(name: str) -> str:
-        value = f"_parsed_{name}" if name in unreadable else name
-        return f"CAST({value} AS {feed.columns[name]}) AS {feed.staged_name(name)}"
 
-    return rows.selectExpr(*map(staged, feed.staged_columns))
+def typed_records(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Loaded CSV records with each value parsed once, and a ``record`` of those that had a bad one."""
+    names = text_columns(raw, feed)
+    rows = computed_once(raw, {f"_parsed_{n}": parse(F.col(n), feed.columns[n]) for n in names})
+    unreadable = {name: F.expr(f"{name} IS NOT NULL AND _parsed_{name} IS NULL") for name in names}
+    is_bad = any_of(unreadable.values())
+    return rows.select(
+        *[F.col(f"_parsed_{n}" if n in names else n).alias(feed.staged_name(n)) for n in feed.columns],
+        "file_id",
+        "line_no",
+        (~is_bad).alias("is_readable"),
+        F.when(is_bad, names_that_hold(unreadable)).alias("unreadable_columns"),
+        F.when(is_bad, F.to_json(F.struct(*feed.columns))).alias("record"),
+    )
+
 
+def readable_records(typed: DataFrame, feed: Feed) -> DataFrame:
+    """The staged rows among ``typed_records``."""
+    return typed.where("is_readable").select(*map(feed.staged_name, feed.staged_columns))
 
-def unreadable_records(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The loaded CSV records that staging leaves out, with the columns at fault."""
-    rows, unreadable = _parsed(raw, feed)
-    return rows.where(any_of(unreadable.values())).select(
+
+def unreadable_records(typed: DataFrame, feed: Feed) -> DataFrame:
+    """The ``typed_records`` that staging leaves out, with the columns at fault."""
+    return typed.where("NOT is_readable").select(
         F.lit(feed.name).alias("feed"),
         "file_id",
         "line_no",
         F.lit("unreadable_value").alias("reason"),
-        names_that_hold(unreadable).alias("unreadable_columns"),
-        F.to_json(F.struct(*feed.columns)).alias("record"),
+        "unreadable_columns",
+        "record",
     )
 
 
@@ -120,11 +135,3 @@ def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, view in views.items()
     )
-
-
-def _parsed(raw: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, Column]]:
-    """Add ``_parsed_<name>`` for each column that came as text, and say when that has failed."""
-    names = text_columns(raw, feed)
-    values = {f"_parsed_{name}": parse(F.col(name), feed.columns[name]) for name in names}
-    unreadable = {name: F.expr(f"{name} IS NOT NULL AND _parsed_{name} IS NULL") for name in names}
-    return computed_once(raw, values) if values else raw, unreadable

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions.dates import FIRST_REPORT_DAY, VALUATION_DAY
 from policybook.operators.frames import union_all
-from policybook.plans.marts import DerivedMarts, open_marts
+from policybook.plans.marts import DerivedMarts, Marts, open_marts
 from policybook.plans.staging import Book, read_raw, stage, text_columns
 from policybook.quality import audits, listings, monitoring, profiling, runner
 from policybook.quality.checks import AcceptedValues, NotNull, Relationship, Rule, Unique
@@ -34,7 +34,9 @@ def quality_report(
 
     Failures are logged as a warning; if ``strict``, they raise ``ChecksFailedError`` instead.
     """
-    results = Warehouse(spark, target).publish(runner.CHECK_RESULTS, _check(spark, source, layer))
+    with Warehouse(spark, target).transaction() as changes:
+        changes.replace({runner.CHECK_RESULTS: _check(spark, source, layer)}, runner.CHECKED_TABLES)
+    results = changes.read(runner.CHECK_RESULTS)
     if strict:
         runner.require_passing(results)
     elif failed := runner.failed_checks(results):
@@ -153,9 +155,11 @@ def heavy_hitter_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _reader(spark: SparkSession, source: str) -> Callable[..., DataFrame]:
+def _reader(
+    spark: SparkSession, source: str, marts: Marts | None = None
+) -> Callable[..., DataFrame]:
     """A function that returns any raw table, view or mart by name, optionally filtered."""
-    marts = open_marts(spark, source)
+    marts = marts or open_marts(spark, source)
     feeds = {name: feed for feed in FEEDS for name in (feed.raw_table, feed.staging_view)}
 
     def read(name: str, where: Column | None = None) -> DataFrame:
@@ -170,14 +174,23 @@ def _reader(spark: SparkSession, source: str) -> Callable[..., DataFrame]:
 
 
 def _check(spark: SparkSession, source: str, layer: str | None) -> DataFrame:
-    read = _reader(spark, source)
+    marts = open_marts(spark, source)
+    read = _reader(spark, source, marts)
     # A view over a typed raw table keeps all its rows and values, so one scan serves both layers.
     same_rows = {
         feed.raw_table: feed.staging_view
         for feed in FEEDS
         if layer is None and not text_columns(read(feed.raw_table), feed)
     }
-    return runner.run_checks(declared_checks(layer), read, same_rows)
+    checks = declared_checks(layer)
+
+    def read_checked(name: str) -> DataFrame:
+        if name != "fct_policy_summary":
+            return read(name)
+        # Its totals would cost another scan of both child tables, and no check reads them.
+        return marts.policy_summary(*dict.fromkeys(c.column for c in checks if c.table == name))
+
+    return runner.run_checks(checks, read_checked, same_rows)
 
 
 def _raw(spark: SparkSession, source: str, *feeds: Feed) -> dict[Feed, DataFrame]:

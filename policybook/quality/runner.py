@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from policybook.functions.money import or_zero
 from policybook.operators.frames import constant_table, union_all
+from policybook.plans.marts import MART_COLUMNS
 from policybook.quality.checks import Check, Relationship, RowCheck, TableReader, Unique
 from policybook.quality.suite import layer_of
+from policybook.sources.schemas import RAW_TABLES
 
 CHECK_RESULTS = "check_results"
+# Stored results are out of date once any of these changes in their warehouse.
+CHECKED_TABLES = (*RAW_TABLES, *MART_COLUMNS)
 
 
 class ChecksFailedError(RuntimeError):

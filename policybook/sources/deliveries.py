@@ -8,6 +8,7 @@ the ``extract_lines`` table already has this shape.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from policybook.operators.frames import constant_table
 from policybook.operators.joins import lookup
 from policybook.operators.skew import measured
 from policybook.sources.files import Location
@@ -16,19 +17,29 @@ from policybook.sources.scratch import materialize
 from policybook.sources.tables import file_stream, read_table, stream_table
 
 _ARCHIVE = "extract_lines"
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the delivery in ``folder``.
 
-    That is its ``extract_lines`` table if it has one, and otherwise every CSV file below it. A
-    file belongs to the feed that its own name mentions (``raw_claims_2024.csv``), or else to the
-    one its folder is named after (``claims/part-0.csv``). Its path serves as its ``file_id``.
+    That is its ``extract_lines`` table if it has one, and otherwise every file below it, whatever
+    its extension; only names that begin with ``_`` or ``.`` are hidden. A file belongs to the feed
+    that its folder is named after (``claims/part-0.csv``), or else to the one that its own name
+    mentions (``raw_claims_2024.csv``). Its path serves as its ``file_id``.
     """
     if _is_archived(spark, folder):
         return read_table(spark, folder, _ARCHIVE)
-    return number_lines(_with_origin(spark.read.options(**_CSV_FILES).text(folder)))
+    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The ``file_id`` and ``feed`` of each file that Spark lists, even if it has no line at all."""
+    if _is_archived(spark, folder):
+        return None
+    paths = [(path,) for path in spark.read.text(folder, recursiveFileLookup=True).inputFiles()]
+    if not paths:
+        return None
+    return constant_table(spark, paths, ["path"]).select(*_file_and_feed(F.col("path")))
 
 
 def stream_delivery(
@@ -41,7 +52,7 @@ def stream_delivery(
     """
     if _is_archived(spark, folder):
         return stream_table(spark, folder, _ARCHIVE)
-    return _with_origin(file_stream(spark, files_per_batch).options(**_CSV_FILES).text(folder))
+    return _with_origin(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -69,17 +80,21 @@ def _is_archived(spark: SparkSession, folder: str) -> bool:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
     return text.select(
-        path.alias("file_id"),
-        _feed_of(path).alias("feed"),
+        *_file_and_feed(F.col("_metadata.file_path")),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
+def _file_and_feed(path: Column) -> list[Column]:
+    # Spark spells a path without a host now with one slash, now with three.
+    return [F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("file_id"), _feed_of(path).alias("feed")]
+
+
 def _feed_of(path: Column) -> Column:
-    any_feed = "|".join(feed.name for feed in FEEDS)
+    feeds = [feed.name for feed in FEEDS]
     file_name = F.substring_index(path, "/", -1)
     folder_name = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    return F.coalesce(F.regexp_substr(file_name, F.lit(any_feed)), folder_name)
+    mentioned = F.regexp_substr(F.lower(file_name), F.lit("|".join(feeds)))
+    return F.coalesce(F.when(~folder_name.isin(feeds), mentioned), folder_name)

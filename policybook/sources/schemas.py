@@ -135,6 +135,7 @@ TRANSACTIONS = Feed(
 )
 
 FEEDS = (CUSTOMERS, POLICIES, CLAIMS, TRANSACTIONS)
+RAW_TABLES = tuple(feed.raw_table for feed in FEEDS)
 
 _CHANGE_COLUMNS = {"update_id": "bigint", "changed_at": "timestamp_ntz", "change_type": "string"}
 

@@ -1,10 +1,12 @@
 """Source tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from policybook.functions.text import parse
 from policybook.sources.files import Location
-from policybook.sources.schemas import source_schema
+from policybook.sources.schemas import Feed, source_schema
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,6 +14,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(source_schema(name)).parquet(f"{folder}/{name}.parquet")
 
 
+def read_csv_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read a feed from CSV files that are meant to be flawless, as a typed raw table.
+
+    Unlike in a delivery, a quoted field may hold line breaks, so each file is read by one task.
+    Nothing is set aside: a wrong header, a malformed record or an unreadable value is an error.
+    """
+    text = spark.read.csv(
+        path,
+        schema=", ".join(f"{name} string" for name in feed.columns),
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+    )
+
+    def typed(name: str, data_type: str) -> Column:
+        complaint = F.raise_error(F.concat(F.lit(f"cannot read {name} from "), name))
+        value = F.coalesce(parse(F.col(name), data_type), complaint)
+        return F.when(F.col(name).isNotNull(), value).alias(name)
+
+    return text.select([typed(name, data_type) for name, data_type in feed.columns.items()])
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Small books. Every name, amount and damaged line in them is made up for the tests."""
+"""Small books. Every name and damaged line in them is made up for the tests.
+
+The premiums, payout totals and day counts of the tidy book are those of a published worked example,
+whose answers the metrics must reproduce.
+"""
 
 import random
 from datetime import date, datetime, timedelta

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from policybook.plans import build, extract, queries
-from policybook.plans.marts import MART_COLUMNS
+from policybook.plans.marts import MART_COLUMNS, open_marts
 from policybook.reports.queries import loss_ratio_by_policy_type
 from policybook.sources.deliveries import read_delivery
-from policybook.sources.schemas import CUSTOMERS, FEEDS
+from policybook.sources.schemas import CLAIMS, CUSTOMERS, FEEDS
+from policybook.sources.tables import read_csv_export
 from policybook.sources.warehouse import Warehouse
 from tests.books import tidy_book
 from tests.support import assert_matches_sql, assert_same_rows, new_session, rows_of
@@ -55,6 +56,57 @@ def test_a_stopped_build_resumes_and_a_rerun_changes_nothing(
     assert_matches_sql(loss_ratio_by_policy_type(spark, target), "loss_ratio_by_policy_type", tidy)
 
 
+def test_a_new_load_outdates_the_marts_and_check_results(spark, delivery, tmp_path):
+    target = str(tmp_path / "warehouse")
+    queries.book_build(spark, str(delivery), target)
+    (delivery / "more_customers.csv").write_text(f"{CUSTOMERS.header}\n1,,WA,30,\n,B,WA,30,\n")
+
+    def overview(step: str) -> dict[str, tuple]:
+        tables = queries.book_build(spark, str(delivery), target, steps=[step]).collect()
+        return {row.table_name: row[2:] for row in tables}
+
+    loaded = overview("load")
+    assert loaded["raw_customers"] == (8, 0, 0) and "dim_customers" not in loaded
+    assert open_marts(spark, target).table("dim_customers").count() == 8
+    assert overview("checks")["raw_customers"] == (8, 3, 3)
+    assert overview("models")["dim_customers"] == (8, 0, 0)
+
+
+def test_every_delivered_file_is_reported_under_its_own_feed(spark, tmp_path):
+    folder = tmp_path / "a delivery" / "claims"
+    folder.mkdir(parents=True)
+    claim = f"{CLAIMS.header}\n1,1,C1,2025-01-01,Theft,5,Open,,,\n"
+    files = {"B.CSV": claim, "lapsed_policies.csv": claim, "notes.txt": "a\nb\n", "empty.csv": ""}
+    for name, content in files.items():
+        (folder / name).write_text(content)
+    report = queries.extract_load(spark, str(folder.parent))
+    assert_same_rows(
+        report.selectExpr("feed", "substring_index(file_id, '/', -1)", "accepted", "loaded_rows"),
+        [
+            ("claims", "B.CSV", True, 1),
+            ("claims", "lapsed_policies.csv", True, 1),
+            ("claims", "notes.txt", False, 0),
+            ("claims", "empty.csv", False, 0),
+        ],
+    )
+
+
+def test_an_export_may_have_line_breaks_in_quoted_fields(spark, tmp_path):
+    name = 'A\n99,B,WA,1,\r"C"'
+    with open(tmp_path / "customers.csv", "w", newline="") as file:
+        rows = [CUSTOMERS.columns, [1, name, "WA", 30, ""], [2, " D ", "", "", ""]]
+        csv.writer(file, lineterminator="\n").writerows(rows)
+    expected = [(1, name, "WA", 30, None), (2, " D ", None, None, None)]
+    assert_same_rows(read_csv_export(spark, str(tmp_path), CUSTOMERS), expected)
+
+
+@pytest.mark.parametrize("record", ["1,A,WA", "1,A,WA,old,"])
+def test_a_flaw_in_an_export_is_an_error(spark, tmp_path, record):
+    (tmp_path / "customers.csv").write_text(f"{CUSTOMERS.header}\n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED|cannot read age"):
+        read_csv_export(spark, str(tmp_path), CUSTOMERS).collect()
+
+
 def test_bad_lines_are_quarantined_with_their_place_and_reason(spark, delivery, tmp_path):
     add_damaged_files(delivery)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
