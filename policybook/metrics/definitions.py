@@ -23,9 +23,13 @@ class MetricRequestError(ValueError):
 
 @dataclass(frozen=True)
 class SemanticModel:
-    """A mart as analysts see it. The first of its dates is its default time axis."""
+    """A mart as analysts see it. The first of its dates is its default time axis.
+
+    ``related`` are the other entities whose id its rows carry.
+    """
 
     entity: str
+    related: tuple[str, ...]
     categories: tuple[str, ...]
     dates: tuple[str, ...]
     parent: "SemanticModel | None" = None
@@ -96,6 +100,7 @@ class Metric:
 
 POLICY_MODEL = SemanticModel(
     entity="policy",
+    related=("customer",),
     categories=(
         "policy_type",
         "policy_status",
@@ -109,6 +114,7 @@ POLICY_MODEL = SemanticModel(
 
 CLAIM_MODEL = SemanticModel(
     entity="claim",
+    related=("policy", "customer"),
     categories=("claim_category", "claim_status", "is_settled_claim"),
     dates=("claim_date", "settlement_date"),
     parent=POLICY_MODEL,
@@ -187,9 +193,15 @@ def basic_dimensions(model: SemanticModel) -> dict[str, Dimension]:
     return own | (basic_dimensions(model.parent) if model.parent else {})
 
 
+def entities(model: SemanticModel) -> dict[str, Dimension]:
+    """The ids that a model's rows carry, each under the name of its entity."""
+    return {name: Dimension(model, f"{name}_id") for name in (model.entity, *model.related)}
+
+
 def all_dimensions(model: SemanticModel) -> dict[str, Dimension]:
-    """The basic dimensions and ``metric_time``, and ``<date>__<grain or calendar attribute>``."""
-    dimensions = basic_dimensions(model) | {METRIC_TIME: Dimension(model, model.dates[0])}
+    """Basic dimensions, entities, ``metric_time`` and ``<date>__<grain or calendar attribute>``."""
+    dimensions = basic_dimensions(model) | entities(model)
+    dimensions[METRIC_TIME] = Dimension(model, model.dates[0])
     for name, day in list(dimensions.items()):
         if day.column in day.model.dates:
             for grain in TIME_GRAINS:

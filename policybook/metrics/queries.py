@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from policybook.functions.dates import TIME_GRAINS
 from policybook.metrics import slicing
-from policybook.metrics.definitions import METRIC_TIME, METRICS
+from policybook.metrics.definitions import CLAIM_MODEL, METRIC_TIME, METRICS
+from policybook.operators.frames import union_all
 from policybook.plans.marts import open_marts
 from policybook.sources.warehouse import Warehouse
 
@@ -122,6 +123,21 @@ def slice_by_default_time(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def slice_by_entity(spark: SparkSession, source: str) -> DataFrame:
+    """Give all metrics for each customer and policy, and the claim metrics for each claim."""
+    marts = open_marts(spark, source)
+    of_claims = [name for name, metric in METRICS.items() if metric.model is CLAIM_MODEL]
+    slices = [
+        slicing.query_each(marts, list(METRICS), ["customer", "policy"]),
+        slicing.query_each(marts, of_claims, ["claim"]),
+    ]
+    return union_all(slices).select(
+        F.col("dimension").alias("entity"),
+        F.col("dimension_value").cast("bigint").alias("entity_id"),
+        *METRICS,
+    )
+
+
 def policy_metric_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the policy metrics by line, state, segment and age band, with every subtotal."""
     metrics = ["policy_count", "active_policies", *_UNDERWRITING]

@@ -21,9 +21,9 @@ from policybook.metrics.definitions import (
     find_dimension,
     find_metric,
 )
-from policybook.operators.frames import named, one_row_each, sums, union_all
+from policybook.operators.frames import named, one_row_each, sum_by, sums, union_all
 from policybook.operators.joins import lookup_parents
-from policybook.plans.marts import Marts
+from policybook.plans.marts import CUSTOMER_ATTRIBUTES, Marts
 
 Filters = Mapping[str, Callable[[Column], Column]]
 
@@ -33,14 +33,13 @@ def query_metrics(
 ) -> DataFrame:
     """The metrics for each combination of the dimensions that occurs, or for the whole book.
 
+    An entity, such as ``customer``, serves as a dimension too and stands for its id.
     ``where`` maps dimensions to conditions on them, as in
     ``{"policy__state_code": lambda state: state.isin("CA", "NY")}``. The result has a column for
     each dimension, without its entity prefix, and then one for each metric.
     """
-    where = where or {}
     definitions = _definitions(metrics)
-    rows = _partial_sums(marts, definitions, [*group_by, *where])
-    rows = rows.where(all_of(holds(F.col(dimension)) for dimension, holds in where.items()))
+    rows = _partial_sums(marts, definitions, group_by, where)
     totals = rows.groupBy(*group_by).agg(*sums(_measures(definitions)))
     if not group_by:
         counts = [m.name for metric in definitions for m in metric.measures if m.kind == "count"]
@@ -123,37 +122,58 @@ def _totals_by_each(
     )
 
 
-def _partial_sums(marts: Marts, metrics: Sequence[Metric], dimensions: Sequence[str]) -> DataFrame:
+def _partial_sums(
+    marts: Marts, metrics: Sequence[Metric], dimensions: Sequence[str], where: Filters | None = None
+) -> DataFrame:
     """Rows of dimension values and measures that give the right totals under any grouping."""
+    where = where or {}
     # Every name is resolved first, so that a bad request is refused before any data is read.
-    resolved = {m.model: {n: find_dimension(m.model, n) for n in dimensions} for m in metrics}
+    names = [*dimensions, *where]
+    resolved = {m.model: {name: find_dimension(m.model, name) for name in names} for m in metrics}
     parts = []
     for model, model_dimensions in resolved.items():
         own_metrics = [metric for metric in metrics if metric.model is model]
-        rows = _model_rows(marts, model, own_metrics, list(model_dimensions.values()))
+        before_joins = all_of(
+            holds(_value(model_dimensions[name]))
+            for name, holds in where.items()
+            if _needs_no_join(model_dimensions[name], model)
+        )
+        rows = _model_rows(marts, model, own_metrics, list(model_dimensions.values()), before_joins)
         for name, dimension in model_dimensions.items():
             rows = _with_dimension(rows, name, dimension, marts)
         parts.append(rows.select(*model_dimensions, *_measures(own_metrics)))
-    return union_all(parts)
+    return union_all(parts).where(all_of(holds(F.col(name)) for name, holds in where.items()))
 
 
 def _model_rows(
-    marts: Marts, model: SemanticModel, metrics: Sequence[Metric], dimensions: Sequence[Dimension]
+    marts: Marts,
+    model: SemanticModel,
+    metrics: Sequence[Metric],
+    dimensions: Sequence[Dimension],
+    condition: Column,
 ) -> DataFrame:
     measures = _measures(metrics)
-    takes_part = any_of(F.col(m.only_if) if m.only_if else F.lit(True) for m in metrics)
+    takes_part = condition & any_of(F.col(m.only_if) if m.only_if else F.lit(True) for m in metrics)
     own = _unique(d.column for d in dimensions if d.model is model)
     of_policy = _unique(d.column for d in dimensions if d.model is not model)
 
     if model is POLICY_MODEL:
         inputs = [c for metric in metrics for measure in metric.measures for c in measure.columns]
-        summary = marts.policy_summary(*_unique([*own, *inputs]))
-        return summary.where(takes_part).select(*own, *named(measures))
-    if not of_policy:
+        summary = marts.policy_summary(*_unique([*own, *inputs]), where=takes_part)
+        return summary.select(*own, *named(measures))
+    if not of_policy and "customer_id" not in own:
         weighted = {name: value * F.col("copies") for name, value in measures.items()}
         return marts.weighted("fct_claims", takes_part).select(*own, *named(weighted))
+
+    by = [column for column in own if column != "policy_id"]
+    if "customer_id" in by:
+        totals = sum_by(marts.table("fct_claims", takes_part), ["policy_id", *by], measures)
+    else:
+        totals = marts.per_policy("fct_claims", measures, by, takes_part)
+    if not of_policy:
+        return totals
     return lookup_parents(
-        marts.per_policy("fct_claims", measures, by=own, where=takes_part),
+        totals,
         marts.policy_summary("policy_id", *of_policy),
         "policy_id",
         parents_like=marts.table("fct_policies"),
@@ -161,6 +181,17 @@ def _model_rows(
     )
 
 
+def _needs_no_join(dimension: Dimension, model: SemanticModel) -> bool:
+    joined_in = CUSTOMER_ATTRIBUTES if model is POLICY_MODEL else ("customer_id",)
+    is_own = dimension.model is model and dimension.column not in joined_in
+    return is_own and not dimension.calendar_attribute
+
+
+def _value(dimension: Dimension) -> Column:
+    value = F.col(dimension.column)
+    return period_start(value, dimension.grain) if dimension.grain else value
+
+
 def _with_dimension(rows: DataFrame, name: str, dimension: Dimension, marts: Marts) -> DataFrame:
     if dimension.calendar_attribute:
         # A left join: dates outside the calendar keep their rows, under a null attribute.
@@ -169,8 +200,7 @@ def _with_dimension(rows: DataFrame, name: str, dimension: Dimension, marts: Mar
             F.col(dimension.calendar_attribute).alias(name),
         )
         return rows.join(F.broadcast(calendar), dimension.column, "left")
-    value = F.col(dimension.column)
-    return rows.withColumn(name, period_start(value, dimension.grain) if dimension.grain else value)
+    return rows.withColumn(name, _value(dimension))
 
 
 def _definitions(metrics: Sequence[str]) -> list[Metric]:

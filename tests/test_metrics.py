@@ -79,6 +79,7 @@ def test_a_policy_from_before_the_calendar_keeps_its_place(marts):
         ([], [], "at least one"),
         (["claim_count"], ["claim__colour"], "unknown dimension"),
         (["claim_count", "loss_ratio"], ["claim__claim_category"], "once for every claim"),
+        (["loss_ratio"], ["claim"], "once for every claim"),
     ],
 )
 def test_bad_requests_are_refused(marts, metrics, dimensions, message):
@@ -86,6 +87,20 @@ def test_bad_requests_are_refused(marts, metrics, dimensions, message):
         query_metrics(marts, metrics, dimensions)
 
 
+@pytest.mark.parametrize("entity", ["customer", "policy"])
+def test_metrics_by_an_entity_add_up_to_the_totals(spark, awkward, entity):
+    metrics = ["policy_count", "claim_count", "total_annual_premium", "total_settlement_amount"]
+    marts = open_marts(spark, awkward)
+    by_entity = query_metrics(marts, metrics, [entity]).groupBy().sum(*metrics)
+    assert rows_of(by_entity) == rows_of(query_metrics(marts, metrics))
+
+
+def test_an_entity_combines_with_dimensions_and_filters(marts):
+    first = {"customer": lambda customer: customer == 1}
+    result = query_metrics(marts, ["claim_count"], ["customer", "policy__policy_type"], first)
+    assert_same_rows(result, [(1, "Auto", 3), (1, "Home", 2)])
+
+
 def test_there_are_71_basic_requests():
     assert len(every_request(list(METRICS))) == 71
 
@@ -94,6 +109,7 @@ def test_there_are_71_basic_requests():
     "job",
     [
         "metric_query",
+        "slice_by_entity",
         "loss_ratio_by_policy_type",
         "settlement_time_rollup",
         "customer_360",
