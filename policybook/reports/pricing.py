@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions import labels
+from policybook.functions.logic import filled
 from policybook.functions.money import or_zero, ratio, total, total_or_zero
-from policybook.operators.frames import one_row_each
-from policybook.operators.series import daily_totals
+from policybook.operators.frames import one_row_each, sum_by
 from policybook.plans.marts import Marts
 
 # The payout, in dollars, at which each reinsurance layer begins. The last has no upper limit.
@@ -28,12 +28,10 @@ def credibility_loss_ratios(marts: Marts) -> DataFrame:
     A state earns credibility as its premium grows and as states are seen to differ by more than
     the scatter among policies explains. If they do not, every state gets its line's ratio.
     """
-    premium, paid = F.col("annual_premium_amount"), F.col("total_settlement_paid")
+    amounts = ("annual_premium_amount", "total_settlement_paid")
+    premium, paid = map(F.col, amounts)
     states = (
-        marts.policy_summary(
-            "policy_type", "state_code", "annual_premium_amount", "total_settlement_paid"
-        )
-        .where(premium > 0)
+        marts.policy_summary("policy_type", "state_code", *amounts, where=premium > 0)
         .groupBy("policy_type", "state_code")
         .agg(
             F.count("*").alias("policy_rows"),
@@ -92,34 +90,37 @@ def loss_layers(claims: DataFrame, attachments: Sequence[int] = LAYER_ATTACHMENT
     )
 
 
-def catastrophe_events(claims: DataFrame, first: date, last: date) -> DataFrame:
+def catastrophe_events(
+    claims: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Runs of days on which a category had far more filings than usual, as after a storm.
 
     Pricing spreads such losses over many years instead of charging them to one. The usual count of
     a day is the mean of the same weekday in the surrounding weeks, which allows for busy Mondays,
-    the seasons and a growing book.
+    the seasons and a growing book. A day with no filing in any of those weeks is not an event but
+    a placeholder date. All days are searched unless ``first`` or ``last`` narrows the period.
     """
     measures = {"claims": F.lit(1), "amount": F.col("claim_amount")}
-    daily = daily_totals(claims, ["claim_category"], F.col("claim_date"), measures, first, last)
-    nearby = (
-        Window.partitionBy("claim_category", F.dayofweek("date_day"))
-        .orderBy("date_day")
-        .rowsBetween(-USUAL_WEEKS_EITHER_SIDE, USUAL_WEEKS_EITHER_SIDE)
-    )
+    daily = sum_by(claims.where(filled("claim_date")), ["claim_category", "claim_date"], measures)
+    # Frames are ranges of days, so that quiet days count as 0 without having to be listed.
+    day, reach = F.col("claim_date"), 7 * USUAL_WEEKS_EITHER_SIDE
+    same_weekday = Window.partitionBy("claim_category", F.dayofweek(day)).orderBy(F.unix_date(day))
+    sides = [F.sum("claims").over(same_weekday.rangeBetween(*r)) for r in ((-reach, -1), (1, reach))]
+    # A side without a single filing lies outside the book's time, and is left out of the mean.
+    weeks = USUAL_WEEKS_EITHER_SIDE * sum(side.isNotNull().cast("int") for side in sides)
     filed, usual = F.col("claims"), F.col("usual")
-    in_order = Window.partitionBy("claim_category").orderBy("date_day")
-    days_since_surge = F.datediff("date_day", F.lag("date_day").over(in_order))
+    in_order = Window.partitionBy("claim_category").orderBy(day)
+    days_since_surge = F.datediff(day, F.lag(day).over(in_order))
     return (
-        daily.withColumn(
-            "usual", ratio(F.sum(filed).over(nearby) - filed, F.count("*").over(nearby) - 1)
-        )
+        daily.withColumn("usual", ratio(sum(map(or_zero, sides)), weeks))
+        .where(day.between(first or day, last or day))
         .where((filed >= 2 * usual) & (filed - usual > SURGE_DEVIATIONS * F.sqrt(usual + 1)))
         .withColumn("follows_gap", days_since_surge > EVENT_GAP_DAYS)
         .withColumn("event", F.count_if("follows_gap").over(in_order))
         .groupBy("claim_category", "event")
         .agg(
-            F.min("date_day").alias("first_day"),
-            F.max("date_day").alias("last_day"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
             F.sum(filed).alias("claims"),
             F.sum(usual).alias("usual_claims"),
             total_or_zero("amount").alias("claimed_amount"),

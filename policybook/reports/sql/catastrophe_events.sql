@@ -1,14 +1,14 @@
-WITH days AS ${report_days},
-daily AS (SELECT claim_category, claim_date, count(*) AS n, sum(claim_amount) AS amount
-          FROM raw_claims SEMI JOIN days ON claim_date = date_day GROUP BY ALL),
+WITH daily AS (SELECT claim_category, claim_date, count(*) AS n, sum(claim_amount) AS amount
+               FROM raw_claims WHERE claim_date IS NOT NULL GROUP BY ALL),
 compared AS (
-    SELECT own.*, avg(ifnull(other.n, 0)) AS usual
+    SELECT own.claim_category, own.claim_date, own.n, own.amount,
+           sum(other.n) / (4 * count(DISTINCT other.claim_date > own.claim_date)) AS usual
     FROM daily AS own
-    JOIN days ON abs(date_day - own.claim_date) IN (7, 14, 21, 28)
-    LEFT JOIN daily AS other
+    JOIN daily AS other
         ON other.claim_category IS NOT DISTINCT FROM own.claim_category
-       AND other.claim_date = date_day
-    GROUP BY ALL
+       AND dayofweek(other.claim_date) = dayofweek(own.claim_date)
+       AND abs(other.claim_date - own.claim_date) BETWEEN 7 AND 28
+    GROUP BY own.claim_category, own.claim_date, own.n, own.amount
 ), surges AS (
     SELECT *, claim_date - lag(claim_date) OVER (PARTITION BY claim_category ORDER BY claim_date)
                   AS gap
