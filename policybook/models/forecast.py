@@ -1,52 +1,61 @@
 """Forecasting a year of daily claim counts."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from policybook.functions.money import or_zero, ratio
 from policybook.models.evaluation import Fit, compare_errors
-from policybook.operators.series import daily_totals
+from policybook.operators.frames import sum_by
+from policybook.operators.series import daily_history
 from policybook.reports.claims import YEAR_BEFORE_DAYS
 
-HISTORY_YEARS = 3
 MIN_HISTORY_CLAIMS = 100
+# Each year of history counts this much of the year after it.
+YEARLY_DECAY = 0.5
 # A weekday or month with fewer claims than this keeps a factor near 1.
-CREDIBLE_CLAIMS = 20
+CREDIBLE_CLAIMS = 10
 
 
 def claim_volumes(claims: DataFrame, year: int) -> Fit:
-    """Each category's claims on every day of ``year``, forecast from the years before it.
+    """Each category's claims on every day of ``year``, forecast from all the years before it.
 
     The forecast is a straight trend through the yearly means, times a factor for the weekday and
-    one for the month. The baseline to beat is the same weekday a year earlier.
+    one for the month. Older years count for less, so that neither the book's early days nor stray
+    dates steer it. The baseline to beat is the same weekday a year earlier.
     """
-    first, last = date(year - HISTORY_YEARS, 1, 1), date(year, 12, 31)
-    # Older claims only count towards the minimum, so they are gathered on the eve of the period.
-    eve = first - timedelta(days=1)
-    day = F.when(F.col("claim_date") < first, eve).otherwise(F.col("claim_date"))
     category = Window.partitionBy("claim_category")
-    days = (
-        daily_totals(claims, ["claim_category"], day, {"actual_claims": F.lit(1)}, eve, last)
-        .withColumn("known", F.when(F.year("date_day") < year, F.col("actual_claims")))
-        .withColumn("history_claims", F.sum("known").over(category))
-        .where((F.col("history_claims") >= MIN_HISTORY_CLAIMS) & (F.col("date_day") >= first))
+    busy_days = sum_by(claims, ["claim_category", "claim_date"], {"filed": F.lit(1)})
+    history = F.sum(F.when(F.year("claim_date") < year, F.col("filed"))).over(category)
+    days = daily_history(
+        busy_days.withColumn("history", history).where(F.col("history") >= MIN_HISTORY_CLAIMS),
+        ["claim_category"],
+        F.col("claim_date"),
+        {"actual_claims": F.col("filed")},
+        date(year, 12, 31),
     )
 
-    whole_years = F.year("date_day") - year
-    years = whole_years + F.dayofyear("date_day") / 366 - 0.5
-    slope = F.regr_slope("known", whole_years).over(category)
-    trend = F.regr_intercept("known", whole_years).over(category) + slope * years
+    whole_years, actual = F.year("date_day") - year, F.col("actual_claims")
+    weight = F.when(whole_years < 0, F.pow(F.lit(YEARLY_DECAY), -1 - whole_years))
+
+    def weighted_sum(value: Column, group: WindowSpec = category) -> Column:
+        return F.sum(weight * value).over(group)
+
+    centred = whole_years - weighted_sum(whole_years) / weighted_sum(F.lit(1))
+    years = F.col("years")
+    slope = or_zero(ratio(weighted_sum(years * actual), weighted_sum(years**2)))
+    level = weighted_sum(actual) / weighted_sum(F.lit(1))
+    trend = level + slope * (years + F.dayofyear("date_day") / 366 - 0.5)
 
     def adjusted_for(season: Column) -> Column:
-        same_season = Window.partitionBy("claim_category", season)
-        expected = F.sum(F.when(F.col("known").isNotNull(), F.col("forecast_claims")))
-        seen = F.sum("known").over(same_season) + CREDIBLE_CLAIMS
-        return F.col("forecast_claims") * seen / (expected.over(same_season) + CREDIBLE_CLAIMS)
+        same_season, forecast = Window.partitionBy("claim_category", season), F.col("forecast_claims")
+        seen = weighted_sum(actual, same_season) + CREDIBLE_CLAIMS
+        return forecast * seen / (weighted_sum(forecast, same_season) + CREDIBLE_CLAIMS)
 
-    year_before = F.lag("actual_claims", YEAR_BEFORE_DAYS).over(category.orderBy("date_day"))
+    year_before = F.lag(actual, YEAR_BEFORE_DAYS, 0).over(category.orderBy("date_day"))
     results = (
-        days.withColumn("baseline_claims", year_before)
+        days.withColumns({"baseline_claims": year_before, "years": centred})
         .withColumn("forecast_claims", F.greatest(trend, F.lit(0.0)))
         .withColumn("forecast_claims", adjusted_for(F.dayofweek("date_day")))
         .withColumn("forecast_claims", adjusted_for(F.month("date_day")))

@@ -5,44 +5,52 @@ number of distinct cells. Fitting on the cells, weighted by their size, gives th
 as fitting on the rows, and the iterations no longer grow with the book.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.operators.frames import constant_table, union_all
 from policybook.sources.scratch import materialize
 
-# The commonest levels get a coefficient. Rarer and unseen ones are predicted as the average.
-MAX_LEVELS = 500
+# A level's effect is the sum of a few coefficients that its hashes choose. So there can be any
+# number of levels, and two that share one coefficient still differ in the others.
+LEVEL_BUCKETS = 1024
+HASHES_PER_LEVEL = 3
 # One almost weightless observation of the prior keeps a fit defined when there is nothing to learn.
 PRIOR_WEIGHT = 0.001
 
 
 @dataclass(frozen=True)
 class Number:
-    """A SQL expression clipped to a range and snapped to a grid. Null counts as ``typical``."""
+    """A SQL expression as its distance from ``typical``, snapped to a grid. Null is typical.
+
+    Beyond ``spread`` the distance grows only logarithmically, so that an absurd value stays the
+    most extreme one without deciding the fit alone.
+    """
 
     sql: str
-    low: float
     typical: float
-    high: float
+    spread: float
     step: float
 
     def centred(self) -> str:
-        clipped = f"least(greatest(coalesce({self.sql}, {self.typical}), {self.low}), {self.high})"
-        return f"rint(double({clipped} - {self.typical}) / {self.step}) * {self.step}"
+        distance = f"coalesce(double({self.sql}) - {self.typical}, 0)"
+        compressed = f"{self.spread} * asinh({distance} / {self.spread})"
+        return f"rint({compressed} / {self.step}) * {self.step}"
 
 
 @dataclass(frozen=True)
 class Formula:
     """What to predict and from what, as SQL expressions over the example rows.
 
-    ``shrinkage`` is a ridge penalty in units of rows, so it fades as evidence accumulates.
+    ``shrinkage`` is a ridge penalty in units of rows, or of events for the Poisson family, so it
+    fades as evidence accumulates.
     """
 
     family: str
@@ -57,28 +65,24 @@ class Formula:
         encoder = self._encoder()
         cells = (
             encoder.transform(train)
-            .groupBy("levels", *self.numbers)
+            .groupBy("buckets", *self.numbers)
             .agg(F.expr(f"avg(double({self.label})) AS label"), F.count("*").alias("rows"))
         )
         prior = constant_table(train.sparkSession, [(self.prior, PRIOR_WEIGHT)], ["label", "rows"])
-        prior = prior.withColumn("levels", F.array(F.lit("prior")))
+        prior = prior.withColumn("buckets", F.array(F.lit("prior")))
         cells = materialize(union_all([cells, prior]).fillna(0.0))
 
-        levels = (
-            cells.select(F.explode("levels").alias("level"), "rows")
-            .groupBy("level")
-            .agg(F.sum("rows").alias("rows"))
-            .orderBy(F.desc("rows"), "level")
-            .limit(MAX_LEVELS)
-            .collect()
-        )
-        row_count = max(sum(level.rows for level in levels) / len(self.categories), 1.0)
+        evidence = F.expr("rows * label" if self.family == "poisson" else "rows")
+        used = cells.withColumn("bucket", F.explode("buckets")).groupBy("bucket").agg(F.sum(evidence))
+        used = dict(sorted(used.collect()))
+        all_evidence = max(sum(used.values()) / (len(self.categories) * HASHES_PER_LEVEL), 1.0)
         vectorizers = [
-            CountVectorizerModel.from_vocabulary([row.level for row in levels], "levels", "flags"),
+            CountVectorizerModel.from_vocabulary(list(used), "buckets", "flags"),
             VectorAssembler(inputCols=["flags", *self.numbers], outputCol="features"),
         ]
+        penalty = HASHES_PER_LEVEL * self.shrinkage / all_evidence
         regression = GeneralizedLinearRegression(
-            family=self.family, weightCol="rows", regParam=self.shrinkage / row_count, tol=1e-3
+            family=self.family, weightCol="rows", regParam=penalty, tol=1e-3
         )
         design = PipelineModel(vectorizers).transform(cells).select("features", "label", "rows")
         design.persist()
@@ -87,17 +91,29 @@ class Formula:
         finally:
             design.unpersist()
 
-    def coefficients(self, spark: SparkSession, pipeline: PipelineModel) -> DataFrame:
+    def coefficients(self, train: DataFrame, pipeline: PipelineModel) -> DataFrame:
         """The effect of each term of a fitted pipeline, on the scale of the family's link."""
-        _, levels, _, regression = pipeline.stages
-        terms = ["intercept", *levels.vocabulary, *self.numbers]
-        effects = [regression.intercept, *regression.coefficients]
-        return constant_table(spark, list(zip(terms, effects, strict=True)), ["term", "effect"])
+        encoder, buckets, _, regression = pipeline.stages
+        weights = regression.coefficients.toArray().tolist()
+        of_bucket = json.dumps(dict(zip(buckets.vocabulary, weights)))
+        of_bucket = F.from_json(F.lit(of_bucket), "map<string, double>")
+        effect = F.aggregate(F.expr(_buckets_of("term")), F.lit(0.0), lambda s, b: s + of_bucket[b])
+        levels = encoder.transform(train).select(F.explode("levels").alias("term")).distinct()
+        slopes = zip(self.numbers, weights[len(buckets.vocabulary) :], strict=True)
+        others = [("intercept", regression.intercept), *slopes]
+        others = constant_table(train.sparkSession, others, ["term", "effect"])
+        return others.union(levels.withColumn("effect", effect))
 
     def _encoder(self) -> SQLTransformer:
         levels = [f"concat_ws('=', '{name}', {sql})" for name, sql in self.categories.items()]
         columns = [
             f"array({', '.join(levels)}) AS levels",
+            f"concat({', '.join(map(_buckets_of, levels))}) AS buckets",
             *[f"{number.centred()} AS {name}" for name, number in self.numbers.items()],
         ]
         return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
+def _buckets_of(level: str) -> str:
+    hashes = (f"xxhash64({seed}, {level})" for seed in range(HASHES_PER_LEVEL))
+    return f"array({', '.join(f'string(pmod({h}, {LEVEL_BUCKETS}))' for h in hashes)})"

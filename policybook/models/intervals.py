@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from policybook.functions.money import ratio
 from policybook.operators.frames import sum_by, sums
 from policybook.operators.joins import join_null_safe
+from policybook.operators.skew import shuffle_partitions
 from policybook.plans.marts import Marts
 from policybook.sources.scratch import materialize
 
 BUCKETS = 1024
 RESAMPLES = 1000
 MIN_POLICIES = 30
-# Identical rows are dealt out one by one up to this many, and beyond it in this many equal shares.
-MAX_SHARES = 256
+_COPIES_PER_TASK = 100_000
 
 _AMOUNTS = {"premium": "annual_premium_amount", "paid": "total_settlement_paid"}
 
@@ -26,17 +26,14 @@ _AMOUNTS = {"premium": "annual_premium_amount", "paid": "total_settlement_paid"}
 def loss_ratio_intervals(marts: Marts, confidence: float = 0.95) -> DataFrame:
     """Each line's loss ratio with the range that chance alone could have moved it in."""
     buckets = materialize(_buckets(marts))
-    lines = buckets.groupBy("policy_type").agg(
-        *sums(["policy_rows", *_AMOUNTS]),
-        *[F.sum(F.col(name) - F.col(f"drawn_{name}")).alias(f"fixed_{name}") for name in _AMOUNTS],
-    )
+    lines = buckets.groupBy("policy_type").agg(*sums(["policy_rows", *_AMOUNTS]))
     draws = buckets.sparkSession.range(RESAMPLES * BUCKETS).select(
         F.floor(F.col("id") / BUCKETS).alias("resample"),
         F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket"),
     )
     # Whole cents add up exactly as doubles, in any order, and far faster than wide decimals.
     in_cents = buckets.withColumns(
-        {f"{name}_cents": (F.col(f"drawn_{name}") * 100).cast("double") for name in _AMOUNTS}
+        {f"{name}_cents": (F.col(name) * 100).cast("double") for name in _AMOUNTS}
     )
     resamples = (
         draws.join(in_cents, "bucket")
@@ -44,9 +41,6 @@ def loss_ratio_intervals(marts: Marts, confidence: float = 0.95) -> DataFrame:
         .agg(*sums(f"{name}_cents" for name in _AMOUNTS))
     )
 
-    def resampled(name: str) -> Column:
-        return F.col(f"fixed_{name}") + F.col(f"{name}_cents") / 100
-
     def bound(share: float) -> Column:
         value = F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY resampled_ratio)")
         return F.when(F.col("policy_rows") >= MIN_POLICIES, value)
@@ -54,33 +48,29 @@ def loss_ratio_intervals(marts: Marts, confidence: float = 0.95) -> DataFrame:
     tail = (1 - confidence) / 2
     return (
         join_null_safe(resamples, lines, ["policy_type"], "inner")
-        .withColumn("resampled_ratio", ratio(resampled("paid"), resampled("premium")))
+        .withColumn("resampled_ratio", ratio("paid_cents", "premium_cents"))
         .groupBy("policy_type", "policy_rows", ratio("paid", "premium").alias("loss_ratio"))
         .agg(bound(tail).alias("lower_bound"), bound(1 - tail).alias("upper_bound"))
     )
 
 
 def _buckets(marts: Marts) -> DataFrame:
-    """Each bucket's true totals, and the ``drawn_`` amounts that one draw of it contributes.
+    """The totals of each bucket. Every row is dealt by a hash of its amounts and copy number.
 
-    A share that stands for n identical rows is drawn with the square root of n times their amount,
-    because that is how much the number of such rows in a resample varies. The rest is constant.
+    Identical rows are counted and then numbered in runs, which any number of tasks can share.
     """
-    copies, shares = F.col("count"), F.least("count", F.lit(MAX_SHARES))
-    counted_here = F.when(F.col("share") == 1, copies).otherwise(0)
-    spread = F.sqrt(copies / shares).cast("decimal(9,3)")
-    measures = {"policy_rows": counted_here}
-    for name, column in _AMOUNTS.items():
-        measures[name] = F.col(column) * counted_here
-        measures[f"drawn_{name}"] = F.round(F.col(column) * spread, 2)
-
-    bucket = F.pmod(F.xxhash64(*_AMOUNTS.values(), "share"), F.lit(BUCKETS))
+    alike, run = ["policy_type", *_AMOUNTS.values()], F.col("run")
+    last_copy = F.least(run + _COPIES_PER_TASK - 1, "count")
     dealt = (
-        marts.policy_summary("policy_type", *_AMOUNTS.values())
-        .where(F.col("annual_premium_amount") > 0)
-        .groupBy("policy_type", *_AMOUNTS.values())
+        marts.policy_summary(*alike, where=F.col("annual_premium_amount") > 0)
+        .groupBy(*alike)
         .count()
-        .withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
-        .withColumn("bucket", bucket)
+        .withColumn("run", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_TASK))))
+    )
+    dealt = (
+        dealt.repartition(shuffle_partitions(dealt.sparkSession), *alike, run)
+        .withColumn("copy", F.explode(F.sequence(run, last_copy)))
+        .withColumn("bucket", F.pmod(F.xxhash64(*_AMOUNTS.values(), "copy"), F.lit(BUCKETS)))
     )
-    return sum_by(dealt, ["policy_type", "bucket"], measures)
+    amounts = {name: F.col(column) for name, column in _AMOUNTS.items()}
+    return sum_by(dealt, ["policy_type", "bucket"], {"policy_rows": F.lit(1)} | amounts)

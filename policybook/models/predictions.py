@@ -32,13 +32,12 @@ CLAIM_TEST_FROM = date(2024, 1, 1)
 # Lapses all lie in one period, so the test rows are those that started early in a month.
 LAPSE_TEST_START_DAYS = 9
 
-_LOG_AMOUNT = Number("ln(claim_amount)", low=3, typical=7, high=13, step=0.25)
-_LOG_PREMIUM = Number("ln(annual_premium_amount)", low=5, typical=7.5, high=10, step=0.5)
+_LOG_AMOUNT = Number("ln(claim_amount)", typical=7, spread=6, step=0.25)
+_LOG_PREMIUM = Number("ln(annual_premium_amount)", typical=7.5, spread=4, step=0.5)
 
 FREQUENCY = Formula(
     family="poisson",
-    # A group plan's thousands of claims say nothing about an ordinary policy, so counts are capped.
-    label="least(first_year_claims, 25)",
+    label="first_year_claims",
     prior=0.5,
     categories={
         "type": "policy_type",
@@ -48,14 +47,18 @@ FREQUENCY = Formula(
     },
     numbers={
         "log_premium": _LOG_PREMIUM,
-        "log_coverage": Number("ln(coverage_amount)", low=9, typical=12, high=15, step=1),
+        "log_coverage": Number("ln(coverage_amount)", typical=12, spread=4, step=1),
+        # 0 for a personal policy. A group plan's many claims are put down to this, its size, and
+        # not to its holder's age or state.
+        "group_size": Number("log1p(abs(annual_premium_amount) / 1e5)", 0, spread=2, step=0.5),
     },
-    shrinkage=25,
+    shrinkage=12,
 )
 
+# A log link keeps the share positive, and lets it exceed 1 where claims are paid beyond their amount.
 PAYOUT_SHARE = Formula(
-    family="binomial",
-    label="least(actual_payout / claim_amount, 1)",
+    family="poisson",
+    label="double(actual_payout) / claim_amount",
     prior=0.7,
     categories={
         "category": "claim_category",
@@ -64,9 +67,7 @@ PAYOUT_SHARE = Formula(
     },
     numbers={
         "log_amount": _LOG_AMOUNT,
-        "coverage_used": Number(
-            "try_divide(claim_amount, coverage_amount)", low=0, typical=0, high=1, step=0.25
-        ),
+        "coverage_used": Number("try_divide(claim_amount, coverage_amount)", 0, 1, step=0.25),
     },
     shrinkage=10,
 )
@@ -87,10 +88,10 @@ LAPSE = Formula(
     prior=0.05,
     categories={"type": "policy_type", "segment": "customer_segment"},
     numbers={
-        "failure_rate": Number("sqrt(failures / (payments + 2)) * 4", 0, 0, 4, step=0.25),
-        "recent_trouble": Number("log1p(recent_failures)", low=0, typical=0, high=2, step=0.5),
-        "log_years_held": Number("log1p(days_held / 365)", low=0, typical=1, high=3, step=0.5),
-        "age_in_decades": Number("age / 10", low=2, typical=5, high=8, step=1),
+        "failure_rate": Number("sqrt(failures / (payments + 2)) * 4", 0, spread=4, step=0.25),
+        "recent_trouble": Number("log1p(recent_failures)", typical=0, spread=2, step=0.5),
+        "log_years_held": Number("log1p(days_held / 365)", typical=1, spread=2, step=0.5),
+        "age_in_decades": Number("age / 10", typical=5, spread=2, step=1),
         "log_premium": _LOG_PREMIUM,
     },
     shrinkage=100,
@@ -221,9 +222,10 @@ def _fit(
 ) -> Fit:
     """Learn from the train rows, and select ``columns`` from all rows and their prediction."""
     examples = materialize(examples)
-    pipeline = formula.fit(examples.where(F.col("split") == "train"))
+    train = examples.where(F.col("split") == "train")
+    pipeline = formula.fit(train)
     results = pipeline.transform(examples).selectExpr(*columns)
-    return Fit(results, evaluate, pipeline, formula.coefficients(examples.sparkSession, pipeline))
+    return Fit(results, evaluate, pipeline, formula.coefficients(train, pipeline))
 
 
 def _claims_as_filed(book: Book, outcome: Column, outcome_name: str) -> DataFrame:

@@ -3,13 +3,16 @@
 Each cell's payouts are modelled as its premium times a factor for its line, its age band and its
 state. The factors of one dimension after another are scaled until, for every value of every
 dimension, fitted and actual payouts agree.
+
+Where cells are sparse, plain sweeps creep along for hundreds of passes. So each sweep is followed
+by a search further along the way it went, for the factors with the least Poisson deviance, whose
+minimum is exactly the balance.
 """
 
-from collections.abc import Iterator
+import math
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from policybook.functions.money import MONEY_TOTAL, ratio, total
@@ -20,85 +23,71 @@ from policybook.sources.scratch import materialize
 FACTORS = {"policy_type": "type_factor", "age_band": "age_factor", "state_code": "state_factor"}
 
 # A total is in balance when it is within this share, or this many dollars, of the actual one.
-RELATIVE_TOLERANCE = 0.002
-DOLLAR_TOLERANCE = 0.5
-MAX_SWEEPS = 100_000
-# The cells number a few thousand however large the book is, unless its labels are very dirty.
-MAX_CELLS_IN_MEMORY = 100_000
+RELATIVE_TOLERANCE = 0.004
+DOLLAR_TOLERANCE = 0.8
+MAX_SWEEPS = 2_000
 
+# How far to go on in the direction of the last sweep, and in that of the last two together.
+_LEAPS = list(product((0, 0.5, 1, 3, 16), (0, 0.25, 0.5, 1, 2, 4, 16)))
+_FITTED = " * ".join(["double(premium)", *FACTORS.values()])
 
-def rating_relativities(marts: Marts, max_cells_in_memory: int = MAX_CELLS_IN_MEMORY) -> DataFrame:
-    """Every rating cell with its premium, payouts, three factors and fitted payouts.
 
-    Spark reduces the book to cells. If they are few, they are balanced in memory, where a sweep
-    takes microseconds; otherwise by the same steps as Spark jobs.
-    """
+def rating_relativities(marts: Marts) -> DataFrame:
+    """Every rating cell with its premium, payouts, three factors and fitted payouts."""
+    amounts = ("annual_premium_amount", "total_settlement_paid")
     cells = materialize(
-        marts.policy_summary(*FACTORS, "annual_premium_amount", "total_settlement_paid")
-        .where(F.col("annual_premium_amount") > 0)
+        marts.policy_summary(*FACTORS, *amounts, where=F.col("annual_premium_amount") > 0)
         .groupBy(*FACTORS)
         .agg(
             total("annual_premium_amount").alias("premium"),
             F.greatest(F.sum("total_settlement_paid"), F.lit(0)).cast(MONEY_TOTAL).alias("paid"),
         )
     )
-    balance = _balance_in_memory if cells.count() <= max_cells_in_memory else _balance_on_cluster
-    return balance(cells).select(*cells.columns, *FACTORS.values(), _fitted().alias("fitted_paid"))
-
-
-def _balance_in_memory(cells: DataFrame) -> DataFrame:
-    table = cells.toArrow()
-    fitted, paid = (table[c].cast(pa.float64()).to_numpy().copy() for c in ("premium", "paid"))
-    levels = {
-        factor: table[dimension].to_pandas().factorize(use_na_sentinel=False)[0]
-        for dimension, factor in FACTORS.items()
-    }
-    factors = {factor: np.ones(len(table)) for factor in levels}
-    for _ in _sweeps():
-        adjusted = False
-        for factor, level in levels.items():
-            actual, modelled = np.bincount(level, paid), np.bincount(level, fitted)
-            allowed = np.maximum(RELATIVE_TOLERANCE * actual, DOLLAR_TOLERANCE)
-            if np.any(np.abs(modelled - actual) > allowed):
-                scale = np.divide(actual, modelled, out=np.ones_like(actual), where=modelled > 0)
-                factors[factor] *= scale[level]
-                fitted *= scale[level]
-                adjusted = True
-        if not adjusted:
-            break
-    for factor, values in factors.items():
-        table = table.append_column(factor, pa.array(values))
-    return cells.sparkSession.createDataFrame(table)
-
-
-def _balance_on_cluster(cells: DataFrame) -> DataFrame:
-    cells = cells.withColumns({factor: F.lit(1.0) for factor in FACTORS.values()})
-    actual, modelled = F.sum("paid").cast("double"), F.sum(_fitted())
-    allowed = F.greatest(RELATIVE_TOLERANCE * actual, F.lit(DOLLAR_TOLERANCE))
-    for _ in _sweeps():
-        adjusted = False
-        for dimension, factor in FACTORS.items():
-            levels = cells.groupBy(dimension).agg(
-                F.coalesce(ratio(actual, modelled), F.lit(1.0)).alias("scale"),
-                (F.abs(modelled - actual) > allowed).alias("is_off"),
-            )
-            if not levels.where("is_off").isEmpty():
-                scaled = lookup(cells, levels, dimension, null_safe=True)
-                scaled = scaled.withColumn(factor, F.col(factor) * F.col("scale"))
-                cells = materialize(scaled.select(*cells.columns))
-                adjusted = True
-        if not adjusted:
-            break
-    return cells
-
-
-def _sweeps() -> Iterator[int]:
-    yield from range(MAX_SWEEPS)
+    rated = cells.selectExpr("*", *[f"1D AS {p}{f}" for p in ("", "last_") for f in FACTORS.values()])
+    for _ in range(MAX_SWEEPS):
+        swept = materialize(_swept(rated, cells))
+        near, far, is_off = _best_leap(swept) or (0.0, 0.0, False)
+        rated = _leapt(swept.withColumns({"near": F.lit(near), "far": F.lit(far)}))
+        if not is_off:
+            return rated.selectExpr(*cells.columns, *FACTORS.values(), f"{_FITTED} AS fitted_paid")
     raise ArithmeticError(f"the rating factors did not balance in {MAX_SWEEPS} sweeps")
 
 
-def _fitted() -> Column:
-    fitted = F.col("premium").cast("double")
-    for factor in FACTORS.values():
-        fitted *= F.col(factor)
-    return fitted
+def _swept(rated: DataFrame, cells: DataFrame) -> DataFrame:
+    """Balance each dimension in turn, and remember the factors of the two passes before."""
+    history = [f"{f} AS last_{f}" for f in FACTORS.values()]
+    history += [f"last_{f} AS earlier_{f}" for f in FACTORS.values()]
+    rated = rated.selectExpr(*cells.columns, *FACTORS.values(), *history)
+    scale = F.coalesce(ratio(F.sum("paid"), F.sum(F.expr(_FITTED))), F.lit(1.0))
+    for dimension, factor in FACTORS.items():
+        levels = rated.groupBy(dimension).agg(scale.alias("scale"))
+        rated = lookup(rated, levels, dimension, null_safe=True, like=cells)
+        rated = rated.withColumn(factor, F.col(factor) * F.col("scale")).drop("scale")
+    return rated
+
+
+def _best_leap(swept: DataFrame) -> Row | None:
+    """Try all leaps in one aggregate. One that balances wins, or else the least deviant."""
+    leaps = ", ".join(f"({near}D AS near, {far}D AS far)" for near, far in _LEAPS)
+    tried = _leapt(swept.selectExpr("*", f"inline(array({leaps}))"))
+    fitted, paid = F.expr(_FITTED), F.col("paid").cast("double")
+    surprise = F.coalesce(-paid * F.ln(fitted / paid), F.lit(math.inf))
+    deviance = fitted - paid + F.when(paid > 0, surprise).otherwise(0)
+    allowed = F.greatest(RELATIVE_TOLERANCE * F.sum(paid), F.lit(DOLLAR_TOLERANCE))
+    return (
+        tried.groupingSets([["near", "far", name] for name in FACTORS], "near", "far", *FACTORS)
+        .agg((F.abs(F.sum(fitted - paid)) > allowed).alias("is_off"), F.sum(deviance).alias("loss"))
+        .groupBy("near", "far")
+        .agg(F.max("is_off").alias("is_off"), F.sum("loss").alias("loss"))
+        .orderBy("is_off", "loss", "near", "far")
+        .drop("loss")
+        .first()
+    )
+
+
+def _leapt(swept: DataFrame) -> DataFrame:
+    def leapt(f: str) -> Column:
+        onwards = f"power({f} / last_{f}, near) * power({f} / earlier_{f}, far)"
+        return F.expr(f"if({f} > 0, {f} * {onwards}, 0D)")
+
+    return swept.withColumns({factor: leapt(factor) for factor in FACTORS.values()})

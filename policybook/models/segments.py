@@ -1,11 +1,13 @@
 """Learning customer segments from what customers hold and claim.
 
 A single k-means run can settle on a poor split, especially when many customers share one point, as
-all those without a policy do. Restarting it on the whole book would be slow, so many starts are
-tried on a sample of fixed size, and only the best is then refined on all customers.
+all those without a policy do. So several runs advance side by side: each pass over the distinct
+points, weighted by their customers, is one aggregate that serves them all.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import logging
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 
 from policybook.functions.money import MONEY_TOTAL, or_zero
 from policybook.models.evaluation import Fit
-from policybook.operators.frames import constant_table, sum_by
+from policybook.operators.frames import computed_once, constant_table, sum_by
 from policybook.plans.marts import Marts
 from policybook.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 PROFILE = {
     "policy_count": "bigint",
     "total_annual_premium": MONEY_TOTAL,
@@ -26,8 +30,7 @@ PROFILE = {
     "total_settlement_paid": MONEY_TOTAL,
 }
 STARTS = 10
-START_SAMPLE_ROWS = 5_000
-MAX_PASSES = 30
+MAX_PASSES = 300
 # Centres have settled when none moves by more than this many standard deviations.
 TOLERANCE = 0.01
 
@@ -46,13 +49,8 @@ def cluster_customers(marts: Marts, clusters: int = 6) -> Fit:
     if scaling[0].mean is None:
         return Fit(profiles.withColumn("cluster", F.lit(0)), _unexplained_share)
     scaler = _scaler(scaling)
-    points = scaler.transform(profiles)
-
-    def cluster_means(centres: np.ndarray) -> np.ndarray:
-        means = _assigner(centres).transform(points).groupBy("cluster").avg(*_AXES)
-        return np.array(sorted(means.collect()))[:, 1:]
-
-    centres = _settle(_starting_centres(points, clusters), cluster_means)
+    points = materialize(sum_by(scaler.transform(profiles), _AXES, {"customers": F.lit(1)}))
+    centres = _best_centres(points, _starting_centres(points, clusters))
     pipeline = PipelineModel([scaler, _assigner(centres)])
     results = pipeline.transform(profiles).select(*profiles.columns, "cluster")
     parameters = constant_table(
@@ -67,41 +65,64 @@ def cluster_customers(marts: Marts, clusters: int = 6) -> Fit:
     return Fit(results, _unexplained_share, pipeline, parameters)
 
 
-def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample. Fewer centres if points are too few."""
-    drawn = points.orderBy(F.xxhash64("customer_id")).limit(START_SAMPLE_ROWS)
-    rows = drawn.select(*_AXES).collect()
-    if len(set(rows)) < clusters:
-        rows += points.select(*_AXES).distinct().orderBy(*_AXES).limit(clusters).collect()
-    sample, rng = np.array(rows), np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def sample_means(centres: np.ndarray) -> np.ndarray:
-        nearest = distances(centres).argmin(axis=1)
-        return np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-
-    def one_run() -> np.ndarray:
-        centres = rng.choice(sample, size=1)
-        while len(centres) < clusters and (gaps := distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, rng.choice(sample, p=gaps / gaps.sum())])
-        return _settle(centres, sample_means)
-
-    return min((one_run() for _ in range(STARTS)), key=lambda c: distances(c).min(axis=1).sum())
+def _starting_centres(points: DataFrame, clusters: int) -> dict[int, list]:
+    """The k-means++ seeds of each run. There are fewer if the distinct points are too few.
 
-
-def _settle(centres: np.ndarray, means_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Move the centres to their clusters' means until they rest or a cluster would fall empty."""
-    means = means_of(centres)
+    Each point draws an exponential waiting time from its hash, at the rate of its weight. The first
+    to arrive is then a draw in proportion to the weights, whatever the partitioning.
+    """
+    runs: dict[int, list] = {start: [] for start in range(STARTS)}
+    weight = F.col("customers") * F.coalesce("distance", F.lit(1.0))
+    for seed in range(clusters):
+        rounded = [F.round(axis, 6) for axis in _AXES]
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), "start", *rounded), F.lit(2**40)) + 0.5) / 2**40
+        first = F.min_by(F.array(*_AXES), -F.ln(uniform) / weight)
+        drawn = _nearest_centres(points, runs).where(weight > 0).groupBy("start").agg(first)
+        for start, point in drawn.collect():
+            runs[start].append(point)
+    return runs
+
+
+def _best_centres(points: DataFrame, runs: Mapping[int, list]) -> np.ndarray:
+    """Move each run's centres to their clusters' means until they rest, and take the tightest.
+
+    A run in which a cluster would fall empty ends with the centres that it had before.
+    """
+    customers = F.col("customers")
+    means = F.array(*[F.sum(customers * F.col(axis)) / F.sum(customers) for axis in _AXES])
+    figures = [means.alias("mean"), F.sum(customers * F.col("distance")).alias("scatter")]
+    moving, reached = dict(runs), {}
     for _ in range(MAX_PASSES):
-        if np.abs(means - centres).max() <= TOLERANCE:
+        found = _nearest_centres(points, moving).groupBy("start", "cluster").agg(*figures).collect()
+        for start in list(moving):
+            centres, own = moving.pop(start), sorted(row for row in found if row.start == start)
+            if len(own) == len(centres):
+                reached[start] = (sum(row.scatter for row in own), centres)
+                if np.abs(np.subtract([row.mean for row in own], centres)).max() > TOLERANCE:
+                    moving[start] = [row.mean for row in own]
+        if not moving:
             break
-        next_means = means_of(means)
-        if len(next_means) < len(centres):
-            break
-        centres, means = means, next_means
-    return centres
+    else:
+        logger.warning("%d k-means runs were still moving after %d passes", len(moving), MAX_PASSES)
+    return np.array(sorted(min(reached.values())[1]))
+
+
+def _nearest_centres(points: DataFrame, runs: Mapping[int, list]) -> DataFrame:
+    """Each point once for every run, with its ``cluster`` there and its squared ``distance``."""
+    # The centres are data rather than code, so that every pass reuses the same compiled plan.
+    listing = json.dumps([{"start": start, "centres": centres} for start, centres in runs.items()])
+    schema = "array<struct<start: int, centres: array<array<double>>>>"
+    distances = [
+        " + ".join(f"power({axis} - centres[{cluster}][{at}], 2)" for at, axis in enumerate(_AXES))
+        for cluster in range(max(map(len, runs.values())))
+    ]
+    paired = points.select("*", F.inline(F.from_json(F.lit(listing), schema)))
+    distances = F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")
+    return computed_once(paired, {"distances": distances}).selectExpr(
+        "*",
+        "array_min(distances) AS distance",
+        "array_position(distances, array_min(distances)) AS cluster",
+    )
 
 
 def _assigner(centres: np.ndarray) -> SQLTransformer:

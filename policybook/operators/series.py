@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions.money import or_zero
-from policybook.operators.frames import sums, union_all
+from policybook.operators.frames import sum_by, sums, union_all
 
 
 def daily_totals(
@@ -36,10 +36,28 @@ def daily_totals(
         anchor = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(first).alias("_day"))
         dated = union_all([dated, anchor])
     busy_days = dated.groupBy(*keys, "_day").agg(*sums(measures))
+    return _with_quiet_days(busy_days, keys, F.lit(first), F.lit(last))
 
+
+def daily_history(
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: Column,
+    measures: Mapping[str, Column],
+    last: date,
+) -> DataFrame:
+    """Like ``daily_totals``, but from each group's own first day, however early that is."""
+    busy_days = sum_by(rows.where(day <= last).withColumn("_day", day), [*keys, "_day"], measures)
+    return _with_quiet_days(busy_days, keys, F.col("_day"), F.lit(last))
+
+
+def _with_quiet_days(
+    busy_days: DataFrame, keys: Sequence[str], first: Column, last: Column
+) -> DataFrame:
+    measures = [name for name in busy_days.columns if name not in (*keys, "_day")]
     in_order = Window.partitionBy(*keys).orderBy("_day")
     covers_from = F.when(F.lag("_day").over(in_order).isNull(), first).otherwise(F.col("_day"))
-    covers_to = F.coalesce(F.date_sub(F.lead("_day").over(in_order), 1), F.lit(last))
+    covers_to = F.coalesce(F.date_sub(F.lead("_day").over(in_order), 1), last)
     is_own_day = F.col("date_day") == F.col("_day")
     return (
         busy_days.withColumns({"_from": covers_from, "_to": covers_to})

@@ -8,13 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from policybook.catalog import JOBS
-from policybook.models import forecast, predictions
+from policybook.models import forecast, predictions, segments
 from policybook.models.evaluation import evaluation_table, load_pipeline
+from policybook.models.glm import Formula
 from policybook.plain_sql import statement
 from policybook.plans.staging import Book
 from policybook.sources.schemas import CLAIMS, CUSTOMERS, POLICIES
 from policybook.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sample_folder, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    records,
+    rows_of,
+    sample_folder,
+    sql_rows,
+    write_source,
+)
 
 # Each job, the statement of its columns that are not learned, and the range of the one that is.
 MODELS = {
@@ -137,6 +146,39 @@ def test_the_forecast_beats_last_year_without_seeing_this_one(spark, sample, war
     assert_same_rows(blind, days[columns].itertuples(index=False))
 
 
+def test_claims_of_long_ago_still_move_the_forecast(spark, sample):
+    claims = Book.from_source(spark, sample).claims
+    whole, without_2019 = (
+        forecast.claim_volumes(rows, 2025).results.agg(F.sum("forecast_claims")).first()[0]
+        for rows in (claims, claims.where("year(claim_date) <> 2019"))
+    )
+    assert 0.001 < abs(without_2019 / whole - 1) < 0.2
+
+
+def test_large_counts_and_overpaid_claims_are_learned_as_they_are(spark, tmp_path):
+    policies = [(n, "Fleet" if n < 20 else "Auto", "2020-01-01") for n in range(40)]
+    claims = [(n, n // 100, "2020-06-01", 100, "Settled", 150) for n in range(2001)]
+    source = write_source(
+        tmp_path,
+        raw_policies=records("policy_id policy_type policy_start_date", *policies),
+        raw_claims=records(
+            "claim_id policy_id claim_date claim_amount claim_status settlement_amount", *claims
+        ),
+    )
+    book = Book.from_source(spark, source)
+    fleet = predictions.claim_frequency(book).results.where("policy_id = 0").first()
+    assert fleet.expected_claims == pytest.approx(100, rel=0.05)
+    payout = predictions.claim_payout(book).results.first()
+    assert payout.expected_payout == pytest.approx(150, rel=0.01)
+
+
+def test_the_rarest_of_many_levels_has_an_effect(spark):
+    formula = Formula("gaussian", "outcome", 0.0, {"code": "string(code)"}, {}, shrinkage=0.1)
+    rows = spark.range(600 * 20 + 10).selectExpr("id div 20 AS code", "int(id >= 12000) AS outcome")
+    effects = dict(rows_of(formula.coefficients(rows, formula.fit(rows))))
+    assert len(effects) == 602 and effects["code=600"] - effects["code=0"] > 0.8
+
+
 def test_the_forecast_finds_a_weekly_pattern(spark):
     monday = date(2021, 12, 27)
     claims = spark.range(157 * 50).select(
@@ -175,3 +217,9 @@ def test_clusters_are_tight_and_their_pipeline_reproduces_them(scale, warehouse)
 def test_six_different_customers_fill_six_clusters(tidy, warehouse):
     assert len(sql_rows(tidy, statement("customer_profiles"))) == 6
     assert sorted(run("customer_clusters", tidy, warehouse).cluster) == list(range(6))
+
+
+def test_clusters_that_have_not_settled_are_reported(awkward, warehouse, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    run("customer_clusters", awkward, warehouse)
+    assert "still moving" in caplog.text

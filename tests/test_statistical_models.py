@@ -163,7 +163,7 @@ def test_relativities_balance(spark, source):
     assert_balanced(JOBS["rating_relativities"](spark, source), source)
 
 
-def test_relativities_balance_when_the_cells_are_too_many_for_memory(spark, tmp_path):
+def test_relativities_balance_when_no_table_is_small_enough_to_broadcast(large, tmp_path):
     cells = [(n, "AB"[n % 2], 20 + 30 * (n // 2 % 2), [None, "VT"][n // 4]) for n in range(8)]
     source = write_source(
         tmp_path,
@@ -177,7 +177,7 @@ def test_relativities_balance_when_the_cells_are_too_many_for_memory(spark, tmp_
             *[(n, "Settled", 99 * n * n) for n in range(8)],
         ),
     )
-    assert_balanced(rating_relativities(open_marts(spark, source), max_cells_in_memory=0), source)
+    assert_balanced(rating_relativities(open_marts(large, source)), source)
 
 
 def test_every_claim_gets_an_anomaly_score_and_ranks_follow_scores(large, source):
