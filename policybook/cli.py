@@ -14,6 +14,7 @@ from policybook.metrics.definitions import (
     METRICS,
     MetricRequestError,
     basic_dimensions,
+    entities,
 )
 from policybook.metrics.slicing import query_metrics
 from policybook.plans.build import BUILD_STEPS
@@ -83,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--first", type=date.fromisoformat, help="first day of the period")
     run.add_argument("--last", type=date.fromisoformat, help="last day of the period")
     run.add_argument("--as-of", type=date.fromisoformat, help="valuation day")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="first day that is retained")
     run.add_argument("--year", type=int, help="year to value or forecast")
     run.add_argument("--every", help="keep a stream running, with a batch every '5 minutes', say")
     run.add_argument("--files-per-batch", type=int, help="most files in one batch of a stream")
@@ -105,7 +107,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict[str, object]:
-    names = ("target", "strict", "steps", "layer", "checked_at", "first", "last", "as_of", "year")
+    dates = ("checked_at", "first", "last", "as_of", "cutoff", "year")
+    names = ("target", "strict", "steps", "layer", *dates)
     options = {name: getattr(args, name) for name in names if getattr(args, name)}
     if args.every or args.files_per_batch:
         options["pace"] = Pace(args.files_per_batch, args.every)
@@ -132,7 +135,7 @@ def _listing(what: str) -> list[str]:
         entries = {name: metric.description for name, metric in METRICS.items()}
     else:
         entries = {
-            name: ", ".join([*basic_dimensions(metric.model), METRIC_TIME])
+            name: ", ".join([*basic_dimensions(metric.model), *entities(metric.model), METRIC_TIME])
             for name, metric in METRICS.items()
         }
     width = max(map(len, entries))
