@@ -106,7 +106,7 @@ def identify_languages(
     and ``score`` its share of the words. Words in a script that no language was learned in join
     their neighbours' span and add nothing to the score.
 
-    A text that is null or has no letter gets ``und`` with score 0, as do all if nothing was learned.
+    A null text or one without letters gets ``und`` and score 0, as all do if nothing was learned.
     Repeated rows and null ids are returned as they came, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -134,20 +134,19 @@ def viterbi(
     # A state is reached either from itself or from the best state, so one bit of history and the
     # best state of each step are enough to trace the path back.
     totals = np.zeros((len(lengths), scores.shape[1]))
-    history = []
-    for step, texts in enumerate(unfinished.tolist()):
-        active = totals[:texts]
+    best, switched = np.empty(len(ids), int), np.empty((len(ids), scores.shape[1]), bool)
+    for step, texts in enumerate(unfinished):
+        words, active = starts[:texts] + step, totals[:texts]
         by_switching = active.max(axis=1, keepdims=True) - switch_penalty
-        history.append((active.argmax(axis=1), active < by_switching))
+        best[words], switched[words] = active.argmax(axis=1), active < by_switching
         np.maximum(active, by_switching, out=active)
-        active += scores[ids[starts[:texts] + step]]
-
-    path, states, numbers = np.empty(len(ids), int), totals.argmax(axis=1), np.arange(len(lengths))
-    for step in reversed(range(len(history))):
-        best, switched = history[step]
-        active = states[: len(best)]
-        path[starts[: len(best)] + step] = active
-        np.copyto(active, best, where=switched[numbers[: len(best)], active])
+        active += scores[ids[words]]
+
+    path, states = np.empty(len(ids), int), totals.argmax(axis=1)
+    for step in reversed(range(len(unfinished))):
+        words, active = starts[: unfinished[step]] + step, states[: unfinished[step]]
+        path[words] = active
+        np.copyto(active, best[words], where=switched[words, active])
     return path
 
 

@@ -33,7 +33,7 @@ def deduplicate_passages(
     """``doc_id``, the cleaned ``text``, ``n_removed_words`` and ``removed_spans`` for each row.
 
     A paragraph, that is a line, of ``min_words`` or more is removed unless it is the first of its
-    component of similar paragraphs; ``removed_paragraphs`` names the one kept in its place. Besides,
+    component of similar paragraphs; ``removed_paragraphs`` names the one kept instead. Besides,
     every run of ``min_words`` words is removed that occurs earlier in the corpus, whatever white
     space lies between them. Earlier means in a document with a lesser id, or in the same one. Spans
     run from character ``start`` up to ``end`` of the original text, counted from 0.
@@ -92,8 +92,9 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     seed_width = width - seeds_per_window + 1
 
     def winnowed(words: Words) -> tuple[np.ndarray, ...]:
-        hashes = words.hashes()
-        seeds, starts = hash_windows(hashes, seed_width), np.flatnonzero(words.following() >= width - 1)
+        """The hashes of words and seeds, the start of each window, and the seed it chooses."""
+        hashes, starts = words.hashes(), np.flatnonzero(words.following() >= width - 1)
+        seeds = hash_windows(hashes, seed_width)
         if not len(starts):
             return hashes, seeds, starts, starts
         least = sliding_window_view(seeds, seeds_per_window).argmin(axis=1)

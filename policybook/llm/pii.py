@@ -8,6 +8,7 @@ and each mention is rewritten with it in the mention's own format.
 
 import hashlib
 import hmac
+import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ MAX_ATTEMPTS = 64
 
 _ENTITY = ["kind", "value"]
 _NUMBERS = ("card", "national_id", "phone")
+_MASCULINE = {feminine: masculine for masculine, feminine in GENDERED_ENDINGS.items()}
 _ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 
 
@@ -135,11 +137,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
         | {"secret": mention.rlike(r"\d"), "given_name": mention.isin(_ALL_GIVEN_NAMES)}
         | {"family_name": F.lit(True)}
     )
-    masculine = {feminine: masculine for masculine, feminine in GENDERED_ENDINGS.items()}
     value = (
         F.when(F.col("kind").isin(*_NUMBERS), F.regexp_replace(mention, rf"^{COUNTRY_CODE}|\D", ""))
         .when(F.col("kind") == "email", F.lower(mention))
-        .when(F.col("kind") == "family_name", _with_ending(F.lower(mention), masculine))
+        .when(F.col("kind") == "family_name", _with_ending(F.lower(mention), _MASCULINE))
         .otherwise(mention)
     )
     names_once = F.when(F.col("position") == 0, F.col("names"))
@@ -160,7 +161,8 @@ def _name_parts(text: Column) -> Column:
 def _mention_pattern(names: Column) -> Column:
     numbers = "|".join(shape for kind, shape in SHAPES.items() if kind != "email")
     shapes = rf"{WORD_START}(?:{SHAPES['email']}|(?=[\d+(])(?:{numbers})|{ASSIGNED_SECRET}"
-    return F.concat(F.concat_ws("|", F.lit(shapes), F.nullif(names, F.lit(""))), F.lit(f"){WORD_END}"))
+    alternatives = F.concat_ws("|", F.lit(shapes), F.nullif(names, F.lit("")))
+    return F.concat(alternatives, F.lit(f"){WORD_END}"))
 
 
 def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
@@ -186,10 +188,10 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     ending = F.regexp_extract(value, f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$", 0)
     family_name = F.concat(F.left(scrambled, F.length(scrambled) - F.length(ending)), ending)
     # Like every value, a surrogate is kept in its masculine form, or collisions would go unseen.
-    masculine = {feminine: masculine for masculine, feminine in GENDERED_ENDINGS.items()}
+    family_name = _with_ending(family_name, _MASCULINE)
     surrogate = (
         F.when(kind == "email", email)
-        .when(kind == "family_name", _with_ending(family_name, masculine))
+        .when(kind == "family_name", family_name)
         .when(kind == "card", _with_checksum_of(value, scrambled))
         .when(kind == "ip_address", _ip_address(value, seed, any_width=growth > 0))
         .otherwise(scrambled)
@@ -198,16 +200,16 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
 
 def _scrambled(value: Column, seed: Column, is_hexadecimal: Column) -> Column:
-    """Each character drawn anew from its own alphabet, in its own case."""
+    """Each character drawn anew from its own alphabet, in its own case. Rare ones turn Latin."""
 
     def drawn(character: Column, position: Column) -> Column:
         lower = F.lower(character)
-        alphabet = F.coalesce(
-            F.when(is_hexadecimal & F.contains(F.lit(HEXADECIMAL_LETTERS), lower), HEXADECIMAL_LETTERS),
-            *[F.when(F.contains(F.lit(letters), lower), letters) for letters in ALPHABETS],
-            F.when(character.rlike(r"\p{Lo}"), "".join(ALPHABETS[1:3])),
-            lower,
+        hexadecimal, *others = (
+            F.when(F.contains(F.lit(letters), lower), letters)
+            for letters in (HEXADECIMAL_LETTERS, *ALPHABETS)
         )
+        latin = F.when(character.rlike(r"\p{L}"), string.ascii_lowercase)
+        alphabet = F.coalesce(F.when(is_hexadecimal, hexadecimal), *others, latin, lower)
         new = F.substring(alphabet, _draw(seed, position, F.length(alphabet)) + 1, 1)
         return F.when(character == lower, new).otherwise(F.upper(new))
 
@@ -218,8 +220,8 @@ def _ip_address(value: Column, seed: Column, any_width: bool) -> Column:
     def drawn(octet: Column, position: Column) -> Column:
         if any_width:
             return _draw(seed, position, F.lit(256))
-        lowest, choices = (F.element_at(F.lit(n), F.length(octet)) for n in ([1, 10, 100], [9, 90, 155]))
-        return lowest + _draw(seed, position, choices)
+        lowest = F.element_at(F.lit([1, 10, 100]), F.length(octet))
+        return lowest + _draw(seed, position, F.least(10 * lowest, F.lit(255)) - lowest)
 
     return F.concat_ws(".", F.transform(F.split(value, r"\."), drawn).cast("array<string>"))
 
@@ -253,7 +255,8 @@ def _in_format_of_mention() -> Column:
     separators = F.split(F.regexp_replace(mention, f"^{COUNTRY_CODE}", ""), r"\d", -1)
     digits = F.zip_with(separators, F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
     is_feminine = F.lower(mention) != F.col("value")
-    family_name = F.when(is_feminine, _with_ending(surrogate, GENDERED_ENDINGS)).otherwise(surrogate)
+    feminine = _with_ending(surrogate, GENDERED_ENDINGS)
+    family_name = F.when(is_feminine, feminine).otherwise(surrogate)
     return (
         F.when(kind.isin(*_NUMBERS), F.concat(country_code, F.array_join(digits, "")))
         .when(kind == "email", in_case_of_mention(surrogate))

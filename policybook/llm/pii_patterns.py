@@ -41,11 +41,13 @@ ALPHABETS = (
     "bcdfghjklmnpqrstvwxyz",
     "àáâäèéêëìíîïòóôöùúûü",
     "çñ",
-    "аеиоуыэюя",
-    "бвгджзклмнпрстфхцчшщ",
+    "аеёиоуыэюя",
+    "бвгджзйклмнпрстфхцчшщ",
+    "ъь",
     "αεηιουω",
-    "άέήίόύώ",
+    "άέήίϊόύϋώ",
     "βγδζθκλμνξπρστφχψ",
+    "νς",
 )
 HEXADECIMAL_LETTERS = "abcdef"
 

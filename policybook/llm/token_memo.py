@@ -34,8 +34,8 @@ _BYTE_KINDS[0xC3:0xE1] = _BYTE_KINDS[0xE4:0xF5] = _NON_ASCII
 class TokenMemo:
     """Encodes texts through ``encode_fragments``, which sees only fragments that are new to it.
 
-    Once what is remembered takes up ``MEMO_BYTES``, the later half is forgotten. Frequent words turn
-    up early, so that half holds the rarer ones.
+    Once what is remembered takes up ``MEMO_BYTES``, the later half is forgotten. Frequent words
+    turn up early, so that half holds the rarer ones.
     """
 
     def __init__(self, encode_fragments: Callable[[Sequence[str]], Sequence[bytes]]):
