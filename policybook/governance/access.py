@@ -50,8 +50,8 @@ def access_report(spark: SparkSession, roles: Sequence[str]) -> DataFrame:
     """How many rows and customers, and what control total, each published view shows."""
 
     def figures(role: str, name: str) -> DataFrame:
-        amount = F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
-        measures = {"rows": F.lit(1), "amount": amount.cast(MONEY)}
+        amount = CONTROL_COLUMNS.get(name, F.lit(None).cast(MONEY))
+        measures = {"rows": F.lit(1), "amount": amount}
         return sum_by(spark.table(view_name(role, name)), ["customer_id"], measures).select(
             F.lit(role).alias("role"),
             F.lit(name).alias("table_name"),

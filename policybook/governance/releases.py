@@ -35,7 +35,9 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     columns, key = old.columns, old.columns[0]
     old_rows, new_rows = map(F.col, _COUNTS)
-    both = old.selectExpr("*", "1 AS old_rows", "0 AS new_rows").union(new.selectExpr("*", "0", "1"))
+    both = old.selectExpr("*", "1 AS old_rows", "0 AS new_rows").union(
+        new.selectExpr("*", "0 AS old_rows", "1 AS new_rows")
+    )
     unequal = both.groupBy(*columns).agg(*sums(_COUNTS)).where(old_rows != new_rows)
     affected = lookup(both, measured(unequal.select(key)), key, "left_semi", null_safe=True)
 

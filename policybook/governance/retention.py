@@ -71,7 +71,8 @@ def retained_records(raw: Mapping[Feed, DataFrame], cutoff: date) -> dict[Feed,
     kept = {f: lookup(raw[f], dormant, "customer_id", "left_anti") for f in (CUSTOMERS, POLICIES)}
     purged_policies = lookup(raw[POLICIES], dormant, "customer_id", "left_semi")
     purged_ids = _ids_only_in(purged_policies, kept[POLICIES], "policy_id")
-    kept |= {f: lookup(raw[f], purged_ids, "policy_id", "left_anti") for f in (CLAIMS, TRANSACTIONS)}
+    for feed in (CLAIMS, TRANSACTIONS):
+        kept[feed] = lookup(raw[feed], purged_ids, "policy_id", "left_anti")
     return {feed: rows.select(*raw[feed].columns) for feed, rows in kept.items()}
 
 

@@ -1,7 +1,6 @@
 """A Spark session for running the jobs on their own.
 
-The library itself never creates a session or changes its settings; every function works with the
-one it is given.
+The library itself never creates a session; every function works with the one it is given.
 """
 
 from collections.abc import Mapping

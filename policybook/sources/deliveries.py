@@ -89,7 +89,8 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def _file_and_feed(path: Column) -> list[Column]:
     # Spark spells a path without a host now with one slash, now with three.
-    return [F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("file_id"), _feed_of(path).alias("feed")]
+    file_id = F.regexp_replace(path, r"^(\w+):///", "$1:/")
+    return [file_id.alias("file_id"), _feed_of(path).alias("feed")]
 
 
 def _feed_of(path: Column) -> Column:

@@ -22,14 +22,14 @@ _scope: ContextVar[NewFolder | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    A single-machine session may leave it unset and gets a temporary folder.
+    A single-machine session may leave it unset and gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
-        return _single_machine_folder()
+        return _single_machine_folder().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
@@ -73,5 +73,5 @@ def side_by_side(
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="policybook-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="policybook-", ignore_cleanup_errors=True)

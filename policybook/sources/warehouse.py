@@ -184,7 +184,8 @@ class Warehouse:
         latest = self._listing(self.version())
         if version is not None and version < latest.get("oldest_version", 0):
             raise LookupError(f"version {version} of {self.root} has been forgotten")
-        return Snapshot(self.spark, self.root, latest if version is None else self._listing(version))
+        listing = latest if version is None else self._listing(version)
+        return Snapshot(self.spark, self.root, listing)
 
     def read(self, name: str) -> DataFrame:
         """The latest published state of a table."""
