@@ -31,6 +31,9 @@ def shared_hashes(
     ``entries_of`` turns a slice of ``rows``, which have a ``text``, into integer arrays: the hashes
     and then the ``owner`` columns. ``expected_entries`` sizes the shards. An entry may be returned
     more than once. It is returned with ``later`` true if and only if a lesser owner has its hash.
+
+    ``rows`` must come from a scan or a sort, so that a lost task cuts the same slices when it is
+    run again.
     """
     names = ["hash", *owner]
     shards = math.ceil(expected_entries / ENTRIES_PER_SHARD)

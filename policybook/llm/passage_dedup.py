@@ -120,7 +120,8 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     repeats = shared_hashes(texts, fingerprints, _PLACE, 2 * most_words // seeds_per_window)
     repeats = stored(by_document(repeats, "seeds"))
     most_windows = (repeats.agg(F.sum(F.size("seeds"))).first()[0] or 0) * seeds_per_window
-    places = shared_hashes(texts.join(repeats, DOCUMENT), windows, _PLACE, most_windows)
+    suspects = texts.join(repeats, DOCUMENT).sortWithinPartitions(*DOCUMENT)
+    places = shared_hashes(suspects, windows, _PLACE, most_windows)
     return by_document(places.where("later"), "windows")
 
 

@@ -56,16 +56,20 @@ def test_similar_paragraphs_and_embedded_passages_go(large):
 
 
 def test_a_removal_keeps_the_layout_and_names_the_paragraph_kept(spark):
-    passage = prose(1, 90)
+    passage, (one, two, three) = prose(1, 90), (prose(seed, 30) for seed in (2, 3, 4))
     texts = [
         f"title\n{passage}",
         f"before\n{edited(passage, 0)}\nafter",
-        f"one {passage}\n\ntwo {passage} three {passage}",
+        f"{one} {passage}\n\n{two} {passage} {three} {passage}",
     ]
     cleaned = deduplicate_passages(corpus(spark, enumerate(texts)))
     assert_same_rows(
         cleaned.select("doc_id", "text", "removed_paragraphs"),
-        [(0, texts[0], []), (1, "before\nafter", [(1, 0, 1)]), (2, "one\n\ntwo three", [])],
+        [
+            (0, texts[0], []),
+            (1, "before\nafter", [(1, 0, 1)]),
+            (2, f"{one}\n\n{two} {three}", []),
+        ],
     )
 
 
