@@ -12,8 +12,8 @@ DOCUMENT = ["doc_id", "variant"]
 
 
 def text_column() -> Column:
-    """The ``text``, with any malformed UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    """The ``text`` as a string, even if the table holds nothing but nulls there."""
+    return F.col("text").cast("string").alias("text")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -41,12 +41,12 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
 
 
 def row_text() -> Column:
-    """The text of the struct ``row``, as the operators saw it."""
-    return F.make_valid_utf8(F.col("row.text").cast("string"))
+    """The text of the struct ``row``."""
+    return F.col("row.text").cast("string")
 
 
 def with_text(joined: DataFrame, text: Column) -> DataFrame:
-    """The columns of the struct ``row`` with a new text, and its length if they have ``n_chars``."""
+    """The columns of the struct ``row`` with a new text, and its length in any ``n_chars``."""
     row = F.col("row").withField("text", text)
     if "n_chars" in joined.schema["row"].dataType.names:
         length = F.length(text).cast(joined.schema["row"].dataType["n_chars"].dataType)

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policybook.llm.documents import (
@@ -17,7 +17,6 @@ from policybook.llm.tasks import stored
 from policybook.operators.frames import computed_once
 
 SIMILAR_LINES = Similarity(CharacterShingles(5), threshold=0.8, recall=0.99)
-_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def deduplicate_lines(docs: DataFrame, rule: Similarity = SIMILAR_LINES) -> DataFrame:
@@ -45,7 +44,7 @@ def drop_duplicate_lines(docs: DataFrame, rule: Similarity = SIMILAR_LINES) -> D
 
     A document goes if it lost lines and has none left but blank ones.
     """
-    emptied = (F.size("removed_lines") > 0) & (F.btrim("text", F.lit(_WHITE_SPACE)) == "")
+    emptied = (F.size("removed_lines") > 0) & ~_has_content(F.col("text"))
     return with_text(_cleaned(docs, rule).where(~emptied), F.col("text"))
 
 
@@ -53,8 +52,7 @@ def _cleaned(docs: DataFrame, rule: Similarity) -> DataFrame:
     lines = (
         identified(docs)
         .select(*DOCUMENT, F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
-        .withColumn("text", F.btrim("text", F.lit(_WHITE_SPACE)))
-        .where(F.col("text") != "")
+        .where(_has_content(F.col("text")))
     )
     removal = F.struct(
         "line", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.line").alias("kept_line")
@@ -73,3 +71,8 @@ def _cleaned(docs: DataFrame, rule: Similarity) -> DataFrame:
     rejoined = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n")
     joined = computed_once(joined, {"text": F.when(untouched, row_text()).otherwise(rejoined)})
     return joined.withColumn("removed_lines", F.coalesce("removed_lines", F.array()))
+
+
+def _has_content(text: Column) -> Column:
+    # The first character nearly always settles it, and spares decoding the text for the pattern.
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")

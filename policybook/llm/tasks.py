@@ -46,7 +46,7 @@ def map_partitions(
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to slices of ``rows`` that hold a few megabytes of ``text`` each.
+    """Apply ``function`` to slices of ``rows`` that hold a few megabytes of text each.
 
     Texts are never cut: a longer one is a slice of its own.
     """
@@ -70,12 +70,12 @@ def map_groups(
 def text_function(
     spark: SparkSession, function: Callable[..., object], result_type: str
 ) -> Callable[..., Column]:
-    """A column function of a text and any further columns, applied to slices like ``map_texts``."""
+    """A column function of texts and other columns, applied to slices like ``map_texts``."""
     _supply_package(spark)
     schema = _arrow_schema(f"result {result_type}")
 
     def run(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
+        batch = pa.record_batch(list(columns), list(map(str, range(len(columns)))))
         parts = [function(*part.columns) for part in text_slices([batch])]
         return pa.concat_arrays([_as_batch({"result": part}, schema)[0] for part in parts])
 
@@ -83,9 +83,16 @@ def text_function(
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most ``SLICE_BYTES`` of ``text``, or of one row."""
+    """The same rows in slices of at most ``SLICE_BYTES`` of strings, or of one row.
+
+    Malformed UTF-8, which Spark lets through, is replaced by U+FFFD.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
+        sizes = np.full(len(batch), _ROW_OVERHEAD_BYTES)
+        for position, field in enumerate(batch.schema):
+            if field.type in (pa.string(), pa.large_string()):
+                sizes += pc.binary_length(batch[position]).fill_null(0).to_numpy()
+                batch = batch.set_column(position, field, _well_formed(batch[position]))
         for first, last in blocks_of(offsets_of(sizes), SLICE_BYTES):
             yield batch.slice(first, last - first)
 
@@ -110,6 +117,16 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def _well_formed(strings: pa.Array) -> pa.Array:
+    try:
+        strings.validate(full=True)
+    except pa.ArrowInvalid:
+        values = strings.cast(pa.large_binary()).to_pylist()
+        mended = [None if value is None else value.decode(errors="replace") for value in values]
+        return pa.array(mended, strings.type)
+    return strings
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
