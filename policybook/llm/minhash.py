@@ -1,46 +1,47 @@
 """Shingles, MinHash signatures, and the choice of bands for a target recall (Broder, 1997)."""
 
 import math
-from collections.abc import Hashable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-
-from policybook.llm.arrays import blocks_of, code_points_of, hash_windows, offsets_of
+import pyarrow.compute as pc
+
+from policybook.llm.arrays import (
+    blocks_of,
+    code_points_of,
+    hash_windows,
+    offsets_of,
+    owners_of,
+    run_starts,
+)
 from policybook.llm.words import split_at_spaces
 
 # So many shingles are hashed again and again at a time, which keeps them in the processor's cache.
 _CACHED_SHINGLES = 1 << 16
+_COLUMNS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class WordShingles:
-    """Every ``width`` consecutive words, split at ASCII white space. Fewer words are one shingle."""
+    """Every ``width`` consecutive words, split at ASCII white space. Fewer are one shingle."""
 
     width: int = 5
 
-    def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def units(self, texts: pa.Array, hashed: bool) -> tuple[np.ndarray, np.ndarray]:
         words = split_at_spaces(texts)
-        return words.hashes(), words.offsets
-
-    def exact(self, text: str) -> set[Hashable]:
-        words = text.encode().split()
-        return set(zip(*(words[shift:] for shift in range(self.width)))) or {tuple(words)}
+        return words.hashes() if hashed else words.ids + 1, words.offsets
 
 
 @dataclass(frozen=True)
 class CharacterShingles:
-    """Every ``width`` consecutive characters. A shorter text is one shingle."""
+    """Every ``width`` consecutive characters of the trimmed text. Fewer are one shingle."""
 
     width: int = 5
 
-    def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return code_points_of(texts)
-
-    def exact(self, text: str) -> set[Hashable]:
-        width = self.width
-        return {text[start : start + width] for start in range(len(text) - width + 1)} or {text}
+    def units(self, texts: pa.Array, hashed: bool) -> tuple[np.ndarray, np.ndarray]:
+        points, offsets = code_points_of(pc.ascii_trim_whitespace(texts))
+        return points + 1, offsets
 
 
 @dataclass(frozen=True)
@@ -72,16 +73,34 @@ class Similarity:
     def bands(self) -> int:
         return self._bands_needed(self.rows)
 
-    def jaccard(self, text: str, other: str) -> float:
-        own, others = self.shingles.exact(text), self.shingles.exact(other)
-        shared = len(own & others)
-        return shared / (len(own) + len(others) - shared)
+    def jaccard(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
+        """The exact Jaccard index of each text with the other at the same position."""
+        side_by_side = np.arange(2 * len(texts)).reshape(2, -1).T.ravel()
+        shingle, text = self._shingle_sets(pa.concat_arrays([texts, others]).take(side_by_side))
+        pair = text >> 1
+        shared = np.bincount(pair[~run_starts(shingle, pair)], minlength=len(texts))
+        return shared / (np.bincount(pair) - shared)
+
+    def jaccard_matrix(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The exact Jaccard index of the texts numbered ``left`` with those numbered ``right``."""
+        shingle, text = self._shingle_sets(texts)
+        sizes, is_new = np.bincount(text), run_starts(shingle)
+        is_shared = ~(is_new & np.roll(is_new, -1))
+        text, column = text[is_shared], np.cumsum(is_new[is_shared]) - 1
+
+        shared = np.zeros((len(left), len(right)))
+        for first in range(0, column.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
+            start, end = np.searchsorted(column, [first, first + _COLUMNS_AT_ONCE])
+            incidence = np.zeros((len(texts), column[end - 1] - first + 1), np.float32)
+            incidence[text[start:end], column[start:end] - first] = 1
+            shared += incidence[left] @ incidence[right].T
+        return shared / np.maximum(sizes[left, None] + sizes[right] - shared, 1)
 
     def band_hashes(self, texts: pa.Array) -> np.ndarray:
         """For each text, a row with a 64-bit hash of each band of its signature."""
         rows, bands = self.rows, self.bands
         multipliers = np.random.default_rng(0).integers(2**32, size=rows * bands, dtype=np.uint32)
-        units, offsets = self.shingles.units(texts)
+        units, offsets = self._padded_units(texts, hashed=True)
         signatures = np.empty((rows * bands, len(texts)), np.uint32)
         for first, last in blocks_of(offsets, _CACHED_SHINGLES):
             some = units[offsets[first] : offsets[last]]
@@ -101,14 +120,39 @@ class Similarity:
             return 1
         return math.ceil(math.log1p(-self.recall) / math.log1p(-band_agrees))
 
+    def _padded_units(self, texts: pa.Array, hashed: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' words or characters as non-zero numbers, with zeros to fill one shingle."""
+        units, offsets = self.shingles.units(texts, hashed)
+        missing = np.maximum(self.shingles.width - np.diff(offsets), 0)
+        if missing.any():
+            units = np.insert(units, np.repeat(offsets[1:], missing), 0)
+        return units, offsets + offsets_of(missing)
+
     def _hash_shingles(self, units: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """A 32-bit hash of every shingle, and where each text's shingles start."""
         width = self.shingles.width
-        missing = np.maximum(width - np.diff(offsets), 0)
-        if missing.any():
-            units = np.insert(units, np.repeat(offsets[1:], missing), 0)
-            offsets = offsets + offsets_of(missing)
         hashes = (hash_windows(units, width) >> np.uint64(32)).astype(np.uint32)
         # Windows that run into the next text repeat their own text's first shingle instead.
         hashes[offsets[1:-1, None] - np.arange(1, width)] = hashes[offsets[:-2], None]
         return hashes, offsets[:-1]
+
+    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct ``(shingle, text)``, sorted. Shingles are numbered rather than hashed."""
+        (units, offsets), width = self._padded_units(texts, hashed=False), self.shingles.width
+        count, alphabet = len(units) - width + 1, int(units.max()) + 1
+        text = owners_of(offsets)[:count]
+        digits = [(units[shift : shift + count], alphabet) for shift in range(width)]
+        text_bits = len(texts).bit_length()
+
+        codes, span = np.zeros(count, np.int64), 1
+        for digit, base in [*digits, (text, 1 << text_bits)]:
+            if span * base >= 2**63:
+                distinct, codes = np.unique(codes, return_inverse=True)
+                span = len(distinct)
+            codes *= base
+            codes += digit
+            span *= base
+        codes[offsets[1:-1, None] - np.arange(1, width)] = codes[offsets[:-2], None]
+        codes.sort()
+        codes = codes[run_starts(codes)]
+        return codes >> text_bits, codes & ((1 << text_bits) - 1)

@@ -18,10 +18,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policybook.llm.arrays import offsets_of, owners_of
 from policybook.llm.collisions import shared_hashes
 from policybook.llm.minhash import Similarity
 from policybook.llm.tasks import Columns, map_partitions, stored, text_function
@@ -30,7 +30,6 @@ from policybook.operators.joins import lookup
 
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 512
-_SHINGLES_AT_ONCE = 4096
 
 
 def similarity_classes(items: DataFrame, rule: Similarity, count_links: bool = False) -> DataFrame:
@@ -99,9 +98,11 @@ def _form_cells(candidates: DataFrame, rule: Similarity, count_links: bool) -> D
     # the pivot are all linked to each other. For classes alone, a link to the pivot is enough.
     closeness = (1 + rule.threshold) / 2 if count_links else rule.threshold
 
-    def is_far(texts: pa.Array, pivots: pa.Array) -> list[bool]:
-        pairs = ((text.as_py(), pivot.as_py()) for text, pivot in zip(texts, pivots))
-        return [text != pivot and rule.jaccard(text, pivot) < closeness for text, pivot in pairs]
+    def is_far(texts: pa.Array, pivots: pa.Array) -> np.ndarray:
+        far = pc.not_equal(texts, pivots).to_numpy(zero_copy_only=False)
+        if far.any():
+            far[far.copy()] = rule.jaccard(texts.filter(far), pivots.filter(far)) < closeness
+        return far
 
     # The text with the most copies is the likeliest to be the one that the others were made from.
     most_copied = F.max(F.struct("copies", "digest", "text"))
@@ -119,13 +120,13 @@ def _form_cells(candidates: DataFrame, rule: Similarity, count_links: bool) -> D
 
 def _verify_visits(cells: DataFrame, rule: Similarity) -> DataFrame:
     """For texts that found links: ``digest``, a ``root`` linked to it, and a count of ``links``."""
-    # Of two cells that share a bucket, the greater one's texts visit the lesser. A rim visits itself.
+    # Of two cells in a bucket, the greater one's texts visit the lesser. A rim also visits itself.
     buckets = cells.select("digest", "cell", "load", F.explode("buckets").alias("bucket"))
-    hosts = buckets.select("bucket", F.col("cell").alias("host")).distinct()
-    own = F.col("host") == F.col("cell")
+    hosts = buckets.groupBy("bucket", F.col("cell").alias("host")).count()
+    has_company = (F.col("host") == F.col("cell")) & (F.col("count") > 1)
     visits = stored(
         lookup(buckets, hosts, "bucket", "inner")
-        .where((F.col("host") < F.col("cell")) | (own & F.col("cell.rim")))
+        .where((F.col("host") < F.col("cell")) | (has_company & F.col("cell.rim")))
         .select("digest", "host", "load")
         .distinct()
     )
@@ -133,7 +134,7 @@ def _verify_visits(cells: DataFrame, rule: Similarity) -> DataFrame:
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("host").agg(F.ceil(F.sum("load")).cast("int").alias(name))
 
-    residents = cells.select("digest", "text", "copies", "load", "cell", F.col("cell").alias("host"))
+    residents = cells.withColumn("host", F.col("cell"))
     grids = stored(parts(residents, "blocks").join(parts(visits, "shifts"), "host"))
     visitors = lookup(visits, grids, "host", "inner").join(cells.drop("load"), "digest")
     seats = _seats(lookup(residents, grids, "host", "inner"), resident=True).union(
@@ -160,56 +161,36 @@ def _seats(texts: DataFrame, resident: bool) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     at_home = (F.col("host") == F.col("cell")).alias("at_home")
+    seat = F.struct("digest", "text", "copies", at_home, F.lit(resident).alias("resident"))
     return texts.select(
         "host",
         (one if resident else every)("blocks").alias("block"),
         (every if resident else one)("shifts").alias("shift"),
-        F.struct("digest", "text", "copies", at_home, F.lit(resident).alias("resident")).alias("seat"),
+        seat.alias("seat"),
     )
 
 
 def _verify_tile(seats: pa.StructArray, rule: Similarity) -> Iterator[tuple[bytes, bytes, int]]:
-    digests, texts, copies, at_home, resident = (field.to_pylist() for field in seats.flatten())
-    seat_of = {digest: seat for seat, digest in enumerate(digests)}
-    if len(seat_of) < 2 or all(resident) or not any(resident):
-        return
-    names = sorted(seat_of)
-    numbers = {digest: number for number, digest in enumerate(names)}
-    number, resident = np.array([numbers[digest] for digest in digests]), np.array(resident)
+    digests = seats.field("digest").to_numpy(zero_copy_only=False)
+    at_home, resident = (np.array(seats.field(name)) for name in ("at_home", "resident"))
+    names, seat, number = np.unique(digests, return_index=True, return_inverse=True)
     visitors, residents = number[~resident], number[resident]
+    if len(names) < 2:
+        return
 
-    shingles = (rule.shingles.exact(texts[seat_of[digest]]) for digest in names)
-    linked = _jaccard_matrix(shingles, visitors, residents) >= rule.threshold
+    similarities = rule.jaccard_matrix(seats.field("text").take(seat), visitors, residents)
     # Two texts of one rim visit each other, and only one of those meetings may count.
-    linked &= ~np.array(at_home)[~resident, None] | (visitors[:, None] < residents)
-    left, right = np.nonzero(linked)
+    counts = ~at_home[~resident, None] | (visitors[:, None] < residents)
+    left, right = np.nonzero(counts & (similarities >= rule.threshold))
     left, right = visitors[left], residents[right]
 
-    weight = np.array([copies[seat_of[digest]] for digest in names])
-    links = np.bincount(left, weight[right], len(names)) + np.bincount(right, weight[left], len(names))
+    copies = seats.field("copies").to_numpy()[seat]
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)])
     roots = local_roots(len(names), left, right)
     for text in np.flatnonzero(links):
         yield names[text], names[roots[text]], int(links[text])
 
 
-def _jaccard_matrix(sets: Iterator[set], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact Jaccard index of the sets numbered ``left`` with those numbered ``right``."""
-    numbers: dict = {}
-    members = [np.array([numbers.setdefault(item, len(numbers)) for item in s]) for s in sets]
-    sizes = np.array(list(map(len, members)))
-    owner, item = owners_of(offsets_of(sizes)), np.concatenate(members)
-    is_shared = np.bincount(item) > 1
-    owner, column = owner[is_shared[item]], (np.cumsum(is_shared) - 1)[item[is_shared[item]]]
-
-    shared, columns = np.zeros((len(left), len(right))), int(is_shared.sum())
-    for first in range(0, columns, _SHINGLES_AT_ONCE):
-        incidence = np.zeros((len(sizes), min(_SHINGLES_AT_ONCE, columns - first)), np.float32)
-        within = (column >= first) & (column < first + _SHINGLES_AT_ONCE)
-        incidence[owner[within], column[within] - first] = 1
-        shared += incidence[left] @ incidence[right].T
-    return shared / (sizes[left, None] + sizes[right] - shared)
-
-
 def _link_counts(cells: DataFrame, verified: DataFrame) -> DataFrame:
     """Each candidate's links: to its own copies, within its core, and those found on visits."""
     cores = cells.where(~F.col("cell.rim")).groupBy("cell").agg(F.sum("copies").alias("in_core"))
