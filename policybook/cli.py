@@ -1,4 +1,4 @@
-"""The command line: run a job, ask for metrics, compact a warehouse, or list what is available."""
+"""The command line: run a job, ask for metrics, compact or compare warehouses, or list names."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from policybook.catalog import JOBS
+from policybook.governance.releases import compare_builds
 from policybook.metrics.definitions import (
     METRIC_TIME,
     METRICS,
@@ -32,7 +33,7 @@ EXIT_BAD_DATA = 1
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns 0 on success and 1 if strict checking found bad data. Misuse exits with 2."""
+    """Returns 0 on success and 1 for bad data or for builds that differ. Misuse exits with 2."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -46,6 +47,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "compact":
         Warehouse(spark, args.target).compact()
         return 0
+    if args.command == "diff":
+        report = Warehouse(spark, args.target)
+        return int(compare_builds(spark, args.published, args.candidate, report))
     try:
         if args.command == "run":
             result = JOBS[args.job](spark, args.source, **options)
@@ -101,6 +105,12 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--target", required=True, help="warehouse folder")
     compact.add_argument("--master", help="Spark master; by default spark-submit's")
 
+    diff = commands.add_parser("diff", help="compare the marts of two warehouses")
+    diff.add_argument("published", help="warehouse in use")
+    diff.add_argument("candidate", help="warehouse that would replace it")
+    diff.add_argument("--target", required=True, help="warehouse to write the differences to")
+    diff.add_argument("--master", help="Spark master; by default spark-submit's")
+
     listing = commands.add_parser("list", help="list jobs, metrics or dimensions")
     listing.add_argument("what", choices=["jobs", "metrics", "dimensions"])
     return parser

@@ -28,6 +28,13 @@ def test_failed_checks_give_exit_status_1(spark, tidy, awkward, tmp_path):
     assert main([*command, "--source", awkward]) == 1
 
 
+def test_builds_that_differ_give_exit_status_1(spark, tidy, empty, tmp_path):
+    published, candidate = str(tmp_path / "published"), str(tmp_path / "candidate")
+    JOBS["marts_build"](spark, tidy, published)
+    JOBS["marts_build"](spark, empty, candidate)
+    assert main(["diff", published, candidate, "--target", str(tmp_path / "report")]) == 1
+
+
 @pytest.mark.parametrize(
     "command", ["run customer_360 --strict", "metrics loss_ratio --group-by claim__claim_status"]
 )
