@@ -101,7 +101,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _masked(docs: DataFrame, key: str | None) -> DataFrame:
     """Each input ``row`` with its masked ``text`` and the ``replacements`` made in it."""
-    mentions = stored(_mentions(docs))
+    # Most documents hold nothing personal. They go from the scan to the result without a shuffle.
+    is_personal = _has_mention(text_column())
+    personal = stored(docs.where(is_personal).select(F.struct("*").alias("row")))
+    mentions = stored(_mentions(personal.select(row_text().alias("text"))))
     entities = stored(mentions.select(*_ENTITY).distinct())
     surrogates = assign_surrogates(entities, _corpus_key(entities) if key is None else key)
     replacement = F.struct("position", "kind", _in_format_of_mention().alias("text"))
@@ -115,16 +118,24 @@ def _masked(docs: DataFrame, key: str | None) -> DataFrame:
     )
 
     # Both sides are plain scans, so adaptive execution can split the copies of a frequent text.
-    rows = docs.select(F.struct("*").alias("row"), _digest(text_column()).alias("digest"))
+    rows = personal.withColumn("digest", _digest(row_text()))
     gaps = F.split(row_text(), _mention_pattern(F.col("names")), -1)
     pieces = F.zip_with(gaps, "replacements.text", lambda gap, new: F.concat_ws("", gap, new))
     masked = F.when(F.col("replacements").isNull(), row_text()).otherwise(F.array_join(pieces, ""))
-    return computed_once(rows.join(plans, "digest", "left"), {"text": masked})
+    untouched = docs.where(~is_personal).select(F.struct("*").alias("row"), text_column())
+    rewritten = computed_once(rows.join(plans, "digest", "left"), {"text": masked})
+    return union_all([rewritten, untouched])
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _has_mention(text: Column) -> Column:
+    # Every shape holds a digit or an at sign, which is much faster to look for.
+    has_shape = text.rlike("[0-9@]") & F.regexp_like(text, _mention_pattern(F.lit("")))
+    return text.isNotNull() & (has_shape | text.rlike(_name_pattern()))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
     """Every ``mention`` with its text's ``digest``, its ``position`` there, and its entity."""
-    texts = computed_once(docs.select(text_column()), {"names": _name_parts(F.col("text"))})
+    texts = computed_once(texts, {"names": _name_parts(F.col("text"))})
     found = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
     texts = computed_once(texts, {"found": found}).where(F.size("found") > 0)
     mentions = texts.select(_digest(F.col("text")).alias("digest"), "names", "found").select(
@@ -147,13 +158,16 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return mentions.withColumn("kind", kind).withColumns({"value": value, "names": names_once})
 
 
-def _name_parts(text: Column) -> Column:
-    """The given and family names of everyone that the text names in full, joined by ``|``."""
+def _name_pattern() -> str:
     given, titles = "|".join(_ALL_GIVEN_NAMES), "|".join(TITLES.split())
     introduction = rf"(?:(?:{titles})\.? ){{1,3}}+|(?=(?:{given}) )"
     name = rf"(?:(?:{given}) ){{0,3}}(?:\p{{Lu}}\. )?{CAPITALISED}(?:-{CAPITALISED})?"
-    pattern = rf"(?=\p{{Lu}}){WORD_START}(?:{introduction})({name})"
-    names = F.regexp_extract_all(text, F.lit(pattern), 1)
+    return rf"(?=\p{{Lu}}\p{{Ll}}){WORD_START}(?:{introduction})({name})"
+
+
+def _name_parts(text: Column) -> Column:
+    """The given and family names of everyone that the text names in full, joined by ``|``."""
+    names = F.regexp_extract_all(text, F.lit(_name_pattern()), 1)
     parts = F.regexp_extract_all(F.array_join(names, " "), F.lit(CAPITALISED), 0)
     return F.array_join(F.array_distinct(parts), "|")
 
