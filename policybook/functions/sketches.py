@@ -21,7 +21,7 @@ def distinct_in_sketches(sketches: str) -> Column:
 
 
 def checksum(columns: Sequence[str], where: Column) -> Column:
-    """Aggregates rows into a text that changes with any of their values, but not with their order."""
+    """Aggregates rows into a text that changes with their values but not with their order."""
     # Spark's hashes skip nulls, so each value is preceded by whether it is one.
     row = F.xxhash64(*[part for name in columns for part in (F.isnull(name), name)])
     total = F.sum(F.when(where, row.cast("decimal(19,0)")))

@@ -71,9 +71,8 @@ class TrackedTable:
         key, update_id = f"{self.name} log", F.col("update_id")
         last_id, content = stored.progress.get(key, (None, None))
         was_seen = F.lit(False) if last_id is None else update_id <= last_id
-        seen_content, *position = log.agg(
-            checksum(["update_id"], was_seen), F.max(update_id), checksum(["update_id"], F.lit(True))
-        ).first()
+        of_seen, of_all = (checksum(["update_id"], rows) for rows in (was_seen, F.lit(True)))
+        seen_content, *position = log.agg(of_seen, F.max(update_id), of_all).first()
         if position == [last_id, content]:
             return None
         return Backlog(log.where(~was_seen) if seen_content == content else log, {key: position})

@@ -113,7 +113,7 @@ def premium_bridge(
 
     Premium is gained when a policy comes into force in the line, lost when it leaves, and repriced
     when it stays at another amount. Opening plus gained plus repriced minus lost is closing. Every
-    month in which the log has any change is listed, unless ``first`` or ``last`` narrows the period.
+    month with any change in the log is listed, unless ``first`` or ``last`` narrows the period.
     """
     # The calendar bounds the number of months.
     logged = policy_updates.select(F.date_format("changed_at", "yyyy-MM-01")).distinct().collect()
@@ -144,7 +144,8 @@ def premium_bridge(
     def this_month(kind: str) -> Column:
         return total_or_zero(F.when(~is_earlier & (F.col("kind") == kind), amount))
 
-    later = F.filter(months, lambda month: month.between(F.greatest("month", first_month), last_month))
+    since = F.greatest("month", first_month)
+    later = F.filter(months, lambda month: month.between(since, last_month))
     return (
         movements.withColumn("month_end", F.explode(F.transform(later, F.last_day)))
         .groupBy("month_end", "policy_type")

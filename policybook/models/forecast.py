@@ -49,7 +49,8 @@ def claim_volumes(claims: DataFrame, year: int) -> Fit:
     trend = level + slope * (years + F.dayofyear("date_day") / 366 - 0.5)
 
     def adjusted_for(season: Column) -> Column:
-        same_season, forecast = Window.partitionBy("claim_category", season), F.col("forecast_claims")
+        same_season = Window.partitionBy("claim_category", season)
+        forecast = F.col("forecast_claims")
         seen = weighted_sum(actual, same_season) + CREDIBLE_CLAIMS
         return forecast * seen / (weighted_sum(forecast, same_season) + CREDIBLE_CLAIMS)
 

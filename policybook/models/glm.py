@@ -73,8 +73,8 @@ class Formula:
         cells = materialize(union_all([cells, prior]).fillna(0.0))
 
         evidence = F.expr("rows * label" if self.family == "poisson" else "rows")
-        used = cells.withColumn("bucket", F.explode("buckets")).groupBy("bucket").agg(F.sum(evidence))
-        used = dict(sorted(used.collect()))
+        used = cells.withColumn("bucket", F.explode("buckets")).groupBy("bucket")
+        used = dict(sorted(used.agg(F.sum(evidence)).collect()))
         all_evidence = max(sum(used.values()) / (len(self.categories) * HASHES_PER_LEVEL), 1.0)
         vectorizers = [
             CountVectorizerModel.from_vocabulary(list(used), "buckets", "flags"),

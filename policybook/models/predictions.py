@@ -55,7 +55,7 @@ FREQUENCY = Formula(
     shrinkage=12,
 )
 
-# A log link keeps the share positive, and lets it exceed 1 where claims are paid beyond their amount.
+# A log link keeps the share positive, and lets it exceed 1 where claims are overpaid.
 PAYOUT_SHARE = Formula(
     family="poisson",
     label="double(actual_payout) / claim_amount",

@@ -43,7 +43,7 @@ def rating_relativities(marts: Marts) -> DataFrame:
             F.greatest(F.sum("total_settlement_paid"), F.lit(0)).cast(MONEY_TOTAL).alias("paid"),
         )
     )
-    rated = cells.selectExpr("*", *[f"1D AS {p}{f}" for p in ("", "last_") for f in FACTORS.values()])
+    rated = cells.withColumns({n: F.lit(1.0) for f in FACTORS.values() for n in (f, f"last_{f}")})
     for _ in range(MAX_SWEEPS):
         swept = materialize(_swept(rated, cells))
         near, far, is_off = _best_leap(swept) or (0.0, 0.0, False)

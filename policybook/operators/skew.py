@@ -109,7 +109,7 @@ def find_hot_groups(
 
 def other_ids(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The first id column that is not among the keys, as a list of one or none."""
-    return [name for name, data_type in rows.dtypes if data_type == "bigint" and name not in keys][:1]
+    return [name for name, kind in rows.dtypes if kind == "bigint" and name not in keys][:1]
 
 
 def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotGroups | None:
@@ -130,7 +130,7 @@ def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotGro
         F.hash(F.lit(0), *ids).alias("id"),
     )
     in_order = F.sort_array(F.collect_set("position"))
-    copies = F.size(F.collect_list("id")) - F.size(F.array_remove(F.collect_list("id"), F.mode("id")))
+    copies = F.count("*") - F.size(F.array_remove(F.collect_list("id"), F.mode("id")))
     hot = sorted(
         sample.groupBy("position.fingerprint")
         .agg(

@@ -15,11 +15,10 @@ from policybook.functions.money import MONEY, or_zero, total
 from policybook.operators.frames import union_all
 from policybook.plans.extract import load_feeds, quarantine_unreadable
 from policybook.plans.marts import MART_COLUMNS, DerivedMarts
-from policybook.plans.staging import Book, readable_records, stage, typed_records
+from policybook.plans.staging import Book, parse_once, readable_records, stage
 from policybook.quality.runner import CHECK_RESULTS, CHECKED_TABLES, require_passing, run_checks
 from policybook.quality.suite import declared_checks, layer_of
 from policybook.sources.schemas import FEEDS, RAW_TABLES, Feed
-from policybook.sources.scratch import materialize, side_by_side
 from policybook.sources.warehouse import Snapshot, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,13 +50,13 @@ def build_from_csv(
         logger.info("loading %s into %s", folder, warehouse.root)
         with warehouse.transaction() as changes:
             load_feeds(changes, folder)
-            typed = _parse_once(changes)
+            typed = parse_once(warehouse.spark, lambda feed: changes.read(feed.raw_table))
             quarantine_unreadable(changes, typed, strict)
 
     loaded = warehouse.snapshot()
     raw = {name: loaded.read(name) for name in RAW_TABLES}
     Book.from_staged({feed: stage(raw[feed.raw_table], feed) for feed in FEEDS}).publish_views()
-    typed = typed or _parse_once(loaded)
+    typed = typed or parse_once(warehouse.spark, lambda feed: raw[feed.raw_table])
     book = Book.from_staged({feed: readable_records(typed[feed], feed) for feed in FEEDS})
     tables = raw | {feed.staging_view: book[feed] for feed in FEEDS}
 
@@ -106,13 +105,6 @@ def control_totals(stored: Snapshot) -> DataFrame:
     )
 
 
-def _parse_once(loaded: Snapshot) -> dict[Feed, DataFrame]:
-    """Each feed's typed records, stored, because quarantine, marts and checks all read them."""
-    return side_by_side(
-        loaded.spark, lambda feed: materialize(typed_records(loaded.read(feed.raw_table), feed)), FEEDS
-    )
-
-
 def _overview(tables: Mapping[str, DataFrame], stored: Snapshot) -> DataFrame:
     sizes = [
         rows.selectExpr(

@@ -37,7 +37,7 @@ COLUMN_DESCRIPTIONS = {
     "transaction_status": "Whether it moved: Completed, Pending or Failed.",
     "transaction_date": "The day on which the transaction was recorded.",
     "transaction_amount": "Dollars received; negative for money returned.",
-    "is_completed_transaction": "Whether the transaction's status is exactly Completed; never null.",
+    "is_completed_transaction": "Whether the status is exactly Completed; never null.",
     # Totals of a policy
     "total_premium_paid": "Sum of the policy's completed premium payments, in dollars.",
     "total_premium_adjustments": "Sum of the policy's completed adjustments, in dollars.",

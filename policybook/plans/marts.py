@@ -292,7 +292,7 @@ class DerivedMarts(Marts):
 
 
 def open_marts(spark: SparkSession, folder: str) -> Marts:
-    """The marts stored in ``folder`` if they are current, or else those derived from its raw tables."""
+    """The marts stored in ``folder`` if they are current, or else derived from its raw tables."""
     stored = Warehouse(spark, folder).snapshot()
     if all(map(stored.is_current, MART_COLUMNS)):
         return StoredMarts(stored)

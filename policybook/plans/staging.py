@@ -7,13 +7,14 @@ see what the source systems sent.
 from collections.abc import Callable, Mapping
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policybook.functions.logic import any_of, names_that_hold
 from policybook.functions.text import parse
 from policybook.operators.frames import computed_once, one_row_each, union_all
 from policybook.sources.schemas import CLAIMS, CUSTOMERS, FEEDS, POLICIES, TRANSACTIONS, Feed
+from policybook.sources.scratch import materialize, side_by_side
 from policybook.sources.tables import publish_view, read_table
 from policybook.sources.warehouse import Warehouse
 
@@ -81,18 +82,20 @@ def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     if text_columns(raw, feed):
         return readable_records(typed_records(raw, feed), feed)
-    casts = (f"CAST({n} AS {feed.columns[n]}) AS {feed.staged_name(n)}" for n in feed.staged_columns)
-    return raw.selectExpr(*casts)
+    return raw.selectExpr(
+        *[f"CAST({n} AS {feed.columns[n]}) AS {feed.staged_name(n)}" for n in feed.staged_columns]
+    )
 
 
 def typed_records(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Loaded CSV records with each value parsed once, and a ``record`` of those that had a bad one."""
+    """Loaded CSV records with each value parsed once, and as a ``record`` if one was bad."""
     names = text_columns(raw, feed)
     rows = computed_once(raw, {f"_parsed_{n}": parse(F.col(n), feed.columns[n]) for n in names})
     unreadable = {name: F.expr(f"{name} IS NOT NULL AND _parsed_{name} IS NULL") for name in names}
     is_bad = any_of(unreadable.values())
+    values = {name: F.col(f"_parsed_{name}" if name in names else name) for name in feed.columns}
     return rows.select(
-        *[F.col(f"_parsed_{n}" if n in names else n).alias(feed.staged_name(n)) for n in feed.columns],
+        *[value.alias(feed.staged_name(name)) for name, value in values.items()],
         "file_id",
         "line_no",
         (~is_bad).alias("is_readable"),
@@ -101,6 +104,11 @@ def typed_records(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def parse_once(spark: SparkSession, raw: Callable[[Feed], DataFrame]) -> dict[Feed, DataFrame]:
+    """Each feed's ``typed_records``, stored, because quarantine, marts and checks all read them."""
+    return side_by_side(spark, lambda feed: materialize(typed_records(raw(feed), feed)), FEEDS)
+
+
 def readable_records(typed: DataFrame, feed: Feed) -> DataFrame:
     """The staged rows among ``typed_records``."""
     return typed.where("is_readable").select(*map(feed.staged_name, feed.staged_columns))

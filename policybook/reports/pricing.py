@@ -105,7 +105,8 @@ def catastrophe_events(
     # Frames are ranges of days, so that quiet days count as 0 without having to be listed.
     day, reach = F.col("claim_date"), 7 * USUAL_WEEKS_EITHER_SIDE
     same_weekday = Window.partitionBy("claim_category", F.dayofweek(day)).orderBy(F.unix_date(day))
-    sides = [F.sum("claims").over(same_weekday.rangeBetween(*r)) for r in ((-reach, -1), (1, reach))]
+    before, after = same_weekday.rangeBetween(-reach, -1), same_weekday.rangeBetween(1, reach)
+    sides = [F.sum("claims").over(side) for side in (before, after)]
     # A side without a single filing lies outside the book's time, and is left out of the mean.
     weeks = USUAL_WEEKS_EITHER_SIDE * sum(side.isNotNull().cast("int") for side in sides)
     filed, usual = F.col("claims"), F.col("usual")

@@ -7,10 +7,9 @@ from policybook.functions.money import MONEY, total_or_zero
 from policybook.operators.frames import union_all
 from policybook.operators.skew import measured
 from policybook.plans.extract import FILES, REJECTED_LINES, UNREADABLE_RECORDS, Delivery
-from policybook.plans.staging import readable_records, typed_records, unreadable_records
+from policybook.plans.staging import parse_once, readable_records, unreadable_records
 from policybook.sources.deliveries import number_lines
 from policybook.sources.schemas import FEEDS, Feed
-from policybook.sources.scratch import materialize, side_by_side
 from policybook.sources.warehouse import Snapshot, Transaction
 
 INGESTED_FILES = f"ingest_{FILES}"
@@ -27,9 +26,7 @@ def ingest_files(changes: Transaction, batch: DataFrame) -> None:
     """Append the records of some whole files, and set aside those that are bad."""
     # Filters do not reach the files behind a batch, so a large one is stored before it is split up.
     delivery = Delivery(measured(batch) if "line_no" in batch.columns else number_lines(batch))
-    typed = side_by_side(
-        changes.spark, lambda feed: materialize(typed_records(delivery.raw_table(feed), feed)), FEEDS
-    )
+    typed = parse_once(changes.spark, delivery.raw_table)
     unreadable = union_all(unreadable_records(rows, feed) for feed, rows in typed.items())
     changes.append(
         {

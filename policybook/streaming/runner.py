@@ -49,7 +49,7 @@ def run_stream(
         query_id = json.loads(Location(warehouse.spark, f"{checkpoint}/metadata").read_text())["id"]
         with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
             if changes.progress.setdefault(f"{name} query", query_id) != query_id:
-                raise LostCheckpointError(f"restore {checkpoint}, or start again in a new warehouse")
+                raise LostCheckpointError(f"restore {checkpoint}, or start a new warehouse")
             if name not in changes.progress or changes.progress[name] < number:
                 handle(changes, batch)
                 changes.progress[name] = number

@@ -13,7 +13,7 @@ from policybook.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, records, rows_of, write_source
 
 
-def test_the_catalog_describes_every_column_and_a_new_session_can_query_it(spark, awkward, tmp_path):
+def test_every_column_is_described_and_a_new_session_can_query_it(spark, awkward, tmp_path):
     catalog = queries.warehouse_sql_catalog(spark, awkward, str(tmp_path))
     assert_matches_sql(catalog.drop("description"), "warehouse_columns", awkward)
     comments = rows_of(catalog.where("layer = 'marts'"), "table_name", "description")
