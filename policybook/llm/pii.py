@@ -13,9 +13,10 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policybook.functions.logic import first_that_holds
+from policybook.functions.logic import any_of, first_that_holds
 from policybook.llm.documents import row_text, text_column, texts_of, with_text
 from policybook.llm.pii_patterns import (
+    ACCESS_KEYS,
     ALPHABETS,
     ASSIGNED_SECRET,
     CAPITALISED,
@@ -23,6 +24,7 @@ from policybook.llm.pii_patterns import (
     GENDERED_ENDINGS,
     GIVEN_NAMES,
     HEXADECIMAL_LETTERS,
+    PUBLIC_PREFIXES,
     SHAPES,
     TITLES,
     WORD_END,
@@ -38,6 +40,7 @@ MAX_ATTEMPTS = 64
 
 _ENTITY = ["kind", "value"]
 _NUMBERS = ("card", "national_id", "phone")
+_HEXADECIMAL = ("ipv6_address", "mac_address")
 _MASCULINE = {feminine: masculine for masculine, feminine in GENDERED_ENDINGS.items()}
 _ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 
@@ -45,14 +48,14 @@ _ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``doc_id``, the masked ``text``, ``n_replaced`` and the ``kinds`` replaced, for each row.
 
-    Finds e-mail and IP addresses, card, telephone and national id numbers, assigned secrets, and
-    names that begin with a title or a known given name. Once a text has named a person, it is also
-    searched for each part of that name alone.
+    Finds e-mail, IP and MAC addresses, card, bank account, telephone and national id numbers,
+    access keys, assigned passwords and secrets, and names that begin with a title or a known given
+    name. Once a text has named a person, it is also searched for each part of that name alone.
 
     Throughout the corpus, one entity has one surrogate and two entities never share one. A given
     name becomes another of the same script and gender. No other surrogate equals a real value of
-    the corpus. Separators, letter case, country codes, top-level domains, gendered endings and the
-    validity of a card's check digit are preserved.
+    the corpus. Separators, letter case, country codes, top-level domains, key prefixes, gendered
+    endings and the validity of check digits are preserved.
 
     The same ``key`` gives the same surrogates in other corpora too, barring collisions. Without
     one, a key is derived from all the entities found: the result can be reproduced, but only by
@@ -128,8 +131,9 @@ def _masked(docs: DataFrame, key: str | None) -> DataFrame:
 
 
 def _has_mention(text: Column) -> Column:
-    # Every shape holds a digit or an at sign, which is much faster to look for.
-    has_shape = text.rlike("[0-9@]") & F.regexp_like(text, _mention_pattern(F.lit("")))
+    # Every shape holds one of these signs, which are much faster to look for.
+    has_sign = any_of([text.rlike("[0-9@:-]"), *map(text.contains, ACCESS_KEYS)])
+    has_shape = has_sign & F.regexp_like(text, _mention_pattern(F.lit("")))
     return text.isNotNull() & (has_shape | text.rlike(_name_pattern()))
 
 
@@ -150,7 +154,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
     value = (
         F.when(F.col("kind").isin(*_NUMBERS), F.regexp_replace(mention, rf"^{COUNTRY_CODE}|\D", ""))
-        .when(F.col("kind") == "email", F.lower(mention))
+        .when(F.col("kind").isin("email", "ipv6_address"), F.lower(mention))
+        .when(F.col("kind") == "iban", F.replace(mention, F.lit(" ")))
+        .when(F.col("kind") == "mac_address", F.translate(F.lower(mention), ":-", ""))
         .when(F.col("kind") == "family_name", _with_ending(F.lower(mention), _MASCULINE))
         .otherwise(mention)
     )
@@ -173,8 +179,10 @@ def _name_parts(text: Column) -> Column:
 
 
 def _mention_pattern(names: Column) -> Column:
-    numbers = "|".join(shape for kind, shape in SHAPES.items() if kind != "email")
-    shapes = rf"{WORD_START}(?:{SHAPES['email']}|(?=[\d+(])(?:{numbers})|{ASSIGNED_SECRET}"
+    numeric = ("ip_address", *_NUMBERS)
+    numbers = "|".join(shape for kind, shape in SHAPES.items() if kind in numeric)
+    others = "|".join(shape for kind, shape in SHAPES.items() if kind not in numeric)
+    shapes = rf"{WORD_START}(?:{ASSIGNED_SECRET}|{others}|(?=[\d+(])(?:{numbers})"
     alternatives = F.concat_ws("|", F.lit(shapes), F.nullif(names, F.lit("")))
     return F.concat(alternatives, F.lit(f"){WORD_END}"))
 
@@ -183,8 +191,13 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     kind, value, seed = F.col("kind"), F.col("value"), F.col("seed")
     growth = max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)
     filler = F.when(kind.isin(*_NUMBERS), "0" * growth).otherwise("ba" * growth)
-    is_hexadecimal = (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
-    own_part = F.concat(filler, F.substring_index(value, "@", 1))
+    is_hexadecimal = kind.isin(*_HEXADECIMAL) | (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
+    prefixes = (
+        F.when(kind == name, F.regexp_extract(value, f"^(?:{pattern})", 0))
+        for name, pattern in PUBLIC_PREFIXES.items()
+    )
+    prefix, mailbox = F.col("prefix"), F.when(kind == "email", F.substring_index(value, "@", 1))
+    own_part = F.concat(filler, F.coalesce(mailbox, F.substr(value, F.length(prefix) + 1)))
     # Everyone at one domain moves to the same new domain.
     domain = F.regexp_extract(value, r"@(.*)\.", 1)
     entities = computed_once(
@@ -192,6 +205,7 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         {
             "seed": _hmac(key, F.concat_ws("\0", kind, value, F.lit(attempt))),
             "domain_seed": _hmac(key, domain),
+            "prefix": F.coalesce(*prefixes, F.lit("")),
         },
     )
     entities = computed_once(entities, {"scrambled": _scrambled(own_part, seed, is_hexadecimal)})
@@ -207,8 +221,9 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         F.when(kind == "email", email)
         .when(kind == "family_name", family_name)
         .when(kind == "card", _with_checksum_of(value, scrambled))
+        .when(kind == "iban", _with_remainder_of(value, F.concat(prefix, scrambled)))
         .when(kind == "ip_address", _ip_address(value, seed, any_width=growth > 0))
-        .otherwise(scrambled)
+        .otherwise(F.concat(prefix, scrambled))
     )
     return entities.select(*_ENTITY, surrogate.alias("surrogate"))
 
@@ -256,6 +271,21 @@ def _with_checksum_of(card: Column, digits: Column) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def _with_remainder_of(iban: Column, new: Column) -> Column:
+    """``new`` with the check digits that leave it the same remainder modulo 97 as ``iban``."""
+
+    def remainder(account: Column) -> Column:
+        def carried(rest: Column, character: Column) -> Column:
+            return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+        rotated = F.regexp_replace(account, "^(.{4})(.*)", "$2$1")
+        return F.aggregate(F.split(rotated, ""), F.lit(0), carried)
+
+    # Check digits run from 02 to 98.
+    check = F.pmod(remainder(iban) - remainder(F.overlay(new, F.lit("02"), 3)), F.lit(97)) + 2
+    return F.overlay(new, F.lpad(check.cast("string"), 2, "0"), 3)
+
+
 def _in_format_of_mention() -> Column:
     kind, mention, surrogate = F.col("kind"), F.col("mention"), F.col("surrogate")
 
@@ -266,14 +296,16 @@ def _in_format_of_mention() -> Column:
         return F.array_join(F.zip_with(F.split(text, ""), F.split(mention, ""), cased), "")
 
     country_code = F.regexp_extract(mention, f"^{COUNTRY_CODE}", 0)
-    separators = F.split(F.regexp_replace(mention, f"^{COUNTRY_CODE}", ""), r"\d", -1)
-    digits = F.zip_with(separators, F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
+    separators = F.split(F.regexp_replace(mention, f"^{COUNTRY_CODE}", ""), r"\p{Alnum}", -1)
+    pieces = F.zip_with(separators, F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
+    separated = F.concat(country_code, F.array_join(pieces, ""))
     is_feminine = F.lower(mention) != F.col("value")
     feminine = _with_ending(surrogate, GENDERED_ENDINGS)
     family_name = F.when(is_feminine, feminine).otherwise(surrogate)
     return (
-        F.when(kind.isin(*_NUMBERS), F.concat(country_code, F.array_join(digits, "")))
-        .when(kind == "email", in_case_of_mention(surrogate))
+        F.when(kind.isin(*_NUMBERS, "iban"), separated)
+        .when(kind == "mac_address", in_case_of_mention(separated))
+        .when(kind.isin("email", "ipv6_address"), in_case_of_mention(surrogate))
         .when(kind == "family_name", in_case_of_mention(family_name))
         .otherwise(surrogate)
     )

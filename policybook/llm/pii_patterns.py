@@ -51,18 +51,58 @@ ALPHABETS = (
 )
 HEXADECIMAL_LETTERS = "abcdef"
 
+# The prefixes by which well-known services mark their access keys, and what follows each.
+ACCESS_KEYS = {
+    "AIza": r"[\w-]{35}",
+    "AKIA": r"[A-Z0-9]{16}",
+    "ASIA": r"[A-Z0-9]{16}",
+    "gho_": r"\p{Alnum}{36}",
+    "ghp_": r"\p{Alnum}{36}",
+    "github_pat_": r"\w{82}",
+    "glpat-": r"[\w-]{20}",
+    "sk_live_": r"\p{Alnum}{24,99}",
+    "xoxb-": r"[\p{Alnum}-]{20,99}",
+    "xoxp-": r"[\p{Alnum}-]{20,99}",
+}
+
+# The length of an international bank account number (ISO 13616) by country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT EE LT LU",
+    21: "CH HR LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    27: "FR GR IT",
+    28: "HU PL",
+}
+
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+"
 COUNTRY_CODE = r"\+(?:\d{1,3}(?=[ .(-])|\d)"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+_IPV6_RANGE = r"(?i:[23]\p{XDigit}{3}|fd\p{XDigit}{2}|fe80)"
+_IBANS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
 _SECRET = r"[A-Za-z0-9_+/-]"
+_PASSWORD = r"[^\s\"',;]"
+_ASSIGNMENT = r"[:=] ?[\"']?"
 
 # Each kind's pattern, in the order in which they are tried. No repetition is unbounded where it
 # could be tried again from many positions, so the time is linear in the length of the text.
 SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "access_key": "|".join(prefix + rest for prefix, rest in ACCESS_KEYS.items()),
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBANS})",
+    "ipv6_address": rf"{_IPV6_RANGE}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+    "mac_address": r"(?![\d-]{17})\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}",
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
@@ -71,8 +111,18 @@ SHAPES = {
     ),
 }
 
-# A long token with a digit in it that is assigned to a key, password, secret or token.
+# The beginnings that tell what sort of value follows rather than whose it is. They are kept.
+PUBLIC_PREFIXES = {
+    "access_key": "|".join(ACCESS_KEYS),
+    "iban": "[A-Z]{2}",
+    "ipv6_address": f"{_IPV6_RANGE}:",
+}
+
+# A value with a digit in it that is assigned to a password or, if long, to a key, secret or token.
 ASSIGNED_SECRET = (
-    rf"(?={_SECRET}{{16}})(?<=(?i:key|password|secret|token)[\"']? ?[:=] ?[\"']?)"
-    rf"(?={_SECRET}{{0,63}}\d){_SECRET}++"
+    rf"(?<={_ASSIGNMENT})(?:"
+    rf"(?<=(?i:password|passwd|pwd)[\"']? ?{_ASSIGNMENT})"
+    rf"(?={_PASSWORD}{{0,63}}\d){_PASSWORD}{{6,}}(?<![.)])"
+    rf"|(?<=(?i:key|secret|token)[\"']? ?{_ASSIGNMENT})"
+    rf"(?={_SECRET}{{0,63}}\d){_SECRET}{{16,}}+)"
 )
