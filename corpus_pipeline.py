@@ -9,6 +9,9 @@ of any length are processed whole, extra columns of any name are carried along,
 gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from policybook.llm.line_dedup import drop_duplicate_lines
@@ -16,8 +19,12 @@ from policybook.llm.near_duplicates import drop_near_duplicates
 from policybook.llm.packing import pack_documents
 from policybook.llm.pii import mask_personal_data
 from policybook.llm.sources import END_OF_DOCUMENT, read_corpus_table, surrogate_key, tokenizer_file
-from policybook.llm.tasks import stored
+from policybook.llm.stages import run_stages, stage_report
 from policybook.llm.toxicity import drop_toxic, learn_toxicity
+from policybook.session import create_session
+from policybook.sources.files import Location
+from policybook.sources.scratch import shared_folder
+from policybook.sources.warehouse import Warehouse
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +61,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
-    _, last_stage = STAGES[-1]
-    return last_stage(spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet.
+
+    With a ``target``, every stage's result stays in that warehouse, and a stopped run carries on
+    from there. The results before ``pii`` still hold personal data. Without a ``target``, they are
+    all removed when the application ends.
+    """
+    target = target or Location(spark, shared_folder(spark)).create_temporary_subfolder("stages")
+    return run_stages(STAGES, sf_dir, Warehouse(spark, target), side_tables=["labels"])
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and print how much each one kept."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--source", required=True, help="folder of the documents and labels")
+    parser.add_argument("--target", required=True, help="warehouse for the stages' results")
+    parser.add_argument("--master", help="Spark master; by default spark-submit's")
+    args = parser.parse_args(argv)
+    spark = create_session(args.master)
+    run(spark, args.source, args.target)
+    stage_report(STAGES, args.source, Warehouse(spark, args.target)).show()
+
+
+if __name__ == "__main__":
+    main()

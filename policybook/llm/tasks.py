@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -103,16 +104,23 @@ def list_column(values: object, offsets: np.ndarray) -> pa.Array:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a shared scratch table, and free the shuffle files that led to it.
+    """Compute ``rows`` into a shared scratch table, and free the shuffle files that led to it."""
+    with freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let each query within the block remove its shuffle files when it ends.
 
     Spark would keep those until a garbage collection, so that the disk needed by a job of many
     steps would be the sum of all its shuffles.
     """
-    settings = rows.sparkSession.conf
+    settings = spark.conf
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
