@@ -1,9 +1,12 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +66,12 @@ def odd_corpus(spark: SparkSession) -> DataFrame:
     return with_clashing_columns(corpus(spark, ODD_ROWS))
 
 
+def sample_texts(source: str) -> dict[int, str]:
+    """The texts of a folder's documents, in the order of their ids."""
+    table = pq.read_table(f"{source}/documents.parquet").sort_by("doc_id")
+    return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
 def links_by_comparing_all_pairs(sets: Sequence[set[Hashable]]) -> list[list[int]]:
     """For each set, the others whose Jaccard index with it is 0.8 or more."""
     return [
@@ -71,6 +80,21 @@ def links_by_comparing_all_pairs(sets: Sequence[set[Hashable]]) -> list[list[int
     ]
 
 
+def links_by_counting_overlaps(sets: Sequence[set[Hashable]]) -> list[list[int]]:
+    """The same exact links from an inverted index, which is fast enough for thousands of sets."""
+    holders = defaultdict(list)
+    for number, elements in enumerate(sets):
+        for element in elements:
+            holders[element].append(number)
+    holders = {element: np.array(numbers) for element, numbers in holders.items()}
+    sizes, links = np.array(list(map(len, sets))), []
+    for number, elements in enumerate(sets):
+        shared = np.bincount(np.concatenate([holders[e] for e in elements]), minlength=len(sets))
+        linked = np.flatnonzero(5 * shared >= 4 * (sizes + len(elements) - shared))
+        links.append(linked[linked != number].tolist())
+    return links
+
+
 def least_connected(links: Sequence[Sequence[int]]) -> list[int]:
     """For each item, the least item that it is connected to."""
     least: dict[int, int] = {}

@@ -1,18 +1,23 @@
 """Fuzzy line deduplication, against comparing every pair of lines."""
 
 import random
+import string
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from policybook.llm.line_dedup import deduplicate_lines, drop_duplicate_lines
+from policybook.llm.line_dedup import SIMILAR_LINES, deduplicate_lines, drop_duplicate_lines
+from policybook.llm.queries import line_deduplication
 from tests.llm.corpora import (
     ODD_ROWS,
     corpus,
     edited,
     least_connected,
     links_by_comparing_all_pairs,
+    links_by_counting_overlaps,
     odd_corpus,
     prose,
+    sample_texts,
     shingles,
     with_clashing_columns,
 )
@@ -36,6 +41,28 @@ def test_the_first_line_of_each_component_stays(large):
     assert_same_rows(deduplicate_lines(corpus(large, docs)), expected)
 
 
+def test_banding_reaches_its_recall_on_the_sample_and_no_later_step_loses_a_link(spark, sample):
+    lines = {
+        (doc_id, number): trimmed
+        for doc_id, text in sample_texts(sample).items()
+        for number, line in enumerate(text.split("\n"))
+        if (trimmed := line.strip(string.whitespace))
+    }
+    texts = list(lines.values())
+    exact = links_by_counting_overlaps(list(map(shingles, texts)))
+    bands = SIMILAR_LINES.band_hashes(pa.array(texts))
+    banded = [[j for j in links if (bands[i] == bands[j]).any()] for i, links in enumerate(exact)]
+
+    def between_different_texts(links: list[list[int]]) -> int:
+        pairs = {(text, texts[j]) for text, others in zip(texts, links) for j in others}
+        return sum(one < other for one, other in pairs)
+
+    assert between_different_texts(banded) / between_different_texts(exact) >= SIMILAR_LINES.recall
+    first = least_connected(banded)
+    removed = line_deduplication(spark, sample).select("doc_id", F.explode("removed_lines.line"))
+    assert_same_rows(removed, [place for n, place in enumerate(lines) if first[n] != n])
+
+
 def test_blank_lines_stay_and_emptied_documents_go(spark):
     long_line = prose(1, 20_000)
     rows = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from policybook.llm import similarity
 from policybook.llm.minhash import CharacterShingles, Similarity, WordShingles
 from policybook.llm.near_duplicates import drop_near_duplicates, jaccard_join
+from policybook.llm.queries import near_duplicate_classes
 from policybook.llm.union_find import find_roots
 from policybook.operators.frames import constant_table
 from tests.llm.corpora import (
@@ -19,8 +20,10 @@ from tests.llm.corpora import (
     edited,
     least_connected,
     links_by_comparing_all_pairs,
+    links_by_counting_overlaps,
     odd_corpus,
     prose,
+    sample_texts,
     shingles,
     with_clashing_columns,
 )
@@ -47,6 +50,15 @@ def test_classes_and_links_equal_those_of_all_pairs(large, monkeypatch):
     assert_same_rows(jaccard_join(corpus(large, enumerate(texts))), expected)
 
 
+def test_every_link_of_the_sample_is_found_and_no_other(spark, sample):
+    ids, texts = zip(*sample_texts(sample).items())
+    links = links_by_counting_overlaps([shingles(text.encode().split()) for text in texts])
+    classes = least_connected(links)
+    expected = [(ids[n], ids[c], len(links[n]), classes.count(c)) for n, c in enumerate(classes)]
+    assert any(links)
+    assert_same_rows(near_duplicate_classes(spark, sample), expected)
+
+
 def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     visits, verify = [], similarity._verify_visits
 

@@ -1,25 +1,31 @@
 """Passage deduplication, against listing every window and comparing every pair of paragraphs."""
 
 import random
+from collections.abc import Callable
 
 from policybook.llm.passage_dedup import deduplicate_passages
+from policybook.llm.queries import passage_deduplication
 from tests.llm.corpora import (
     ODD_ROWS,
     corpus,
     edited,
     least_connected,
     links_by_comparing_all_pairs,
+    links_by_counting_overlaps,
     odd_corpus,
     prose,
+    sample_texts,
     shingles,
 )
 from tests.support import assert_same_rows, rows_of
 
 
-def surviving_words(texts: list[str], width: int) -> list[list[str]]:
+def surviving_words(
+    texts: list[str], width: int, find_links: Callable = links_by_comparing_all_pairs
+) -> list[list[str]]:
     lines = [(doc, line.split()) for doc, text in enumerate(texts) for line in text.split("\n")]
     long = [number for number, (_, words) in enumerate(lines) if len(words) >= width]
-    first = least_connected(links_by_comparing_all_pairs([shingles(lines[n][1]) for n in long]))
+    first = least_connected(find_links([shingles(lines[n][1]) for n in long]))
     similar = {number for at, number in enumerate(long) if first[at] != at}
 
     seen, survivors = set(), []
@@ -55,6 +61,15 @@ def test_similar_paragraphs_and_embedded_passages_go(large):
         assert text == row.text
 
 
+def test_the_sample_loses_the_words_that_an_exact_search_finds(spark, sample):
+    texts = list(sample_texts(sample).values())
+    rows = sorted(passage_deduplication(spark, sample).collect())
+    assert any(row.n_removed_words for row in rows)
+    survivors = surviving_words(texts, 50, links_by_counting_overlaps)
+    for row, words in zip(rows, survivors, strict=True):
+        assert row.text.split() == words
+
+
 def test_a_removal_keeps_the_layout_and_names_the_paragraph_kept(spark):
     passage, (one, two, three) = prose(1, 90), (prose(seed, 30) for seed in (2, 3, 4))
     texts = [
