@@ -84,8 +84,8 @@ class TrackedTable:
             *self._columns, *CHANGE_ORDER, labels.is_delete().alias("is_deleted")
         )
         version = F.struct(*CHANGE_ORDER)
-        changed_before = changes.read(self.name).where(filled("update_id"))
-        versions = lookup(changed_before, incoming.select(key), key, "left_semi")
+        concerned = changes.matching(self.name, incoming.select(key))
+        versions = concerned.where(filled("update_id"))
         # Both sides of this join have at most one row per id.
         newer = materialize(
             latest_changes(incoming, key)
@@ -93,7 +93,8 @@ class TrackedTable:
             .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
             .select(*incoming.columns)
         )
-        superseded = changes.merge(self.name, newer.select(key), lambda superseded: newer)
+        changes.upsert(self.name, newer, [key])
+        superseded = lookup(concerned, newer.select(key), key, "left_semi", null_safe=True)
         return Effect(removed=self._live(superseded), added=self._live(newer))
 
     @property

@@ -60,4 +60,4 @@ def refresh_summary(
             }
         )
         rebuilt = DerivedMarts(part).table(SUMMARY)
-        changes.merge(SUMMARY, affected, lambda outdated: rebuilt)
+        changes.supersede(SUMMARY, affected, rebuilt)

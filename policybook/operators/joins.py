@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policybook.functions.logic import all_of
+from policybook.functions.logic import all_of, any_of
 from policybook.operators.skew import find_hot_groups, is_small, other_ids
 
+ID_RANGES = 64
 _SALT = "_salt"
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
@@ -101,6 +102,24 @@ def relevant_to(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return join_null_safe(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
 
 
+def in_id_ranges_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``table``, narrowed to a few ranges of ``key`` that hold every id of ``batch``, null included.
+
+    Unlike a join, the ranges reach the scan, where Parquet statistics skip the row groups and pages
+    between them. A small table, or one whose key is not an id, is returned as it is.
+    """
+    if dict(table.dtypes)[key] != "bigint" or is_small(table):
+        return table
+    ids = F.col(key)
+    span = [F.lit(end).cast("double") for end in batch.agg(F.min(ids), F.max(ids)).first()]
+    stretches = batch.groupBy(ids.isNull(), F.width_bucket(ids, *span, ID_RANGES))
+    ranges = [
+        ids.isNull() if is_null else ids.between(low, high)
+        for is_null, _, low, high in stretches.agg(F.min(ids), F.max(ids)).collect()
+    ]
+    return table.where(any_of(ranges))
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys in which null equals null, keeping the key columns of ``rows``."""
     aliases = {key: f"_other_{key}" for key in keys}

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from policybook.functions.logic import all_of
-from policybook.operators.joins import lookup
+from policybook.operators.joins import in_id_ranges_of, lookup
+from policybook.operators.skew import measured
 from policybook.sources.files import Location, NewFolder
 from policybook.sources.scratch import shared_folder, side_by_side
 
@@ -71,6 +72,15 @@ class Snapshot:
         is_earlier = F.coalesce(rows[_LAYER], F.lit(0)) < tombstones[_LAYER]
         return rows.join(tombstones, same_key & is_earlier, "left_anti").drop(_LAYER)
 
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that match ``keys`` on all of its columns. Null equals null.
+
+        A large table is searched once, however often the result is used, and only in the ranges
+        of ids that ``keys`` touch.
+        """
+        nearby = in_id_ranges_of(keys, self.read(name), keys.columns[0])
+        return measured(lookup(nearby, keys, keys.columns, "left_semi", null_safe=True))
+
     def _scan(self, name: str, kind: str, schema: StructType) -> DataFrame:
         folders = [f"{self._root}/{name}/{folder}" for folder in self._tables[name][kind]]
         return self.spark.read.schema(schema).parquet(*folders)
@@ -106,33 +116,32 @@ class Transaction(Snapshot):
 
         side_by_side(self.spark, append_to, tables)
 
-    def merge(
-        self, name: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def merge(self, name: str, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Take out the rows that match ``keys`` and store ``revise`` of them in their place.
 
         This one step covers inserts, updates and deletes, and writes no row that it leaves alone.
-        Rows match on all columns of ``keys``, and null equals null. Returns the rows taken out.
         """
-        on, stored, table = keys.columns, self.read(name), self._tables[name]
-        if table.get("key", on) != on:
+        matched = self.matching(name, keys)
+        self.supersede(name, matched.select(*keys.columns), revise(matched))
+
+    def supersede(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Hide any stored rows that match ``keys``, and add ``rows``, without reading the table."""
+        table = self._tables[name]
+        if table.get("key", keys.columns) != keys.columns:
             raise ValueError(f"{name!r} is merged on {table['key']}; compact it to change that")
-        matched = lookup(stored, keys, on, "left_semi", null_safe=True)
-        superseded = matched.select(*on).distinct()
         layers = {
-            "parts": self._as_next_layer(name, revise(matched)),
-            "tombstones": superseded.withColumn(_LAYER, F.lit(self.piece_count(name))),
+            "parts": self._as_next_layer(name, rows),
+            "tombstones": keys.distinct().withColumn(_LAYER, F.lit(self.piece_count(name))),
         }
         folders = side_by_side(self.spark, lambda kind: self._write(name, layers[kind]), layers)
-        table["key"] = on
+        table["key"] = keys.columns
         for kind, folder in folders.items():
             table.setdefault(kind, []).append(folder)
-        return matched
 
     def upsert(self, name: str, rows: DataFrame, on: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their keys, or create the table."""
         if name in self:
-            self.merge(name, rows.select(*on), lambda superseded: rows)
+            self.supersede(name, rows.select(*on), rows)
         else:
             self.replace({name: rows})
 

@@ -85,16 +85,15 @@ def test_the_summary_follows_growing_logs_and_is_never_half_refreshed(spark, tmp
     logs = {name: book.pop(name) for name in ("policy_updates", "claim_updates")}
     source = write_source(tmp_path / "source", **book, **{n: log[:40] for n, log in logs.items()})
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    merge = Transaction.merge
+    supersede = Transaction.supersede
 
     def stop_at_the_summary(changes, name, *args):
-        taken_out = merge(changes, name, *args)
+        supersede(changes, name, *args)
         if name == "fct_policy_summary":
             raise InterruptedError
-        return taken_out
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(Transaction, "merge", stop_at_the_summary)
+        stopped.setattr(Transaction, "supersede", stop_at_the_summary)
         queries.policy_summary_refresh(spark, source, warehouse.root)
     assert_matches_sql(warehouse.read("fct_policy_summary"), "fct_policy_summary", source)
 

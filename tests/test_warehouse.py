@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -79,6 +80,48 @@ def test_a_batch_of_scattered_keys_writes_only_about_its_own_rows(spark, warehou
     assert "Join" not in physical_plan(warehouse.read("a"))
 
 
+def spoil_rows(file: Path) -> None:
+    """Corrupt a Parquet file's pages for the test, and leave the statistics in its footer."""
+    pages = pq.read_metadata(file).row_group(0).column(0).total_compressed_size
+    with file.open("r+b") as content:
+        content.write(b"PAR1" + b"\xff" * pages)
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+def test_a_merge_reads_only_the_files_that_may_hold_its_ids(large, tmp_path):
+    warehouse = Warehouse(large, str(tmp_path))
+    warehouse.publish("a", large.range(0, 32_000, 1, 32).selectExpr("nullif(id, 7) AS id"))
+    for number, file in enumerate(sorted(tmp_path.rglob("*.parquet"))):
+        if number not in (0, 20, 31):
+            spoil_rows(file)
+
+    def check(matched):
+        assert_same_rows(matched, [(None,), (5,), (20_500,), (31_999,)])
+        return matched
+
+    keys = large.sql("SELECT explode(array(NULL, 5L, 20500L, 31999L, 32000L)) AS id")
+    with warehouse.transaction() as changes:
+        changes.merge("a", keys, check)
+
+
+@pytest.mark.parametrize("ids", [[], [None], [3], [None, 2**63 - 1], [-(2**63), 3, 2**63 - 1]])
+def test_no_id_is_lost_between_the_ranges_of_a_batch(large, tmp_path, ids):
+    def table(values):
+        return large.createDataFrame(pa.table({"id": pa.array(values, pa.int64())}))
+
+    warehouse = Warehouse(large, str(tmp_path))
+    warehouse.publish("a", table([None, -(2**63), 2, 3, 2**63 - 2, 2**63 - 1]))
+    assert_same_rows(warehouse.snapshot().matching("a", table(ids)), zip(ids))
+
+
+def test_an_upsert_reads_no_stored_row(spark, warehouse):
+    warehouse.publish("a", spark.range(0, 100, 1, 1))
+    spoil_rows(next(Path(warehouse.root).rglob("*.parquet")))
+    with warehouse.transaction() as changes:
+        changes.upsert("a", spark.range(90, 110), ["id"])
+    assert warehouse.snapshot().piece_count("a") == 2
+
+
 def test_a_table_is_current_until_what_it_was_built_from_changes(spark, warehouse):
     with warehouse.transaction() as changes:
         changes.replace({"derived": spark.range(1)}, built_from=["input"])
