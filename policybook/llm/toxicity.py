@@ -5,8 +5,9 @@ neutral texts about that group. Here each labelled sentence with an identity ter
 copies in which the term is swapped, and the loss penalises any change in the logit (counterfactual
 logit pairing; Garg and others, AIES 2019).
 
-The model is a sparse logistic regression on whether a text holds a word, word stem or word pair
-once or repeatedly. No weight is negative, so no amount of harmless text can hide an insult.
+The model is a sparse logistic regression on words, word stems and word pairs. A feature's value is
+how often it occurs in the passage where it is densest, so that stray matches all over a long text
+do not add up to a tirade. No weight is negative, so harmless text around an insult cannot hide it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -46,6 +47,9 @@ IDENTITY_TERMS = (
     "person woman man jew immigrant refugee",
 )
 STEM_LETTERS = 4
+PASSAGE_WORDS = 150
+# The values of a feature: once in a passage, twice, three times, or more often.
+LEVELS = (1, 2, 3, 4)
 SWAPS_PER_TERM = 3
 _UTF32_BYTES = 4
 _SWAPS_AT_ONCE = 256
@@ -58,16 +62,17 @@ class Training:
     """How the classifier is fitted.
 
     ``max_examples`` bounds the labelled rows that are learned from, half for each class, and
-    ``max_features`` the features of the model. ``min_evidence`` is the G statistic that a feature
-    needs to be considered. ``pairing_weight`` is the cost of a squared change of the logit between
-    a sentence and its counterfactual; 0 gives a plain classifier. ``miss_cost`` multiplies the odds
-    of a score, so that a text that is as likely toxic as not reaches the usual threshold of 0.7.
+    ``max_features`` the features of the model. ``min_evidence`` is the G statistic, summed over its
+    levels, that a feature needs to be considered. ``pairing_weight`` is the cost of a squared
+    change of the logit between a sentence and its counterfactual; 0 gives a plain classifier.
+    ``miss_cost`` multiplies the odds of a score, so that a text that is as likely toxic as not
+    reaches the usual threshold of 0.7.
     """
 
     max_examples: int = 10_000
     max_features: int = 2_048
-    min_evidence: float = 10.0
-    lasso: float = 0.3
+    min_evidence: float = 12.0
+    lasso: float = 0.1
     ridge: float = 0.01
     pairing_weight: float = 5.0
     miss_cost: float = 2.5
@@ -160,20 +165,25 @@ def _choose_labels(labels: DataFrame, max_examples: int) -> tuple[DataFrame, flo
 
 
 def _select_features(examples: DataFrame, toxic: int, clean: int, training: Training) -> np.ndarray:
-    """The features whose excess in toxic examples is least likely to be chance."""
+    """The features whose excess in toxic examples is least likely to be chance.
+
+    Each level adds evidence, so a few texts that repeat a word count like many that mention it.
+    """
     if not toxic or not clean:
         return np.zeros(0, np.int64)
 
     def counted(batch: pa.RecordBatch) -> Columns:
-        text, feature = _all_features(batch["text"])
+        feature, word, owners = _all_features(batch["text"])
         features, number = np.unique(feature, return_inverse=True)
-        pairs = np.sort(number * len(batch) + text)
-        number, text = np.divmod(pairs[run_starts(pairs)], len(batch))
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
+        text, number, value = _densest(number, word, owners)
+        cell, level = np.nonzero(value[:, None] >= LEVELS)
+        groups, group = np.unique(number[cell] * len(LEVELS) + level, return_inverse=True)
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text[cell]]
         return {
-            "feature": features,
-            "toxic": np.bincount(number[is_toxic], minlength=len(features)),
-            "clean": np.bincount(number[~is_toxic], minlength=len(features)),
+            "feature": features[groups // len(LEVELS)],
+            "level": groups % len(LEVELS),
+            "toxic": np.bincount(group[is_toxic], minlength=len(groups)),
+            "clean": np.bincount(group[~is_toxic], minlength=len(groups)),
         }
 
     def log_likelihood(*counts: Column) -> Column:
@@ -186,11 +196,15 @@ def _select_features(examples: DataFrame, toxic: int, clean: int, training: Trai
         - log_likelihood(F.lit(toxic), F.lit(clean))
     )
     strongest = (
-        map_texts(examples, counted, "feature long, toxic int, clean int")
-        .groupBy("feature")
+        map_texts(examples, counted, "feature long, level byte, toxic int, clean int")
+        .groupBy("feature", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((in_toxic * clean > in_clean * toxic) & (evidence >= training.min_evidence))
-        .orderBy(evidence.desc(), "feature")
+        .where(in_toxic * clean > in_clean * toxic)
+        .groupBy("feature")
+        # Summed as decimals, so that the order in which tasks finish breaks no tie.
+        .agg(F.sum(evidence.cast("decimal(16,6)")).alias("evidence"))
+        .where(F.col("evidence") >= training.min_evidence)
+        .orderBy(F.desc("evidence"), "feature")
     )
     return np.array([row.feature for row in strongest.take(training.max_features)], np.int64)
 
@@ -279,22 +293,36 @@ def _fit(
 
 
 def _design_matrix(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text, feature and value of each non-zero cell: 1 for one occurrence, 2 for more."""
-    text, feature = _all_features(texts)
+    """The text, feature and value of each non-zero cell, text by text."""
+    feature, word, owners = _all_features(texts)
     column = pc.index_in(feature, pa.array(features)).fill_null(-1).to_numpy()
-    found = column >= 0
-    cells, counts = np.unique(text[found] * len(features) + column[found], return_counts=True)
-    return *np.divmod(cells, max(len(features), 1)), np.minimum(counts, 2)
-
-
-def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a word, a stem or a pair of words."""
+    found = np.flatnonzero(column >= 0)
+    text, column, value = _densest(column[found].astype(np.int64), word[found], owners)
+    order = np.argsort(text, kind="stable")
+    return text[order], column[order], value[order]
+
+
+def _densest(feature: np.ndarray, word: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text and numbered feature that occur together, and the highest level in any passage."""
+    feature, word = np.divmod(np.sort(feature * len(owners) + word), max(len(owners), 1))
+    is_first = run_starts(feature, owners[word])
+    # Spaced so that no passage holds occurrences of two features or of two texts.
+    place = word + np.cumsum(is_first) * (len(owners) + PASSAGE_WORDS)
+    levels = np.ones(len(place), np.int8)
+    for earlier in LEVELS[:-1]:
+        levels[earlier:] += place[earlier:] - place[:-earlier] < PASSAGE_WORDS
+    starts = np.flatnonzero(is_first)
+    return owners[word[starts]], feature[starts], np.maximum.reduceat(levels, starts)
+
+
+def _all_features(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The hash and first word of every word, stem and pair of words, and the text of each word."""
     words = split_into_letter_runs(texts)
-    text, hashes = owners_of(words.offsets), words.hashes()
+    owners, hashes = owners_of(words.offsets), words.hashes()
     stems = ~hash_strings(pc.binary_slice(words.vocabulary, 0, STEM_LETTERS * _UTF32_BYTES))
-    adjacent = text[:-1] == text[1:]
-    features = [hashes, stems[words.ids], hash_windows(hashes, 2)[adjacent]]
-    return np.concatenate([text, text, text[1:][adjacent]]), np.concatenate(features).view(np.int64)
+    every, paired = np.arange(len(owners)), np.flatnonzero(owners[:-1] == owners[1:])
+    features = np.concatenate([hashes, stems[words.ids], hash_windows(hashes, 2)[paired]])
+    return features.view(np.int64), np.concatenate([every, every, paired]), owners
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

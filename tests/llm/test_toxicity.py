@@ -64,6 +64,18 @@ def test_a_bounded_sample_is_enough(spark):
     assert list(model.score(pa.array(["some words", "wretched and vile"])) > 0.7) == [False, True]
 
 
+def test_three_tirades_teach_a_word_and_stray_uses_of_it_stay_clean(spark):
+    def with_word(seed: int, times: int, apart: int) -> str:
+        return " ".join(f"{prose(10 * seed + n, apart)} rotten" for n in range(times))
+
+    toxic = [f"{prose(n, 20)} vile" for n in range(27)] + [with_word(n, 4, 5) for n in (3, 4, 5)]
+    clean = [with_word(n, 1, 20) for n in range(10, 20)] + [prose(n, 20) for n in range(300, 520)]
+    labels = constant_table(spark, [(n, int(n < 30)) for n in range(260)], ["doc_id", "toxic"])
+    model = learn_toxicity(corpus(spark, enumerate(toxic + clean)), labels)
+    tirade, essay = model.score(pa.array([with_word(90, 4, 5), f"{'apple ' * 400} rotten " * 9]))
+    assert tirade > 0.7 and essay < 0.3
+
+
 def test_only_whole_identity_terms_are_swapped_sentence_by_sentence():
     swaps = list(counterfactuals("A nosegay. Muslim cooks, muslim food!", IDENTITY_TERMS))
     assert {sentence for sentence, _ in swaps} == {" muslim cooks, muslim food"}
