@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from policybook.llm.collisions import shared_hashes
 from policybook.llm.minhash import Similarity
-from policybook.llm.tasks import Columns, map_partitions, stored, text_function
+from policybook.llm.tasks import Columns, map_partitions, stored, text_function, text_slices
 from policybook.llm.union_find import find_roots, local_roots
 from policybook.operators.joins import lookup
 
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 512
+_SMALL_TILE_SEATS = 4
 
 
 def similarity_classes(items: DataFrame, rule: Similarity, count_links: bool = False) -> DataFrame:
@@ -144,8 +145,8 @@ def _verify_visits(cells: DataFrame, rule: Similarity) -> DataFrame:
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            found = [row for tile in batch["seats"] for row in _verify_tile(tile.values, rule)]
-            if found:
+            promising = batch["seats"].filter(_may_hold_links(batch["seats"], rule))
+            if found := [row for tile in promising for row in _verify_tile(tile.values, rule)]:
                 yield dict(zip(("digest", "root", "links"), zip(*found)))
 
     return map_partitions(tiles.select("seats"), verified, "digest binary, root binary, links long")
@@ -170,6 +171,25 @@ def _seats(texts: DataFrame, resident: bool) -> DataFrame:
     )
 
 
+def _may_hold_links(tiles: pa.ListArray, rule: Similarity) -> np.ndarray:
+    """False for each small tile in which no visitor is linked to a resident.
+
+    Most tiles hold two or three texts that collided by chance. Comparing those of many tiles at
+    once is just as exact, and much cheaper than setting up a matrix for each.
+    """
+    seats, tile = tiles.flatten(), tiles.value_parent_indices().to_numpy()
+    texts, resident = seats.field("text"), np.array(seats.field("resident"))
+    promising = tiles.value_lengths().to_numpy() > _SMALL_TILE_SEATS
+    for gap in range(1, _SMALL_TILE_SEATS):
+        meets = (tile[:-gap] == tile[gap:]) & (resident[:-gap] != resident[gap:])
+        left = np.flatnonzero(meets & ~promising[tile[gap:]])
+        pairs = {"tile": tile[left], "one": texts.take(left), "other": texts.take(left + gap)}
+        for some in text_slices([pa.record_batch(pairs)]):
+            linked = rule.jaccard(some["one"], some["other"]) >= rule.threshold
+            promising[some["tile"].to_numpy()[linked]] = True
+    return promising
+
+
 def _verify_tile(seats: pa.StructArray, rule: Similarity) -> Iterator[tuple[bytes, bytes, int]]:
     digests = seats.field("digest").to_numpy(zero_copy_only=False)
     at_home, resident = (np.array(seats.field(name)) for name in ("at_home", "resident"))
