@@ -103,7 +103,7 @@ def relevant_to(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 
 def in_id_ranges_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """``table``, narrowed to a few ranges of ``key`` that hold every id of ``batch``, null included.
+    """``table``, narrowed to a few ranges of ``key`` that hold every id of ``batch``, even null.
 
     Unlike a join, the ranges reach the scan, where Parquet statistics skip the row groups and pages
     between them. A small table, or one whose key is not an id, is returned as it is.
