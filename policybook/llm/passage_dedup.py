@@ -1,10 +1,10 @@
 """Removing long passages that occur more than once in a corpus.
 
-Paragraphs are matched by MinHash banding, verified by exact Jaccard similarity and clustered into
-components, which also catches edited copies. But a passage that was pasted into the middle of other
-text, or that spans short paragraphs, leaves no two paragraphs alike. An exact check of word windows
-therefore follows. To avoid shuffling a hash for every word, it looks only around the fingerprints
-that winnowing selects and that repeat (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+Paragraphs of any length are matched by MinHash banding, verified by exact Jaccard similarity and
+clustered into components, which also catches edited copies. But a passage that was pasted into the
+middle of other text, or wrapped anew, leaves no two paragraphs alike. An exact check of word
+windows therefore follows. To avoid shuffling a hash for every word, it looks only around the
+fingerprints that winnowing selects and that repeat (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 """
 
 from collections.abc import Sequence
@@ -15,16 +15,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policybook.llm.arrays import bytes_of, covered, hash_windows, owners_of, run_starts
+from policybook.llm.arrays import bytes_of, covered, hash_windows, offsets_of, owners_of, run_starts
 from policybook.llm.collisions import shared_hashes
 from policybook.llm.documents import DOCUMENT, identified, row_text, texts_of, with_findings
 from policybook.llm.minhash import Similarity
 from policybook.llm.similarity import similarity_classes
-from policybook.llm.tasks import stored, text_function
+from policybook.llm.tasks import list_column, stored, text_function
 from policybook.llm.words import Words, split_at_spaces
 
 _PLACE = [*DOCUMENT, "word"]
-_CUT = "struct<text: string, words: long, spans: array<struct<start: long, end: long>>>"
+_CUT = (
+    "struct<text: string, words: long, spans: array<struct<start: long, end: long>>, "
+    "gone: array<boolean>>"
+)
 
 
 def deduplicate_passages(
@@ -32,18 +35,20 @@ def deduplicate_passages(
 ) -> DataFrame:
     """``doc_id``, the cleaned ``text``, ``n_removed_words`` and ``removed_spans`` for each row.
 
-    A paragraph, that is a line, of ``min_words`` or more is removed unless it is the first of its
-    component of similar paragraphs; ``removed_paragraphs`` names the one kept instead. Besides,
-    every run of ``min_words`` words is removed that occurs earlier in the corpus, whatever white
-    space lies between them. Earlier means in a document with a lesser id, or in the same one. Spans
-    run from character ``start`` up to ``end`` of the original text, counted from 0.
+    A paragraph, that is a line, of any length is a repeat unless it is the first of its component
+    of similar paragraphs. So is every window of ``min_words`` words that occurs earlier in the
+    corpus, whatever white space lies between them. Earlier means in a document with a lesser id, or
+    in the same one. Repeats that overlap or have only white space between them form a passage,
+    which is removed if it has ``min_words`` or more. ``removed_paragraphs`` names the paragraph
+    kept instead of each similar one that went. Spans run from character ``start`` up to ``end`` of
+    the original text, counted from 0.
 
     Shorter texts, and rows with a null text or id, are left as they are. Rows with the same id and
     text are one document and get the same result. Other columns are ignored, and an empty table
     gives no rows.
     """
     texts = identified(docs)
-    findings = _similar_paragraphs(texts, min_words, rule).join(
+    findings = _similar_paragraphs(texts, rule).join(
         _repeated_windows(texts, min_words), DOCUMENT, "full"
     )
     joined = with_findings(texts_of(docs), stored(findings))
@@ -55,20 +60,21 @@ def deduplicate_passages(
     result = text_function(docs.sparkSession, cut, _CUT)(
         F.when(touched, row_text()), "paragraphs.paragraph", "windows"
     )
+    removed = F.filter("paragraphs", lambda _, position: F.get("cut.gone", position))
     return joined.withColumn("cut", result).select(
         "doc_id",
         F.when(touched, F.col("cut.text")).otherwise(row_text()).alias("text"),
         F.col("cut.words").alias("n_removed_words"),
         F.col("cut.spans").alias("removed_spans"),
-        F.coalesce("paragraphs", F.array()).alias("removed_paragraphs"),
+        F.coalesce(removed, F.array()).alias("removed_paragraphs"),
     )
 
 
-def _similar_paragraphs(texts: DataFrame, min_words: int, rule: Similarity) -> DataFrame:
+def _similar_paragraphs(texts: DataFrame, rule: Similarity) -> DataFrame:
     """For each document that has any, the ``paragraphs`` that are not first in their component."""
     paragraphs = texts.select(
         *DOCUMENT, F.posexplode_outer(F.split("text", "\n")).alias("paragraph", "text")
-    ).where(F.col("text").rlike(rf"^(?:\s*+\S++){{{min_words}}}+"))
+    ).where(F.col("text").rlike(r"\S"))
     removal = F.struct(
         "paragraph",
         F.col("first.doc_id").alias("kept_doc_id"),
@@ -139,6 +145,7 @@ def _positions(lists: pa.ListArray, words: Words) -> np.ndarray:
 
 
 def _cut(texts: pa.Array, paragraphs: pa.Array, windows: pa.Array, width: int) -> list[dict]:
+    """Each text without its repeated passages, and which of its ``paragraphs`` are ``gone``."""
     words, (data, offsets) = split_at_spaces(texts), bytes_of(texts)
     text, starts = owners_of(words.offsets), _positions(windows, words)
 
@@ -147,17 +154,22 @@ def _cut(texts: pa.Array, paragraphs: pa.Array, windows: pa.Array, width: int) -
     line = np.searchsorted(breaks, offsets[text] + words.starts) + text
     first_line = np.searchsorted(breaks, offsets[:-1]) + np.arange(len(texts))
     lines = paragraphs.flatten().to_numpy() + first_line[paragraphs.value_parent_indices()]
-    removed = covered(starts, starts + width, len(text)) | np.isin(line, lines)
+    repeated = covered(starts, starts + width, len(text)) | np.isin(line, lines)
+
+    edges = np.flatnonzero(np.append(run_starts(text, repeated), True))
+    lengths = np.diff(edges)
+    removed = repeated & np.repeat(lengths >= width, lengths)
+    listed = offsets_of(paragraphs.value_lengths().fill_null(0).to_numpy())
+    gone_by_text = list_column(np.isin(lines, line[removed]), listed).to_pylist()
 
-    edges = np.flatnonzero(np.append(run_starts(text, removed), True))
     runs = np.column_stack([edges[:-1], edges[1:] - 1])[removed[edges[:-1]]]
     spans = np.column_stack([words.starts[runs[:, 0]], words.ends[runs[:, 1]]])
     spans_by_text = np.split(spans, np.searchsorted(runs[:, 0], words.offsets[1:-1]))
     counts = np.bincount(text[removed], minlength=len(texts)).tolist()
     originals = texts.cast(pa.binary()).fill_null(b"").to_pylist()
     return [
-        {**_without(original, spans.tolist()), "words": count}
-        for original, spans, count in zip(originals, spans_by_text, counts)
+        {**_without(original, spans.tolist()), "words": count, "gone": gone}
+        for original, spans, count, gone in zip(originals, spans_by_text, counts, gone_by_text)
     ]
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from itertools import groupby
 
 from policybook.llm.passage_dedup import deduplicate_passages
 from policybook.llm.queries import passage_deduplication
@@ -24,9 +25,9 @@ def surviving_words(
     texts: list[str], width: int, find_links: Callable = links_by_comparing_all_pairs
 ) -> list[list[str]]:
     lines = [(doc, line.split()) for doc, text in enumerate(texts) for line in text.split("\n")]
-    long = [number for number, (_, words) in enumerate(lines) if len(words) >= width]
-    first = least_connected(find_links([shingles(lines[n][1]) for n in long]))
-    similar = {number for at, number in enumerate(long) if first[at] != at}
+    lines = [(doc, words) for doc, words in lines if words]
+    first = least_connected(find_links([shingles(words) for _, words in lines]))
+    similar = {number for number, least in enumerate(first) if least != number}
 
     seen, survivors = set(), []
     for doc, text in enumerate(texts):
@@ -36,6 +37,8 @@ def surviving_words(
             if (window := tuple(words[start : start + width])) in seen:
                 gone[start : start + width] = [True] * width
             seen.add(window)
+        runs = [list(run) for _, run in groupby(gone)]
+        gone = [is_repeat and len(run) >= width for run in runs for is_repeat in run]
         survivors.append([word for word, is_gone in zip(words, gone) if not is_gone])
     return survivors
 
@@ -88,6 +91,39 @@ def test_a_removal_keeps_the_layout_and_names_the_paragraph_kept(spark):
     )
 
 
+def test_an_edited_passage_of_short_paragraphs_goes(spark):
+    one, two, three = prose(1, 31), prose(2, 26), prose(3, 10)
+    # A made-up edit of word 32, which leaves no 50 words in a row unchanged.
+    changed = f"changed {two.partition(' ')[2]}"
+    texts = [f"{one}\n{two}\n{three}", f"{one}\n\n{changed}\n{three}\nown words\n{three}"]
+    cleaned = deduplicate_passages(corpus(spark, enumerate(texts)))
+    assert_same_rows(
+        cleaned.select("doc_id", "text", "n_removed_words", "removed_paragraphs"),
+        [(0, texts[0], 0, []), (1, f"own words\n{three}", 67, [(0, 0, 0), (2, 0, 1), (3, 0, 2)])],
+    )
+
+
+def test_the_minimum_applies_to_adjacent_paragraphs_and_windows_together(spark):
+    thirty, twenty, nineteen, pasted = (prose(words, words) for words in (30, 20, 19, 50))
+    own = prose(1, 40)
+    texts = [
+        f"{thirty}\n{prose(2, 40)} {pasted} end\n{twenty}\n{nineteen}",
+        f"{thirty}\n{nineteen}",
+        f"{thirty}\n{twenty}",
+        f"{own} {pasted}\n{nineteen}",
+    ]
+    cleaned = deduplicate_passages(corpus(spark, enumerate(texts)))
+    assert_same_rows(
+        cleaned.select("doc_id", "text", "n_removed_words", "removed_paragraphs"),
+        [
+            (0, texts[0], 0, []),
+            (1, texts[1], 0, []),
+            (2, "", 50, [(0, 0, 0), (1, 0, 2)]),
+            (3, own, 69, [(1, 0, 3)]),
+        ],
+    )
+
+
 def test_odd_rows_are_left_as_they_are(spark):
     expected = [(*row, 0, [], []) for row in ODD_ROWS]
     assert_same_rows(deduplicate_passages(odd_corpus(spark)), expected)
