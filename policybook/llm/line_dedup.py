@@ -16,7 +16,7 @@ from policybook.llm.similarity import similarity_classes
 from policybook.llm.tasks import stored
 from policybook.operators.frames import computed_once
 
-SIMILAR_LINES = Similarity(CharacterShingles(5), threshold=0.8, recall=0.99)
+SIMILAR_LINES = Similarity(CharacterShingles(5), threshold=0.8, recall=0.999)
 
 
 def deduplicate_lines(docs: DataFrame, rule: Similarity = SIMILAR_LINES) -> DataFrame:

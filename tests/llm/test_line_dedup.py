@@ -41,7 +41,7 @@ def test_the_first_line_of_each_component_stays(large):
     assert_same_rows(deduplicate_lines(corpus(large, docs)), expected)
 
 
-def test_banding_reaches_its_recall_on_the_sample_and_no_later_step_loses_a_link(spark, sample):
+def test_the_sample_loses_the_lines_that_an_exact_search_finds(spark, sample):
     lines = {
         (doc_id, number): trimmed
         for doc_id, text in sample_texts(sample).items()
@@ -58,7 +58,7 @@ def test_banding_reaches_its_recall_on_the_sample_and_no_later_step_loses_a_link
         return sum(one < other for one, other in pairs)
 
     assert between_different_texts(banded) / between_different_texts(exact) >= SIMILAR_LINES.recall
-    first = least_connected(banded)
+    first = least_connected(exact)
     removed = line_deduplication(spark, sample).select("doc_id", F.explode("removed_lines.line"))
     assert_same_rows(removed, [place for n, place in enumerate(lines) if first[n] != n])
 
