@@ -1,7 +1,8 @@
 """Applying a change log to a stored table, in any order and any number of times.
 
 Each stored row remembers the change that wrote it, and a deleted record stays as a tombstone. A
-change is applied only if it is newer, so one that arrives late or twice does nothing.
+change is applied only if it is newer or corrects the values of that same change, so one that
+arrives late or twice does nothing.
 """
 
 from collections.abc import Iterator
@@ -63,34 +64,37 @@ class TrackedTable:
         return self._live(stored.read(self.name))
 
     def backlog(self, stored: Snapshot, log: DataFrame) -> Backlog | None:
-        """What is new in the ``log`` since the last run, judging by its ids alone; None if nothing.
+        """What is new or corrected in the ``log`` since the last run; None if nothing.
 
         Updates are numbered on arrival, so that is normally everything after the highest id seen.
-        If the log has changed below that id, all of it is applied again, which does no harm.
+        If any value has changed up to that id, the whole log is applied again. Updates that have
+        left the log stay applied. A correction that cannot be applied raises a ``ValueError``.
         """
         key, update_id = f"{self.name} log", F.col("update_id")
         last_id, content = stored.progress.get(key, (None, None))
         was_seen = F.lit(False) if last_id is None else update_id <= last_id
-        of_seen, of_all = (checksum(["update_id"], rows) for rows in (was_seen, F.lit(True)))
+        of_seen, of_all = (checksum(log.columns, rows) for rows in (was_seen, F.lit(True)))
         seen_content, *position = log.agg(of_seen, F.max(update_id), of_all).first()
         if position == [last_id, content]:
             return None
-        return Backlog(log.where(~was_seen) if seen_content == content else log, {key: position})
+        pending = ~was_seen if seen_content == content else F.lit(True)
+        if self.name in stored:
+            self._check_corrections(stored.read(self.name).where(pending), log)
+        return Backlog(log.where(pending), {key: position})
 
     def apply(self, changes: Transaction, updates: DataFrame) -> Effect:
         """Let each id's latest update replace all its stored rows, unless those are newer."""
         key = self.feed.id
-        incoming = updates.withColumnsRenamed(dict(self.feed.renames)).select(
-            *self._columns, *CHANGE_ORDER, labels.is_delete().alias("is_deleted")
-        )
-        version = F.struct(*CHANGE_ORDER)
+        incoming = self._as_stored(updates)
+        version, row = F.struct(*CHANGE_ORDER), F.struct(*incoming.columns)
+        stored_version = F.struct(*[f"stored.{column}" for column in CHANGE_ORDER])
         concerned = changes.matching(self.name, incoming.select(key))
         versions = concerned.where(filled("update_id"))
         # Both sides of this join have at most one row per id.
         newer = materialize(
             latest_changes(incoming, key)
-            .join(versions.select(key, version.alias("stored_version")), key, "left")
-            .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
+            .join(versions.select(key, row.alias("stored")), key, "left")
+            .where(F.isnull("stored") | ((version >= stored_version) & (row != F.col("stored"))))
             .select(*incoming.columns)
         )
         changes.upsert(self.name, newer, [key])
@@ -102,6 +106,33 @@ class TrackedTable:
         columns = (self.feed.id, *self.only) if self.only else self.feed.columns
         return [self.feed.staged_name(column) for column in columns]
 
+    def _as_stored(self, updates: DataFrame) -> DataFrame:
+        return updates.withColumnsRenamed(dict(self.feed.renames)).select(
+            *self._columns, *CHANGE_ORDER, labels.is_delete().alias("is_deleted")
+        )
+
+    def _check_corrections(self, rows: DataFrame, log: DataFrame) -> None:
+        """Refuse a ``log`` that would leave any of the stored ``rows`` wrong.
+
+        An update that moved to another record or an earlier time cannot be taken back, because what
+        it overwrote is gone. Of one that is there with two sets of values, either could be meant.
+        """
+        key, version = self.feed.id, F.struct(*CHANGE_ORDER)
+        applied = rows.where(filled("update_id")).select(key, *CHANGE_ORDER)
+        if applied.isEmpty():
+            return
+        resent = lookup(applied, log.select("update_id"), "update_id", "left_semi")
+        variants = self._as_stored(log).distinct().groupBy(key, *CHANGE_ORDER).count()
+        latest = latest_changes(variants, key).select(key, version.alias("latest"), "count")
+        moved = F.isnull("latest") | (F.col("latest") < version)
+        ambiguous = (F.col("latest") == version) & (F.col("count") > 1)
+        if stuck := lookup(resent, latest, key, null_safe=True).where(moved | ambiguous).first():
+            raise ValueError(
+                f"update {stuck.update_id} is stored in {self.name!r}, but the log now has it "
+                f"under another {key}, at an earlier time or with conflicting values; "
+                "load a consistent log into a new target"
+            )
+
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("is_deleted")).select(*self._columns, "update_id")
 

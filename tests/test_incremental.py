@@ -61,6 +61,38 @@ def test_a_rerun_reads_only_the_log_rows_that_are_new(spark, tmp_path):
     assert backlog_after(2) == [1, 2, 3, 5]
 
 
+@pytest.mark.parametrize("job", ["claims_upsert", "policy_summary_refresh"])
+def test_a_log_that_is_corrected_under_the_same_ids_is_applied_again(spark, tmp_path, job):
+    change, columns = (1, "2026-01-01", "upsert", 7), "update_id changed_at change_type policy_id"
+    for amount in (None, "250"):
+        source = write_source(
+            tmp_path / "source",
+            policy_updates=records(f"{columns} annual_premium", (*change, amount)),
+            claim_updates=records(f"{columns} claim_id claim_amount", (*change, 1, amount)),
+        )
+        assert_matches_sql(getattr(queries, job)(spark, source, str(tmp_path / "w")), job, source)
+
+
+def test_a_correction_that_cannot_be_applied_is_refused(spark, tmp_path):
+    def upsert(*changes: tuple) -> None:
+        rows = [(1, "upsert", *change) for change in changes]
+        log = records("update_id change_type changed_at claim_id claim_status", *rows)
+        source = write_source(tmp_path / "source", claim_updates=log)
+        queries.claims_upsert(spark, source, warehouse.root)
+
+    warehouse, original = Warehouse(spark, str(tmp_path / "w")), ("2026-02-01", 1, "Open")
+    upsert(original)
+    version = warehouse.version()
+    for changes in (
+        [("2026-02-01", 2, "Open")],
+        [("2026-01-01", 1, "Settled")],
+        [original, ("2026-02-01", 1, "Settled")],
+    ):
+        with pytest.raises(ValueError, match="update 1 is stored"):
+            upsert(*changes)
+    assert warehouse.version() == version
+
+
 def test_a_late_change_undoes_neither_a_delete_nor_a_newer_change(spark, tmp_path):
     source = write_source(
         tmp_path / "source",
