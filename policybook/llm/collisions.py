@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from policybook.llm.arrays import binaries_of, bytes_of, run_starts
 from policybook.llm.tasks import Columns, map_groups, map_partitions, text_slices
@@ -36,27 +36,17 @@ def shared_hashes(
     run again.
     """
     names = ["hash", *owner]
-    shards = math.ceil(expected_entries / ENTRIES_PER_SHARD)
-    shards = max(shards, shuffle_partitions(rows.sparkSession))
-
-    def packed(entries: np.ndarray, rotation: int) -> Columns:
-        # The entries are sorted by hash, so each range of hashes is one stretch of them.
-        shard = ((entries[0] >> 32) + 2**31) * shards >> 32
-        starts = np.flatnonzero(run_starts(shard))
-        offsets = np.append(starts, len(shard))
-        arrays = {name: binaries_of(column.copy(), offsets) for name, column in zip(names, entries)}
-        return {"shard": (shard[starts] + rotation) % shards, **arrays}
+    shards = shards_needed(rows.sparkSession, expected_entries)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
             entries, first, shared = _in_order(np.stack(entries_of(batch), dtype=np.int64))
-            yield packed(entries[:, first], 0)
+            yield packed(entries[:, first], names, shards)
             # These are known to collide, so it does not matter which shard reports them.
-            yield packed(entries[:, shared], int(entries.sum()) % shards)
+            yield packed(entries[:, shared], names, shards, int(entries.sum()))
 
     def found(shard: pa.RecordBatch) -> Columns:
-        entries = np.stack([bytes_of(shard[name])[0].view(np.int64) for name in names])
-        entries, first, shared = _in_order(entries)
+        entries, first, shared = _in_order(unpacked(shard, names))
         return dict(zip(names, entries[:, shared])) | {"later": ~first[shared]}
 
     arrays = map_partitions(rows, dealt, ", ".join(["shard int", *(f"{n} binary" for n in names)]))
@@ -64,6 +54,25 @@ def shared_hashes(
     return map_groups(arrays, ["shard"], found, schema)
 
 
+def shards_needed(spark: SparkSession, entries: int) -> int:
+    """Enough shards to keep each one small and every task busy."""
+    return max(math.ceil(entries / ENTRIES_PER_SHARD), shuffle_partitions(spark))
+
+
+def packed(entries: np.ndarray, names: Sequence[str], shards: int, rotation: int = 0) -> Columns:
+    """Entries that are sorted by hash, as a row of arrays for each ``shard`` that gets any."""
+    shard = ((entries[0] >> 32) + 2**31) * shards >> 32
+    starts = np.flatnonzero(run_starts(shard))
+    offsets = np.append(starts, len(shard))
+    arrays = {name: binaries_of(column.copy(), offsets) for name, column in zip(names, entries)}
+    return {"shard": (shard[starts] + rotation % shards) % shards, **arrays}
+
+
+def unpacked(shard: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """The entries of all the ``packed`` rows of a shard."""
+    return np.stack([bytes_of(shard[name])[0].view(np.int64) for name in names])
+
+
 def _in_order(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct entries, sorted; which are their hash's first; and which are not alone."""
     entries = entries.take(np.argsort(entries[0]), axis=1)

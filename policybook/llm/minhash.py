@@ -17,9 +17,13 @@ from policybook.llm.arrays import (
 )
 from policybook.llm.words import split_at_spaces
 
+SKETCH_WORDS = 2
+# At most this share of the pairs right at the threshold have sketches that seem unrelated.
+_SKETCH_MISSES = 1e-7
 # So many shingles are hashed again and again at a time, which keeps them in the processor's cache.
 _CACHED_SHINGLES = 1 << 16
 _COLUMNS_AT_ONCE = 4096
+_BIT_MIXER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,18 @@ class Similarity:
     def bands(self) -> int:
         return self._bands_needed(self.rows)
 
+    @property
+    def sketch_tolerance(self) -> int:
+        """In how many bits the sketches of linked texts may differ without harm to ``recall``."""
+        bits, differs = min(self.rows * self.bands, 64 * SKETCH_WORDS), (1 - self.threshold) / 2
+        band_misses = (1 - self.threshold**self.rows) ** self.bands
+        spare = min(1 - self.recall - band_misses, _SKETCH_MISSES)
+        for count in range(bits, 0, -1):
+            spare -= math.comb(bits, count) * differs**count * (1 - differs) ** (bits - count)
+            if spare < 0:
+                return count
+        return 0
+
     def jaccard(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
         """The exact Jaccard index of each text with the other at the same position."""
         side_by_side = np.arange(2 * len(texts)).reshape(2, -1).T.ravel()
@@ -98,6 +114,10 @@ class Similarity:
 
     def band_hashes(self, texts: pa.Array) -> np.ndarray:
         """For each text, a row with a 64-bit hash of each band of its signature."""
+        return self.bands_of(self.signatures(texts))
+
+    def signatures(self, texts: pa.Array) -> np.ndarray:
+        """For each hash function, a row with its least value over each text's shingles."""
         rows, bands = self.rows, self.bands
         multipliers = np.random.default_rng(0).integers(2**32, size=rows * bands, dtype=np.uint32)
         units, offsets = self._padded_units(texts, hashed=True)
@@ -109,11 +129,28 @@ class Similarity:
             for multiplier, minima in zip(multipliers | 1, signatures[:, first:last]):
                 np.multiply(shingles, multiplier, out=permuted)
                 np.minimum.reduceat(permuted, starts, out=minima)
-        hashes = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], len(texts), axis=1)
+        return signatures
+
+    def bands_of(self, signatures: np.ndarray) -> np.ndarray:
+        """The ``band_hashes`` of the texts that have these signatures."""
+        rows, bands = self.rows, self.bands
+        hashes = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], signatures.shape[1], axis=1)
         for minima in signatures.reshape(rows, bands, -1):
             hashes = hash_windows((hashes + minima).ravel(), 1).reshape(bands, -1)
         return hashes.T.view(np.int64)
 
+    def sketches_of(self, signatures: np.ndarray) -> np.ndarray:
+        """One bit of each of the first minima, in rows of 64-bit words (Li and Koenig, 2010).
+
+        Texts with Jaccard index ``j`` differ in each bit with probability ``(1 - j) / 2``.
+        """
+        minima = signatures[: 64 * SKETCH_WORDS]
+        words = np.zeros((SKETCH_WORDS, signatures.shape[1]), np.uint64)
+        for bit, row in enumerate(minima):
+            words[bit // 64] <<= 1
+            words[bit // 64] |= row * _BIT_MIXER >> 31
+        return words.view(np.int64)
+
     def _bands_needed(self, rows: int) -> int:
         band_agrees = max(self.threshold**rows, 1e-12)
         if band_agrees == 1:

@@ -2,11 +2,12 @@
 
 Documents, paragraphs and lines all go through the same steps:
 
-1. Texts that share a band hash with a different text are *candidates*. Copies count as one text.
+1. Texts that share a band hash with a different text are *candidates*, unless their sketches show
+   that they met by chance. Copies count as one text.
 2. Each candidate follows the least text in any of its buckets, and those that follow the same one
    are compared with one *pivot* among them. The close ones form a *core*, within which every link
    is known without another comparison. The others form a *rim*. Cores and rims are *cells*.
-3. Every other pair that shares a bucket is verified by letting one text *visit* the other's cell.
+3. Every other such pair in a bucket is verified by letting one text *visit* the other's cell.
    A cell's residents and visitors are cut into blocks, and a task compares one block with one.
 
 No list of pairs is ever made, and nothing is capped. A group of close copies costs time in
@@ -14,7 +15,7 @@ proportion to its size. Only texts that collide but are not close to their pivot
 time, which is spread over as many tasks as it needs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policybook.llm.collisions import shared_hashes
+from policybook.llm.banding import SKETCH, shared_buckets
 from policybook.llm.minhash import Similarity
 from policybook.llm.tasks import Columns, map_partitions, stored, text_function, text_slices
 from policybook.llm.union_find import find_roots, local_roots
@@ -67,20 +68,13 @@ def similarity_classes(items: DataFrame, rule: Similarity, count_links: bool = F
 
 
 def _candidates(items: DataFrame, listing: DataFrame, rule: Similarity) -> DataFrame:
-    """Each distinct text that collides, with its ``copies``, shared ``buckets`` and ``leader``."""
-    bands = rule.bands
-
-    def entries(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
-        keys, distinct = np.unique(batch["key"].to_numpy(), return_index=True)
-        return rule.band_hashes(batch["text"].take(distinct)).ravel(), np.repeat(keys, bands)
-
+    """Each distinct text that collides, with ``copies``, ``buckets``, ``leader`` and sketch."""
     texts = items.select("key", "text")
-    collisions = shared_hashes(texts, entries, ["key"], listing.count() * bands)
-    collisions = stored(collisions.select(F.col("hash").alias("bucket"), "key"))
+    collisions = shared_buckets(texts, rule, listing.count())
     leaders = collisions.groupBy("bucket").agg(F.min("key").alias("leader"))
     colliding = (
         lookup(collisions, leaders, "bucket", "inner")
-        .groupBy("key")
+        .groupBy("key", *SKETCH)
         .agg(F.min("leader").alias("leader"), F.collect_set("bucket").alias("buckets"))
     )
     return stored(
@@ -88,7 +82,7 @@ def _candidates(items: DataFrame, listing: DataFrame, rule: Similarity) -> DataF
         .groupBy(F.unhex(F.md5("text")).alias("digest"))
         .agg(
             F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in ("text", "leader", "buckets")],
+            *[F.first(name).alias(name) for name in ("text", "leader", "buckets", *SKETCH)],
         )
     )
 
@@ -111,7 +105,7 @@ def _form_cells(candidates: DataFrame, rule: Similarity, count_links: bool) -> D
     rim = text_function(candidates.sparkSession, is_far, "boolean")("text", "pivot.text")
     return stored(
         lookup(candidates, pivots, "leader", "inner").select(
-            *["digest", "text", "copies", "buckets"],
+            *["digest", "text", "copies", "buckets", *SKETCH],
             F.struct("leader", rim.alias("rim")).alias("cell"),
             F.col("pivot.digest").alias("pivot"),
             F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)).alias("load"),
@@ -122,12 +116,19 @@ def _form_cells(candidates: DataFrame, rule: Similarity, count_links: bool) -> D
 def _verify_visits(cells: DataFrame, rule: Similarity) -> DataFrame:
     """For texts that found links: ``digest``, a ``root`` linked to it, and a count of ``links``."""
     # Of two cells in a bucket, the greater one's texts visit the lesser. A rim also visits itself.
-    buckets = cells.select("digest", "cell", "load", F.explode("buckets").alias("bucket"))
-    hosts = buckets.groupBy("bucket", F.col("cell").alias("host")).count()
+    buckets = cells.select("digest", "cell", "load", *SKETCH, F.explode("buckets").alias("bucket"))
+    hosts = buckets.groupBy("bucket", F.col("cell").alias("host")).agg(
+        F.count("*").alias("count"),
+        *[F.bit_and(word).alias(f"all_{word}") for word in SKETCH],
+        *[F.bit_or(word).alias(f"any_{word}") for word in SKETCH],
+    )
+    # In so many bits a text differs from every text that the host has in the bucket.
+    least_distance = sum(F.expr(f"bit_count(all_{w} & ~{w} | ~any_{w} & {w})") for w in SKETCH)
     has_company = (F.col("host") == F.col("cell")) & (F.col("count") > 1)
     visits = stored(
         lookup(buckets, hosts, "bucket", "inner")
         .where((F.col("host") < F.col("cell")) | (has_company & F.col("cell.rim")))
+        .where(least_distance <= rule.sketch_tolerance)
         .select("digest", "host", "load")
         .distinct()
     )

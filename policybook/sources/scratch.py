@@ -44,8 +44,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         folder = NewFolder(scope, "scratch").uri
     else:
         folder = Location(spark, shared_folder(spark)).create_temporary_subfolder("scratch")
-    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return _written(rows, folder, partition_by)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but this one table is removed at the end of the block."""
+    spark = rows.sparkSession
+    folder = NewFolder(Location(spark, shared_folder(spark)), "scratch")
+    try:
+        yield _written(rows, folder.uri)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -72,6 +82,11 @@ def side_by_side(
     return {key: future.result() for key, future in running.items()}
 
 
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="policybook-", ignore_cleanup_errors=True)
