@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, with bounded memory and disk."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +28,7 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 64
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -39,7 +42,8 @@ def map_partitions(
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, arrow_schema) for columns in function(batches))
+        yield from (_as_batch(columns, arrow_schema) for columns in function(batches))
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -63,7 +67,9 @@ def map_groups(
 
     def run(group: pa.Table) -> pa.Table:
         batch = pa.record_batch([c.combine_chunks() for c in group.columns], group.column_names)
-        return pa.Table.from_batches([_as_batch(function(batch), arrow_schema)])
+        result = _as_batch(function(batch), arrow_schema)
+        release_memory()
+        return pa.Table.from_batches([result])
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -78,6 +84,7 @@ def text_function(
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), list(map(str, range(len(columns)))))
         parts = [function(*part.columns) for part in text_slices([batch])]
+        release_memory()
         return pa.concat_arrays([_as_batch({"result": part}, schema)[0] for part in parts])
 
     return F.arrow_udf(run, result_type)
@@ -103,6 +110,17 @@ def list_column(values: object, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers, whose allocators would otherwise hold on to the most that any
+    earlier step needed, beside what the current one needs.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(ctypes.c_size_t(0))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a shared scratch table, and free the shuffle files that led to it."""
     with freeing_shuffle_files(rows.sparkSession):
