@@ -20,6 +20,7 @@ from policybook.functions.logic import filled
 from policybook.functions.money import MONEY_TOTAL, or_zero
 from policybook.operators.frames import sum_by, sums
 from policybook.operators.joins import lookup, lookup_parents
+from policybook.operators.sizing import small_tasks
 from policybook.operators.skew import measured
 from policybook.plans.calendar import CALENDAR_ATTRIBUTES, dim_dates
 from policybook.plans.descriptions import described
@@ -183,7 +184,8 @@ class Marts(ABC):
         tables = {name: described(self.table(name)) for name in names}
         for fact in tables.keys() & POLICY_TOTALS.keys():
             tables[fact] = tables[fact].sortWithinPartitions(MART_FEEDS[fact].business_date)
-        changes.replace(tables, built_from=RAW_TABLES)
+        with small_tasks(changes.spark, *tables.values()):
+            changes.replace(tables, built_from=RAW_TABLES)
 
     def policy_totals(self, fact: str) -> DataFrame:
         """A child fact at policy grain, unknown policies included. Empty totals are 0."""
