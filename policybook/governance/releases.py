@@ -1,11 +1,12 @@
 """Comparing a candidate build of the marts with the published one before it is promoted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policybook.operators.frames import sums, union_all
 from policybook.operators.joins import lookup
-from policybook.operators.skew import measured
+from policybook.operators.sizing import small_tasks
+from policybook.operators.skew import find_hot_groups, measured
 from policybook.plans.marts import BOOK_MARTS, MART_COLUMNS
 from policybook.sources.scratch import side_by_side
 from policybook.sources.warehouse import Warehouse
@@ -23,24 +24,41 @@ def compare_builds(spark: SparkSession, published: str, candidate: str, report:
         versions = (build.read(name).select(*MART_COLUMNS[name]) for build in (old, new))
         return differences(*versions).select(F.lit(name).alias("table_name"), "*")
 
-    found = union_all(side_by_side(spark, compared, BOOK_MARTS).values())
-    return not report.publish(DIFFERENCES, found).isEmpty()
+    found = side_by_side(spark, compared, BOOK_MARTS).values()
+    with small_tasks(spark, *found):
+        return not report.publish(DIFFERENCES, union_all(found)).isEmpty()
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each value of the first column whose rows differ, in any value or in how often they occur.
 
-    ``changed_columns`` names those whose sets of values under the key differ. Everything is settled
-    by counting, so a key with any number of rows is never gathered in one place.
+    ``changed_columns`` names those whose sets of values under the key differ. Each row is shuffled
+    once, by its key. Only the rows of hot keys are counted across tasks, so that a key with any
+    number of rows is never gathered in one place.
     """
     columns, key = old.columns, old.columns[0]
-    old_rows, new_rows = map(F.col, _COUNTS)
+    unequal = F.col("old_rows") != F.col("new_rows")
     both = old.selectExpr("*", "1 AS old_rows", "0 AS new_rows").union(
         new.selectExpr("*", "0 AS old_rows", "1 AS new_rows")
     )
-    unequal = both.groupBy(*columns).agg(*sums(_COUNTS)).where(old_rows != new_rows)
-    affected = lookup(both, measured(unequal.select(key)), key, "left_semi", null_safe=True)
 
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(*sums(_COUNTS))
+
+    hot = find_hot_groups(both, [key])
+    usual = counted((both.where(~hot.contains) if hot else both).repartition(key))
+    differs = F.max(unequal).over(Window.partitionBy(key))
+    found = _described(usual.withColumn("_differs", differs).where("_differs"), columns)
+    if hot is None:
+        return found
+    crowded = measured(counted(both.where(hot.contains)))
+    affected = lookup(crowded, crowded.where(unequal).select(key), key, "left_semi", null_safe=True)
+    return found.union(_described(affected, columns))
+
+
+def _described(affected: DataFrame, columns: list[str]) -> DataFrame:
+    """How each key differs, given all its distinct rows and how often each build has them."""
+    key, (old_rows, new_rows) = columns[0], map(F.col, _COUNTS)
     cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in columns]))
     values = (
         affected.select(F.col(key).alias("key_value"), cells.alias("position", "value"), *_COUNTS)

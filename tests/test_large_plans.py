@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from policybook.catalog import JOBS
+from policybook.governance.releases import differences
 from policybook.metrics.slicing import query_metrics
 from policybook.operators import skew
 from policybook.plans.marts import open_marts
-from tests.support import AS_IF_LARGE, new_session, physical_plan, records, write_source
+from tests.support import AS_IF_LARGE, new_session, physical_plan, records, rows_of, write_source
 
 
 @pytest.fixture
@@ -96,3 +97,27 @@ def test_each_key_of_each_table_is_sampled_once(large, skewed, monkeypatch, job,
 
 def test_quantile_sketches_are_merged_in_two_steps(large, skewed):
     assert physical_plan(JOBS["approx_claim_quantiles"](large, skewed)).count("Exchange") == 2
+
+
+def test_two_builds_are_compared_in_one_shuffle(large):
+    old = large.range(900).selectExpr("id", "id AS size", "'a' AS label")
+    new = large.range(1, 901).selectExpr("id", "id AS size", "if(id = 7, NULL, 'a') AS label")
+    found = differences(old, new.union(new.where("id = 8")))
+    assert physical_plan(found).count("Exchange") == 1
+    assert sorted(rows_of(found)) == [
+        (0, "removed", 1, 0, None),
+        (7, "changed", 1, 1, "label"),
+        (8, "changed", 1, 2, ""),
+        (900, "added", 0, 1, None),
+    ]
+
+
+def test_a_hot_key_of_two_builds_is_compared_across_tasks(large):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 1 ELSE id END AS key"
+    old = large.range(900).selectExpr(key, "id AS size", "id % 2 AS kind")
+    new = large.range(900).selectExpr(key, "if(id = 3, -1, id) AS size", "if(id < 4, 1, id % 2)")
+    found = differences(old, new.toDF(*old.columns))
+    assert "_salt" in physical_plan(found)
+    assert Counter(rows_of(found)) == Counter(
+        [(None, "changed", 300, 300, "size"), (2, "changed", 1, 1, "kind")]
+    )
