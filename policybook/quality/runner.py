@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from policybook.functions.money import or_zero
 from policybook.operators.frames import constant_table, union_all
+from policybook.operators.sizing import fits_one_task, small_tasks
 from policybook.plans.marts import MART_COLUMNS
 from policybook.quality.checks import Check, Relationship, RowCheck, TableReader, Unique
 from policybook.quality.suite import layer_of
 from policybook.sources.schemas import RAW_TABLES
+from policybook.sources.scratch import materialize
 
 CHECK_RESULTS = "check_results"
 # Stored results are out of date once any of these changes in their warehouse.
@@ -35,13 +37,16 @@ def run_checks(
 
     Failures are offending rows, or for a uniqueness check the values that repeat. ``same_rows``
     maps a table to another that has the same rows and values; checks that both declare are then
-    evaluated once.
+    evaluated once. Large tables are checked right away, in tasks of bounded size.
     """
     if not checks:
         raise ValueError("there are no checks to run")
     evaluated_as = {check: _redirected(check, same_rows or {}) for check in checks}
     numbers = {check: n for n, check in enumerate(dict.fromkeys(evaluated_as.values()))}
     failures = _count_failures(numbers, read)
+    if not fits_one_task(failures):
+        with small_tasks(failures.sparkSession, failures):
+            failures = materialize(failures)
     listing = constant_table(
         failures.sparkSession,
         [(numbers[evaluated_as[c]], layer_of(c.table), c.table, c.name, c.column) for c in checks],

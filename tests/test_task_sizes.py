@@ -1,6 +1,8 @@
 """Large tables are sorted and aggregated in many small tasks, whatever the session's settings."""
 
 import random
+from collections.abc import Callable
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,3 +63,21 @@ def test_overlapping_blocks_keep_finer_settings_and_restore_all(coarse, book):
         raise InterruptedError
     assert coarse.conf.get("spark.sql.shuffle.partitions") == "1"
     assert coarse.conf.get("spark.sql.files.maxPartitionBytes") == "1KB"
+
+
+def tasks_by_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    group, tracker = uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return [tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs]
+
+
+def test_evidence_is_counted_in_small_tasks(coarse, book):
+    def check() -> None:
+        assert_matches_sql(JOBS["quality_mart_layer"](coarse, book), "quality_mart_layer", book)
+
+    assert sorted(tasks_by_stage(coarse, check))[-2] >= 12
