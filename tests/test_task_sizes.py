@@ -81,3 +81,11 @@ def test_evidence_is_counted_in_small_tasks(coarse, book):
         assert_matches_sql(JOBS["quality_mart_layer"](coarse, book), "quality_mart_layer", book)
 
     assert sorted(tasks_by_stage(coarse, check))[-2] >= 12
+
+
+def test_verdicts_are_reached_in_small_tasks(coarse, book, tmp_path):
+    totals = JOBS["certified_book_publish"](coarse, book, str(tmp_path))
+    quarantined = coarse.read.parquet(f"{tmp_path}/quarantined_transactions/*")
+    assert quarantined.count() == TRANSACTIONS
+    assert most_rows_of_a_task(quarantined) < TRANSACTIONS / 4
+    assert_matches_sql(totals, "certified_book_publish", book)
