@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from policybook.operators.sizing import small_tasks
 from policybook.sources.files import Location
 from policybook.sources.scratch import scratch_scope
 from policybook.sources.warehouse import Transaction, Warehouse
@@ -51,20 +52,23 @@ def run_stream(
             if changes.progress.setdefault(f"{name} query", query_id) != query_id:
                 raise LostCheckpointError(f"restore {checkpoint}, or start a new warehouse")
             if name not in changes.progress or changes.progress[name] < number:
-                handle(changes, batch)
+                with small_tasks(batch.sparkSession, batch):
+                    handle(changes, batch)
                 changes.progress[name] = number
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(handle_once)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # A batch's files are dealt out to tasks before its handler is called.
+    with small_tasks(stream.sparkSession):
+        query = (
+            stream.writeStream.foreachBatch(handle_once)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if name not in warehouse.snapshot().progress:
         # No file has arrived yet. An empty batch creates the tables, so that they can be read.
         handle_once(warehouse.spark.createDataFrame([], stream.schema), _NO_BATCH)

@@ -89,3 +89,11 @@ def test_verdicts_are_reached_in_small_tasks(coarse, book, tmp_path):
     assert quarantined.count() == TRANSACTIONS
     assert most_rows_of_a_task(quarantined) < TRANSACTIONS / 4
     assert_matches_sql(totals, "certified_book_publish", book)
+
+
+def test_a_large_batch_is_deduplicated_and_sorted_in_small_tasks(coarse, book):
+    before = coarse.conf.get("spark.sql.files.maxPartitionBytes")
+    facts = JOBS["stream_transaction_facts"](coarse, book)
+    assert most_rows_of_a_task(facts) < TRANSACTIONS / 4
+    assert_matches_sql(facts, "stream_transaction_facts", book)
+    assert coarse.conf.get("spark.sql.files.maxPartitionBytes") == before
